@@ -31,9 +31,10 @@ def number_in_order(df: DataFrame, group_cols: Sequence[str], order_col: str,
     sizes = local.groupBy(*group_cols, "_bucket").agg(F.max("_local").alias("_n"))
     before = (Window.partitionBy(*group_cols).orderBy("_bucket")
               .rowsBetween(Window.unboundedPreceding, -1))
-    starts = sizes.select(*group_cols, "_bucket",
+    renamed = {c: f"_g{i}" for i, c in enumerate(group_cols)}
+    starts = sizes.select(*[F.col(c).alias(renamed[c]) for c in group_cols],
+                          F.col("_bucket").alias("_b"),
                           F.coalesce(F.sum("_n").over(before), F.lit(0)).cast("long").alias("_start"))
-    joined = local.join(starts, [*[local[c].eqNullSafe(starts[c]) for c in group_cols],
-                                 local["_bucket"] == starts["_bucket"]])
-    return joined.select(*[local[c] for c in df.columns],
-                         (starts["_start"] + local["_local"]).alias(pos_col))
+    cond = [F.col(c).eqNullSafe(F.col(renamed[c])) for c in group_cols]
+    joined = local.join(starts, cond + [F.col("_bucket") == F.col("_b")])
+    return joined.select(*df.columns, (F.col("_start") + F.col("_local")).alias(pos_col))

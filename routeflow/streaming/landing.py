@@ -6,13 +6,18 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from routeflow.defaults import DEFAULT_ROUTES, FILTER_PREFIX
 from routeflow.functions.routing import Routes
 from routeflow.operators.landing import merge_new_records
-from routeflow.operators.stages import filter_and_branch
+from routeflow.operators.outcomes import quarantine_split
+from routeflow.operators.stages import decode_records, filter_and_branch
+from routeflow.schemas import ROUTED_RECORD_SCHEMA
+from routeflow.session import join_path
 from routeflow.sources.sinks import record_stream_writer, with_trigger
 
 
@@ -55,3 +60,60 @@ def start_routed_files_stream(records: DataFrame, out: str, checkpoint: str,
     routed = filter_and_branch(records, prefix=prefix, routes=routes)
     writer = record_stream_writer(routed, out, checkpoint, query_name, partition_by=("route",))
     return with_trigger(writer, trigger).start()
+
+
+QUARANTINE_SCHEMA = T.StructType([
+    T.StructField("reason", T.StringType()),
+    T.StructField("topic", T.StringType()),
+    T.StructField("partition", T.IntegerType()),
+    T.StructField("offset", T.LongType()),
+    T.StructField("key", T.BinaryType()),
+    T.StructField("value", T.BinaryType()),
+])
+
+
+def start_quarantine_stream(raw: DataFrame, base: str, checkpoint: str,
+                            prefix: str = FILTER_PREFIX, routes: Routes = DEFAULT_ROUTES,
+                            trigger: str | None = None,
+                            query_name: str = "quarantine") -> StreamingQuery:
+    """Validate raw records and keep routing the valid ones.
+
+    Each micro-batch is cached once and written twice: quarantined raw
+    records, with their reason, to ``base/quarantine``, and the routed valid
+    records to ``base/branches`` partitioned by route. Every batch writes to
+    folders named by its batch id in overwrite mode, so a replayed batch
+    replaces its own output instead of adding to it.
+    """
+
+    def split(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            labelled = quarantine_split(batch, prefix)
+            part = f"batch={batch_id:012d}"
+            (labelled.filter(F.col("reason").isNotNull())
+             .select(*QUARANTINE_SCHEMA.fieldNames())
+             .write.mode("overwrite").parquet(join_path(base, "quarantine", part)))
+            valid = decode_records(labelled.filter(F.col("reason").isNull()).drop("reason"))
+            routed = filter_and_branch(valid, prefix=prefix, routes=routes)
+            (routed.select(*ROUTED_RECORD_SCHEMA.fieldNames())
+             .write.mode("overwrite").partitionBy("route")
+             .parquet(join_path(base, "branches", part)))
+        finally:
+            batch.unpersist()
+
+    writer = (raw.writeStream.foreachBatch(split)
+              .option("checkpointLocation", checkpoint)
+              .queryName(query_name))
+    return with_trigger(writer, trigger).start()
+
+
+def read_quarantine(spark: SparkSession, base: str) -> DataFrame:
+    """The quarantine table written by ``start_quarantine_stream``."""
+    return (spark.read.schema(QUARANTINE_SCHEMA).option("basePath", join_path(base, "quarantine"))
+            .parquet(join_path(base, "quarantine")).select(*QUARANTINE_SCHEMA.fieldNames()))
+
+
+def read_quarantine_routed(spark: SparkSession, base: str) -> DataFrame:
+    """The branch logs written by ``start_quarantine_stream``."""
+    return (spark.read.schema(ROUTED_RECORD_SCHEMA).parquet(join_path(base, "branches"))
+            .select(*ROUTED_RECORD_SCHEMA.fieldNames()))
