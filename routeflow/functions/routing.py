@@ -58,8 +58,9 @@ def guarded_key_passes(key: ColumnLike = "key", prefix: str = FILTER_PREFIX,
                        where: Column | None = None) -> Column:
     """Filter predicate that fails the job on a null key.
 
-    The guard sits inside the predicate's own CASE, so the optimizer can
-    neither prune it away nor let a later filter skip it.
+    The guard sits inside the predicate's own CASE, so column pruning cannot
+    remove it. A later filter that itself excludes null keys (``key = 'a'``)
+    lets the optimizer drop such rows before the guard sees them.
     """
     msg = F.concat(F.lit("null key at the filter stage: "), where if where is not None else F.lit(""))
     k = col(key)
