@@ -43,6 +43,25 @@ def has_prefix(c: ColumnLike, prefix: str | None) -> Column:
     return col(c).startswith(F.lit(prefix))
 
 
+def bytes_have_prefix(c: ColumnLike, prefix: str | None) -> Column:
+    """``has_prefix(decode_utf8(c), prefix)`` computed on the UTF-8 bytes.
+
+    Decoding maps each well-formed sequence to its own character and each
+    ill-formed piece to U+FFFD, left to right, so a prefix free of U+FFFD
+    starts the decoded text exactly when its UTF-8 bytes start the raw bytes.
+    The test then compares a few bytes instead of validating the whole
+    value; a prefix holding U+FFFD falls back to decoding.
+    """
+    if prefix is None or "\ufffd" in prefix:
+        return has_prefix(decode_utf8(c), prefix)
+    return col(c).cast("string").startswith(F.lit(prefix))
+
+
+def text_has_prefix(c: ColumnLike, prefix: str | None, encoded: bool = False) -> Column:
+    """Prefix test on text, or on the UTF-8 bytes of text when ``encoded``."""
+    return bytes_have_prefix(c, prefix) if encoded else has_prefix(c, prefix)
+
+
 def space_words(c: ColumnLike) -> Column:
     """Array of the maximal runs of characters other than U+0020.
 

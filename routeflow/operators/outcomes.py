@@ -13,29 +13,30 @@ from pyspark.sql import functions as F
 
 from routeflow.defaults import DEFAULT_ROUTES, FILTER_PREFIX
 from routeflow.functions.routing import Routes, key_passes, outcome_of, route_of
-from routeflow.functions.text import decode_utf8, has_prefix
+from routeflow.functions.text import bytes_have_prefix
 
 
 def with_outcome(df: DataFrame, prefix: str = FILTER_PREFIX, routes: Routes = DEFAULT_ROUTES,
-                 outcome_col: str = "outcome") -> DataFrame:
-    """Add each decoded record's outcome."""
-    return df.withColumn(outcome_col, outcome_of("key", "value", prefix, routes))
+                 outcome_col: str = "outcome", encoded: bool = False) -> DataFrame:
+    """Add each record's outcome; ``encoded`` when key and value are bytes."""
+    return df.withColumn(outcome_col, outcome_of("key", "value", prefix, routes, encoded))
 
 
 def outcome_counts(df: DataFrame, by: tuple[str, ...] = ("partition",),
-                   prefix: str = FILTER_PREFIX, routes: Routes = DEFAULT_ROUTES) -> DataFrame:
+                   prefix: str = FILTER_PREFIX, routes: Routes = DEFAULT_ROUTES,
+                   encoded: bool = False) -> DataFrame:
     """Records per group and outcome, for groups and outcomes that occur."""
-    return (with_outcome(df, prefix, routes)
+    return (with_outcome(df, prefix, routes, encoded=encoded)
             .groupBy(*by, "outcome")
             .agg(F.count(F.lit(1)).alias("records")))
 
 
 def unmatched_records(df: DataFrame, prefix: str = FILTER_PREFIX,
-                      routes: Routes = DEFAULT_ROUTES) -> DataFrame:
+                      routes: Routes = DEFAULT_ROUTES, encoded: bool = False) -> DataFrame:
     """Records the filter keeps that no branch takes, null values excluded:
     the ones that silently stay behind in the filtered log."""
-    return df.filter(key_passes("key", prefix) & F.col("value").isNotNull()
-                     & route_of("value", routes).isNull())
+    return df.filter(key_passes("key", prefix, encoded) & F.col("value").isNotNull()
+                     & route_of("value", routes, encoded).isNull())
 
 
 def quarantine_reason(key_bytes: str = "key", value_bytes: str = "value",
@@ -48,7 +49,7 @@ def quarantine_reason(key_bytes: str = "key", value_bytes: str = "value",
     """
     key = F.col(key_bytes)
     return (F.when(key.isNull(), F.lit("null_key"))
-            .when(F.col(value_bytes).isNull() & ~has_prefix(decode_utf8(key), prefix),
+            .when(F.col(value_bytes).isNull() & ~bytes_have_prefix(key, prefix),
                   F.lit("null_value")))
 
 

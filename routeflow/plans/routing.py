@@ -22,7 +22,7 @@ from routeflow.operators.audit import stage_counts as count_stages
 from routeflow.operators.outcomes import outcome_counts as count_outcomes
 from routeflow.operators.outcomes import unmatched_records as unmatched
 from routeflow.operators.outcomes import with_outcome
-from routeflow.operators.stages import decode_records, filter_and_branch as route_records
+from routeflow.operators.stages import decode_records, route_encoded_records
 from routeflow.plans.sqltext import decoded_topic_sql, sql_starts
 from routeflow.sources.tables import TOPIC_RECORDS, read_table
 
@@ -38,9 +38,18 @@ _OUTCOME = (f"CASE WHEN key IS NULL THEN 'null_key' "
             f"ELSE 'unmatched' END")
 
 
+def topic_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The input topic's records as read: key and value are UTF-8 bytes.
+
+    Jobs test prefixes on these bytes and decode only the records and
+    columns they output, once each.
+    """
+    return read_table(spark, tables_dir, TOPIC_RECORDS)
+
+
 def decoded_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The input topic's records with key and value decoded as text."""
-    return decode_records(read_table(spark, tables_dir, TOPIC_RECORDS))
+    return decode_records(topic_records(spark, tables_dir))
 
 
 def filter_and_branch(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -49,7 +58,7 @@ def filter_and_branch(spark: SparkSession, tables_dir: str) -> DataFrame:
     Returns each routed record with its route; this equals the branch stage
     applied to the filter stage's output, without the durable log between.
     """
-    routed = route_records(decoded_topic(spark, tables_dir))
+    routed = route_encoded_records(topic_records(spark, tables_dir))
     return routed.select("partition", "offset", "timestamp", "key", "value", "route")
 
 
@@ -63,7 +72,8 @@ SELECT "partition", "offset", "timestamp", key, value, route FROM (
 def route_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every input record's fate: null_key, dropped, null_value, unmatched,
     branch1 or branch2 (the first that applies)."""
-    return with_outcome(decoded_topic(spark, tables_dir)).select("partition", "offset", "outcome")
+    outcomes = with_outcome(topic_records(spark, tables_dir), encoded=True)
+    return outcomes.select("partition", "offset", "outcome")
 
 
 RECORD_OUTCOMES_SQL = f"""SELECT "partition", "offset", {_OUTCOME} AS outcome FROM {_T}"""
@@ -72,7 +82,8 @@ RECORD_OUTCOMES_SQL = f"""SELECT "partition", "offset", {_OUTCOME} AS outcome FR
 def outcome_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Input records per partition and outcome: the filter pass rate and
     the branch shares of every partition."""
-    return count_outcomes(decoded_topic(spark, tables_dir)).select("partition", "outcome", "records")
+    counts = count_outcomes(topic_records(spark, tables_dir), encoded=True)
+    return counts.select("partition", "outcome", "records")
 
 
 OUTCOME_COUNTS_SQL = f"""
@@ -85,7 +96,8 @@ GROUP BY "partition", outcome
 def unmatched_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records the filter keeps but no branch takes (null values aside),
     which would otherwise sit unnoticed in the filtered log."""
-    return unmatched(decoded_topic(spark, tables_dir)).select("partition", "offset", "key", "value")
+    left = decode_records(unmatched(topic_records(spark, tables_dir), encoded=True))
+    return left.select("partition", "offset", "key", "value")
 
 
 UNMATCHED_RECORDS_SQL = f"""
@@ -97,7 +109,7 @@ WHERE {_KEY_KEPT} AND value IS NOT NULL AND ({_ROUTE}) IS NULL
 def stage_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What each stage sees, passes and routes, as six (metric, records) rows:
     filter_in, filter_out, branch_in, branch1, branch2, unmatched."""
-    return count_stages(decoded_topic(spark, tables_dir))
+    return count_stages(topic_records(spark, tables_dir), encoded=True)
 
 
 STAGE_COUNTS_SQL = f"""
@@ -113,7 +125,7 @@ UNION ALL SELECT 'unmatched', count(*) FILTER (WHERE outcome IN ('null_value', '
 
 def audit_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Audit rows of both stages from one scan (see ``audit_rows``)."""
-    return audit_rows(decoded_topic(spark, tables_dir))
+    return audit_rows(topic_records(spark, tables_dir), encoded=True)
 
 
 TAP_AUDIT_SQL = f"""

@@ -12,8 +12,8 @@ from routeflow.defaults import BRANCH_1_PREFIX, BRANCH_2_PREFIX, FILTER_PREFIX,
 from routeflow.operators.landing import first_landed_copy
 from routeflow.operators.offsets import consumer_lag
 from routeflow.operators.reshape import merge_streams as union_all
-from routeflow.operators.stages import filter_and_branch
-from routeflow.plans.routing import decoded_topic
+from routeflow.operators.stages import filter_and_branch, route_encoded_records
+from routeflow.plans.routing import decoded_topic, topic_records
 from routeflow.plans.sqltext import decoded_topic_sql, sql_starts
 from routeflow.session import new_run_dir
 from routeflow.sources.sinks import read_log, write_records
@@ -34,16 +34,22 @@ MERGED_SCHEMA = T.StructType([
 ])
 
 
+def _topic_part(topic: DataFrame) -> DataFrame:
+    return topic.select("topic", "partition", F.col("offset").alias("seq"),
+                        F.col("timestamp").alias("ts"), "key", "value")
+
+
+def _side_part(spark: SparkSession, tables_dir: str, side_topic: str) -> DataFrame:
+    return read_table(spark, tables_dir, LANDED_RECORDS).select(
+        F.lit(side_topic).alias("topic"), F.col("src_partition").alias("partition"), "seq", "ts",
+        "key", "value")
+
+
 def merged_sources(spark: SparkSession, tables_dir: str, side_topic: str = SIDE_TOPIC) -> DataFrame:
     """The decoded input topic and the landed side topic as one record frame
     (topic, partition, seq, ts, key, value); every row of both is kept."""
-    topic = decoded_topic(spark, tables_dir).select(
-        "topic", "partition", F.col("offset").alias("seq"), F.col("timestamp").alias("ts"),
-        "key", "value")
-    side = read_table(spark, tables_dir, LANDED_RECORDS).select(
-        F.lit(side_topic).alias("topic"), F.col("src_partition").alias("partition"), "seq", "ts",
-        "key", "value")
-    return union_all(topic, side)
+    return union_all(_topic_part(decoded_topic(spark, tables_dir)),
+                     _side_part(spark, tables_dir, side_topic))
 
 
 def merge_streams(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
@@ -62,9 +68,16 @@ SELECT 'quotes-side' AS topic, src_partition AS "partition", seq, ts, key, value
 
 
 def route_merged_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Filter and branch the merged record stream of both sources."""
-    routed = filter_and_branch(merged_sources(spark, tables_dir))
-    return routed.select("topic", "partition", "seq", "key", "value", "route")
+    """Filter and branch the merged record stream of both sources.
+
+    Routing is per record, so routing the merge equals merging each source
+    routed on its own; the topic's records are routed on their bytes and only
+    the routed ones decoded.
+    """
+    cols = ["topic", "partition", "seq", "key", "value", "route"]
+    topic = route_encoded_records(topic_records(spark, tables_dir)).withColumnRenamed("offset", "seq")
+    side = filter_and_branch(_side_part(spark, tables_dir, SIDE_TOPIC))
+    return union_all(topic.select(*cols), side.select(*cols))
 
 
 ROUTED_MERGED_SQL = f"""

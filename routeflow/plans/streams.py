@@ -170,7 +170,7 @@ def resume_filter_stage(spark: SparkSession, tables_dir: str, group: str | None
     commits = read_table(spark, tables_dir, STAGE_OFFSETS)
     positions = resume_positions(records, commits, group)
     resumed = records_from_positions(spark, records, positions)
-    kept = filter_by_key(decode_records(resumed)).select(*DECODED_COLUMNS)
+    kept = decode_records(filter_by_key(resumed, encoded=True)).select(*DECODED_COLUMNS)
     out = join_path(base, "filtered")
     write_records(kept, out)
     appended = read_log(spark, out, DECODED_RECORD_SCHEMA)

@@ -40,12 +40,13 @@ def filter_stage_frame(raw: DataFrame, prefix: str = FILTER_PREFIX, on_null: str
     """Decoded records the filter keeps, from Kafka-shaped raw records.
 
     With ``stage_id`` the stage's counters are observed under that name
-    before the key test, so dropped records are counted too.
+    before the key test, so dropped records are counted too. The key test
+    runs on the key's bytes; only kept records are decoded.
     """
-    decoded = decode_records(raw).select(*DECODED_COLUMNS)
+    raw = raw.select(*DECODED_COLUMNS)
     if stage_id:
-        decoded = tap_records(decoded, stage_id, prefix=prefix, routes=routes)
-    return filter_by_key(decoded, prefix=prefix, on_null=on_null)
+        raw = tap_records(raw, stage_id, prefix=prefix, routes=routes, encoded=True)
+    return decode_records(filter_by_key(raw, prefix=prefix, on_null=on_null, encoded=True))
 
 
 def branch_stage_frame(filtered: DataFrame, routes: Routes = DEFAULT_ROUTES,

@@ -69,3 +69,18 @@ def test_words_match_python_on_the_topic(spark):
     df = decoded_topic(spark, tables("odd")).select("value").filter(F.col("value").isNotNull())
     rows = df.select("value", space_words("value").alias("w")).collect()
     assert all(r["w"] == [w for w in r["value"].split(" ") if w] for r in rows)
+
+
+def test_byte_prefix_test_equals_decoded_prefix_test(spark):
+    from routeflow.functions import bytes_have_prefix
+    rng = random.Random(11)
+    pieces = [b"TO_FILTER_", b"BRANCH_1: ", b"\xc3\xa9", b"\xef\xbf\xbd", b"\xff", b"\xe2\x82", b"a", b" "]
+    samples = [b"".join(rng.choice(pieces) for _ in range(rng.randrange(4))) for _ in range(800)] + [None]
+    prefixes = ["TO_FILTER_", "BRANCH_1: ", "é", "éa", "�", "�a", "", "a�", "TO_"]
+    df = spark.createDataFrame([(None if b is None else bytearray(b),) for b in samples], "b binary")
+    cols = []
+    for i, p in enumerate(prefixes):
+        cols.append(bytes_have_prefix("b", p).alias(f"raw{i}"))
+        cols.append(has_prefix(decode_utf8("b"), p).alias(f"txt{i}"))
+    for row in df.select(*cols).collect():
+        assert all(row[f"raw{i}"] == row[f"txt{i}"] for i in range(len(prefixes)))
