@@ -3,9 +3,11 @@
 A plain ``row_number`` over ``partitionBy(group)`` sends each group to one
 task, so a hot partition of the input topic would land on a single executor.
 Here each group is cut into buckets of consecutive ``order_col`` values; rows
-are numbered inside their bucket (a bounded window), bucket sizes are summed
-into start positions over a table with one row per bucket, and the two are
-joined back. Offsets within a topic partition are dense, so a bucket holds at
+are numbered inside their bucket (a bounded window), bucket sizes (counted
+with partial aggregation, so only per-task counts cross the shuffle) are
+summed into start positions over a table with one row per bucket, and the two
+are joined back; that table is small enough for adaptive execution to
+broadcast it. Offsets within a topic partition are dense, so a bucket holds at
 most ``bucket_width`` records plus their redelivered copies.
 """
 
@@ -28,7 +30,7 @@ def number_in_order(df: DataFrame, group_cols: Sequence[str], order_col: str,
     keyed = df.withColumn("_bucket", F.floor(F.col(order_col) / F.lit(bucket_width)).cast("long"))
     in_bucket = Window.partitionBy(*group_cols, "_bucket").orderBy(order_col)
     local = keyed.withColumn("_local", F.row_number().over(in_bucket))
-    sizes = local.groupBy(*group_cols, "_bucket").agg(F.max("_local").alias("_n"))
+    sizes = keyed.groupBy(*group_cols, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
     before = (Window.partitionBy(*group_cols).orderBy("_bucket")
               .rowsBetween(Window.unboundedPreceding, -1))
     renamed = {c: f"_g{i}" for i, c in enumerate(group_cols)}

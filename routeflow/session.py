@@ -65,7 +65,6 @@ def work_root(spark: SparkSession) -> str:
             f"set {CHECKPOINT_DIR_CONF} to a shared folder before running jobs that write logs")
     root = tempfile.mkdtemp(prefix="routeflow-")
     spark.sparkContext.setCheckpointDir(root)
-    spark.conf.set(CHECKPOINT_DIR_CONF, root)
     return root
 
 

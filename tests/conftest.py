@@ -7,7 +7,7 @@ from collections import Counter
 import duckdb
 import pytest
 
-from routeflow.session import build_session
+from routeflow.session import build_session, checkpoint_dir
 
 os.environ["TZ"] = "UTC"
 time.tzset()
@@ -27,10 +27,9 @@ def spark():
         "spark.driver.memory": "4g",
     })
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
+    if not checkpoint_dir(session):
         scratch = tempfile.mkdtemp(prefix="routeflow-tests-")
         session.sparkContext.setCheckpointDir(scratch)
-        session.conf.set("spark.checkpoint.dir", scratch)
     yield session
     session.stop()
 
