@@ -26,6 +26,7 @@ from routeflow.schemas import DECODED_RECORD_SCHEMA, LANDED_RECORD_SCHEMA, ROUTE
 from routeflow.session import join_path, new_run_dir
 from routeflow.sources.sinks import read_log, write_records
 from routeflow.sources.tables import (
+    BATCH_FILES,
     LANDED_RECORDS,
     STAGE_OFFSETS,
     TOPIC_RECORDS,
@@ -48,8 +49,9 @@ _ROUTE = (f"CASE WHEN {sql_starts('value', BRANCH_1_PREFIX)} THEN 'branch1' "
 
 
 def _pipeline(spark: SparkSession, tables_dir: str, root: str) -> TwoStagePipeline:
-    return TwoStagePipeline(spark, lambda: stream_table(spark, tables_dir, TOPIC_RECORDS),
-                            StageLayout(root))
+    return TwoStagePipeline(
+        spark, lambda: stream_table(spark, tables_dir, TOPIC_RECORDS, max_files_per_trigger=BATCH_FILES),
+        StageLayout(root))
 
 
 def filter_stage(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
@@ -142,7 +144,8 @@ def land_topic_once(spark: SparkSession, tables_dir: str, root: str | None = Non
     nothing, distinct offsets all stay."""
     base = root or new_run_dir(spark, "land_topic_once")
     table, checkpoint = join_path(base, "table"), join_path(base, "checkpoint")
-    records = decode_records(stream_table(spark, tables_dir, TOPIC_RECORDS)).select(*DECODED_COLUMNS)
+    raw = stream_table(spark, tables_dir, TOPIC_RECORDS, max_files_per_trigger=BATCH_FILES)
+    records = decode_records(raw).select(*DECODED_COLUMNS)
     q = start_upsert_stream(spark, records, table, checkpoint, DECODED_RECORD_SCHEMA)
     q.awaitTermination()
     return read_landed_table(spark, table, DECODED_RECORD_SCHEMA)

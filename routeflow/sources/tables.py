@@ -28,6 +28,10 @@ PLAIN_MESSAGES = "plain_messages"
 STAGE_OFFSETS = "stage_offsets"
 ROUTE_RULES = "route_rules"
 
+# Files per micro-batch for streams that cache each batch; with 128 MB files
+# a batch stays near 128 GB spread over the cluster, however large the backlog.
+BATCH_FILES = 1024
+
 DECLARED = {
     TOPIC_RECORDS: KAFKA_RECORD_SCHEMA,
     LANDED_RECORDS: LANDED_RECORD_SCHEMA,
