@@ -7,6 +7,7 @@ from routeflow.sources.kafka import (
     starting_offsets_json,
     write_kafka,
 )
+from routeflow.sources.records import KafkaTopic, RecordTable, read_records
 from routeflow.sources.sinks import (
     read_log,
     record_stream_writer,
@@ -17,6 +18,7 @@ from routeflow.sources.sinks import (
 from routeflow.sources.tables import read_table, stream_folder, stream_table, table_path
 
 __all__ = [
+    "read_records", "KafkaTopic", "RecordTable",
     "read_table", "stream_table", "stream_folder", "table_path",
     "kafka_options", "read_kafka", "kafka_stream_writer", "write_kafka", "starting_offsets_json",
     "write_records", "write_branches", "record_stream_writer", "with_trigger", "read_log",

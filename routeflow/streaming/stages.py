@@ -189,3 +189,27 @@ class TwoStagePipeline:
         filtered = self.filtered().select(F.lit("filtered").alias("sink"), *DECODED_COLUMNS)
         routed = self.branches().select(F.col("route").alias("sink"), *DECODED_COLUMNS)
         return filtered.unionByName(routed)
+
+
+def stream_pipeline(spark: SparkSession, source, root: str, app_id: str = APPLICATION_ID,
+                    prefix: str = FILTER_PREFIX, routes: Routes = DEFAULT_ROUTES,
+                    on_null: str = "drop", trigger: str | None = None,
+                    max_files_per_trigger: int | None = None) -> TwoStagePipeline:
+    """Run both stages continuously from ``source`` (a ``KafkaTopic``, a
+    ``RecordTable`` or a folder) into folder logs under ``root``, with one
+    checkpoint per stage id, and return the started pipeline.
+
+    ``trigger=None`` drains what is available and stops; a processing-time
+    interval such as ``"10 seconds"`` keeps both stages running until
+    ``stop()``. Calling it again with the same ``root`` resumes each stage
+    from its own position.
+    """
+    from routeflow.sources.records import read_records
+
+    def raw() -> DataFrame:
+        return read_records(spark, source, streaming=True, max_files_per_trigger=max_files_per_trigger)
+
+    pipeline = TwoStagePipeline(spark, raw, StageLayout(root, app_id), prefix, routes, on_null, trigger)
+    if trigger in (None, "available_now"):
+        return pipeline.run_available()
+    return pipeline.start()
