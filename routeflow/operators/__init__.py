@@ -2,7 +2,12 @@
 unless its docstring says it needs a batch."""
 
 from routeflow.operators.audit import audit_rows, stage_counts, stage_metric_columns, tap_records
-from routeflow.operators.landing import first_landed_copy, merge_new_records, read_landed_table
+from routeflow.operators.landing import (
+    delivery_counts,
+    first_landed_copy,
+    merge_new_records,
+    read_landed_table,
+)
 from routeflow.operators.offsets import (
     commits_after,
     consumer_lag,
@@ -36,6 +41,6 @@ __all__ = [
     "stage_metric_columns", "with_outcome", "outcome_counts", "unmatched_records",
     "quarantine_reason", "quarantine_split", "flat_map_values", "split_words", "merge_streams",
     "rekey", "tag_keys", "tag_values", "tag_messages", "first_landed_copy", "merge_new_records",
-    "read_landed_table", "number_in_order", "latest_commits", "partition_extents",
+    "read_landed_table", "delivery_counts", "number_in_order", "latest_commits", "partition_extents",
     "consumer_lag", "resume_positions", "records_from_positions", "commits_after",
 ]

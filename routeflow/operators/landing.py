@@ -90,3 +90,30 @@ def read_landed_table(spark: SparkSession, path: str, schema: StructType) -> Dat
     if existing is None:
         return spark.createDataFrame([], schema)
     return existing.drop(LANDING_COL)
+
+
+def delivery_counts(records: DataFrame, scope: Sequence[str] = ("topic", "partition"),
+                    position: str = "offset") -> DataFrame:
+    """How at-least-once delivery duplicated a topic, per partition.
+
+    ``records`` input rows; ``distinct_offsets`` records; ``redelivered_copies``
+    extra copies of a record at the same offset; ``producer_retries`` records
+    whose key and value bytes equal those of the record at the previous
+    offset, the trace a retried send leaves. Copies collapse in one shuffle
+    on (partition, offset); the previous record is found by an equi-join on
+    offset + 1; both keys spread evenly however hot a message key is.
+    """
+    scope = list(scope)
+    records_at = (records.groupBy(*scope, position)
+                  .agg(F.count(F.lit(1)).alias("copies"),
+                       F.first("key").alias("key"), F.first("value").alias("value")))
+    previous = records_at.select(*scope, (F.col(position) + 1).alias(position), F.lit(True).alias("_prev"),
+                                 F.col("key").alias("_prev_key"), F.col("value").alias("_prev_value"))
+    linked = records_at.join(previous, [*scope, position], "left")
+    retry = (F.col("_prev").isNotNull() & F.col("key").eqNullSafe(F.col("_prev_key"))
+             & F.col("value").eqNullSafe(F.col("_prev_value")))
+    return (linked.groupBy(*scope)
+            .agg(F.sum("copies").alias("records"),
+                 F.count(F.lit(1)).alias("distinct_offsets"),
+                 F.sum(F.col("copies") - 1).alias("redelivered_copies"),
+                 F.count_if(retry).alias("producer_retries")))

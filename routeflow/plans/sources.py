@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from routeflow.defaults import BRANCH_1_PREFIX, BRANCH_2_PREFIX, FILTER_PREFIX, SIDE_TOPIC
-from routeflow.operators.landing import first_landed_copy
+from routeflow.operators.landing import delivery_counts, first_landed_copy
 from routeflow.operators.offsets import consumer_lag
 from routeflow.operators.reshape import merge_streams as union_all
 from routeflow.operators.stages import filter_and_branch, route_encoded_records
@@ -122,3 +122,25 @@ SELECT g.group_id, e.topic, e."partition", l.committed_offset, e.log_end_offset,
 FROM grp g CROSS JOIN ext e
 LEFT JOIN latest l ON l.group_id = g.group_id AND l.topic = e.topic AND l."partition" = e."partition"
 """
+
+
+def redelivery_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much at-least-once delivery duplicated the input topic, per
+    partition: input rows, distinct offsets, extra copies redelivered at the
+    same offset, and producer retries (a copy of the previous offset's record
+    at the next offset)."""
+    return delivery_counts(read_table(spark, tables_dir, TOPIC_RECORDS)).select(
+        "topic", "partition", "records", "distinct_offsets", "redelivered_copies", "producer_retries")
+
+
+REDELIVERY_SQL = """
+WITH d AS (SELECT topic, "partition", "offset", count(*) AS copies,
+                  any_value(key) AS key, any_value(value) AS value
+           FROM topic_records GROUP BY topic, "partition", "offset")
+SELECT d.topic, d."partition", CAST(sum(d.copies) AS BIGINT) AS records, count(*) AS distinct_offsets,
+       CAST(sum(d.copies - 1) AS BIGINT) AS redelivered_copies,
+       count(*) FILTER (WHERE p."offset" IS NOT NULL AND p.key IS NOT DISTINCT FROM d.key
+                        AND p.value IS NOT DISTINCT FROM d.value) AS producer_retries
+FROM d LEFT JOIN d p ON p.topic = d.topic AND p."partition" = d."partition" AND p."offset" + 1 = d."offset"
+GROUP BY d.topic, d."partition"
+"""
