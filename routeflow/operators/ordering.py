@@ -1,14 +1,23 @@
 """Numbering records in order within groups that may be arbitrarily large.
 
 A plain ``row_number`` over ``partitionBy(group)`` sends each group to one
-task, so a hot partition of the input topic would land on a single executor.
-Here each group is cut into buckets of consecutive ``order_col`` values; rows
-are numbered inside their bucket (a bounded window), bucket sizes (counted
-with partial aggregation, so only per-task counts cross the shuffle) are
-summed into start positions over a table with one row per bucket, and the two
-are joined back; that table is small enough for adaptive execution to
-broadcast it. Offsets within a topic partition are dense, so a bucket holds at
-most ``bucket_width`` records plus their redelivered copies.
+task, so a hot partition of the input topic, or one record redelivered a
+great many times, would land on a single executor. Here:
+
+1. Copies collapse with partial aggregation into *slots*: each record keeps
+   up to ``spread`` slots (rows are dealt round-robin by position in their
+   input split), each slot holding the record once with its copy count. A
+   record copied a billion times becomes ``spread`` slots on as many tasks.
+2. Positions come from a narrow table of (group, order value, slot, count):
+   each group is cut into buckets of consecutive order values, a running sum
+   of counts inside a bucket (a bounded window) gives each slot's place in
+   its bucket, and bucket totals summed over a table with one row per bucket
+   give each bucket's start.
+3. Each slot joins its first position and emits one row per copy.
+
+Only step 1 shuffles the payload; the position tables carry keys and counts.
+Offsets within a topic partition are dense, so a bucket holds at most
+``bucket_width`` records times their slots.
 """
 
 from __future__ import annotations
@@ -19,24 +28,54 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_BUCKET_WIDTH = 1 << 18
+DEFAULT_SPREAD = 4096
+_NULL_BUCKET = -(1 << 62) - 1
 
 
 def number_in_order(df: DataFrame, group_cols: Sequence[str], order_col: str,
-                    pos_col: str = "pos", bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
+                    pos_col: str = "pos", bucket_width: int = DEFAULT_BUCKET_WIDTH,
+                    spread: int = DEFAULT_SPREAD) -> DataFrame:
     """Add ``pos``, the 1-based place of each row within its group by
-    ``order_col`` ascending. Rows tied on ``order_col`` take consecutive
-    places; numbers run without gaps from 1 to the group's size."""
+    ``order_col`` ascending (nulls first); numbers run without gaps from 1 to
+    the group's size.
+
+    Rows that share the group and order value must be identical copies, as
+    records sharing a topic partition and offset are; they take consecutive
+    places. ``df`` must be reproducible, as file scans followed by narrow
+    transformations are: slots are dealt by position within each input split,
+    and both the payload and the position tables recompute them.
+    """
+    if bucket_width < 2 or spread < 1:
+        raise ValueError("bucket_width must be at least 2 and spread at least 1")
     group_cols = list(group_cols)
-    keyed = df.withColumn("_bucket", F.floor(F.col(order_col) / F.lit(bucket_width)).cast("long"))
-    in_bucket = Window.partitionBy(*group_cols, "_bucket").orderBy(order_col)
-    local = keyed.withColumn("_local", F.row_number().over(in_bucket))
-    sizes = keyed.groupBy(*group_cols, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    before = (Window.partitionBy(*group_cols).orderBy("_bucket")
+    payload = [c for c in df.columns if c not in group_cols and c != order_col]
+    key = F.struct(*[F.col(c) for c in group_cols], F.col(order_col)).alias("_key")
+    slotted = df.select("*", key, (F.monotonically_increasing_id() % spread).alias("_slot"))
+
+    slots = (slotted.groupBy("_key", "_slot")
+             .agg(F.count(F.lit(1)).alias("_copies"), *[F.first(c).alias(c) for c in payload]))
+
+    counts = (slotted.groupBy("_key", "_slot").agg(F.count(F.lit(1)).alias("_copies"))
+              .select("_key", "_slot", "_copies",
+                      F.struct(*[F.col(f"_key.{c}") for c in group_cols]).alias("_group"),
+                      F.coalesce(F.floor(F.col(f"_key.{order_col}") / F.lit(bucket_width)),
+                                 F.lit(_NULL_BUCKET)).cast("long").alias("_bucket")))
+    in_bucket = (Window.partitionBy("_group", "_bucket").orderBy(F.col(f"_key.{order_col}"), "_slot")
+                 .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    ends = counts.withColumn("_end", F.sum("_copies").over(in_bucket))
+    before = (Window.partitionBy("_group").orderBy("_bucket")
               .rowsBetween(Window.unboundedPreceding, -1))
-    renamed = {c: f"_g{i}" for i, c in enumerate(group_cols)}
-    starts = sizes.select(*[F.col(c).alias(renamed[c]) for c in group_cols],
-                          F.col("_bucket").alias("_b"),
-                          F.coalesce(F.sum("_n").over(before), F.lit(0)).cast("long").alias("_start"))
-    cond = [F.col(c).eqNullSafe(F.col(renamed[c])) for c in group_cols]
-    joined = local.join(starts, cond + [F.col("_bucket") == F.col("_b")])
-    return joined.select(*df.columns, (F.col("_start") + F.col("_local")).alias(pos_col))
+    starts = (counts.groupBy("_group", "_bucket").agg(F.sum("_copies").alias("_n"))
+              .select(F.col("_group").alias("_sgroup"), F.col("_bucket").alias("_sbucket"),
+                      F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start")))
+    firsts = (ends.join(starts, (F.col("_group") == F.col("_sgroup"))
+                        & (F.col("_bucket") == F.col("_sbucket")))
+              .select(F.col("_key").alias("_fkey"), F.col("_slot").alias("_fslot"),
+                      (F.col("_start") + F.col("_end") - F.col("_copies") + 1).alias("_first")))
+
+    placed = slots.join(firsts, (F.col("_key") == F.col("_fkey")) & (F.col("_slot") == F.col("_fslot")))
+    last = F.col("_first") + F.col("_copies") - 1
+    return placed.select(*[F.col(f"_key.{c}").alias(c) for c in group_cols],
+                         F.col(f"_key.{order_col}").alias(order_col), *payload,
+                         F.explode(F.sequence(F.col("_first"), last)).alias(pos_col)
+                         ).select(*df.columns, pos_col)

@@ -1,5 +1,7 @@
 import random
 
+import pytest
+
 from routeflow.operators import number_in_order, route_by_rules, route_by_rules_join
 
 RULES = "rule_set string, rule_order int, route string, prefix string, sink string, active boolean"
@@ -68,15 +70,19 @@ def test_no_active_rules_give_no_rows(spark):
     assert route_by_rules_join(records, rules).count() == 0
 
 
-def test_numbering_matches_brute_force_across_buckets(spark):
+@pytest.mark.parametrize("spread", [1, 3, 4096])
+def test_numbering_matches_brute_force_across_buckets(spark, spread):
     rng = random.Random(3)
     rows = []
     for group in ("a", "b", None):
         for offset in rng.sample(range(1000), 150):
             for _ in range(rng.choice([1, 1, 1, 2, 3])):
                 rows.append((group, offset, f"{group}-{offset}"))
+    rows += [("a", 1500, "a-1500")] * 700  # one record copied far more than the rest
     df = spark.createDataFrame(rows, "g string, offset bigint, payload string")
-    got = number_in_order(df, ["g"], "offset", bucket_width=37).collect()
+    assert df.rdd.getNumPartitions() > 1
+    got = number_in_order(df, ["g"], "offset", bucket_width=37, spread=spread).collect()
+    assert sorted((tuple(r)[:3] for r in got), key=repr) == sorted(rows, key=repr)
     by_group = {}
     for r in got:
         by_group.setdefault(r["g"], []).append((r["pos"], r["offset"]))
