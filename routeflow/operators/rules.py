@@ -5,8 +5,8 @@ and, among equal orders, by route name in binary order. A record takes the
 first rule whose prefix starts its value, so overlapping rules never
 duplicate a record within a set; every set routes independently.
 
-Rules are configuration, far smaller than the records. Up to ``max_rules``
-active rules are compiled into one ordered CASE per set and evaluated in the
+Rules are configuration, far smaller than the records. Up to
+``max_compiled_rules`` active rules are compiled into one ordered CASE per set and evaluated in the
 scan's own projection: no join and no shuffle. Larger rule tables switch to an
 equi-join on value prefixes of each rule length, followed by a per-record
 pick of the first matching rule.
@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 from routeflow.functions.text import has_prefix
 
 MAX_COMPILED_RULES = 2000
+MAX_BROADCAST_RULES = 1_000_000
+JOIN_SALTS = 64
 
 RULE_COLUMNS = ("rule_set", "route", "sink")
 
@@ -74,14 +76,19 @@ def route_by_rules(df: DataFrame, rules: DataFrame, rule_sets: Sequence[str] | N
 
 
 def route_by_rules_join(df: DataFrame, rules: DataFrame, rule_sets: Sequence[str] | None = None,
-                        value_col: str = "value") -> DataFrame:
+                        value_col: str = "value", max_broadcast_rules: int = MAX_BROADCAST_RULES,
+                        salts: int = JOIN_SALTS) -> DataFrame:
     """Rule routing for rule tables too large to compile into expressions.
 
     Each record offers its value's prefix of every length some rule has; an
     equi-join on prefix text finds the matching rules, and ``min_by`` over
-    (rule_order, route) keeps the first per record and set. Both steps are
-    plain shuffles on well-spread keys, so no rule or record needs to fit in
-    one task.
+    (rule_order, route) keeps the first per record and set. Up to
+    ``max_broadcast_rules`` counted rules are broadcast, so records never
+    shuffle for the join; beyond that both sides shuffle with ``salts`` salt
+    values, because a prefix shared by most records (``BRANCH_``) would
+    otherwise be one hot join key. The pick per record shuffles on a unique
+    record id, which ``df`` must reproduce on recomputation (file scans and
+    narrow transformations do).
     """
     ranked = active_rules(rules, rule_sets).withColumn("_plen", F.length("prefix"))
     lengths = sorted(r["_plen"] for r in ranked.select("_plen").distinct().collect())
@@ -94,7 +101,13 @@ def route_by_rules_join(df: DataFrame, rules: DataFrame, rule_sets: Sequence[str
                                  F.explode(F.array(*[F.lit(n) for n in lengths])).alias("_plen"))
                   .filter(F.col("_v").isNotNull() & (F.length("_v") >= F.col("_plen")))
                   .select("_rid", "_plen", F.expr("substring(_v, 1, _plen)").alias("prefix")))
-    winners = (candidates.join(ranked, ["_plen", "prefix"])
+    if ranked.limit(max_broadcast_rules + 1).count() <= max_broadcast_rules:
+        matched = candidates.join(F.broadcast(ranked), ["_plen", "prefix"])
+    else:
+        salted = candidates.withColumn("_salt", (F.rand(17) * salts).cast("int"))
+        spread = ranked.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+        matched = salted.join(spread, ["_plen", "prefix", "_salt"])
+    winners = (matched
                .groupBy("_rid", "rule_set")
                .agg(F.min_by(F.struct("route", "sink"),
                              F.struct("rule_order", F.col("route").cast("binary"))).alias("_w")))

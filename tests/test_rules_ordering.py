@@ -54,6 +54,7 @@ def test_rules_compiled_and_joined_agree_with_brute_force(spark):
     assert run(route_by_rules(records, rules)) == expected
     assert run(route_by_rules_join(records, rules)) == expected
     assert run(route_by_rules(records, rules, max_compiled_rules=2)) == expected
+    assert run(route_by_rules_join(records, rules, max_broadcast_rules=2, salts=3)) == expected
 
 
 def test_rules_for_chosen_sets_only(spark):
