@@ -167,3 +167,56 @@ def test_stream_folder_reads_declared_schema(spark, tmp_path):
     write_file(spark, src, "f1", raw_rows(0, 3))
     df = stream_folder(spark, os.path.join(src, "f1"), KAFKA_RECORD_SCHEMA)
     assert df.isStreaming and df.schema == KAFKA_RECORD_SCHEMA
+
+
+def landed_rows(start, n):
+    # landed records made up for the test
+    return [(i, i % 2, ["a", "TO_FILTER_b", None][i % 3], ["BRANCH_1: x", "BRANCH_2: y", "z", None][i % 4],
+             T0, f"f{i % 5}.parquet", T0) for i in range(start, start + n)]
+
+
+def test_landed_files_stream_restarts_and_appends_once(spark, tmp_path):
+    src, out, ck = str(tmp_path / "landed"), str(tmp_path / "routed"), str(tmp_path / "ck")
+    cols = LANDED_RECORD_SCHEMA.fieldNames() + ["route"]
+
+    def run():
+        stream = spark.readStream.schema(LANDED_RECORD_SCHEMA).option("recursiveFileLookup", "true").parquet(src)
+        start_routed_files_stream(stream, out, ck).awaitTermination()
+        schema = spark.createDataFrame([], LANDED_RECORD_SCHEMA).withColumn("route", F.lit("")).schema
+        return rows_of(read_log(spark, out, schema).select(*cols))
+
+    def expected(rows):
+        return rows_of(filter_and_branch(spark.createDataFrame(rows, LANDED_RECORD_SCHEMA)).select(*cols))
+
+    first = landed_rows(0, 30)
+    spark.createDataFrame(first, LANDED_RECORD_SCHEMA).write.parquet(os.path.join(src, "p1"))
+    assert run() == expected(first)
+    assert run() == expected(first)
+    second = landed_rows(30, 30)
+    spark.createDataFrame(second, LANDED_RECORD_SCHEMA).write.parquet(os.path.join(src, "p2"))
+    assert run() == expected(first + second)
+
+
+def test_merging_sources_as_streams_equals_the_batch_merge(spark, tmp_path):
+    from routeflow.operators import merge_streams
+    src, side, out = str(tmp_path / "topic"), str(tmp_path / "side"), str(tmp_path / "merged")
+    write_file(spark, src, "f1", raw_rows(0, 20))
+    spark.createDataFrame(landed_rows(0, 15), LANDED_RECORD_SCHEMA).write.parquet(os.path.join(side, "p1"))
+    cols = ["topic", "partition", "seq", "ts", "key", "value"]
+
+    def shape_topic(df):
+        return decode_records(df).select("topic", "partition", F.col("offset").alias("seq"),
+                                         F.col("timestamp").alias("ts"), "key", "value")
+
+    def shape_side(df):
+        return df.select(F.lit("quotes-side").alias("topic"), F.col("src_partition").alias("partition"),
+                         "seq", "ts", "key", "value")
+
+    topic_stream = source(spark, src)()
+    side_stream = spark.readStream.schema(LANDED_RECORD_SCHEMA).option("recursiveFileLookup", "true").parquet(side)
+    merged = merge_streams(shape_topic(topic_stream), shape_side(side_stream))
+    (merged.writeStream.format("parquet").option("path", out)
+     .option("checkpointLocation", str(tmp_path / "ck")).trigger(availableNow=True).start().awaitTermination())
+    batch = merge_streams(shape_topic(spark.createDataFrame(raw_rows(0, 20), KAFKA_RECORD_SCHEMA)),
+                          shape_side(spark.createDataFrame(landed_rows(0, 15), LANDED_RECORD_SCHEMA)))
+    assert rows_of(spark.read.parquet(out).select(*cols)) == rows_of(batch.select(*cols))
