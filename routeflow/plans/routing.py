@@ -12,24 +12,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from routeflow.defaults import (
-    BRANCH_1_PREFIX,
-    BRANCH_2_PREFIX,
-    FILTER_PREFIX,
-)
+from routeflow.defaults import BRANCH_1_PREFIX, BRANCH_2_PREFIX, FILTER_PREFIX
 from routeflow.operators.audit import audit_rows
 from routeflow.operators.audit import stage_counts as count_stages
 from routeflow.operators.outcomes import outcome_counts as count_outcomes
 from routeflow.operators.outcomes import unmatched_records as unmatched
 from routeflow.operators.outcomes import with_outcome
 from routeflow.operators.stages import decode_records, route_encoded_records
-from routeflow.plans.sqltext import decoded_topic_sql, sql_starts
+from routeflow.plans.sqltext import DECODED_TOPIC, KEY_KEPT, ROUTE, sql_starts
 from routeflow.sources.tables import TOPIC_RECORDS, read_table
 
-_T = decoded_topic_sql()
-_KEY_KEPT = f"key IS NOT NULL AND NOT {sql_starts('key', FILTER_PREFIX)}"
-_ROUTE = (f"CASE WHEN {sql_starts('value', BRANCH_1_PREFIX)} THEN 'branch1' "
-          f"WHEN {sql_starts('value', BRANCH_2_PREFIX)} THEN 'branch2' END")
 _OUTCOME = (f"CASE WHEN key IS NULL THEN 'null_key' "
             f"WHEN {sql_starts('key', FILTER_PREFIX)} THEN 'dropped' "
             f"WHEN value IS NULL THEN 'null_value' "
@@ -64,7 +56,7 @@ def filter_and_branch(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 ROUTED_RECORDS_SQL = f"""
 SELECT "partition", "offset", "timestamp", key, value, route FROM (
-  SELECT *, {_ROUTE} AS route FROM {_T} WHERE {_KEY_KEPT}
+  SELECT *, {ROUTE} AS route FROM {DECODED_TOPIC} WHERE {KEY_KEPT}
 ) WHERE route IS NOT NULL
 """
 
@@ -76,7 +68,7 @@ def route_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return outcomes.select("partition", "offset", "outcome")
 
 
-RECORD_OUTCOMES_SQL = f"""SELECT "partition", "offset", {_OUTCOME} AS outcome FROM {_T}"""
+RECORD_OUTCOMES_SQL = f"""SELECT "partition", "offset", {_OUTCOME} AS outcome FROM {DECODED_TOPIC}"""
 
 
 def outcome_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -88,7 +80,7 @@ def outcome_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 OUTCOME_COUNTS_SQL = f"""
 SELECT "partition", outcome, count(*) AS records
-FROM (SELECT "partition", {_OUTCOME} AS outcome FROM {_T})
+FROM (SELECT "partition", {_OUTCOME} AS outcome FROM {DECODED_TOPIC})
 GROUP BY "partition", outcome
 """
 
@@ -101,8 +93,8 @@ def unmatched_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 UNMATCHED_RECORDS_SQL = f"""
-SELECT "partition", "offset", key, value FROM {_T}
-WHERE {_KEY_KEPT} AND value IS NOT NULL AND ({_ROUTE}) IS NULL
+SELECT "partition", "offset", key, value FROM {DECODED_TOPIC}
+WHERE {KEY_KEPT} AND value IS NOT NULL AND ({ROUTE}) IS NULL
 """
 
 
@@ -113,7 +105,7 @@ def stage_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 STAGE_COUNTS_SQL = f"""
-WITH o AS (SELECT {_OUTCOME} AS outcome FROM {_T})
+WITH o AS (SELECT {_OUTCOME} AS outcome FROM {DECODED_TOPIC})
 SELECT 'filter_in' AS metric, count(*) AS records FROM o
 UNION ALL SELECT 'filter_out', count(*) FILTER (WHERE outcome NOT IN ('null_key', 'dropped')) FROM o
 UNION ALL SELECT 'branch_in', count(*) FILTER (WHERE outcome NOT IN ('null_key', 'dropped')) FROM o
@@ -129,7 +121,7 @@ def audit_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 TAP_AUDIT_SQL = f"""
-SELECT 'filter' AS stage, "partition", "offset", key, value FROM {_T}
+SELECT 'filter' AS stage, "partition", "offset", key, value FROM {DECODED_TOPIC}
 UNION ALL
-SELECT 'branch' AS stage, "partition", "offset", key, value FROM {_T} WHERE {_KEY_KEPT}
+SELECT 'branch' AS stage, "partition", "offset", key, value FROM {DECODED_TOPIC} WHERE {KEY_KEPT}
 """

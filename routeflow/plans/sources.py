@@ -8,21 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from routeflow.defaults import BRANCH_1_PREFIX, BRANCH_2_PREFIX, FILTER_PREFIX, SIDE_TOPIC
+from routeflow.defaults import SIDE_TOPIC
 from routeflow.operators.landing import delivery_counts, first_landed_copy
 from routeflow.operators.offsets import consumer_lag
 from routeflow.operators.reshape import merge_streams as union_all
 from routeflow.operators.stages import filter_and_branch, route_encoded_records
 from routeflow.plans.routing import decoded_topic, topic_records
-from routeflow.plans.sqltext import decoded_topic_sql, sql_starts
+from routeflow.plans.sqltext import DECODED_TOPIC, KEY_KEPT, ROUTE
 from routeflow.session import new_run_dir
 from routeflow.sources.sinks import read_log, write_records
 from routeflow.sources.tables import LANDED_RECORDS, STAGE_OFFSETS, TOPIC_RECORDS, read_table
 
-_T = decoded_topic_sql()
-_KEY_KEPT = f"key IS NOT NULL AND NOT {sql_starts('key', FILTER_PREFIX)}"
-_ROUTE = (f"CASE WHEN {sql_starts('value', BRANCH_1_PREFIX)} THEN 'branch1' "
-          f"WHEN {sql_starts('value', BRANCH_2_PREFIX)} THEN 'branch2' END")
 
 MERGED_SCHEMA = T.StructType([
     T.StructField("topic", T.StringType()),
@@ -61,7 +57,7 @@ def merge_streams(spark: SparkSession, tables_dir: str, out: str | None = None)
 
 
 MERGED_SOURCES_SQL = f"""
-SELECT topic, "partition", "offset" AS seq, "timestamp" AS ts, key, value FROM {_T}
+SELECT topic, "partition", "offset" AS seq, "timestamp" AS ts, key, value FROM {DECODED_TOPIC}
 UNION ALL
 SELECT 'quotes-side' AS topic, src_partition AS "partition", seq, ts, key, value FROM landed_records
 """
@@ -82,7 +78,7 @@ def route_merged_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 ROUTED_MERGED_SQL = f"""
 SELECT topic, "partition", seq, key, value, route FROM (
-  SELECT *, {_ROUTE} AS route FROM ({MERGED_SOURCES_SQL}) WHERE {_KEY_KEPT}
+  SELECT *, {ROUTE} AS route FROM ({MERGED_SOURCES_SQL}) WHERE {KEY_KEPT}
 ) WHERE route IS NOT NULL
 """
 

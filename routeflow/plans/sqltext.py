@@ -10,6 +10,8 @@ well-formed sequence becomes EF BF BD.
 
 from __future__ import annotations
 
+from routeflow.defaults import BRANCH_1_PREFIX, BRANCH_2_PREFIX, FILTER_PREFIX
+
 _HEX = "[0-9A-F]"
 _CONT = "[89AB][0-9A-F]"  # a continuation byte, 80..BF
 
@@ -63,3 +65,13 @@ def decoded_topic_sql(table: str = "topic_records") -> str:
     """Subquery of the topic's records with key and value decoded."""
     return (f"(SELECT topic, \"partition\", \"offset\", \"timestamp\", timestampType, "
             f"{sql_decode('key')} AS key, {sql_decode('value')} AS value, headers FROM {table})")
+
+
+# The input topic decoded, the filter stage's keep test, the branch stage's
+# route and the routed records, shared by the reference SQL of every job.
+DECODED_TOPIC = decoded_topic_sql()
+KEY_KEPT = f"key IS NOT NULL AND NOT {sql_starts('key', FILTER_PREFIX)}"
+ROUTE = (f"CASE WHEN {sql_starts('value', BRANCH_1_PREFIX)} THEN 'branch1' "
+         f"WHEN {sql_starts('value', BRANCH_2_PREFIX)} THEN 'branch2' END")
+ROUTED_TOPIC = (f"(SELECT * FROM (SELECT *, {ROUTE} AS route FROM {DECODED_TOPIC} WHERE {KEY_KEPT}) "
+                "WHERE route IS NOT NULL)")

@@ -12,16 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from routeflow.defaults import (
-    BRANCH_1_PREFIX,
-    BRANCH_2_PREFIX,
-    FILTER_PREFIX,
-    filter_stage_id,
-)
+from routeflow.defaults import FILTER_PREFIX, filter_stage_id
 from routeflow.operators.landing import read_landed_table
 from routeflow.operators.offsets import commits_after, records_from_positions, resume_positions
 from routeflow.operators.stages import decode_records, filter_by_key
-from routeflow.plans.sqltext import decoded_topic_sql, sql_starts
+from routeflow.plans.sqltext import DECODED_TOPIC, KEY_KEPT, ROUTE, sql_starts
 from routeflow.schemas import DECODED_RECORD_SCHEMA, LANDED_RECORD_SCHEMA, ROUTED_RECORD_SCHEMA
 from routeflow.session import join_path, new_run_dir
 from routeflow.sources.sinks import read_log, write_records
@@ -42,10 +37,6 @@ from routeflow.streaming.stages import (
     start_filter_stage,
 )
 
-_T = decoded_topic_sql()
-_KEY_KEPT = f"key IS NOT NULL AND NOT {sql_starts('key', FILTER_PREFIX)}"
-_ROUTE = (f"CASE WHEN {sql_starts('value', BRANCH_1_PREFIX)} THEN 'branch1' "
-          f"WHEN {sql_starts('value', BRANCH_2_PREFIX)} THEN 'branch2' END")
 
 
 def _pipeline(spark: SparkSession, tables_dir: str, root: str) -> TwoStagePipeline:
@@ -69,7 +60,7 @@ def filter_stage(spark: SparkSession, tables_dir: str, root: str | None = None)
 
 
 FILTERED_LOG_SQL = f"""
-SELECT topic, "partition", "offset", "timestamp", key, value, headers FROM {_T} WHERE {_KEY_KEPT}
+SELECT topic, "partition", "offset", "timestamp", key, value, headers FROM {DECODED_TOPIC} WHERE {KEY_KEPT}
 """
 
 
@@ -83,7 +74,7 @@ def branch_stage(spark: SparkSession, tables_dir: str, root: str | None = None)
 
 BRANCH_LOGS_SQL = f"""
 SELECT route, topic, "partition", "offset", "timestamp", key, value, headers
-FROM (SELECT *, {_ROUTE} AS route FROM {_T} WHERE {_KEY_KEPT}) WHERE route IS NOT NULL
+FROM (SELECT *, {ROUTE} AS route FROM {DECODED_TOPIC} WHERE {KEY_KEPT}) WHERE route IS NOT NULL
 """
 
 
@@ -96,10 +87,10 @@ def two_stage_stream(spark: SparkSession, tables_dir: str, root: str | None = No
 
 
 STAGE_SINKS_SQL = f"""
-SELECT 'filtered' AS sink, "partition", "offset", "timestamp", key, value FROM {_T} WHERE {_KEY_KEPT}
+SELECT 'filtered' AS sink, "partition", "offset", "timestamp", key, value FROM {DECODED_TOPIC} WHERE {KEY_KEPT}
 UNION ALL
 SELECT route AS sink, "partition", "offset", "timestamp", key, value
-FROM (SELECT *, {_ROUTE} AS route FROM {_T} WHERE {_KEY_KEPT}) WHERE route IS NOT NULL
+FROM (SELECT *, {ROUTE} AS route FROM {DECODED_TOPIC} WHERE {KEY_KEPT}) WHERE route IS NOT NULL
 """
 
 
@@ -134,7 +125,7 @@ def landed_files_stream(spark: SparkSession, tables_dir: str, root: str | None =
 
 ROUTED_LANDED_SQL = f"""
 SELECT route, seq, src_partition, ts, key, value, file_name
-FROM (SELECT *, {_ROUTE} AS route FROM landed_records WHERE {_KEY_KEPT}) WHERE route IS NOT NULL
+FROM (SELECT *, {ROUTE} AS route FROM landed_records WHERE {KEY_KEPT}) WHERE route IS NOT NULL
 """
 
 
@@ -152,7 +143,7 @@ def land_topic_once(spark: SparkSession, tables_dir: str, root: str | None = Non
 
 
 LANDED_ONCE_SQL = f"""
-SELECT topic, "partition", "offset", "timestamp", key, value, headers FROM {_T}
+SELECT topic, "partition", "offset", "timestamp", key, value, headers FROM {DECODED_TOPIC}
 QUALIFY row_number() OVER (PARTITION BY topic, "partition", "offset") = 1
 """
 
@@ -191,6 +182,6 @@ ext AS (SELECT topic, "partition", min("offset") AS first_offset FROM topic_reco
 pos AS (SELECT e.topic, e."partition", coalesce(l.committed_offset, e.first_offset) AS position
         FROM ext e LEFT JOIN latest l USING (topic, "partition"))
 SELECT t.topic, t."partition", t."offset", t."timestamp", t.key, t.value
-FROM {_T} t JOIN pos p USING (topic, "partition")
+FROM {DECODED_TOPIC} t JOIN pos p USING (topic, "partition")
 WHERE t."offset" >= p.position AND t.key IS NOT NULL AND NOT {sql_starts('t.key', FILTER_PREFIX)}
 """
