@@ -32,11 +32,13 @@ from routeflow.operators.stages import (
     encode_records,
     filter_and_branch,
     filter_by_key,
+    route_encoded_records,
 )
 from routeflow.operators.tagging import tag_keys, tag_messages, tag_values
 
 __all__ = [
     "decode_records", "encode_records", "filter_by_key", "branch_by_value", "filter_and_branch",
+    "route_encoded_records",
     "route_by_rules", "route_by_rules_join", "tap_records", "audit_rows", "stage_counts",
     "stage_metric_columns", "with_outcome", "outcome_counts", "unmatched_records",
     "quarantine_reason", "quarantine_split", "flat_map_values", "split_words", "merge_streams",

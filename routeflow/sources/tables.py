@@ -54,21 +54,26 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, root: str, name: str, schema: StructType | None = None,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
+                 max_files_per_trigger: int | None = None,
+                 single_file: bool | None = None) -> DataFrame:
     """Streaming read of table ``name`` under ``root`` with a declared schema.
 
-    The table may be one Parquet file beside other tables, so the stream
-    watches ``root`` and keeps only files named like the table; a folder of
-    that name is watched directly.
+    A table kept as a folder of part files (the usual layout on a cluster)
+    is watched directly, so files added to it are picked up. A table kept as
+    one Parquet file beside other tables is read by watching ``root`` and
+    keeping only files named like the table. ``single_file=None`` tells the
+    two apart on local paths and assumes a folder elsewhere.
     """
     schema = schema or DECLARED[name]
     path = table_path(root, name)
-    if os.path.isdir(path):
+    if single_file is None:
+        single_file = "://" not in path and os.path.isfile(path)
+    if not single_file:
         return stream_folder(spark, path, schema, max_files_per_trigger)
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return (reader.option("pathGlobFilter", f"{name}.parquet*")
+    return (reader.option("pathGlobFilter", f"{name}.parquet")
             .option("recursiveFileLookup", "false")
             .parquet(root))
 

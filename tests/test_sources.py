@@ -45,3 +45,25 @@ def test_kafka_options_keep_serializers_fixed():
 def test_starting_offsets_from_positions():
     spec = json.loads(starting_offsets_json([("t", 0, 12), ("t", 1, None), ("u", 3, 0)]))
     assert spec == {"t": {"0": 12, "1": -2}, "u": {"3": 0}}
+
+
+def test_stream_table_reads_a_folder_table_and_its_new_files(spark, tmp_path):
+    root = str(tmp_path / "tables")
+    folder = f"{root}/topic_records.parquet"
+    part = read_table(spark, tables("sf0.001"), "topic_records")
+    part.write.parquet(f"{folder}/batch=1")
+
+    out = str(tmp_path / "out")
+
+    def drain():
+        q = (stream_table(spark, root, "topic_records").writeStream.format("parquet")
+             .option("path", out).option("checkpointLocation", str(tmp_path / "ck"))
+             .trigger(availableNow=True).start())
+        q.awaitTermination()
+        return spark.read.schema(KAFKA_RECORD_SCHEMA).parquet(out).count()
+
+    n = part.count()
+    assert drain() == n
+    assert drain() == n
+    part.write.parquet(f"{folder}/batch=2")
+    assert drain() == 2 * n

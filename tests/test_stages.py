@@ -129,3 +129,37 @@ def test_custom_routes_first_match_wins(spark):
     df = frame(spark, [(0, "k", "AB x"), (1, "k", "A y"), (2, "k", "B z")])
     out = branch_by_value(df, routes=[("wide", "A"), ("narrow", "AB")])
     assert ordered(out, ("seq", "route")) == [(0, "wide"), (1, "wide")]
+
+
+def model_outcome(key: bytes | None, value: bytes | None) -> str:
+    """The two stages' rules written out in plain Python."""
+    if key is None:
+        return "null_key"
+    if key.decode("utf-8", "replace").startswith("TO_FILTER_"):
+        return "dropped"
+    if value is None:
+        return "null_value"
+    text = value.decode("utf-8", "replace")
+    for route, prefix in (("branch1", "BRANCH_1: "), ("branch2", "BRANCH_2: ")):
+        if text.startswith(prefix):
+            return route
+    return "unmatched"
+
+
+def test_outcomes_and_routing_on_bytes_match_a_plain_model(spark):
+    import random
+    from routeflow.operators import route_encoded_records
+    rng = random.Random(5)
+    # byte pieces made up for the test, including ill-formed UTF-8
+    pieces = [b"TO_FILTER_", b"BRANCH_1: ", b"BRANCH_2: ", b"BRANCH_", b"to_filter_", b" ", b"\xff",
+              b"\xc3", b"\xc3\xa9", b"\xef\xbc\xa2", b"x", b":", b"_"]
+    def draw():
+        return None if rng.random() < 0.05 else b"".join(rng.choice(pieces) for _ in range(rng.randrange(4)))
+    rows = [(i, draw(), draw()) for i in range(2000)]
+    df = spark.createDataFrame([(i, None if k is None else bytearray(k), None if v is None else bytearray(v))
+                                for i, k, v in rows], "seq bigint, key binary, value binary")
+    got = dict(tuple(r) for r in with_outcome(df, encoded=True).select("seq", "outcome").collect())
+    assert got == {i: model_outcome(k, v) for i, k, v in rows}
+    routed = {r["seq"]: (r["route"], r["key"], r["value"]) for r in route_encoded_records(df).collect()}
+    assert routed == {i: (model_outcome(k, v), k.decode("utf-8", "replace"), v.decode("utf-8", "replace"))
+                      for i, k, v in rows if model_outcome(k, v) in ("branch1", "branch2")}
