@@ -25,6 +25,7 @@ from routeflow.defaults import (
     filter_stage_id,
 )
 from routeflow.functions.routing import Routes
+from routeflow.functions.text import decode_utf8
 from routeflow.operators.audit import tap_records
 from routeflow.operators.stages import branch_by_value, decode_records, filter_by_key
 from routeflow.schemas import DECODED_RECORD_SCHEMA, ROUTED_RECORD_SCHEMA
@@ -78,6 +79,9 @@ class StageLayout:
     def checkpoint(self, stage_id: str) -> str:
         return join_path(self.root, "checkpoints", stage_id)
 
+    def audit(self, stage: str) -> str:
+        return join_path(self.root, "audit", stage)
+
     @property
     def filter_id(self) -> str:
         return filter_stage_id(self.app_id)
@@ -113,18 +117,38 @@ def start_branch_stage(spark: SparkSession, layout: StageLayout, routes: Routes
     return with_trigger(writer, trigger).start()
 
 
+AUDIT_COLUMNS = ["stage", "partition", "offset", "key", "value"]
+
+
+def start_audit_stream(records: DataFrame, stage: str, layout: StageLayout, encoded: bool = False,
+                       trigger: str | None = None) -> StreamingQuery:
+    """Write audit rows for every record entering ``stage`` as a side output.
+
+    The audit is its own query over the stage's input, with its own
+    checkpoint, so it never changes or slows the stage's own output.
+    """
+    key = decode_utf8("key") if encoded else F.col("key")
+    value = decode_utf8("value") if encoded else F.col("value")
+    rows = records.select(F.lit(stage).alias("stage"), "partition", "offset",
+                          key.alias("key"), value.alias("value"))
+    name = f"{layout.app_id}_{stage}_audit"
+    writer = record_stream_writer(rows, layout.audit(stage), layout.checkpoint(name), name)
+    return with_trigger(writer, trigger).start()
+
+
 class TwoStagePipeline:
     """Filter and branch stages with a durable filtered log between them.
 
     ``start`` runs the filter stage first and starts the branch stage once
     the filtered log exists; ``stop`` stops the branch stage first, so no
     stage reads from a stopped producer. Constructing a pipeline again on the
-    same layout resumes both stages from their checkpoints.
+    same layout resumes both stages from their checkpoints. With ``audit``
+    each stage also gets an audit side output of every record entering it.
     """
 
     def __init__(self, spark: SparkSession, raw_source, layout: StageLayout,
                  prefix: str = FILTER_PREFIX, routes: Routes = DEFAULT_ROUTES,
-                 on_null: str = "drop", trigger: str | None = None):
+                 on_null: str = "drop", trigger: str | None = None, audit: bool = False):
         self.spark = spark
         self.raw_source = raw_source
         self.layout = layout
@@ -132,10 +156,15 @@ class TwoStagePipeline:
         self.routes = routes
         self.on_null = on_null
         self.trigger = trigger
+        self.audit = audit
         self.filter_query: StreamingQuery | None = None
         self.branch_query: StreamingQuery | None = None
+        self.audit_queries: list[StreamingQuery] = []
 
     def start(self, timeout_s: float = 600.0) -> TwoStagePipeline:
+        if self.audit:
+            self.audit_queries.append(start_audit_stream(self.raw_source(), "filter", self.layout,
+                                                         encoded=True, trigger=self.trigger))
         self.filter_query = start_filter_stage(self.raw_source(), self.layout, self.prefix,
                                                self.on_null, self.trigger)
         if self.trigger in (None, "available_now"):
@@ -145,21 +174,27 @@ class TwoStagePipeline:
             self._await_first_batch(self.filter_query, timeout_s)
         self.branch_query = start_branch_stage(self.spark, self.layout, self.routes,
                                                self.on_null, self.trigger)
+        if self.audit:
+            filtered = stream_folder(self.spark, self.layout.filtered, DECODED_RECORD_SCHEMA)
+            self.audit_queries.append(start_audit_stream(filtered, "branch", self.layout,
+                                                         trigger=self.trigger))
         return self
 
     def run_available(self, timeout_s: float = 600.0) -> TwoStagePipeline:
         """Process everything available now in both stages, then return."""
         self.start(timeout_s)
         if self.trigger in (None, "available_now"):
-            self.branch_query.awaitTermination(timeout_s)
-            self._raise_if_failed(self.branch_query)
+            for q in (self.branch_query, *self.audit_queries):
+                q.awaitTermination(timeout_s)
+                self._raise_if_failed(q)
         else:
             self.filter_query.processAllAvailable()
-            self.branch_query.processAllAvailable()
+            for q in (self.branch_query, *self.audit_queries):
+                q.processAllAvailable()
         return self
 
     def stop(self) -> None:
-        for q in (self.branch_query, self.filter_query):
+        for q in (*self.audit_queries, self.branch_query, self.filter_query):
             if q is not None and q.isActive:
                 q.stop()
 
@@ -184,6 +219,17 @@ class TwoStagePipeline:
     def branches(self) -> DataFrame:
         return read_log(self.spark, self.layout.branches, ROUTED_RECORD_SCHEMA)
 
+    def audit_rows(self) -> DataFrame:
+        """Audit rows of both stages written by the side outputs."""
+        from pyspark.sql import types as T
+        schema = T.StructType([T.StructField("stage", T.StringType()),
+                               T.StructField("partition", T.IntegerType()),
+                               T.StructField("offset", T.LongType()),
+                               T.StructField("key", T.StringType()),
+                               T.StructField("value", T.StringType())])
+        parts = [read_log(self.spark, self.layout.audit(s), schema) for s in ("filter", "branch")]
+        return parts[0].unionByName(parts[1])
+
     def sinks(self) -> DataFrame:
         """Every record of every sink, labelled filtered or with its branch."""
         filtered = self.filtered().select(F.lit("filtered").alias("sink"), *DECODED_COLUMNS)

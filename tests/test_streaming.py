@@ -220,3 +220,15 @@ def test_merging_sources_as_streams_equals_the_batch_merge(spark, tmp_path):
     batch = merge_streams(shape_topic(spark.createDataFrame(raw_rows(0, 20), KAFKA_RECORD_SCHEMA)),
                           shape_side(spark.createDataFrame(landed_rows(0, 15), LANDED_RECORD_SCHEMA)))
     assert rows_of(spark.read.parquet(out).select(*cols)) == rows_of(batch.select(*cols))
+
+
+def test_pipeline_audit_side_outputs(spark, tmp_path):
+    src, root = str(tmp_path / "input"), str(tmp_path / "deploy")
+    rows = raw_rows(0, 30)
+    write_file(spark, src, "f1", rows)
+    p = TwoStagePipeline(spark, source(spark, src), StageLayout(root), audit=True).run_available()
+    decoded = decode_records(spark.createDataFrame(rows, KAFKA_RECORD_SCHEMA))
+    from routeflow.operators import audit_rows
+    expected = rows_of(audit_rows(decoded))
+    assert rows_of(p.audit_rows()) == expected
+    assert sink_rows(p) == expected_sinks(spark, rows)
