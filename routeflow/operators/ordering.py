@@ -15,7 +15,10 @@ great many times, would land on a single executor. Here:
    give each bucket's start.
 3. Each slot joins its first position and emits one row per copy.
 
-Only step 1 shuffles the payload; the position tables carry keys and counts.
+Only step 1 shuffles the payload, and step 3 joins on the same keys, so the
+payload is not shuffled again; the position tables carry keys and counts.
+Keys are flat, non-null stand-ins (value or a type default, plus an is-null
+flag), which keep null groups exact and sort faster than a struct key.
 Offsets within a topic partition are dense, so a bucket holds at most
 ``bucket_width`` records times their slots.
 """
@@ -24,13 +27,30 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 DEFAULT_BUCKET_WIDTH = 1 << 18
 DEFAULT_SPREAD = 4096
 _NULL_BUCKET = -(1 << 62) - 1
 
+_DEFAULTS = {
+    T.StringType: "", T.BinaryType: bytearray(), T.BooleanType: False,
+    T.ByteType: 0, T.ShortType: 0, T.IntegerType: 0, T.LongType: 0,
+    T.FloatType: 0.0, T.DoubleType: 0.0,
+}
+
+
+def _stand_ins(df: DataFrame, c: str, i: int) -> tuple[list[Column], list[str]]:
+    """Non-null columns that identify the values of ``c``, nulls included."""
+    dtype = df.schema[c].dataType
+    default = _DEFAULTS.get(type(dtype))
+    if default is None:
+        return [F.struct(F.col(c)).alias(f"_k{i}")], [f"_k{i}"]
+    return ([F.coalesce(F.col(c), F.lit(default).cast(dtype)).alias(f"_k{i}"),
+             F.col(c).isNull().alias(f"_z{i}")], [f"_k{i}", f"_z{i}"])
+
 
 def number_in_order(df: DataFrame, group_cols: Sequence[str], order_col: str,
                     pos_col: str = "pos", bucket_width: int = DEFAULT_BUCKET_WIDTH,
@@ -39,43 +59,46 @@ def number_in_order(df: DataFrame, group_cols: Sequence[str], order_col: str,
     ``order_col`` ascending (nulls first); numbers run without gaps from 1 to
     the group's size.
 
-    Rows that share the group and order value must be identical copies, as
-    records sharing a topic partition and offset are; they take consecutive
-    places. ``df`` must be reproducible, as file scans followed by narrow
-    transformations are: slots are dealt by position within each input split,
-    and both the payload and the position tables recompute them.
+    ``order_col`` must be an integral column. Rows that share the group and
+    order value must be identical copies, as records sharing a topic
+    partition and offset are; they take consecutive places. ``df`` must be
+    reproducible, as file scans followed by narrow transformations are: slots
+    are dealt by position within each input split, and both the payload and
+    the position tables recompute them.
     """
     if bucket_width < 2 or spread < 1:
         raise ValueError("bucket_width must be at least 2 and spread at least 1")
     group_cols = list(group_cols)
-    payload = [c for c in df.columns if c not in group_cols and c != order_col]
-    key = F.struct(*[F.col(c) for c in group_cols], F.col(order_col)).alias("_key")
-    slotted = df.select("*", key, (F.monotonically_increasing_id() % spread).alias("_slot"))
-
-    slots = (slotted.groupBy("_key", "_slot")
-             .agg(F.count(F.lit(1)).alias("_copies"), *[F.first(c).alias(c) for c in payload]))
-
-    counts = (slotted.groupBy("_key", "_slot").agg(F.count(F.lit(1)).alias("_copies"))
-              .select("_key", "_slot", "_copies",
-                      F.struct(*[F.col(f"_key.{c}") for c in group_cols]).alias("_group"),
-                      F.coalesce(F.floor(F.col(f"_key.{order_col}") / F.lit(bucket_width)),
-                                 F.lit(_NULL_BUCKET)).cast("long").alias("_bucket")))
-    in_bucket = (Window.partitionBy("_group", "_bucket").orderBy(F.col(f"_key.{order_col}"), "_slot")
+    group_exprs, group_keys = [], []
+    for i, c in enumerate(group_cols):
+        exprs, names = _stand_ins(df, c, i)
+        group_exprs += exprs
+        group_keys += names
+    order = F.col(order_col).cast("long")
+    order_exprs = [F.coalesce(order, F.lit(0)).alias("_ko"), order.isNull().alias("_zo")]
+    keys = [*group_keys, "_ko", "_zo", "_slot"]
+    slotted = df.select("*", *group_exprs, *order_exprs,
+                        (F.monotonically_increasing_id() % spread).alias("_slot"))
+
+    slots = slotted.groupBy(*keys).agg(F.count(F.lit(1)).alias("_copies"),
+                                       *[F.first(c).alias(c) for c in df.columns])
+
+    bucket = F.when(F.col("_zo"), F.lit(_NULL_BUCKET)) \
+        .otherwise(F.floor(F.col("_ko") / F.lit(bucket_width))).cast("long")
+    counts = (slotted.groupBy(*keys).agg(F.count(F.lit(1)).alias("_copies"))
+              .withColumn("_bucket", bucket))
+    in_bucket = (Window.partitionBy(*group_keys, "_bucket")
+                 .orderBy(F.col("_zo").desc(), "_ko", "_slot")
                  .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     ends = counts.withColumn("_end", F.sum("_copies").over(in_bucket))
-    before = (Window.partitionBy("_group").orderBy("_bucket")
+    before = (Window.partitionBy(*group_keys).orderBy("_bucket")
               .rowsBetween(Window.unboundedPreceding, -1))
-    starts = (counts.groupBy("_group", "_bucket").agg(F.sum("_copies").alias("_n"))
-              .select(F.col("_group").alias("_sgroup"), F.col("_bucket").alias("_sbucket"),
-                      F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start")))
-    firsts = (ends.join(starts, (F.col("_group") == F.col("_sgroup"))
-                        & (F.col("_bucket") == F.col("_sbucket")))
-              .select(F.col("_key").alias("_fkey"), F.col("_slot").alias("_fslot"),
-                      (F.col("_start") + F.col("_end") - F.col("_copies") + 1).alias("_first")))
-
-    placed = slots.join(firsts, (F.col("_key") == F.col("_fkey")) & (F.col("_slot") == F.col("_fslot")))
+    starts = (counts.groupBy(*group_keys, "_bucket").agg(F.sum("_copies").alias("_n"))
+              .withColumn("_start", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+              .drop("_n"))
+    firsts = (ends.join(starts, [*group_keys, "_bucket"])
+              .select(*keys, (F.col("_start") + F.col("_end") - F.col("_copies") + 1).alias("_first")))
+
+    placed = slots.join(firsts, keys)
     last = F.col("_first") + F.col("_copies") - 1
-    return placed.select(*[F.col(f"_key.{c}").alias(c) for c in group_cols],
-                         F.col(f"_key.{order_col}").alias(order_col), *payload,
-                         F.explode(F.sequence(F.col("_first"), last)).alias(pos_col)
-                         ).select(*df.columns, pos_col)
+    return placed.select(*df.columns, F.explode(F.sequence(F.col("_first"), last)).alias(pos_col))
