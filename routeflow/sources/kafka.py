@@ -15,6 +15,8 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from routeflow.sources.sinks import stream_name
+
 
 def kafka_options(bootstrap_servers: str, extra: Mapping[str, str] | None = None) -> dict[str, str]:
     """Client options: ``kafka.``-prefixed settings pass to the Kafka client,
@@ -67,7 +69,7 @@ def kafka_stream_writer(df: DataFrame, options: Mapping[str, str], checkpoint: s
     """
     return (df.writeStream.format("kafka").options(**options)
             .option("checkpointLocation", checkpoint)
-            .queryName(query_name)
+            .queryName(stream_name(query_name, checkpoint))
             .outputMode("append"))
 
 

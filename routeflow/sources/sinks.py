@@ -7,6 +7,7 @@ once; readers must read the folder's root so that they honour that log.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,13 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 
+def stream_name(name: str, checkpoint: str) -> str:
+    """Query name for a stream: ``name`` plus a tag of its checkpoint folder,
+    the same on every restart of one deployment and distinct between
+    deployments that run side by side in one session."""
+    return f"{name}-{hashlib.sha1(checkpoint.encode('utf-8')).hexdigest()[:8]}"
+
+
 def write_records(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Append every record of a batch frame, unchanged, to the log at ``path``."""
     writer = df.write.mode("append")
@@ -28,7 +36,7 @@ def record_stream_writer(df: DataFrame, path: str, checkpoint: str, query_name:
     writer = (df.writeStream.format("parquet").outputMode("append")
               .option("path", path)
               .option("checkpointLocation", checkpoint)
-              .queryName(query_name))
+              .queryName(stream_name(query_name, checkpoint)))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     return writer

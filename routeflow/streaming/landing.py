@@ -18,7 +18,7 @@ from routeflow.operators.outcomes import quarantine_split
 from routeflow.operators.stages import decode_records, filter_and_branch
 from routeflow.schemas import ROUTED_RECORD_SCHEMA
 from routeflow.session import join_path
-from routeflow.sources.sinks import record_stream_writer, with_trigger
+from routeflow.sources.sinks import record_stream_writer, stream_name, with_trigger
 
 
 def stream_label(checkpoint: str) -> str:
@@ -47,7 +47,7 @@ def start_upsert_stream(spark: SparkSession, records: DataFrame, table: str, che
 
     writer = (records.writeStream.foreachBatch(merge)
               .option("checkpointLocation", checkpoint)
-              .queryName(query_name))
+              .queryName(stream_name(query_name, checkpoint)))
     return with_trigger(writer, trigger).start()
 
 
@@ -103,7 +103,7 @@ def start_quarantine_stream(raw: DataFrame, base: str, checkpoint: str,
 
     writer = (raw.writeStream.foreachBatch(split)
               .option("checkpointLocation", checkpoint)
-              .queryName(query_name))
+              .queryName(stream_name(query_name, checkpoint)))
     return with_trigger(writer, trigger).start()
 
 

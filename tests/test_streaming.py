@@ -232,3 +232,19 @@ def test_pipeline_audit_side_outputs(spark, tmp_path):
     expected = rows_of(audit_rows(decoded))
     assert rows_of(p.audit_rows()) == expected
     assert sink_rows(p) == expected_sinks(spark, rows)
+
+
+def test_two_deployments_run_side_by_side(spark, tmp_path):
+    src = str(tmp_path / "input")
+    rows = raw_rows(0, 18)
+    write_file(spark, src, "f1", rows)
+    first = TwoStagePipeline(spark, source(spark, src), StageLayout(str(tmp_path / "a")), trigger="1 second")
+    second = TwoStagePipeline(spark, source(spark, src), StageLayout(str(tmp_path / "b")), trigger="1 second")
+    try:
+        first.run_available()
+        second.run_available()
+        assert first.filter_query.isActive and second.filter_query.isActive
+    finally:
+        second.stop()
+        first.stop()
+    assert sink_rows(first) == sink_rows(second) == expected_sinks(spark, rows)
