@@ -13,13 +13,15 @@ from routeflow.streaming.stages import (
     TwoStagePipeline,
     branch_stage_frame,
     filter_stage_frame,
+    observed_counts,
+    start_audit_stream,
     start_branch_stage,
     start_filter_stage,
     stream_pipeline,
 )
 
 __all__ = [
-    "StageLayout", "TwoStagePipeline", "stream_pipeline", "filter_stage_frame", "branch_stage_frame",
+    "StageLayout", "TwoStagePipeline", "stream_pipeline", "observed_counts", "start_audit_stream", "filter_stage_frame", "branch_stage_frame",
     "start_filter_stage", "start_branch_stage", "start_upsert_stream",
     "start_routed_files_stream", "kafka_filter_rows", "kafka_branch_rows",
     "start_kafka_stages", "start_folder_stages", "read_folder_topics",

@@ -237,6 +237,13 @@ class TwoStagePipeline:
         return filtered.unionByName(routed)
 
 
+def observed_counts(query: StreamingQuery, stage_id: str) -> dict[str, int]:
+    """The stage counters of the query's last micro-batch (see ``tap_records``),
+    empty before the first batch."""
+    progress = query.lastProgress or {}
+    return dict(progress.get("observedMetrics", {}).get(stage_id, {}))
+
+
 def stream_pipeline(spark: SparkSession, source, root: str, app_id: str = APPLICATION_ID,
                     prefix: str = FILTER_PREFIX, routes: Routes = DEFAULT_ROUTES,
                     on_null: str = "drop", trigger: str | None = None,

@@ -92,7 +92,8 @@ def test_stage_taps_report_counts(spark, tmp_path):
     rows = raw_rows(0, 30)
     write_file(spark, src, "f1", rows)
     p = TwoStagePipeline(spark, source(spark, src), StageLayout(root)).run_available()
-    metrics = p.filter_query.lastProgress["observedMetrics"]["quote-router_filter"]
+    from routeflow.streaming import observed_counts
+    metrics = observed_counts(p.filter_query, "quote-router_filter")
     assert metrics["filter_in"] == len(rows)
     kept = sum(1 for r in rows if r[0] is not None and not r[0].startswith(b"TO_FILTER_"))
     assert metrics["filter_out"] == kept
