@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from routeflow.defaults import BRANCH_1_PREFIX, BRANCH_2_PREFIX, FILTER_PREFIX
-from routeflow.operators.audit import audit_rows
 from routeflow.operators.audit import stage_counts as count_stages
 from routeflow.operators.outcomes import outcome_counts as count_outcomes
 from routeflow.operators.outcomes import unmatched_records as unmatched
@@ -113,15 +112,3 @@ UNION ALL SELECT 'branch1', count(*) FILTER (WHERE outcome = 'branch1') FROM o
 UNION ALL SELECT 'branch2', count(*) FILTER (WHERE outcome = 'branch2') FROM o
 UNION ALL SELECT 'unmatched', count(*) FILTER (WHERE outcome IN ('null_value', 'unmatched')) FROM o
 """
-
-
-def audit_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Audit rows of both stages from one scan (see ``audit_rows``)."""
-    return audit_rows(topic_records(spark, tables_dir), encoded=True)
-
-
-TAP_AUDIT_SQL = f"""
-SELECT 'filter' AS stage, "partition", "offset", key, value FROM {DECODED_TOPIC}
-UNION ALL
-SELECT 'branch' AS stage, "partition", "offset", key, value FROM {DECODED_TOPIC} WHERE {KEY_KEPT}
-"""

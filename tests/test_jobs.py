@@ -14,7 +14,7 @@ JOBS = [
     (routing.outcome_counts, routing.OUTCOME_COUNTS_SQL),
     (routing.unmatched_records, routing.UNMATCHED_RECORDS_SQL),
     (routing.stage_counts, routing.STAGE_COUNTS_SQL),
-    (logs.tap_audit, routing.TAP_AUDIT_SQL),
+    (logs.tap_audit, logs.STAGE_AUDIT_SQL),
     (logs.decode_records, logs.DECODED_RECORDS_SQL),
     (logs.merge_branches, logs.MERGED_BRANCHES_SQL),
     (logs.rekey_by_route, logs.REKEYED_SQL),
