@@ -240,8 +240,13 @@ class TwoStagePipeline:
 def observed_counts(query: StreamingQuery, stage_id: str) -> dict[str, int]:
     """The stage counters of the query's last micro-batch (see ``tap_records``),
     empty before the first batch."""
-    progress = query.lastProgress or {}
-    return dict(progress.get("observedMetrics", {}).get(stage_id, {}))
+    progress = query.lastProgress
+    if not progress:
+        return {}
+    metrics = progress["observedMetrics"].get(stage_id)
+    if metrics is None:
+        return {}
+    return metrics.asDict() if hasattr(metrics, "asDict") else dict(metrics)
 
 
 def stream_pipeline(spark: SparkSession, source, root: str, app_id: str = APPLICATION_ID,
