@@ -60,7 +60,7 @@ def test_kafka_form_writes_the_stage_sinks(spark):
     assert rows_of(decoded) == {(topics[r[0]],) + r[1:]: n for r, n in expected.items()}
 
 
-def test_parity_mode_fails_on_null_records(spark):
+def test_strict_mode_fails_on_null_records(spark):
     with pytest.raises(PySparkException, match="null (key|value) at the"):
         logs.null_guard_error(spark, tables("odd")).collect()
 
