@@ -1,10 +1,7 @@
-import datetime
 import os
 import tempfile
 import time
-from collections import Counter
 
-import duckdb
 import pytest
 
 from routeflow.session import build_session, checkpoint_dir
@@ -12,13 +9,6 @@ from routeflow.session import build_session, checkpoint_dir
 os.environ["TZ"] = "UTC"
 time.tzset()
 
-DATA_DIR = os.environ["TEST_DATA_DIR"]
-RECORD_TABLES = ("topic_records", "landed_records", "plain_messages", "stage_offsets", "route_rules")
-
-
-def tables(name: str) -> str:
-    return os.path.join(DATA_DIR, name)
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -32,42 +22,3 @@ def spark():
         session.sparkContext.setCheckpointDir(scratch)
     yield session
     session.stop()
-
-
-def normalize(value):
-    if isinstance(value, (bytes, bytearray, memoryview)):
-        return bytes(value)
-    if isinstance(value, datetime.datetime) and value.tzinfo is not None:
-        return value.astimezone(datetime.timezone.utc).replace(tzinfo=None)
-    if isinstance(value, list):
-        return tuple(normalize(v) for v in value)
-    if isinstance(value, dict):
-        return tuple((k, normalize(v)) for k, v in value.items())
-    if hasattr(value, "asDict"):
-        return tuple((k, normalize(v)) for k, v in value.asDict().items())
-    return value
-
-
-def rows_of(df) -> Counter:
-    return Counter(tuple(normalize(v) for v in row) for row in df.collect())
-
-
-def duck_rows(sql: str, tables_dir: str) -> tuple[list[str], Counter]:
-    con = duckdb.connect()
-    for name in RECORD_TABLES + ("events",):
-        path = os.path.join(tables_dir, f"{name}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    cur = con.execute(sql)
-    cols = [d[0] for d in cur.description]
-    return cols, Counter(tuple(normalize(v) for v in row) for row in cur.fetchall())
-
-
-def assert_same_rows(df, sql: str, tables_dir: str) -> None:
-    cols, expected = duck_rows(sql, tables_dir)
-    assert df.columns == cols
-    got = rows_of(df)
-    missing, extra = expected - got, got - expected
-    assert not missing and not extra, (
-        f"{sum(missing.values())} rows missing, e.g. {list(missing)[:2]}; "
-        f"{sum(extra.values())} rows extra, e.g. {list(extra)[:2]}")

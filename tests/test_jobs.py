@@ -5,7 +5,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, duck_rows, rows_of, tables
+from tests.helpers import assert_same_rows, duck_rows, rows_of, tables
 from routeflow.plans import logs, producer, routing, sources, streams
 
 JOBS = [

@@ -4,7 +4,7 @@ pruned scan."""
 import contextlib
 import io
 
-from conftest import tables
+from tests.helpers import tables
 from routeflow.plans import routing
 
 

@@ -2,7 +2,7 @@ import json
 
 import pytest
 
-from conftest import rows_of, tables
+from tests.helpers import rows_of, tables
 from routeflow.plans import routing
 from routeflow.schemas import KAFKA_RECORD_SCHEMA
 from routeflow.sources import (

@@ -3,7 +3,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from conftest import rows_of
+from tests.helpers import rows_of
 from routeflow.operators import decode_records, filter_and_branch
 from routeflow.schemas import KAFKA_RECORD_SCHEMA, LANDED_RECORD_SCHEMA
 from routeflow.sources import read_log, stream_folder

@@ -64,7 +64,7 @@ def test_words_split_on_ascii_space_only(spark):
 
 
 def test_words_match_python_on_the_topic(spark):
-    from conftest import tables
+    from tests.helpers import tables
     from routeflow.plans.routing import decoded_topic
     df = decoded_topic(spark, tables("odd")).select("value").filter(F.col("value").isNotNull())
     rows = df.select("value", space_words("value").alias("w")).collect()
