@@ -8,6 +8,7 @@ from routeflow.operators.landing import (
     merge_new_records,
     read_landed_table,
 )
+from routeflow.operators.lateness import late_arrivals
 from routeflow.operators.offsets import (
     commits_after,
     consumer_lag,
@@ -43,6 +44,6 @@ __all__ = [
     "stage_metric_columns", "with_outcome", "outcome_counts", "unmatched_records",
     "quarantine_reason", "quarantine_split", "flat_map_values", "split_words", "merge_streams",
     "rekey", "tag_keys", "tag_values", "tag_messages", "first_landed_copy", "merge_new_records",
-    "read_landed_table", "delivery_counts", "number_in_order", "latest_commits", "partition_extents",
+    "read_landed_table", "delivery_counts", "late_arrivals", "number_in_order", "latest_commits", "partition_extents",
     "consumer_lag", "resume_positions", "records_from_positions", "commits_after",
 ]

@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 
 from routeflow.defaults import SIDE_TOPIC
 from routeflow.operators.landing import delivery_counts, first_landed_copy
+from routeflow.operators.lateness import late_arrivals
 from routeflow.operators.offsets import consumer_lag
 from routeflow.operators.reshape import merge_streams as union_all
 from routeflow.operators.stages import filter_and_branch, route_encoded_records
@@ -140,3 +141,23 @@ SELECT d.topic, d."partition", CAST(sum(d.copies) AS BIGINT) AS records, count(*
 FROM d LEFT JOIN d p ON p.topic = d.topic AND p."partition" = d."partition" AND p."offset" + 1 = d."offset"
 GROUP BY d.topic, d."partition"
 """
+
+
+def late_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records of the input topic whose create time is earlier than the
+    latest create time at lower offsets of their partition, with that time,
+    the lateness in microseconds and their copy count: how far event time
+    runs behind log order, to size watermarks of event-time processing."""
+    records = read_table(spark, tables_dir, TOPIC_RECORDS).select("topic", "partition", "offset", "timestamp")
+    return late_arrivals(records)
+
+
+LATE_RECORDS_SQL = """
+WITH d AS (SELECT topic, "partition", "offset", max("timestamp") AS ts, count(*) AS copies
+           FROM topic_records GROUP BY topic, "partition", "offset"),
+p AS (SELECT *, max(ts) OVER (PARTITION BY topic, "partition" ORDER BY "offset"
+                              ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS latest_before FROM d)
+SELECT topic, "partition", "offset", ts AS "timestamp", latest_before,
+       epoch_us(latest_before) - epoch_us(ts) AS lateness_us, copies
+FROM p WHERE ts < latest_before
+"""

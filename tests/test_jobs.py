@@ -34,6 +34,7 @@ JOBS = [
     (sources.dedupe_landed_files, sources.FIRST_LANDED_SQL),
     (sources.stage_lag, sources.CONSUMER_LAG_SQL),
     (sources.redelivery_report, sources.REDELIVERY_SQL),
+    (sources.late_records, sources.LATE_RECORDS_SQL),
     (producer.tag_and_publish, producer.PUBLISHED_RECORDS_SQL),
     (producer.tag_filter_branch, producer.TAGGED_ROUTES_SQL),
 ]

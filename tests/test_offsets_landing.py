@@ -113,3 +113,24 @@ def test_merge_inserts_only_new_keys(spark, tmp_path):
     assert keys(spark, path) == expected
     table = read_landed_table(spark, path, DECODED_RECORD_SCHEMA)
     assert table.filter(F.col("value") != F.concat(F.lit("BRANCH_1: "), F.col("offset"))).count() == 0
+
+
+def test_late_arrivals_match_brute_force_across_buckets(spark):
+    import random
+    from routeflow.operators import late_arrivals
+    rng = random.Random(9)
+    rows = []
+    for p in range(3):
+        for o in rng.sample(range(200), 120):
+            ts = t(o + rng.choice([0, 0, 0, -30, -5, 40]))
+            rows += [("t", p, o, ts)] * rng.choice([1, 1, 2, 4])
+    df = spark.createDataFrame(rows, "topic string, partition int, offset bigint, timestamp timestamp")
+    got = sorted(tuple(r) for r in late_arrivals(df, bucket_width=7).collect())
+    distinct = {(r[1], r[2]): (r[3], rows.count(r)) for r in rows}
+    expected = []
+    for (p, o), (ts, copies) in distinct.items():
+        before = [v[0] for (q, k), v in distinct.items() if q == p and k < o]
+        if before and ts < max(before):
+            latest = max(before)
+            expected.append(("t", p, o, ts, latest, int((latest - ts).total_seconds() * 1_000_000), copies))
+    assert got == sorted(expected)
