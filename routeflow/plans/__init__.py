@@ -8,6 +8,6 @@ states its result for DuckDB over the same tables.
 - ``streams``: the stages as checkpointed streams (filter, branch, both, the
   Kafka form, landed files, exactly-once landing, resume from commits).
 - ``sources``: jobs over several sources and consumer positions (merge,
-  dedupe, lag, redelivery).
+  dedupe, lag, redelivery, lateness).
 - ``producer``: tagging untagged producer output and routing it.
 """
