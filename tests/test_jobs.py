@@ -77,3 +77,15 @@ def test_routing_laws(spark):
     assert counts["branch1"] + counts["branch2"] + counts["unmatched"] == counts["branch_in"]
     by_rules = logs.route_by_rules(spark, d).filter(F.col("rule_set") == "default")
     assert rows_of(by_rules.select("partition", "offset", "key", "value", "route")) == routed
+
+
+@pytest.mark.parametrize("broadcast_bound", [1_000_000, 1])
+def test_rule_join_path_matches_reference_sql(spark, broadcast_bound):
+    from routeflow.operators import filter_by_key, decode_records, route_by_rules_join
+    from routeflow.sources import read_table
+    d = tables("odd")
+    filtered = decode_records(filter_by_key(read_table(spark, d, "topic_records"), encoded=True))
+    routed = route_by_rules_join(filtered, read_table(spark, d, "route_rules"),
+                                 max_broadcast_rules=broadcast_bound, salts=4)
+    out = routed.select("rule_set", "route", "sink", "partition", "offset", "key", "value")
+    assert_same_rows(out, logs.RULE_ROUTES_SQL, d)
