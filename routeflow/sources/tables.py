@@ -67,7 +67,9 @@ def stream_table(spark: SparkSession, root: str, name: str, schema: StructType |
     schema = schema or DECLARED[name]
     path = table_path(root, name)
     if single_file is None:
-        single_file = "://" not in path and os.path.isfile(path)
+        local = path[len("file://"):] if path.startswith("file://") else (
+            path[len("file:"):] if path.startswith("file:") else path)
+        single_file = "://" not in local and os.path.isfile(local)
     if not single_file:
         return stream_folder(spark, path, schema, max_files_per_trigger)
     reader = spark.readStream.schema(schema)
