@@ -75,3 +75,11 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
 
 def join_path(base: str, *parts: str) -> str:
     return "/".join([base.rstrip("/")] + [p.strip("/") for p in parts])
+
+
+def local_path(path: str) -> str | None:
+    """The file-system path of a local location (plain or ``file:``), else None."""
+    for scheme in ("file://", "file:"):
+        if path.startswith(scheme):
+            return path[len(scheme):]
+    return None if "://" in path else path

@@ -20,7 +20,7 @@ from routeflow.schemas import (
     PLAIN_MESSAGE_SCHEMA,
     ROUTE_RULE_SCHEMA,
 )
-from routeflow.session import join_path
+from routeflow.session import join_path, local_path
 
 TOPIC_RECORDS = "topic_records"
 LANDED_RECORDS = "landed_records"
@@ -67,9 +67,8 @@ def stream_table(spark: SparkSession, root: str, name: str, schema: StructType |
     schema = schema or DECLARED[name]
     path = table_path(root, name)
     if single_file is None:
-        local = path[len("file://"):] if path.startswith("file://") else (
-            path[len("file:"):] if path.startswith("file:") else path)
-        single_file = "://" not in local and os.path.isfile(local)
+        local = local_path(path)
+        single_file = local is not None and os.path.isfile(local)
     if not single_file:
         return stream_folder(spark, path, schema, max_files_per_trigger)
     reader = spark.readStream.schema(schema)

@@ -11,3 +11,11 @@ def test_jobs_write_under_the_session_checkpoint_folder(spark):
 
 def test_join_path_keeps_single_separators():
     assert join_path("/a/", "/b/", "c") == "/a/b/c"
+
+
+def test_local_path_recognises_plain_and_file_paths():
+    from routeflow.session import local_path
+    assert local_path("/a/b") == "/a/b"
+    assert local_path("file:/a/b") == "/a/b"
+    assert local_path("file:///a/b") == "/a/b"
+    assert local_path("s3a://bucket/a") is None
