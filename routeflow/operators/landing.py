@@ -61,25 +61,24 @@ def merge_new_records(spark: SparkSession, batch: DataFrame, path: str, label: s
     """Insert into the table at ``path`` the records of ``batch`` whose key it
     does not hold yet; present records are neither added again nor changed.
 
-    New rows go to the folder ``landing=<label>``, replaced as a whole, so
-    repeating the same label (a retried micro-batch) rewrites the same rows
-    instead of adding them twice; existing rows of other labels decide what is
-    new. The existing side is cut to the batch's offset ranges before the
-    anti-join, which Parquet min/max statistics turn into skipped row groups.
+    New rows are appended under ``landing=<label>``; nothing is ever
+    rewritten or removed. Everything the table holds, including what a failed
+    earlier attempt of the same batch managed to commit, decides what is new,
+    so repeating a batch adds only what is still missing. The existing side
+    is cut to the batch's offset ranges before the anti-join, which Parquet
+    min/max statistics turn into skipped row groups.
     """
     batch = batch.select(*[f.name for f in schema.fields]).dropDuplicates(list(key_cols))
     existing = _read_existing(spark, path, schema)
     new = batch
     if existing is not None:
-        existing = existing.filter(F.col(LANDING_COL) != F.lit(label))
         ranges = _offset_ranges(batch, key_cols)
         if ranges is not None:
             existing = existing.filter(ranges)
         new = batch.join(existing.select(*key_cols), list(key_cols), "left_anti")
     (new.withColumn(LANDING_COL, F.lit(label))
         .sortWithinPartitions(*key_cols)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        .write.mode("append")
         .partitionBy(LANDING_COL)
         .parquet(path))
 

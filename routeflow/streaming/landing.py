@@ -23,7 +23,7 @@ from routeflow.sources.sinks import record_stream_writer, stream_name, with_trig
 
 def stream_label(checkpoint: str) -> str:
     """Stable name of a landing stream: the same checkpoint always gives the
-    same label, so a restarted stream rewrites its own retried batches."""
+    same label, so rows show which stream and batch landed them."""
     return hashlib.sha1(checkpoint.encode("utf-8")).hexdigest()[:12]
 
 
@@ -33,8 +33,8 @@ def start_upsert_stream(spark: SparkSession, records: DataFrame, table: str, che
     """Merge each micro-batch of ``records`` into the table at ``table``.
 
     Each micro-batch is cached once, deduplicated on the record key and
-    anti-joined with what the table already holds; a replayed micro-batch
-    (same checkpoint, same batch id) rewrites only its own landing folder.
+    anti-joined with what the table already holds, then appended; a replayed
+    micro-batch adds only what its failed attempt did not commit.
     """
     label = stream_label(checkpoint)
 

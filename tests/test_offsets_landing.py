@@ -107,7 +107,7 @@ def test_merge_inserts_only_new_keys(spark, tmp_path):
     merge_new_records(spark, decoded(spark, [3, 4, 5, 1]), path, "b1", DECODED_RECORD_SCHEMA)
     expected = sorted((o % 2, o) for o in [1, 2, 3, 4, 5])
     assert keys(spark, path) == expected
-    # a retried batch rewrites its own rows; a rerun under a new label adds nothing
+    # a retried batch and a rerun under a new label both add nothing
     merge_new_records(spark, decoded(spark, [3, 4, 5, 1]), path, "b1", DECODED_RECORD_SCHEMA)
     merge_new_records(spark, decoded(spark, [1, 2, 3, 4, 5, 5]), path, "b2", DECODED_RECORD_SCHEMA)
     assert keys(spark, path) == expected
@@ -134,3 +134,12 @@ def test_late_arrivals_match_brute_force_across_buckets(spark):
             latest = max(before)
             expected.append(("t", p, o, ts, latest, int((latest - ts).total_seconds() * 1_000_000), copies))
     assert got == sorted(expected)
+
+
+def test_merge_after_a_partly_committed_attempt_adds_only_the_rest(spark, tmp_path):
+    path = str(tmp_path / "table")
+    merge_new_records(spark, decoded(spark, [1, 2]), path, "b0", DECODED_RECORD_SCHEMA)
+    # a crashed attempt of batch b1 that committed offsets 3 and 4 only
+    merge_new_records(spark, decoded(spark, [3, 4]), path, "b1", DECODED_RECORD_SCHEMA)
+    merge_new_records(spark, decoded(spark, [2, 3, 4, 5, 6]), path, "b1", DECODED_RECORD_SCHEMA)
+    assert keys(spark, path) == sorted((o % 2, o) for o in [1, 2, 3, 4, 5, 6])
