@@ -12,12 +12,12 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from routeflow.defaults import DEFAULT_ROUTES, FILTER_PREFIX
-from routeflow.functions.routing import Routes
+from routeflow.functions.routing import Routes, key_passes, route_of
+from routeflow.functions.text import decode_utf8
 from routeflow.operators.landing import merge_new_records
-from routeflow.operators.outcomes import quarantine_split
-from routeflow.operators.stages import decode_records, filter_and_branch
-from routeflow.schemas import ROUTED_RECORD_SCHEMA
-from routeflow.session import join_path
+from routeflow.operators.outcomes import quarantine_reason
+from routeflow.operators.stages import filter_and_branch
+from routeflow.schemas import HEADERS_TYPE, ROUTED_RECORD_SCHEMA
 from routeflow.sources.sinks import record_stream_writer, stream_name, with_trigger
 
 
@@ -71,49 +71,74 @@ QUARANTINE_SCHEMA = T.StructType([
     T.StructField("value", T.BinaryType()),
 ])
 
+# One validated record: quarantined ones keep their raw bytes and reason,
+# routed ones their decoded text and route; ``kind`` is the folder partition.
+VALIDATED_SCHEMA = T.StructType([
+    T.StructField("reason", T.StringType()),
+    T.StructField("route", T.StringType()),
+    T.StructField("topic", T.StringType()),
+    T.StructField("partition", T.IntegerType()),
+    T.StructField("offset", T.LongType()),
+    T.StructField("timestamp", T.TimestampType()),
+    T.StructField("raw_key", T.BinaryType()),
+    T.StructField("raw_value", T.BinaryType()),
+    T.StructField("key", T.StringType()),
+    T.StructField("value", T.StringType()),
+    T.StructField("headers", HEADERS_TYPE),
+    T.StructField("kind", T.StringType()),
+])
+
 
-def start_quarantine_stream(raw: DataFrame, base: str, checkpoint: str,
+def validated_rows(raw: DataFrame, prefix: str = FILTER_PREFIX,
+                   routes: Routes = DEFAULT_ROUTES) -> DataFrame:
+    """Each raw record as at most one validated row: ``quarantine`` with its
+    reason and raw bytes, or ``routed`` with its route and decoded text;
+    records the stages drop or leave unmatched give no row."""
+    route = route_of("value", routes, encoded=True)
+    kind = (F.when(quarantine_reason("key", "value", prefix).isNotNull(), F.lit("quarantine"))
+            .when(key_passes("key", prefix, encoded=True) & route.isNotNull(), F.lit("routed")))
+    labelled = raw.select("*", kind.alias("kind"),
+                          quarantine_reason("key", "value", prefix).alias("reason"),
+                          route.alias("_route"))
+    held = F.col("kind") == F.lit("quarantine")
+    return (labelled.filter(F.col("kind").isNotNull())
+            .select(F.col("reason"), F.when(~held, F.col("_route")).alias("route"),
+                    "topic", "partition", "offset", "timestamp",
+                    F.when(held, F.col("key")).alias("raw_key"),
+                    F.when(held, F.col("value")).alias("raw_value"),
+                    F.when(~held, decode_utf8("key")).alias("key"),
+                    F.when(~held, decode_utf8("value")).alias("value"),
+                    "headers", "kind"))
+
+
+def start_quarantine_stream(raw: DataFrame, out: str, checkpoint: str,
                             prefix: str = FILTER_PREFIX, routes: Routes = DEFAULT_ROUTES,
                             trigger: str | None = None,
                             query_name: str = "quarantine") -> StreamingQuery:
-    """Validate raw records and keep routing the valid ones.
+    """Validate raw records and keep routing the valid ones, in one write.
 
-    Each micro-batch is cached once and written twice: quarantined raw
-    records, with their reason, to ``base/quarantine``, and the routed valid
-    records to ``base/branches`` partitioned by route. Every batch writes to
-    folders named by its batch id in overwrite mode, so a replayed batch
-    replaces its own output instead of adding to it.
+    Quarantined records (with their reason and raw bytes) and routed records
+    (with their route and text) are rows of one file sink, partitioned by
+    ``kind``: one scan, no cached batch, and the sink's commit log makes each
+    micro-batch appear exactly once, so a replay neither adds nor removes
+    anything.
     """
+    rows = validated_rows(raw, prefix, routes)
+    writer = record_stream_writer(rows, out, checkpoint, query_name, partition_by=("kind",))
+    return with_trigger(writer, trigger).start()
 
-    def split(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            labelled = quarantine_split(batch, prefix)
-            part = f"batch={batch_id:012d}"
-            (labelled.filter(F.col("reason").isNotNull())
-             .select(*QUARANTINE_SCHEMA.fieldNames())
-             .write.mode("overwrite").parquet(join_path(base, "quarantine", part)))
-            valid = decode_records(labelled.filter(F.col("reason").isNull()).drop("reason"))
-            routed = filter_and_branch(valid, prefix=prefix, routes=routes)
-            (routed.select(*ROUTED_RECORD_SCHEMA.fieldNames())
-             .write.mode("overwrite").partitionBy("route")
-             .parquet(join_path(base, "branches", part)))
-        finally:
-            batch.unpersist()
 
-    writer = (raw.writeStream.foreachBatch(split)
-              .option("checkpointLocation", checkpoint)
-              .queryName(stream_name(query_name, checkpoint)))
-    return with_trigger(writer, trigger).start()
+def _validated(spark: SparkSession, out: str, kind: str) -> DataFrame:
+    return spark.read.schema(VALIDATED_SCHEMA).parquet(out).filter(F.col("kind") == F.lit(kind))
 
 
-def read_quarantine(spark: SparkSession, base: str) -> DataFrame:
-    """The quarantine table written by ``start_quarantine_stream``."""
-    return (spark.read.schema(QUARANTINE_SCHEMA).option("basePath", join_path(base, "quarantine"))
-            .parquet(join_path(base, "quarantine")).select(*QUARANTINE_SCHEMA.fieldNames()))
+def read_quarantine(spark: SparkSession, out: str) -> DataFrame:
+    """The quarantined records written by ``start_quarantine_stream``."""
+    return _validated(spark, out, "quarantine").select(
+        "reason", "topic", "partition", "offset",
+        F.col("raw_key").alias("key"), F.col("raw_value").alias("value"))
 
 
-def read_quarantine_routed(spark: SparkSession, base: str) -> DataFrame:
-    """The branch logs written by ``start_quarantine_stream``."""
-    return (spark.read.schema(ROUTED_RECORD_SCHEMA).parquet(join_path(base, "branches"))
-            .select(*ROUTED_RECORD_SCHEMA.fieldNames()))
+def read_quarantine_routed(spark: SparkSession, out: str) -> DataFrame:
+    """The routed records written by ``start_quarantine_stream``."""
+    return _validated(spark, out, "routed").select(*ROUTED_RECORD_SCHEMA.fieldNames())

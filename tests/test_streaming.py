@@ -152,7 +152,8 @@ def test_quarantine_stream_sets_aside_and_keeps_routing(spark, tmp_path):
     src, base = str(tmp_path / "input"), str(tmp_path / "q")
     rows = raw_rows(0, 36)
     write_file(spark, src, "f1", rows)
-    start_quarantine_stream(source(spark, src)(), base, str(tmp_path / "ck")).awaitTermination()
+    for _ in range(2):  # a rerun on the same checkpoint adds nothing
+        start_quarantine_stream(source(spark, src)(), base, str(tmp_path / "ck")).awaitTermination()
     reasons = sorted((r["offset"], r["reason"]) for r in read_quarantine(spark, base).collect())
     expected = sorted([(r[4], "null_key") for r in rows if r[0] is None] +
                       [(r[4], "null_value") for r in rows
