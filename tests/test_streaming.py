@@ -32,7 +32,7 @@ def raw_rows(start, n):
 
 
 def write_file(spark, folder, name, rows):
-    spark.createDataFrame(rows, KAFKA_RECORD_SCHEMA).coalesce(1).write.mode("overwrite").parquet(
+    spark.createDataFrame(rows, KAFKA_RECORD_SCHEMA).coalesce(1).write.parquet(
         os.path.join(folder, name))
 
 
