@@ -89,3 +89,15 @@ def test_rule_join_path_matches_reference_sql(spark, broadcast_bound):
                                  max_broadcast_rules=broadcast_bound, salts=4)
     out = routed.select("rule_set", "route", "sink", "partition", "offset", "key", "value")
     assert_same_rows(out, logs.RULE_ROUTES_SQL, d)
+
+
+def test_batch_tap_observes_the_stage_counts_without_changing_records(spark):
+    from pyspark.sql import Observation
+    from routeflow.operators import route_encoded_records, tap_records
+    d = tables("odd")
+    observation = Observation("filter")
+    raw = routing.topic_records(spark, d)
+    tapped = tap_records(raw, "filter", observation=observation, encoded=True)
+    routed = route_encoded_records(tapped).select("partition", "offset", "timestamp", "key", "value", "route")
+    assert rows_of(routed) == rows_of(routing.filter_and_branch(spark, d))
+    assert observation.get == dict(tuple(r) for r in routing.stage_counts(spark, d).collect())
