@@ -112,7 +112,7 @@ def start_folder_stages(spark: SparkSession, raw: DataFrame, layout: StageLayout
                         branch_topics: Mapping[str, str] = BRANCH_TOPICS,
                         prefix: str = FILTER_PREFIX, routes: Routes = DEFAULT_ROUTES,
                         on_null: str = "drop", trigger: str | None = None,
-                        timeout_s: float = 600.0) -> tuple[StreamingQuery, StreamingQuery]:
+                        timeout_s: float | None = None) -> tuple[StreamingQuery, StreamingQuery]:
     """Both stages with Kafka-shaped rows kept in Parquet folders.
 
     ``raw`` is a streaming frame shaped like the Kafka source. The filtered
@@ -124,7 +124,7 @@ def start_folder_stages(spark: SparkSession, raw: DataFrame, layout: StageLayout
     fq = with_trigger(record_stream_writer(rows, filtered_dir, layout.checkpoint(layout.filter_id),
                                            layout.filter_id), trigger).start()
     if trigger in (None, "available_now"):
-        fq.awaitTermination(timeout_s)
+        fq.awaitTermination() if timeout_s is None else fq.awaitTermination(timeout_s)
     else:
         fq.processAllAvailable()
     if local_path(filtered_dir):

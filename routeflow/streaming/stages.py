@@ -161,15 +161,16 @@ class TwoStagePipeline:
         self.branch_query: StreamingQuery | None = None
         self.audit_queries: list[StreamingQuery] = []
 
-    def start(self, timeout_s: float = 600.0) -> TwoStagePipeline:
+    def start(self, timeout_s: float | None = None) -> TwoStagePipeline:
+        """Start both stages; with a drain-and-stop trigger the filter stage
+        finishes first. ``timeout_s=None`` waits as long as that takes."""
         if self.audit:
             self.audit_queries.append(start_audit_stream(self.raw_source(), "filter", self.layout,
                                                          encoded=True, trigger=self.trigger))
         self.filter_query = start_filter_stage(self.raw_source(), self.layout, self.prefix,
                                                self.on_null, self.trigger)
         if self.trigger in (None, "available_now"):
-            self.filter_query.awaitTermination(timeout_s)
-            self._raise_if_failed(self.filter_query)
+            self._await(self.filter_query, timeout_s)
         else:
             self._await_first_batch(self.filter_query, timeout_s)
         self.branch_query = start_branch_stage(self.spark, self.layout, self.routes,
@@ -180,13 +181,12 @@ class TwoStagePipeline:
                                                          trigger=self.trigger))
         return self
 
-    def run_available(self, timeout_s: float = 600.0) -> TwoStagePipeline:
+    def run_available(self, timeout_s: float | None = None) -> TwoStagePipeline:
         """Process everything available now in both stages, then return."""
         self.start(timeout_s)
         if self.trigger in (None, "available_now"):
             for q in (self.branch_query, *self.audit_queries):
-                q.awaitTermination(timeout_s)
-                self._raise_if_failed(q)
+                self._await(q, timeout_s)
         else:
             self.filter_query.processAllAvailable()
             for q in (self.branch_query, *self.audit_queries):
@@ -205,9 +205,18 @@ class TwoStagePipeline:
             raise err
 
     @staticmethod
-    def _await_first_batch(q: StreamingQuery, timeout_s: float) -> None:
-        deadline = time.monotonic() + timeout_s
-        while not q.recentProgress and time.monotonic() < deadline:
+    def _await(q: StreamingQuery, timeout_s: float | None) -> None:
+        """Wait for a drain-and-stop query; a timeout that expires first is
+        an error, since the next stage would start on a partial log."""
+        finished = q.awaitTermination() if timeout_s is None else q.awaitTermination(timeout_s)
+        TwoStagePipeline._raise_if_failed(q)
+        if finished is False:
+            raise TimeoutError(f"stream {q.name} still running after {timeout_s} s")
+
+    @staticmethod
+    def _await_first_batch(q: StreamingQuery, timeout_s: float | None) -> None:
+        deadline = None if timeout_s is None else time.monotonic() + timeout_s
+        while not q.recentProgress and (deadline is None or time.monotonic() < deadline):
             if not q.isActive:
                 TwoStagePipeline._raise_if_failed(q)
                 return
