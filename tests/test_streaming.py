@@ -250,3 +250,19 @@ def test_two_deployments_run_side_by_side(spark, tmp_path):
         second.stop()
         first.stop()
     assert sink_rows(first) == sink_rows(second) == expected_sinks(spark, rows)
+
+
+def test_write_branches_streams_one_write_per_route(spark, tmp_path):
+    from routeflow.schemas import ROUTED_RECORD_SCHEMA
+    from routeflow.sources import write_branches
+    from routeflow.streaming import filter_stage_frame, branch_stage_frame
+    src, out = str(tmp_path / "input"), str(tmp_path / "branches")
+    rows = raw_rows(0, 24)
+    write_file(spark, src, "f1", rows)
+    routed = branch_stage_frame(filter_stage_frame(source(spark, src)()))
+    q = write_branches(routed, out, checkpoint=str(tmp_path / "ck"), query_name="branches")
+    q.awaitTermination()
+    got = read_log(spark, out, ROUTED_RECORD_SCHEMA).select("route", "offset")
+    batch = filter_and_branch(decode_records(spark.createDataFrame(rows, KAFKA_RECORD_SCHEMA)))
+    assert rows_of(got) == rows_of(batch.select("route", "offset"))
+    assert sorted(os.listdir(out)) == ["_spark_metadata", "route=branch1", "route=branch2"]
