@@ -16,6 +16,7 @@ from routeflow.operators.offsets import (
     partition_extents,
     records_from_positions,
     resume_positions,
+    starting_offsets_from_commits,
 )
 from routeflow.operators.ordering import number_in_order
 from routeflow.operators.outcomes import (
@@ -45,5 +46,5 @@ __all__ = [
     "quarantine_reason", "quarantine_split", "flat_map_values", "split_words", "merge_streams",
     "rekey", "tag_keys", "tag_values", "tag_messages", "first_landed_copy", "merge_new_records",
     "read_landed_table", "delivery_counts", "late_arrivals", "number_in_order", "latest_commits", "partition_extents",
-    "consumer_lag", "resume_positions", "records_from_positions", "commits_after",
+    "consumer_lag", "resume_positions", "starting_offsets_from_commits", "records_from_positions", "commits_after",
 ]

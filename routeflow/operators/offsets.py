@@ -7,10 +7,14 @@ scanning a large topic for its extents reads only three columns.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from routeflow.sources.kafka import starting_offsets_json
+
 MAX_LITERAL_ROWS = 100_000
 
 POSITION_SCHEMA = T.StructType([
@@ -110,3 +114,17 @@ def commits_after(records: DataFrame, group_id: str) -> DataFrame:
             .select(F.lit(group_id).alias("group_id"), "topic", "partition", "committed_offset",
                     F.current_timestamp().alias("committed_at"),
                     F.lit(None).cast("string").alias("metadata")))
+
+
+def starting_offsets_from_commits(commits: DataFrame, group_id: str, topic: str,
+                                  partitions: Sequence[int]) -> str:
+    """``startingOffsets`` JSON that resumes ``group_id`` on ``topic``: its
+    latest commit in each listed partition, the earliest offset where it
+    never committed. Spark's Kafka source wants every partition listed, and
+    the list is metadata-sized."""
+    latest = (latest_commits(commits, group_id)
+              .filter(F.col("topic") == F.lit(topic))
+              .filter(F.col("partition").isin([int(p) for p in partitions]))
+              .select("partition", "committed_offset").collect())
+    positions = {r["partition"]: r["committed_offset"] for r in latest}
+    return starting_offsets_json((topic, p, positions.get(p)) for p in partitions)

@@ -87,10 +87,18 @@ def start_kafka_stages(spark: SparkSession, options: Mapping[str, str], layout:
                        input_topic: str, filtered_topic: str = FILTERED_TOPIC,
                        branch_topics: Mapping[str, str] = BRANCH_TOPICS,
                        prefix: str = FILTER_PREFIX, routes: Routes = DEFAULT_ROUTES,
-                       on_null: str = "drop", trigger: str | None = "10 seconds"
+                       on_null: str = "drop", trigger: str | None = "10 seconds",
+                       input_starting_offsets: str = "earliest"
                        ) -> tuple[StreamingQuery, StreamingQuery]:
-    """Start both stages against Kafka: filter first, then branch."""
-    raw = read_kafka(spark, options, input_topic, streaming=True)
+    """Start both stages against Kafka: filter first, then branch.
+
+    On a first start the filter stage reads the input topic from
+    ``input_starting_offsets`` (the earliest offsets, or JSON from
+    ``starting_offsets_from_commits`` to resume a consumer group's committed
+    positions); after that each stage resumes from its own checkpoint.
+    """
+    raw = read_kafka(spark, options, input_topic, streaming=True,
+                     starting_offsets=input_starting_offsets)
     rows = kafka_filter_rows(raw, filtered_topic, prefix, on_null, layout.filter_id)
     fq = with_trigger(kafka_stream_writer(rows.select(*SINK_COLUMNS), options,
                                           layout.checkpoint(layout.filter_id), layout.filter_id),

@@ -143,3 +143,11 @@ def test_merge_after_a_partly_committed_attempt_adds_only_the_rest(spark, tmp_pa
     merge_new_records(spark, decoded(spark, [3, 4]), path, "b1", DECODED_RECORD_SCHEMA)
     merge_new_records(spark, decoded(spark, [2, 3, 4, 5, 6]), path, "b1", DECODED_RECORD_SCHEMA)
     assert keys(spark, path) == sorted((o % 2, o) for o in [1, 2, 3, 4, 5, 6])
+
+
+def test_starting_offsets_resume_a_group_and_start_new_partitions_early(spark):
+    import json
+    from routeflow.operators import starting_offsets_from_commits
+    commits = spark.createDataFrame(commit_rows(), COMMITS)
+    spec = json.loads(starting_offsets_from_commits(commits, "g", "t", [0, 1, 2]))
+    assert spec == {"t": {"0": 12, "1": 22, "2": -2}}
