@@ -1,5 +1,6 @@
-"""Streams that land records: upsert decoded topic records exactly once, and
-route landed record files into one folder partitioned by route."""
+"""Streams that land records: upsert decoded topic records exactly once,
+route landed record files into one folder partitioned by route, and set
+aside records a stage would fail on while routing the rest."""
 
 from __future__ import annotations
 
