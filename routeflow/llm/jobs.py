@@ -22,6 +22,7 @@ from routeflow.llm.packing import pack_documents
 from routeflow.llm.page_text import extract_text, train_content_model
 from routeflow.llm.personal_data import KINDS, find_personal_data, train_judge
 from routeflow.llm.quality import TEXTS_PER_CLASS, score_quality, train_quality
+from routeflow.llm.repeats import remove_repeats
 from routeflow.llm.simhash import simhash_components
 from routeflow.sources.tables import read_table
 
@@ -107,3 +108,11 @@ def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The SimHash fingerprint of each document and the component it links to."""
     found = simhash_components(read_table(spark, tables_dir, "documents"))
     return found.select("doc_id", F.lower(F.lpad(F.hex("simhash"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bytes of each document that repeat elsewhere, and a digest of the rest."""
+    done = remove_repeats(read_table(spark, tables_dir, "documents"))
+    removed = F.aggregate("removed", F.lit(0).cast("bigint"), lambda n, s: n + s["end"] - s["start"])
+    return done.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("bigint").alias("n_spans"),
+                       F.sha2("kept", 256).alias("kept_sha256"))
