@@ -104,12 +104,21 @@ def corpus_stretches(texts: DataFrame, length: int) -> DataFrame:
         run, "anchor bigint, content bigint, key bigint, size bigint, first bigint, width bigint")
 
 
-def keyed(texts: DataFrame) -> DataFrame:
+def keyed(rows: DataFrame) -> DataFrame:
+    """``rows`` with the hash and size of each text, and the text compressed:
+    whole texts are shuffled, and they are most of what moves."""
+
     def compute(part: pa.RecordBatch) -> dict[str, list]:
         raws = [raw or b"" for raw in raw_texts(part, "text")]
-        return {"key": [text_key(raw) for raw in raws], "size": [len(raw) for raw in raws]}
+        return {"key": [text_key(raw) for raw in raws], "size": [len(raw) for raw in raws],
+                "packed": [pa.compress(raw, "zstd", asbytes=True) for raw in raws]}
+
+    return with_python_columns(rows, "key bigint, size bigint, packed binary", compute).drop("text")
+
 
-    return with_python_columns(texts, "key bigint, size bigint", compute)
+def unpacked(part: pa.RecordBatch) -> Iterator[bytes]:
+    for packed, size in zip(part.column("packed").to_pylist(), part.column("size").to_pylist(), strict=True):
+        yield pa.decompress(packed, size, "zstd", asbytes=True)
 
 
 def stretch_bytes(texts: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
@@ -120,13 +129,13 @@ def stretch_bytes(texts: DataFrame, wanted: DataFrame, length: int) -> DataFrame
         for batch in batches:
             for part in slices(batch):
                 rows = [(s["anchor"], s["content"], s["width"], raw[s["first"]:s["first"] + s["width"] + length - 1])
-                        for raw, own in zip(raw_texts(part, "text"), part.column("own").to_pylist(), strict=True) for s in own]
+                        for raw, own in zip(unpacked(part), part.column("own").to_pylist(), strict=True) for s in own]
                 columns = list(zip(*rows, strict=True)) or [[]] * 4
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c, t) for c, t in zip(columns, [pa.int64()] * 3 + [pa.binary()], strict=True)],
                     names=["anchor", "content", "width", "bytes"])
 
-    return (keyed(texts.select("text")).join(by_text, ["key", "size"]).select("text", "own")
+    return (keyed(texts.select("text")).join(by_text, ["key", "size"]).select("packed", "size", "own")
             .mapInArrow(run, "anchor bigint, content bigint, width bigint, bytes binary")
             .dropDuplicates(["anchor", "content"]))
 
@@ -221,14 +230,14 @@ def remove_repeats(documents: DataFrame, *, doc_id: str = "doc_id", text: str =
 
     def compute(part: pa.RecordBatch) -> dict[str, list]:
         out: dict[str, list] = {"n_bytes": [], "removed": [], "kept": []}
-        for raw, spans in zip(raw_texts(part, "text"), part.column("spans").to_pylist(), strict=True):
+        for raw, spans in zip(unpacked(part), part.column("spans").to_pylist(), strict=True):
             runs: list[list[int]] = []
             for start, end in sorted((s["start"], s["end"]) for s in spans or ()):
                 if runs and start <= runs[-1][1]:
                     runs[-1][1] = max(runs[-1][1], end)
                 else:
                     runs.append([start, end])
-            raw, free, kept = raw or b"", 0, []
+            free, kept = 0, []
             for start, end in runs:
                 kept.append(raw[free:start])
                 free = end
@@ -237,6 +246,6 @@ def remove_repeats(documents: DataFrame, *, doc_id: str = "doc_id", text: str =
             out["kept"].append(b"".join([*kept, raw[free:]]))
         return out
 
-    marked = keyed(rows).join(repeated_spans(rows, length), ["key", "size"], "left").select("doc_id", "text", "spans")
+    marked = keyed(rows).join(repeated_spans(rows, length), ["key", "size"], "left").select("doc_id", "packed", "size", "spans")
     done = with_python_columns(marked, "n_bytes bigint, removed array<struct<start:bigint,end:bigint>>, kept binary", compute)
     return done.select(F.col("doc_id").alias(doc_id), "n_bytes", "removed", "kept")
