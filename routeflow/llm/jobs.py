@@ -20,6 +20,7 @@ from routeflow.llm.language import identify_language, train_tagger
 from routeflow.llm.neighbours import nearest_neighbours
 from routeflow.llm.packing import pack_documents
 from routeflow.llm.page_text import extract_text, train_content_model
+from routeflow.llm.passages import shared_passages
 from routeflow.llm.personal_data import KINDS, find_personal_data, train_judge
 from routeflow.llm.quality import TEXTS_PER_CLASS, score_quality, train_quality
 from routeflow.llm.repeats import remove_repeats
@@ -116,3 +117,8 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     removed = F.aggregate("removed", F.lit(0).cast("bigint"), lambda n, s: n + s["end"] - s["start"])
     return done.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("bigint").alias("n_spans"),
                        F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def passage_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that share a near-duplicate passage of 50 words or more."""
+    return shared_passages(read_table(spark, tables_dir, "documents"))
