@@ -10,11 +10,10 @@ from routeflow.operators.landing import (
 )
 from routeflow.operators.lateness import late_arrivals
 from routeflow.operators.offsets import (
-    commits_after,
     consumer_lag,
     latest_commits,
     partition_extents,
-    records_from_positions,
+    records_between,
     resume_positions,
     starting_offsets_from_commits,
 )
@@ -27,7 +26,7 @@ from routeflow.operators.outcomes import (
     with_outcome,
 )
 from routeflow.operators.reshape import flat_map_values, merge_streams, rekey, split_words
-from routeflow.operators.rules import route_by_rules, route_by_rules_join
+from routeflow.operators.rules import route_by_rules
 from routeflow.operators.stages import (
     branch_by_value,
     decode_records,
@@ -41,10 +40,10 @@ from routeflow.operators.tagging import tag_keys, tag_messages, tag_values
 __all__ = [
     "decode_records", "encode_records", "filter_by_key", "branch_by_value", "filter_and_branch",
     "route_encoded_records",
-    "route_by_rules", "route_by_rules_join", "tap_records", "audit_rows", "stage_counts",
+    "route_by_rules", "tap_records", "audit_rows", "stage_counts",
     "stage_metric_columns", "with_outcome", "outcome_counts", "unmatched_records",
     "quarantine_reason", "quarantine_split", "flat_map_values", "split_words", "merge_streams",
     "rekey", "tag_keys", "tag_values", "tag_messages", "first_landed_copy", "merge_new_records",
     "read_landed_table", "delivery_counts", "late_arrivals", "number_in_order", "latest_commits", "partition_extents",
-    "consumer_lag", "resume_positions", "starting_offsets_from_commits", "records_from_positions", "commits_after",
+    "consumer_lag", "resume_positions", "starting_offsets_from_commits", "records_between",
 ]

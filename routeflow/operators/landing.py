@@ -10,12 +10,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StringType, StructType
 
-MAX_PRUNING_RANGES = 512
+from routeflow.sources.sinks import read_log_if_any
+
 LANDING_COL = "landing"
 
 
@@ -29,30 +29,7 @@ def first_landed_copy(df: DataFrame, key_cols: Sequence[str] = ("src_partition",
 
 
 def _read_existing(spark: SparkSession, path: str, schema: StructType) -> DataFrame | None:
-    full = StructType(list(schema.fields) + [StructField(LANDING_COL, StringType())])
-    try:
-        return spark.read.schema(full).parquet(path)
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
-            return None
-        raise
-
-
-def _offset_ranges(batch: DataFrame, key_cols: Sequence[str]):
-    """Predicate that keeps only rows within the batch's offset range of each
-    (topic, partition); None when there are too many ranges to be worth it."""
-    *scope, pos = key_cols
-    rows = (batch.groupBy(*scope).agg(F.min(pos).alias("lo"), F.max(pos).alias("hi"))
-            .limit(MAX_PRUNING_RANGES + 1).collect())
-    if not rows or len(rows) > MAX_PRUNING_RANGES:
-        return None
-    cond = None
-    for r in rows:
-        term = F.col(pos).between(F.lit(r["lo"]), F.lit(r["hi"]))
-        for c in scope:
-            term = term & (F.col(c) == F.lit(r[c]))
-        cond = term if cond is None else cond | term
-    return cond
+    return read_log_if_any(spark, path, StructType(list(schema.fields) + [StructField(LANDING_COL, StringType())]))
 
 
 def merge_new_records(spark: SparkSession, batch: DataFrame, path: str, label: str,
@@ -64,17 +41,13 @@ def merge_new_records(spark: SparkSession, batch: DataFrame, path: str, label: s
     New rows are appended under ``landing=<label>``; nothing is ever
     rewritten or removed. Everything the table holds, including what a failed
     earlier attempt of the same batch managed to commit, decides what is new,
-    so repeating a batch adds only what is still missing. The existing side
-    is cut to the batch's offset ranges before the anti-join, which Parquet
-    min/max statistics turn into skipped row groups.
+    so repeating a batch adds only what is still missing. Only the keys of the
+    existing records are read.
     """
     batch = batch.select(*[f.name for f in schema.fields]).dropDuplicates(list(key_cols))
     existing = _read_existing(spark, path, schema)
     new = batch
     if existing is not None:
-        ranges = _offset_ranges(batch, key_cols)
-        if ranges is not None:
-            existing = existing.filter(ranges)
         new = batch.join(existing.select(*key_cols), list(key_cols), "left_anti")
     (new.withColumn(LANDING_COL, F.lit(label))
         .sortWithinPartitions(*key_cols)
@@ -100,17 +73,21 @@ def delivery_counts(records: DataFrame, scope: Sequence[str] = ("topic", "partit
     whose key and value bytes equal those of the record at the previous
     offset, the trace a retried send leaves. Copies collapse in one shuffle
     on (partition, offset); the previous record is found by an equi-join on
-    offset + 1; both keys spread evenly however hot a message key is.
+    offset + 1; both keys spread evenly however hot a message key is. Keys and
+    values are compared by a 128-bit digest taken in the scan, so they are never
+    shuffled.
     """
     scope = list(scope)
+    content = [F.col("key"), F.col("key").isNull(), F.col("value"), F.col("value").isNull()]
+    digests = [F.xxhash64(*content), F.xxhash64(F.lit(1), *content)]
     records_at = (records.groupBy(*scope, position)
                   .agg(F.count(F.lit(1)).alias("copies"),
-                       F.first("key").alias("key"), F.first("value").alias("value")))
+                       *[F.first(d).alias(f"digest{i}") for i, d in enumerate(digests)]))
     previous = records_at.select(*scope, (F.col(position) + 1).alias(position), F.lit(True).alias("_prev"),
-                                 F.col("key").alias("_prev_key"), F.col("value").alias("_prev_value"))
+                                 F.col("digest0").alias("_prev0"), F.col("digest1").alias("_prev1"))
     linked = records_at.join(previous, [*scope, position], "left")
-    retry = (F.col("_prev").isNotNull() & F.col("key").eqNullSafe(F.col("_prev_key"))
-             & F.col("value").eqNullSafe(F.col("_prev_value")))
+    retry = (F.col("_prev").isNotNull() & (F.col("digest0") == F.col("_prev0"))
+             & (F.col("digest1") == F.col("_prev1")))
     return (linked.groupBy(*scope)
             .agg(F.sum("copies").alias("records"),
                  F.count(F.lit(1)).alias("distinct_offsets"),

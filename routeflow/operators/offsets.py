@@ -9,19 +9,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from routeflow.sources.kafka import starting_offsets_json
 
-MAX_LITERAL_ROWS = 100_000
-
-POSITION_SCHEMA = T.StructType([
-    T.StructField("topic", T.StringType()),
-    T.StructField("partition", T.IntegerType()),
-    T.StructField("position", T.LongType()),
-])
+# One row per partition of the topics read.
+POSITION_SCHEMA = "topic string, partition int, position long, committed_offset long, log_end_offset long"
 
 
 def latest_commits(commits: DataFrame, group_id: str | None = None) -> DataFrame:
@@ -41,35 +35,17 @@ def partition_extents(records: DataFrame) -> DataFrame:
                  (F.max("offset") + 1).alias("log_end_offset")))
 
 
-def consumer_lag(records: DataFrame, commits: DataFrame,
-                 max_literal_rows: int = MAX_LITERAL_ROWS) -> DataFrame:
+def consumer_lag(records: DataFrame, commits: DataFrame) -> DataFrame:
     """Committed position, log end and lag for every group found in the
     commits and every partition found in the records.
 
     Lag counts from the partition's first offset when the group never
     committed there; it is not clamped, so a commit past the log end shows
     as negative lag. Commits on partitions without records are ignored.
-    Every group meets every partition: the smaller of the two lists (both
-    are metadata-sized) is collected, checked against ``max_literal_rows``,
-    and spread over the other with ``explode``.
+    Every group meets every partition, which is the report itself; both
+    lists are aggregated before they meet.
     """
-    extents = partition_extents(records)
-    groups = commits.select("group_id").distinct()
-    group_rows = groups.limit(max_literal_rows + 1).collect()
-    if len(group_rows) <= max_literal_rows:
-        ids = F.array(*[F.lit(r["group_id"]) for r in group_rows]) if group_rows \
-            else F.array().cast("array<string>")
-        grid = extents.select(F.explode(ids).alias("group_id"), "*")
-    else:
-        extent_rows = extents.limit(max_literal_rows + 1).collect()
-        if len(extent_rows) > max_literal_rows:
-            raise ValueError("both consumer groups and partitions exceed the literal bound")
-        structs = [F.struct(F.lit(r["topic"]).alias("topic"),
-                            F.lit(r["partition"]).cast("int").alias("partition"),
-                            F.lit(r["first_offset"]).cast("long").alias("first_offset"),
-                            F.lit(r["log_end_offset"]).cast("long").alias("log_end_offset"))
-                   for r in extent_rows]
-        grid = groups.select("group_id", F.inline(F.array(*structs)))
+    grid = commits.select("group_id").distinct().crossJoin(partition_extents(records))
     latest = latest_commits(commits)
     return (grid.join(latest, ["group_id", "topic", "partition"], "left")
             .select("group_id", "topic", "partition", "committed_offset", "log_end_offset",
@@ -78,40 +54,32 @@ def consumer_lag(records: DataFrame, commits: DataFrame,
 
 
 def resume_positions(records: DataFrame, commits: DataFrame, group_id: str) -> DataFrame:
-    """Where a group resumes in each partition of the records: its latest
-    commit there, else the partition's first offset."""
+    """Where a group resumes in each partition of the records (its latest
+    commit there, else the partition's first offset), and the log's end."""
     latest = latest_commits(commits, group_id).select("topic", "partition", "committed_offset")
     return (partition_extents(records)
             .join(latest, ["topic", "partition"], "left")
             .select("topic", "partition",
                     F.coalesce("committed_offset", "first_offset").alias("position"),
-                    "committed_offset"))
+                    "committed_offset", "log_end_offset"))
 
 
-def records_from_positions(spark: SparkSession, records: DataFrame, positions: DataFrame,
-                           max_broadcast_rows: int = MAX_LITERAL_ROWS) -> DataFrame:
-    """Records at or after their partition's position, copies included.
+def records_between(records: DataFrame, positions: DataFrame) -> DataFrame:
+    """Records from their partition's ``position`` up to its ``log_end_offset``,
+    copies included. There is one position per partition, so Spark broadcasts
+    them by their size and the records stay where they are."""
+    bounds = positions.select("topic", "partition", "position", "log_end_offset")
+    return (records.join(bounds, ["topic", "partition"])
+            .filter((F.col("offset") >= F.col("position")) & (F.col("offset") < F.col("log_end_offset")))
+            .drop("position", "log_end_offset"))
 
-    Positions are read first. Up to ``max_broadcast_rows`` of them (one per
-    partition) become a local table broadcast to the scan, so the records are
-    never shuffled; more fall back to a shuffled join.
-    """
-    rows = positions.select("topic", "partition", "position").limit(max_broadcast_rows + 1).collect()
-    if len(rows) <= max_broadcast_rows:
-        side = F.broadcast(spark.createDataFrame(rows, POSITION_SCHEMA))
-    else:
-        side = positions.select("topic", "partition", "position")
-    return (records.join(side, ["topic", "partition"])
-            .filter(F.col("offset") >= F.col("position"))
-            .drop("position"))
-
-
-def commits_after(records: DataFrame, group_id: str) -> DataFrame:
-    """Commit rows that move ``group_id`` past the given records: the next
-    offset to read in each partition, stamped with the commit time."""
-    return (records.groupBy("topic", "partition")
-            .agg((F.max("offset") + 1).alias("committed_offset"))
-            .select(F.lit(group_id).alias("group_id"), "topic", "partition", "committed_offset",
+
+def commits_of(positions: DataFrame, group_id: str) -> DataFrame:
+    """Commit rows that move ``group_id`` to the log's end in each partition it
+    has read further, whether or not it kept any record there."""
+    return (positions.where(F.col("log_end_offset") > F.col("position"))
+            .select(F.lit(group_id).alias("group_id"), "topic", "partition",
+                    F.col("log_end_offset").alias("committed_offset"),
                     F.current_timestamp().alias("committed_at"),
                     F.lit(None).cast("string").alias("metadata")))
 

@@ -5,26 +5,19 @@ and, among equal orders, by route name in binary order. A record takes the
 first rule whose prefix starts its value, so overlapping rules never
 duplicate a record within a set; every set routes independently.
 
-Rules are configuration, far smaller than the records. Up to
-``max_compiled_rules`` active rules are compiled into one ordered CASE per set and evaluated in the
-scan's own projection: no join and no shuffle. Larger rule tables switch to an
-equi-join on value prefixes of each rule length, followed by a per-record
-pick of the first matching rule.
+Rules are grouped by prefix and joined to the records once for each length
+that a prefix has; the first match of each set is then picked within the row.
+Records need no id and are not regrouped. Spark broadcasts a rule table by its
+size, which leaves one narrow pass over the records.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from routeflow.functions.text import has_prefix
-
-MAX_COMPILED_RULES = 2000
-MAX_BROADCAST_RULES = 1_000_000
-JOIN_SALTS = 64
-
 RULE_COLUMNS = ("rule_set", "route", "sink")
 
 
@@ -36,81 +29,24 @@ def active_rules(rules: DataFrame, rule_sets: Sequence[str] | None = None) -> Da
     return out.select("rule_set", "rule_order", "route", "prefix", "sink").dropDuplicates()
 
 
-def _rule_rank(row) -> tuple:
-    return (row["rule_order"], row["route"].encode("utf-8"))
-
-
-def compile_rule_sets(rows) -> dict[str, list]:
-    """Rule rows grouped by set, each in the order they are tried."""
-    sets: dict[str, list] = {}
-    for row in rows:
-        sets.setdefault(row["rule_set"], []).append(row)
-    return {name: sorted(rs, key=_rule_rank) for name, rs in sorted(sets.items())}
-
-
-def first_rule_match(value: Column, rule_set: str, ordered_rules) -> Column:
-    """Struct (rule_set, route, sink) of the first matching rule, else null."""
-    expr = None
-    for r in ordered_rules:
-        hit = F.struct(F.lit(rule_set).alias("rule_set"), F.lit(r["route"]).alias("route"),
-                       F.lit(r["sink"]).alias("sink"))
-        cond = has_prefix(value, r["prefix"])
-        expr = F.when(cond, hit) if expr is None else expr.when(cond, hit)
-    return expr
-
-
 def route_by_rules(df: DataFrame, rules: DataFrame, rule_sets: Sequence[str] | None = None,
-                   value_col: str = "value", max_compiled_rules: int = MAX_COMPILED_RULES) -> DataFrame:
+                   value_col: str = "value") -> DataFrame:
     """One row per (rule set, record) that a rule of the set matches, with the
     winning rule's ``rule_set``, ``route`` and ``sink`` added in front."""
-    rows = active_rules(rules, rule_sets).limit(max_compiled_rules + 1).collect()
-    if len(rows) > max_compiled_rules:
-        return route_by_rules_join(df, rules, rule_sets, value_col)
-    sets = compile_rule_sets(rows)
-    if not sets:
-        return df.select(*[F.lit(None).cast("string").alias(c) for c in RULE_COLUMNS], "*").limit(0)
-    value = F.col(value_col)
-    matches = F.array(*[first_rule_match(value, name, rs) for name, rs in sets.items()])
-    hits = F.filter(matches, lambda m: m.isNotNull())
-    return df.select(F.inline(hits), "*")
-
-
-def route_by_rules_join(df: DataFrame, rules: DataFrame, rule_sets: Sequence[str] | None = None,
-                        value_col: str = "value", max_broadcast_rules: int = MAX_BROADCAST_RULES,
-                        salts: int = JOIN_SALTS) -> DataFrame:
-    """Rule routing for rule tables too large to compile into expressions.
-
-    Each record offers its value's prefix of every length some rule has; an
-    equi-join on prefix text finds the matching rules, and ``min_by`` over
-    (rule_order, route) keeps the first per record and set. Up to
-    ``max_broadcast_rules`` counted rules are broadcast, so records never
-    shuffle for the join; beyond that both sides shuffle with ``salts`` salt
-    values, because a prefix shared by most records (``BRANCH_``) would
-    otherwise be one hot join key. The pick per record shuffles on a unique
-    record id, which ``df`` must reproduce on recomputation (file scans and
-    narrow transformations do).
-    """
-    ranked = active_rules(rules, rule_sets).withColumn("_plen", F.length("prefix"))
-    lengths = sorted(r["_plen"] for r in ranked.select("_plen").distinct().collect())
-    records = df.withColumn("_rid", F.monotonically_increasing_id())
+    rule = F.struct("rule_set", "rule_order", F.col("route").cast("binary").alias("rank"), "route", "sink")
+    by_prefix = (active_rules(rules, rule_sets).groupBy(F.col("prefix").alias("_prefix"))
+                 .agg(F.collect_list(rule).alias("_rules")))
+    # one row per length of a prefix, so small however many rules there are
+    lengths = sorted(r[0] for r in by_prefix.select(F.length("_prefix")).distinct().collect())
     if not lengths:
-        return records.select(*[F.lit(None).cast("string").alias(c) for c in RULE_COLUMNS],
-                              *df.columns).limit(0)
-    value = F.col(value_col)
-    candidates = (records.select("_rid", value.alias("_v"),
-                                 F.explode(F.array(*[F.lit(n) for n in lengths])).alias("_plen"))
-                  .filter(F.col("_v").isNotNull() & (F.length("_v") >= F.col("_plen")))
-                  .select("_rid", "_plen", F.expr("substring(_v, 1, _plen)").alias("prefix")))
-    if ranked.limit(max_broadcast_rules + 1).count() <= max_broadcast_rules:
-        matched = candidates.join(F.broadcast(ranked), ["_plen", "prefix"])
-    else:
-        salted = candidates.withColumn("_salt", (F.rand(17) * salts).cast("int"))
-        spread = ranked.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-        matched = salted.join(spread, ["_plen", "prefix", "_salt"])
-    winners = (matched
-               .groupBy("_rid", "rule_set")
-               .agg(F.min_by(F.struct("route", "sink"),
-                             F.struct("rule_order", F.col("route").cast("binary"))).alias("_w")))
-    return (records.join(winners, "_rid")
-            .select("rule_set", F.col("_w.route").alias("route"), F.col("_w.sink").alias("sink"),
-                    *df.columns))
+        return df.select(*[F.lit(None).cast("string").alias(c) for c in RULE_COLUMNS], "*").limit(0)
+    joined, found = df, []
+    for n in lengths:
+        own = by_prefix.where(F.length("_prefix") == n).select(
+            F.col("_prefix").alias(f"_prefix{n}"), F.col("_rules").alias(f"_rules{n}"))
+        joined = joined.join(own, F.substring(value_col, 1, n) == F.col(f"_prefix{n}"), "left")
+        found.append(F.coalesce(f"_rules{n}", F.array().cast(own.schema[f"_rules{n}"].dataType)))
+    tried = joined.select(*df.columns, F.array_sort(F.concat(*found)).alias("_tried"))
+    first = F.filter("_tried", lambda r, i: (i == 0) | (r["rule_set"] != F.get(F.col("_tried"), i - 1)["rule_set"]))
+    hits = F.transform(first, lambda r: F.struct(*[r[c].alias(c) for c in RULE_COLUMNS]))
+    return tried.select(F.inline(hits), *df.columns)

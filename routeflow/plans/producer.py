@@ -11,8 +11,7 @@ from routeflow.defaults import BRANCH_1_PREFIX, BRANCH_2_PREFIX, FILTER_PREFIX
 from routeflow.operators.stages import encode_records, filter_and_branch
 from routeflow.operators.tagging import tag_messages
 from routeflow.plans.sqltext import sql_starts
-from routeflow.session import new_run_dir
-from routeflow.sources.sinks import read_log, write_records
+from routeflow.sources.sinks import new_log_dir, read_log, write_records
 from routeflow.sources.tables import PLAIN_MESSAGES, read_table
 
 PUBLISHED_SCHEMA = T.StructType([
@@ -34,7 +33,7 @@ def tagged_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def tag_and_publish(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Tag producer messages and append them, as UTF-8 bytes, to the input
     topic (here a log folder); returns the published records."""
-    out = out or new_run_dir(spark, "published")
+    out = new_log_dir(spark, "published", out)
     write_records(encode_records(tagged_messages(spark, tables_dir)), out)
     return read_log(spark, out, PUBLISHED_SCHEMA)
 

@@ -16,8 +16,7 @@ from routeflow.operators.reshape import merge_streams as union_all
 from routeflow.operators.stages import filter_and_branch, route_encoded_records
 from routeflow.plans.routing import decoded_topic, topic_records
 from routeflow.plans.sqltext import DECODED_TOPIC, KEY_KEPT, ROUTE
-from routeflow.session import new_run_dir
-from routeflow.sources.sinks import read_log, write_records
+from routeflow.sources.sinks import new_log_dir, read_log, write_records
 from routeflow.sources.tables import LANDED_RECORDS, STAGE_OFFSETS, TOPIC_RECORDS, read_table
 
 
@@ -52,7 +51,7 @@ def merged_sources(spark: SparkSession, tables_dir: str, side_topic: str = SIDE_
 def merge_streams(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Merge the input topic and the landed side topic into one log, keeping
     every row and duplicate, and return the merged log."""
-    out = out or new_run_dir(spark, "merged_sources")
+    out = new_log_dir(spark, "merged_sources", out)
     write_records(merged_sources(spark, tables_dir), out)
     return read_log(spark, out, MERGED_SCHEMA)
 

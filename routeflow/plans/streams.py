@@ -9,17 +9,19 @@ input it already processed.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from routeflow.defaults import FILTER_PREFIX, filter_stage_id
 from routeflow.operators.landing import read_landed_table
-from routeflow.operators.offsets import commits_after, records_from_positions, resume_positions
+from routeflow.operators.offsets import POSITION_SCHEMA, commits_of, records_between, resume_positions
 from routeflow.operators.stages import decode_records, filter_by_key
 from routeflow.plans.sqltext import DECODED_TOPIC, KEY_KEPT, ROUTE, sql_starts
-from routeflow.schemas import DECODED_RECORD_SCHEMA, LANDED_RECORD_SCHEMA, ROUTED_RECORD_SCHEMA
+from routeflow.schemas import COMMIT_SCHEMA, DECODED_RECORD_SCHEMA, LANDED_RECORD_SCHEMA, ROUTED_RECORD_SCHEMA
 from routeflow.session import join_path, new_run_dir
-from routeflow.sources.sinks import read_log, write_records
+from routeflow.sources.sinks import read_log, read_log_if_any, write_records
 from routeflow.sources.tables import (
     BATCH_FILES,
     LANDED_RECORDS,
@@ -38,7 +40,6 @@ from routeflow.streaming.stages import (
 )
 
 
-
 def _pipeline(spark: SparkSession, tables_dir: str, root: str) -> TwoStagePipeline:
     return TwoStagePipeline(
         spark, lambda: stream_table(spark, tables_dir, TOPIC_RECORDS, max_files_per_trigger=BATCH_FILES),
@@ -132,10 +133,12 @@ FROM (SELECT *, {ROUTE} AS route FROM landed_records WHERE {KEY_KEPT}) WHERE rou
 def land_topic_once(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Upsert the decoded input topic into a table keyed by (topic,
     partition, offset) and return the table: redeliveries and reruns add
-    nothing, distinct offsets all stay."""
+    nothing, distinct offsets all stay. Records are in no offset order, so the
+    whole backlog is one batch: it meets the table's keys once, however many
+    files it has."""
     base = root or new_run_dir(spark, "land_topic_once")
     table, checkpoint = join_path(base, "table"), join_path(base, "checkpoint")
-    raw = stream_table(spark, tables_dir, TOPIC_RECORDS, max_files_per_trigger=BATCH_FILES)
+    raw = stream_table(spark, tables_dir, TOPIC_RECORDS)
     records = decode_records(raw).select(*DECODED_COLUMNS)
     q = start_upsert_stream(spark, records, table, checkpoint, DECODED_RECORD_SCHEMA)
     q.awaitTermination()
@@ -153,22 +156,30 @@ def resume_filter_stage(spark: SparkSession, tables_dir: str, group: str | None
     """Restart the filter stage from its consumer group's committed
     positions and return what the resumed run appends to the filtered log.
 
-    Positions are read first: the group's latest commit per partition, or
-    the partition's first offset where it never committed. Records from each
-    position on pass the filter stage's rule and are appended to the
-    filtered log, and the new positions are committed after them.
+    Positions are read first: the group's latest commit per partition, its
+    own earlier runs under ``root`` included, or the partition's first offset
+    where it never committed. Records from there to the log's end pass the
+    filter stage's rule and are appended to the filtered log as the folder of
+    this run; then the end of what was read is committed, in partitions where
+    nothing was kept as well. Another run on the same ``root`` goes on from
+    there.
     """
     group = group or filter_stage_id()
     base = root or new_run_dir(spark, "resume_filter_stage")
+    own_commits = join_path(base, "commits")
     records = read_table(spark, tables_dir, TOPIC_RECORDS)
     commits = read_table(spark, tables_dir, STAGE_OFFSETS)
-    positions = resume_positions(records, commits, group)
-    resumed = records_from_positions(spark, records, positions)
+    earlier = read_log_if_any(spark, own_commits, COMMIT_SCHEMA)
+    if earlier is not None:
+        commits = commits.unionByName(earlier)
+    # fixed once, so that records arriving meanwhile wait for the next run
+    positions = spark.createDataFrame(resume_positions(records, commits, group).collect(), POSITION_SCHEMA)
+    resumed = records_between(records, positions)
     kept = decode_records(filter_by_key(resumed, encoded=True)).select(*DECODED_COLUMNS)
-    out = join_path(base, "filtered")
+    out = join_path(base, "filtered", f"run={uuid.uuid4().hex}")
     write_records(kept, out)
+    write_records(commits_of(positions, group), own_commits)
     appended = read_log(spark, out, DECODED_RECORD_SCHEMA)
-    write_records(commits_after(appended, group), join_path(base, "commits"))
     return appended.select("topic", "partition", "offset", "timestamp", "key", "value")
 
 

@@ -10,10 +10,13 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from routeflow.session import new_run_dir
+
 
 def stream_name(name: str, checkpoint: str) -> str:
     """Query name for a stream: ``name`` plus a tag of its checkpoint folder,
@@ -30,6 +33,19 @@ def write_records(df: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     writer.parquet(path)
 
 
+def new_log_dir(spark: SparkSession, job: str, out: str | None = None) -> str:
+    """The folder for one batch run's output: ``out``, which must not hold
+    anything yet, or a fresh folder of ``job``. A batch job writes its whole
+    result, so writing into an earlier run's log would double it."""
+    if out is None:
+        return new_run_dir(spark, job)
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(out)
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if files.exists(path) and len(files.listStatus(path)):
+        raise FileExistsError(f"{out} already holds data; name a new folder")
+    return out
+
+
 def record_stream_writer(df: DataFrame, path: str, checkpoint: str, query_name: str,
                          partition_by: Sequence[str] = ()) -> DataStreamWriter:
     """Append writer of a streaming frame to the log at ``path``."""
@@ -74,3 +90,13 @@ def read_log(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     folder names.
     """
     return spark.read.schema(schema).parquet(path)
+
+
+def read_log_if_any(spark: SparkSession, path: str, schema: StructType) -> DataFrame | None:
+    """The same, or None where nothing has been written yet."""
+    try:
+        return read_log(spark, path, schema)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
+            return None
+        raise

@@ -31,6 +31,7 @@ from routeflow.sources.kafka import kafka_stream_writer, read_kafka
 from routeflow.sources.sinks import read_log, record_stream_writer, with_trigger
 from routeflow.sources.tables import stream_folder
 from routeflow.streaming.stages import (
+    TwoStagePipeline,
     DECODED_COLUMNS,
     StageLayout,
     branch_stage_frame,
@@ -132,7 +133,7 @@ def start_folder_stages(spark: SparkSession, raw: DataFrame, layout: StageLayout
     fq = with_trigger(record_stream_writer(rows, filtered_dir, layout.checkpoint(layout.filter_id),
                                            layout.filter_id), trigger).start()
     if trigger in (None, "available_now"):
-        fq.awaitTermination() if timeout_s is None else fq.awaitTermination(timeout_s)
+        TwoStagePipeline.await_drained(fq, timeout_s)
     else:
         fq.processAllAvailable()
     if local_path(filtered_dir):

@@ -33,18 +33,14 @@ def start_upsert_stream(spark: SparkSession, records: DataFrame, table: str, che
                         trigger: str | None = None, query_name: str = "land_once") -> StreamingQuery:
     """Merge each micro-batch of ``records`` into the table at ``table``.
 
-    Each micro-batch is cached once, deduplicated on the record key and
-    anti-joined with what the table already holds, then appended; a replayed
-    micro-batch adds only what its failed attempt did not commit.
+    Each micro-batch is deduplicated on the record key and anti-joined with
+    what the table already holds, then appended; a replayed micro-batch adds
+    only what its failed attempt did not commit.
     """
     label = stream_label(checkpoint)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            merge_new_records(spark, batch, table, f"{label}-{batch_id:012d}", schema, key_cols)
-        finally:
-            batch.unpersist()
+        merge_new_records(spark, batch, table, f"{label}-{batch_id:012d}", schema, key_cols)
 
     writer = (records.writeStream.foreachBatch(merge)
               .option("checkpointLocation", checkpoint)

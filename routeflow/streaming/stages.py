@@ -92,9 +92,11 @@ class StageLayout:
 
 
 def start_filter_stage(raw: DataFrame, layout: StageLayout, prefix: str = FILTER_PREFIX,
-                       on_null: str = "drop", trigger: str | None = None) -> StreamingQuery:
-    """Start the filter stage over a streaming frame of raw records."""
-    out = filter_stage_frame(raw, prefix, on_null, stage_id=layout.filter_id)
+                       on_null: str = "drop", trigger: str | None = None,
+                       routes: Routes = DEFAULT_ROUTES) -> StreamingQuery:
+    """Start the filter stage over a streaming frame of raw records. Its
+    counters foretell the branch stage, so they take that stage's ``routes``."""
+    out = filter_stage_frame(raw, prefix, on_null, stage_id=layout.filter_id, routes=routes)
     writer = record_stream_writer(out, layout.filtered, layout.checkpoint(layout.filter_id),
                                   layout.filter_id)
     return with_trigger(writer, trigger).start()
@@ -102,8 +104,10 @@ def start_filter_stage(raw: DataFrame, layout: StageLayout, prefix: str = FILTER
 
 def start_branch_stage(spark: SparkSession, layout: StageLayout, routes: Routes = DEFAULT_ROUTES,
                        on_null: str = "drop", trigger: str | None = None,
-                       max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Start the branch stage over the filtered log.
+                       max_files_per_trigger: int | None = None,
+                       prefix: str = FILTER_PREFIX) -> StreamingQuery:
+    """Start the branch stage over the filtered log, whose records passed the
+    filter stage's ``prefix``.
 
     A local filtered log that no batch has created yet is created empty, so
     the stage can start before the first record passes the filter.
@@ -111,7 +115,7 @@ def start_branch_stage(spark: SparkSession, layout: StageLayout, routes: Routes
     if local_path(layout.filtered):
         os.makedirs(local_path(layout.filtered), exist_ok=True)
     filtered = stream_folder(spark, layout.filtered, DECODED_RECORD_SCHEMA, max_files_per_trigger)
-    out = branch_stage_frame(filtered, routes, on_null, stage_id=layout.branch_id)
+    out = branch_stage_frame(filtered, routes, on_null, stage_id=layout.branch_id, prefix=prefix)
     writer = record_stream_writer(out, layout.branches, layout.checkpoint(layout.branch_id),
                                   layout.branch_id, partition_by=("route",))
     return with_trigger(writer, trigger).start()
@@ -168,13 +172,13 @@ class TwoStagePipeline:
             self.audit_queries.append(start_audit_stream(self.raw_source(), "filter", self.layout,
                                                          encoded=True, trigger=self.trigger))
         self.filter_query = start_filter_stage(self.raw_source(), self.layout, self.prefix,
-                                               self.on_null, self.trigger)
+                                               self.on_null, self.trigger, self.routes)
         if self.trigger in (None, "available_now"):
-            self._await(self.filter_query, timeout_s)
+            self.await_drained(self.filter_query, timeout_s)
         else:
             self._await_first_batch(self.filter_query, timeout_s)
         self.branch_query = start_branch_stage(self.spark, self.layout, self.routes,
-                                               self.on_null, self.trigger)
+                                               self.on_null, self.trigger, prefix=self.prefix)
         if self.audit:
             filtered = stream_folder(self.spark, self.layout.filtered, DECODED_RECORD_SCHEMA)
             self.audit_queries.append(start_audit_stream(filtered, "branch", self.layout,
@@ -186,7 +190,7 @@ class TwoStagePipeline:
         self.start(timeout_s)
         if self.trigger in (None, "available_now"):
             for q in (self.branch_query, *self.audit_queries):
-                self._await(q, timeout_s)
+                self.await_drained(q, timeout_s)
         else:
             self.filter_query.processAllAvailable()
             for q in (self.branch_query, *self.audit_queries):
@@ -205,7 +209,7 @@ class TwoStagePipeline:
             raise err
 
     @staticmethod
-    def _await(q: StreamingQuery, timeout_s: float | None) -> None:
+    def await_drained(q: StreamingQuery, timeout_s: float | None) -> None:
         """Wait for a drain-and-stop query; a timeout that expires first is
         an error, since the next stage would start on a partial log."""
         finished = q.awaitTermination() if timeout_s is None else q.awaitTermination(timeout_s)

@@ -1,11 +1,15 @@
 """Every job against the reference SQL that states its result, over the
 smallest scale and over the copy with nulls, repeated rows and keys."""
 
+import threading
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows, duck_rows, rows_of, tables
+from routeflow.schemas import COMMIT_SCHEMA, KAFKA_RECORD_SCHEMA
 from routeflow.plans import logs, producer, routing, sources, streams
 
 JOBS = [
@@ -79,16 +83,75 @@ def test_routing_laws(spark):
     assert rows_of(by_rules.select("partition", "offset", "key", "value", "route")) == routed
 
 
-@pytest.mark.parametrize("broadcast_bound", [1_000_000, 1])
-def test_rule_join_path_matches_reference_sql(spark, broadcast_bound):
-    from routeflow.operators import filter_by_key, decode_records, route_by_rules_join
-    from routeflow.sources import read_table
-    d = tables("odd")
-    filtered = decode_records(filter_by_key(read_table(spark, d, "topic_records"), encoded=True))
-    routed = route_by_rules_join(filtered, read_table(spark, d, "route_rules"),
-                                 max_broadcast_rules=broadcast_bound, salts=4)
-    out = routed.select("rule_set", "route", "sink", "partition", "offset", "key", "value")
-    assert_same_rows(out, logs.RULE_ROUTES_SQL, d)
+def test_ordered_readback_keeps_every_row_while_parallelism_changes(spark, tmp_path):
+    """Splits are planned anew while the query runs, as when executors join."""
+    topic = spark.read.parquet(f"{tables('odd')}/topic_records.parquet").where("offset % 7 < 5")
+    topic.repartition(12).write.parquet(str(tmp_path / "topic_records.parquet"))
+    done = threading.Event()
+
+    def change():
+        while not done.is_set():
+            for n in ("2", "12"):
+                spark.conf.set("spark.sql.leafNodeDefaultParallelism", n)
+
+    changing = threading.Thread(target=change)
+    changing.start()
+    try:
+        got = [rows_of(logs.ordered_branch_readback(spark, str(tmp_path))) for _ in range(3)]
+    finally:
+        done.set()
+        changing.join()
+        spark.conf.unset("spark.sql.leafNodeDefaultParallelism")
+    _, expected = duck_rows(logs.ORDERED_BRANCHES_SQL, topic_folder(tmp_path))
+    assert got == [expected] * 3
+
+
+def topic_folder(path):
+    """The same table as one file, which DuckDB's view of a table reads."""
+    single = path / "single"
+    single.mkdir()
+    pq.write_table(pq.read_table(path / "topic_records.parquet"), single / "topic_records.parquet")
+    return str(single)
+
+
+def test_resumed_filter_goes_on_where_the_last_run_ended(spark, tmp_path):
+    def record(partition, offset, key):
+        return (key.encode(), b"BRANCH_1: x", "t", partition, offset, None, 0, None)
+
+    def write(rows):
+        spark.createDataFrame(rows, KAFKA_RECORD_SCHEMA).write.mode("append").parquet(f"{folder}/topic_records.parquet")
+
+    folder, root = str(tmp_path / "tables"), str(tmp_path / "run")
+    write([record(0, 5, "a"), record(0, 6, "TO_FILTER_a"), record(1, 9, "TO_FILTER_b")])
+    spark.createDataFrame([], COMMIT_SCHEMA).write.parquet(f"{folder}/stage_offsets.parquet")
+    run = lambda: sorted((r.partition, r.offset) for r in streams.resume_filter_stage(spark, folder, "g", root).collect())
+    assert run() == [(0, 5)]
+    commits = spark.read.parquet(f"{root}/commits")
+    assert sorted((r.partition, r.committed_offset) for r in commits.collect()) == [(0, 7), (1, 10)]
+    assert run() == []
+    write([record(0, 7, "c"), record(1, 10, "d")])
+    assert run() == [(0, 7), (1, 10)]
+    assert run() == []
+
+
+@pytest.mark.parametrize("job", [logs.merge_branches, logs.decode_records, producer.tag_and_publish])
+def test_batch_jobs_refuse_a_folder_that_holds_data(spark, tmp_path, job):
+    out = str(tmp_path / "out")
+    job(spark, tables("sf0.001"), out=out)
+    with pytest.raises(FileExistsError):
+        job(spark, tables("sf0.001"), out=out)
+
+
+def test_stage_taps_count_what_their_stage_is_set_to_do(spark, tmp_path):
+    from routeflow.sources.tables import stream_table
+    from routeflow.streaming.stages import StageLayout, TwoStagePipeline, observed_counts
+    pipeline = TwoStagePipeline(spark, lambda: stream_table(spark, tables("sf0.001"), "topic_records"),
+                                StageLayout(str(tmp_path)), prefix="ZZZ_", routes=(("r3", "BRANCH_2: "),)).run_available()
+    counts = [observed_counts(q, i) for q, i in ((pipeline.filter_query, pipeline.layout.filter_id),
+                                                 (pipeline.branch_query, pipeline.layout.branch_id))]
+    assert counts[1]["branch_in"] == pipeline.filtered().count() == counts[0]["filter_out"]
+    assert counts[1]["r3"] == counts[0]["r3"] == pipeline.branches().count()
+    assert "branch1" not in counts[0]
 
 
 def test_batch_tap_observes_the_stage_counts_without_changing_records(spark):

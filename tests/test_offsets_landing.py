@@ -8,7 +8,7 @@ from routeflow.operators import (
     latest_commits,
     merge_new_records,
     read_landed_table,
-    records_from_positions,
+    records_between,
     resume_positions,
 )
 from routeflow.schemas import DECODED_RECORD_SCHEMA
@@ -56,12 +56,11 @@ def test_consumer_lag_covers_every_group_and_partition(spark):
     ]
 
 
-def test_consumer_lag_with_many_groups_spreads_partitions_instead(spark):
+def test_consumer_lag_gives_every_group_every_partition(spark):
     commits = spark.createDataFrame([(f"g{i}", "t", i % 2, 20 + i, t(i), None) for i in range(6)], COMMITS)
     records = spark.createDataFrame(record_rows(), RECORDS)
     wide = sorted(tuple(r) for r in consumer_lag(records, commits).collect())
     assert len(wide) == 6 * 3
-    assert sorted(tuple(r) for r in consumer_lag(records, commits, max_literal_rows=4).collect()) == wide
 
 
 def test_resume_reads_from_committed_positions(spark):
@@ -69,11 +68,9 @@ def test_resume_reads_from_committed_positions(spark):
     records = spark.createDataFrame(record_rows(), RECORDS)
     positions = resume_positions(records, commits, "g")
     assert sorted((r[1], r[2]) for r in positions.collect()) == [(0, 12), (1, 22), (2, 100)]
-    resumed = records_from_positions(spark, records, positions)
+    resumed = records_between(records, positions)
     expected = sorted(r for r in record_rows() if r[2] >= {0: 12, 1: 22, 2: 100}[r[1]])
     assert sorted(tuple(r) for r in resumed.collect()) == expected
-    fallback = records_from_positions(spark, records, positions, max_broadcast_rows=1)
-    assert sorted(tuple(r) for r in fallback.collect()) == expected
 
 
 def test_first_landed_copy(spark):

@@ -2,7 +2,7 @@ import random
 
 import pytest
 
-from routeflow.operators import number_in_order, route_by_rules, route_by_rules_join
+from routeflow.operators import number_in_order, route_by_rules
 
 RULES = "rule_set string, rule_order int, route string, prefix string, sink string, active boolean"
 RECORDS = "rid bigint, value string"
@@ -47,14 +47,17 @@ def run(df):
     return sorted(tuple(r) for r in df.select("rule_set", "route", "sink", "rid", "value").collect())
 
 
-def test_rules_compiled_and_joined_agree_with_brute_force(spark):
+@pytest.mark.parametrize("broadcast_bytes", ["10485760", "-1"])
+def test_rules_agree_with_brute_force(spark, broadcast_bytes):
     records = spark.createDataFrame(list(enumerate(VALUES)), RECORDS)
     rules = spark.createDataFrame(RULE_ROWS, RULES)
     expected = brute_force(VALUES, RULE_ROWS)
-    assert run(route_by_rules(records, rules)) == expected
-    assert run(route_by_rules_join(records, rules)) == expected
-    assert run(route_by_rules(records, rules, max_compiled_rules=2)) == expected
-    assert run(route_by_rules_join(records, rules, max_broadcast_rules=2, salts=3)) == expected
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast_bytes)
+    try:
+        assert run(route_by_rules(records, rules)) == expected
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
 
 
 def test_rules_for_chosen_sets_only(spark):
@@ -68,11 +71,10 @@ def test_no_active_rules_give_no_rows(spark):
     records = spark.createDataFrame(list(enumerate(VALUES)), RECORDS)
     rules = spark.createDataFrame([("s", 1, "r", "x", "k", False)], RULES)
     assert route_by_rules(records, rules).count() == 0
-    assert route_by_rules_join(records, rules).count() == 0
 
 
-@pytest.mark.parametrize("spread", [1, 3, 4096])
-def test_numbering_matches_brute_force_across_buckets(spark, spread):
+@pytest.mark.parametrize("run", [1, 3, 4096])
+def test_numbering_matches_brute_force_across_buckets(spark, run):
     rng = random.Random(3)
     rows = []
     for group in ("a", "b", None):
@@ -82,7 +84,7 @@ def test_numbering_matches_brute_force_across_buckets(spark, spread):
     rows += [("a", 1500, "a-1500")] * 700  # one record copied far more than the rest
     df = spark.createDataFrame(rows, "g string, offset bigint, payload string")
     assert df.rdd.getNumPartitions() > 1
-    got = number_in_order(df, ["g"], "offset", bucket_width=37, spread=spread).collect()
+    got = number_in_order(df, ["g"], "offset", bucket_width=37, run=run).collect()
     assert sorted((tuple(r)[:3] for r in got), key=repr) == sorted(rows, key=repr)
     by_group = {}
     for r in got:
