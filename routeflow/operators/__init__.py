@@ -10,6 +10,7 @@ from routeflow.operators.landing import (
 )
 from routeflow.operators.lateness import late_arrivals
 from routeflow.operators.offsets import (
+    branch_backlog,
     consumer_lag,
     latest_commits,
     partition_extents,
@@ -45,5 +46,5 @@ __all__ = [
     "quarantine_reason", "quarantine_split", "flat_map_values", "split_words", "merge_streams",
     "rekey", "tag_keys", "tag_values", "tag_messages", "first_landed_copy", "merge_new_records",
     "read_landed_table", "delivery_counts", "late_arrivals", "number_in_order", "latest_commits", "partition_extents",
-    "consumer_lag", "resume_positions", "starting_offsets_from_commits", "records_between",
+    "branch_backlog", "consumer_lag", "resume_positions", "starting_offsets_from_commits", "records_between",
 ]

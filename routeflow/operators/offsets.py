@@ -53,6 +53,36 @@ def consumer_lag(records: DataFrame, commits: DataFrame) -> DataFrame:
                      - F.coalesce(F.col("committed_offset"), F.col("first_offset"))).alias("lag")))
 
 
+def checkpoint_positions(batches: DataFrame, stage_id: str) -> DataFrame:
+    """Where a stage stands in each partition by its own checkpoint: the end of
+    its last committed micro-batch there."""
+    done = batches.where((F.col("stage_id") == F.lit(stage_id)) & F.col("committed_at").isNotNull())
+    return done.groupBy("topic", "partition").agg(F.max_by("end_offset", "batch_id").alias("position"))
+
+
+def branch_backlog(records: DataFrame, routed: DataFrame, batches: DataFrame, filter_id: str, branch_id: str,
+                   routes: Sequence[str]) -> DataFrame:
+    """Per route and partition, how far the branch stage trails the filtered log.
+
+    ``records`` is the input topic, ``routed`` its records that both stages let
+    through, with their ``route``. Positions come from the stages' checkpoints,
+    else they are the partition's first offset; ``waiting`` counts the routed
+    records between the two positions, copies included.
+    """
+    on = ["topic", "partition"]
+    ends = partition_extents(records).select(*on, "first_offset")
+    for name, stage in (("log_end_offset", filter_id), ("committed_offset", branch_id)):
+        ends = ends.join(checkpoint_positions(batches, stage).withColumnRenamed("position", name), on, "left") \
+            .withColumn(name, F.coalesce(name, "first_offset"))
+    waiting = (routed.select("route", *on, "offset").join(ends, on)
+               .where((F.col("offset") >= F.col("committed_offset")) & (F.col("offset") < F.col("log_end_offset")))
+               .groupBy("route", *on).agg(F.count(F.lit(1)).alias("waiting")))
+    grid = ends.select(F.explode(F.array(*map(F.lit, routes))).alias("route"), "*")
+    return grid.join(waiting, ["route", *on], "left").select(
+        "route", *on, "committed_offset", "log_end_offset",
+        (F.col("log_end_offset") - F.col("committed_offset")).alias("lag"), F.coalesce("waiting", F.lit(0)).alias("waiting"))
+
+
 def resume_positions(records: DataFrame, commits: DataFrame, group_id: str) -> DataFrame:
     """Where a group resumes in each partition of the records (its latest
     commit there, else the partition's first offset), and the log's end."""

@@ -8,16 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from routeflow.defaults import SIDE_TOPIC
+from routeflow.defaults import DEFAULT_ROUTES, SIDE_TOPIC, branch_stage_id, filter_stage_id
 from routeflow.operators.landing import delivery_counts, first_landed_copy
 from routeflow.operators.lateness import late_arrivals
-from routeflow.operators.offsets import consumer_lag
+from routeflow.operators.offsets import branch_backlog, consumer_lag
 from routeflow.operators.reshape import merge_streams as union_all
 from routeflow.operators.stages import filter_and_branch, route_encoded_records
 from routeflow.plans.routing import decoded_topic, topic_records
-from routeflow.plans.sqltext import DECODED_TOPIC, KEY_KEPT, ROUTE
+from routeflow.plans.sqltext import DECODED_TOPIC, KEY_KEPT, ROUTE, ROUTED_TOPIC
 from routeflow.sources.sinks import new_log_dir, read_log, write_records
-from routeflow.sources.tables import LANDED_RECORDS, STAGE_OFFSETS, TOPIC_RECORDS, read_table
+from routeflow.sources.tables import LANDED_RECORDS, STAGE_CHECKPOINTS, STAGE_OFFSETS, TOPIC_RECORDS, read_table
 
 
 MERGED_SCHEMA = T.StructType([
@@ -160,3 +160,29 @@ SELECT topic, "partition", "offset", ts AS "timestamp", latest_before,
        epoch_us(latest_before) - epoch_us(ts) AS lateness_us, copies
 FROM p WHERE ts < latest_before
 """
+
+
+def branch_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the branch stage trails the filtered log in every partition, by
+    the stages' own checkpoints, and the records waiting for each branch."""
+    topic = topic_records(spark, tables_dir)
+    return branch_backlog(topic, route_encoded_records(topic), read_table(spark, tables_dir, STAGE_CHECKPOINTS),
+                          filter_stage_id(), branch_stage_id(), [name for name, _ in DEFAULT_ROUTES])
+
+
+BRANCH_LAG_SQL = f"""
+WITH ext AS (SELECT topic, "partition", min("offset") AS first_offset FROM topic_records GROUP BY ALL),
+done AS (SELECT stage_id, topic, "partition", arg_max(end_offset, batch_id) AS position
+         FROM stage_checkpoints WHERE committed_at IS NOT NULL GROUP BY ALL),
+pos AS (SELECT e.topic, e."partition", coalesce(b.position, first_offset) AS committed_offset,
+               coalesce(f.position, first_offset) AS log_end_offset
+        FROM ext e
+        LEFT JOIN done f ON f.stage_id = 'quote-router_filter' AND f.topic = e.topic AND f."partition" = e."partition"
+        LEFT JOIN done b ON b.stage_id = 'quote-router_branching' AND b.topic = e.topic AND b."partition" = e."partition")
+SELECT r.route, p.topic, p."partition", p.committed_offset, p.log_end_offset,
+       p.log_end_offset - p.committed_offset AS lag,
+       (SELECT count(*) FROM {ROUTED_TOPIC} t
+        WHERE t.route = r.route AND t.topic = p.topic AND t."partition" = p."partition"
+          AND t."offset" >= p.committed_offset AND t."offset" < p.log_end_offset) AS waiting
+FROM pos p CROSS JOIN (VALUES ('branch1'), ('branch2')) r(route)
+"""

@@ -26,6 +26,7 @@ TOPIC_RECORDS = "topic_records"
 LANDED_RECORDS = "landed_records"
 PLAIN_MESSAGES = "plain_messages"
 STAGE_OFFSETS = "stage_offsets"
+STAGE_CHECKPOINTS = "stage_checkpoints"
 ROUTE_RULES = "route_rules"
 
 # Files per micro-batch for streams that cache each batch; with 128 MB files

@@ -7,7 +7,7 @@ from collections import Counter
 import duckdb
 
 DATA_DIR = os.environ["TEST_DATA_DIR"]
-RECORD_TABLES = ("topic_records", "landed_records", "plain_messages", "stage_offsets", "route_rules")
+RECORD_TABLES = ("topic_records", "landed_records", "plain_messages", "stage_offsets", "stage_checkpoints", "route_rules")
 
 
 def tables(name: str) -> str:

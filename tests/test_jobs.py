@@ -37,6 +37,7 @@ JOBS = [
     (sources.route_merged_sources, sources.ROUTED_MERGED_SQL),
     (sources.dedupe_landed_files, sources.FIRST_LANDED_SQL),
     (sources.stage_lag, sources.CONSUMER_LAG_SQL),
+    (sources.branch_lag, sources.BRANCH_LAG_SQL),
     (sources.redelivery_report, sources.REDELIVERY_SQL),
     (sources.late_records, sources.LATE_RECORDS_SQL),
     (producer.tag_and_publish, producer.PUBLISHED_RECORDS_SQL),
