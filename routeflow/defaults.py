@@ -46,8 +46,6 @@ def branch_stage_id(app_id: str = APPLICATION_ID) -> str:
     return app_id + BRANCH_STAGE_SUFFIX
 
 
-# Outcomes a record can have in the two stages, in the order they are tested.
-OUTCOMES = ("null_key", "dropped", "null_value", "branch1", "branch2", "unmatched")
 
 # How a stage treats a null in the field it tests: leave the record out, or
 # fail the job as a string deserializer would.

@@ -22,7 +22,6 @@ from routeflow.operators.ordering import number_in_order
 from routeflow.operators.outcomes import (
     outcome_counts,
     quarantine_reason,
-    quarantine_split,
     unmatched_records,
     with_outcome,
 )
@@ -43,7 +42,7 @@ __all__ = [
     "route_encoded_records",
     "route_by_rules", "tap_records", "audit_rows", "stage_counts",
     "stage_metric_columns", "with_outcome", "outcome_counts", "unmatched_records",
-    "quarantine_reason", "quarantine_split", "flat_map_values", "split_words", "merge_streams",
+    "quarantine_reason", "flat_map_values", "split_words", "merge_streams",
     "rekey", "tag_keys", "tag_values", "tag_messages", "first_landed_copy", "merge_new_records",
     "read_landed_table", "delivery_counts", "late_arrivals", "number_in_order", "latest_commits", "partition_extents",
     "branch_backlog", "consumer_lag", "resume_positions", "starting_offsets_from_commits", "records_between",

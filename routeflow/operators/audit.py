@@ -16,8 +16,6 @@ from routeflow.defaults import DEFAULT_ROUTES, FILTER_PREFIX
 from routeflow.functions.routing import Routes, key_passes, route_of
 from routeflow.functions.text import decode_utf8
 
-STAGE_METRICS = ("filter_in", "filter_out", "branch_in", "branch1", "branch2", "unmatched")
-
 
 def stage_metric_columns(prefix: str = FILTER_PREFIX, routes: Routes = DEFAULT_ROUTES,
                          encoded: bool = False) -> list[Column]:

@@ -51,8 +51,3 @@ def quarantine_reason(key_bytes: str = "key", value_bytes: str = "value",
     return (F.when(key.isNull(), F.lit("null_key"))
             .when(F.col(value_bytes).isNull() & ~bytes_have_prefix(key, prefix),
                   F.lit("null_value")))
-
-
-def quarantine_split(raw: DataFrame, prefix: str = FILTER_PREFIX) -> DataFrame:
-    """Raw records with a ``reason`` column: null for valid records."""
-    return raw.withColumn("reason", quarantine_reason("key", "value", prefix))

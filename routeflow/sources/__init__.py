@@ -5,7 +5,6 @@ from routeflow.sources.kafka import (
     kafka_stream_writer,
     read_kafka,
     starting_offsets_json,
-    write_kafka,
 )
 from routeflow.sources.records import KafkaTopic, RecordTable, read_records
 from routeflow.sources.sinks import (
@@ -20,6 +19,6 @@ from routeflow.sources.tables import read_table, stream_folder, stream_table, ta
 __all__ = [
     "read_records", "KafkaTopic", "RecordTable",
     "read_table", "stream_table", "stream_folder", "table_path",
-    "kafka_options", "read_kafka", "kafka_stream_writer", "write_kafka", "starting_offsets_json",
+    "kafka_options", "read_kafka", "kafka_stream_writer", "starting_offsets_json",
     "write_records", "write_branches", "record_stream_writer", "with_trigger", "read_log",
 ]

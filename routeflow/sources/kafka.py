@@ -71,8 +71,3 @@ def kafka_stream_writer(df: DataFrame, options: Mapping[str, str], checkpoint: s
             .option("checkpointLocation", checkpoint)
             .queryName(stream_name(query_name, checkpoint))
             .outputMode("append"))
-
-
-def write_kafka(df: DataFrame, options: Mapping[str, str]) -> None:
-    """Batch write of rows to the topics in their ``topic`` column."""
-    df.write.format("kafka").options(**options).save()
