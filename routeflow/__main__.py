@@ -6,16 +6,20 @@
 The job is named as ``<module>.<function>`` of ``routeflow.plans`` and takes
 ``(spark, tables_dir)``; its result is written as Parquet to the output
 folder, which must not exist yet: nothing already there is replaced.
+
+A streaming job given ``--root`` keeps its logs and checkpoints there; run
+again on the same root, it goes on where it stopped.
 """
 
 from __future__ import annotations
 
 import argparse
 import importlib
+import inspect
 
 from routeflow.session import build_session
 
-MODULES = ("routing", "logs", "streams", "sources", "producer")
+MODULES = ("routing", "logs", "streams", "sources", "producer", "rules")
 
 
 def resolve(name: str):
@@ -34,10 +38,14 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("tables_dir", help="folder holding the record tables")
     parser.add_argument("out", help="new folder to write the job's result to")
     parser.add_argument("--master", default=None, help="Spark master; spark-submit sets it")
+    parser.add_argument("--root", default=None, help="folder of a streaming job's logs and checkpoints")
     args = parser.parse_args(argv)
     job = resolve(args.job)
+    if args.root and "root" not in inspect.signature(job).parameters:
+        parser.error(f"{args.job} keeps no checkpoints, so it takes no --root")
+    kept = {"root": args.root} if args.root else {}
     spark = build_session(args.master, f"routeflow {args.job}")
-    job(spark, args.tables_dir).write.mode("errorifexists").parquet(args.out)
+    job(spark, args.tables_dir, **kept).write.mode("errorifexists").parquet(args.out)
 
 
 if __name__ == "__main__":

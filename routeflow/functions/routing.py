@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -85,13 +85,14 @@ def guarded_route_of(value: ColumnLike = "value", routes: Routes = DEFAULT_ROUTE
 
 def outcome_of(key: ColumnLike = "key", value: ColumnLike = "value",
                prefix: str = FILTER_PREFIX, routes: Routes = DEFAULT_ROUTES,
-               encoded: bool = False) -> Column:
+               encoded: bool = False, starts: Callable[..., Column] = text_has_prefix) -> Column:
     """A record's fate in the two stages, the first that applies of
-    null_key, dropped, null_value, the route names, and unmatched."""
+    null_key, dropped, null_value, the route names, and unmatched. ``starts``
+    tests a prefix."""
     k, v = col(key), col(value)
     expr = (F.when(k.isNull(), F.lit("null_key"))
-            .when(text_has_prefix(k, prefix, encoded), F.lit("dropped"))
+            .when(starts(k, prefix, encoded), F.lit("dropped"))
             .when(v.isNull(), F.lit("null_value")))
     for name, p in routes:
-        expr = expr.when(text_has_prefix(v, p, encoded), F.lit(name))
+        expr = expr.when(starts(v, p, encoded), F.lit(name))
     return expr.otherwise(F.lit("unmatched"))

@@ -6,6 +6,8 @@ code generation on the executors.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -62,6 +64,19 @@ def text_has_prefix(c: ColumnLike, prefix: str | None, encoded: bool = False) ->
     return bytes_have_prefix(c, prefix) if encoded else has_prefix(c, prefix)
 
 
+def mistyped_prefix(c: ColumnLike, prefix: str, encoded: bool = False) -> Column:
+    """``text_has_prefix`` blind to U+0020 spaces and to the case of A to Z.
+
+    Everything else counts as it is: other white space and full-width letters
+    are no match. The pattern is anchored, so it gives up after a few
+    characters; bytes need no decoding for an ASCII prefix.
+    """
+    letters = [f"[{x.upper()}{x.lower()}]" if x.isascii() and x.isalpha() else re.escape(x)
+               for x in prefix.replace(" ", "")]
+    text = decode_utf8(c) if encoded and not prefix.isascii() else col(c).cast("string")
+    return text.rlike(r"\A *" + " *".join(letters))
+
+
 def space_words(c: ColumnLike) -> Column:
     """Array of the maximal runs of characters other than U+0020.
 

@@ -29,24 +29,52 @@ def active_rules(rules: DataFrame, rule_sets: Sequence[str] | None = None) -> Da
     return out.select("rule_set", "rule_order", "route", "prefix", "sink").dropDuplicates()
 
 
-def route_by_rules(df: DataFrame, rules: DataFrame, rule_sets: Sequence[str] | None = None,
-                   value_col: str = "value") -> DataFrame:
-    """One row per (rule set, record) that a rule of the set matches, with the
-    winning rule's ``rule_set``, ``route`` and ``sink`` added in front."""
+def with_winning_rules(df: DataFrame, rules: DataFrame, rule_sets: Sequence[str] | None = None,
+                       value_col: str = "value", into: str = "winners") -> DataFrame:
+    """``df`` with an array of the rule that wins in each set, as structs of
+    ``RULE_COLUMNS`` ordered by set; sets without a match are not in it."""
     rule = F.struct("rule_set", "rule_order", F.col("route").cast("binary").alias("rank"), "route", "sink")
     by_prefix = (active_rules(rules, rule_sets).groupBy(F.col("prefix").alias("_prefix"))
                  .agg(F.collect_list(rule).alias("_rules")))
     # one row per length of a prefix, so small however many rules there are
     lengths = sorted(r[0] for r in by_prefix.select(F.length("_prefix")).distinct().collect())
-    if not lengths:
-        return df.select(*[F.lit(None).cast("string").alias(c) for c in RULE_COLUMNS], "*").limit(0)
-    joined, found = df, []
+    joined, found = df, [F.array().cast(by_prefix.schema["_rules"].dataType)]
     for n in lengths:
         own = by_prefix.where(F.length("_prefix") == n).select(
             F.col("_prefix").alias(f"_prefix{n}"), F.col("_rules").alias(f"_rules{n}"))
         joined = joined.join(own, F.substring(value_col, 1, n) == F.col(f"_prefix{n}"), "left")
-        found.append(F.coalesce(f"_rules{n}", F.array().cast(own.schema[f"_rules{n}"].dataType)))
+        found.append(F.coalesce(f"_rules{n}", found[0]))
     tried = joined.select(*df.columns, F.array_sort(F.concat(*found)).alias("_tried"))
     first = F.filter("_tried", lambda r, i: (i == 0) | (r["rule_set"] != F.get(F.col("_tried"), i - 1)["rule_set"]))
-    hits = F.transform(first, lambda r: F.struct(*[r[c].alias(c) for c in RULE_COLUMNS]))
-    return tried.select(F.inline(hits), *df.columns)
+    winners = F.transform(first, lambda r: F.struct(*[r[c].alias(c) for c in RULE_COLUMNS]))
+    return tried.select(*df.columns, winners.alias(into))
+
+
+def route_by_rules(df: DataFrame, rules: DataFrame, rule_sets: Sequence[str] | None = None,
+                   value_col: str = "value") -> DataFrame:
+    """One row per (rule set, record) that a rule of the set matches, with the
+    winning rule's ``rule_set``, ``route`` and ``sink`` added in front."""
+    routed = with_winning_rules(df, rules, rule_sets, value_col, into="_winners")
+    return routed.select(F.inline("_winners"), *df.columns)
+
+
+def rule_set_changes(df: DataFrame, rules: DataFrame, baseline: str = "default",
+                     value_col: str = "value") -> DataFrame:
+    """Records per rule set, route under ``baseline`` and route under that set.
+
+    Null routes stand for records that no rule of the set takes. Records are
+    counted by the routes they get before the sets are compared, so the only
+    shuffle moves a few counts from each task.
+    """
+    others = [r[0] for r in rules.select("rule_set").distinct().collect() if r[0] != baseline]
+    routes = F.transform("_winners", lambda w: F.struct(w["rule_set"].alias("rule_set"), w["route"].alias("route")))
+    counts = with_winning_rules(df.select(value_col), rules, value_col=value_col, into="_winners").groupBy(
+        routes.alias("_routes")).agg(F.count("*").alias("_n"))
+
+    def route_in(rule_set):
+        return F.get(F.filter("_routes", lambda w: w["rule_set"] == rule_set), F.lit(0))["route"]
+
+    sets = F.array(*[F.lit(s) for s in others]).cast("array<string>")
+    return (counts.select(route_in(F.lit(baseline)).alias("default_route"), "_routes", "_n", F.explode(sets).alias("rule_set"))
+            .groupBy("rule_set", "default_route", route_in(F.col("rule_set")).alias("new_route"))
+            .agg(F.sum("_n").alias("records")))

@@ -11,8 +11,11 @@ states in DuckDB what the job returns over the same tables.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from routeflow.defaults import BRANCH_1_PREFIX, BRANCH_2_PREFIX, FILTER_PREFIX
+from routeflow.functions.routing import outcome_of
+from routeflow.functions.text import mistyped_prefix
 from routeflow.operators.audit import stage_counts as count_stages
 from routeflow.operators.outcomes import outcome_counts as count_outcomes
 from routeflow.operators.outcomes import unmatched_records as unmatched
@@ -97,6 +100,34 @@ WHERE {KEY_KEPT} AND value IS NOT NULL AND ({ROUTE}) IS NULL
 """
 
 
+def mistagged_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records whose fate hangs on a routing tag mistyped in case or spacing:
+    ``outcome`` is what became of them, ``intended`` what the tag was meant to
+    do. Lets a team mend producers, or replay what was stranded."""
+    judged = topic_records(spark, tables_dir).withColumns({
+        "outcome": outcome_of(encoded=True), "intended": outcome_of(encoded=True, starts=mistyped_prefix)})
+    return decode_records(judged.filter(F.col("outcome") != F.col("intended"))).select(
+        "partition", "offset", "key", "value", "outcome", "intended")
+
+
+def _sql_loose(text: str) -> str:
+    return f"translate(replace({text}, ' ', ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+
+
+MISTAGGED_RECORDS_SQL = f"""
+SELECT "partition", "offset", key, value, outcome, intended FROM (
+  SELECT *, {_OUTCOME} AS outcome,
+         CASE WHEN key IS NULL THEN 'null_key'
+              WHEN starts_with({_sql_loose('key')}, 'to_filter_') THEN 'dropped'
+              WHEN value IS NULL THEN 'null_value'
+              WHEN starts_with({_sql_loose('value')}, 'branch_1:') THEN 'branch1'
+              WHEN starts_with({_sql_loose('value')}, 'branch_2:') THEN 'branch2'
+              ELSE 'unmatched' END AS intended
+  FROM {DECODED_TOPIC}
+) WHERE outcome <> intended
+"""
+
+
 def stage_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What each stage sees, passes and routes, as six (metric, records) rows:
     filter_in, filter_out, branch_in, branch1, branch2, unmatched."""

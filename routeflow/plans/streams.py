@@ -12,13 +12,15 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from routeflow.defaults import FILTER_PREFIX, filter_stage_id
+from routeflow.functions.times import utc_hour
 from routeflow.operators.landing import read_landed_table
 from routeflow.operators.offsets import POSITION_SCHEMA, commits_of, records_between, resume_positions
-from routeflow.operators.stages import decode_records, filter_by_key
-from routeflow.plans.sqltext import DECODED_TOPIC, KEY_KEPT, ROUTE, sql_starts
+from routeflow.operators.stages import decode_records, filter_by_key, route_encoded_records
+from routeflow.plans.sqltext import DECODED_TOPIC, KEY_KEPT, ROUTE, ROUTED_TOPIC, sql_starts
 from routeflow.schemas import COMMIT_SCHEMA, DECODED_RECORD_SCHEMA, LANDED_RECORD_SCHEMA, ROUTED_RECORD_SCHEMA
 from routeflow.session import join_path, new_run_dir
 from routeflow.sources.sinks import read_log, read_log_if_any, write_records
@@ -30,6 +32,7 @@ from routeflow.sources.tables import (
     read_table,
     stream_table,
 )
+from routeflow.streaming.derived import DERIVED_LOGS, read_derived_logs, start_derived_stage
 from routeflow.streaming.kafka_stages import read_folder_topics, start_folder_stages
 from routeflow.streaming.landing import start_routed_files_stream, start_upsert_stream
 from routeflow.streaming.stages import (
@@ -95,6 +98,55 @@ FROM (SELECT *, {ROUTE} AS route FROM {DECODED_TOPIC} WHERE {KEY_KEPT}) WHERE ro
 """
 
 
+def derived_logs_stream(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Three logs kept up to date behind the branch stage, each by a stage of
+    its own: ``merged`` holds every branch record, ``rekeyed`` the same under
+    their route's name, ``words`` one record per word. All stages, filter and
+    branch included, resume on the same ``root``. Returns the three logs."""
+    pipeline = _pipeline(spark, tables_dir, root or new_run_dir(spark, "derived_logs_stream"))
+    pipeline.run_available()
+    for q in [start_derived_stage(spark, pipeline.layout, log) for log in DERIVED_LOGS]:
+        pipeline.await_drained(q, None)
+    return read_derived_logs(spark, pipeline.layout).select(
+        "log", "partition", "offset", "timestamp", "pos", "key", "value")
+
+
+DERIVED_LOGS_SQL = f"""
+WITH b AS (SELECT *, list_filter(string_split(value, ' '), lambda x: x <> '') AS w FROM {ROUTED_TOPIC})
+SELECT 'merged' AS log, "partition", "offset", "timestamp", CAST(NULL AS INTEGER) AS pos, key, value FROM b
+UNION ALL SELECT 'rekeyed', "partition", "offset", "timestamp", NULL, route, value FROM b
+UNION ALL SELECT 'words', "partition", "offset", "timestamp", CAST(unnest(range(len(w))) AS INTEGER), key, unnest(w) FROM b
+"""
+
+
+def hourly_branch_traffic(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Records and different speakers of each branch per UTC hour of their
+    create time, from a stream.
+
+    The stream lands each routed record's place, hour and key once in a narrow
+    table, which takes redeliveries and late records however late they are,
+    and restarts; the hours are counted from that table.
+    """
+    base = root or new_run_dir(spark, "hourly_branch_traffic")
+    table, checkpoint = join_path(base, "table"), join_path(base, "checkpoint")
+    routed = route_encoded_records(stream_table(spark, tables_dir, TOPIC_RECORDS))
+    traffic = routed.select("topic", "partition", "offset", "route", utc_hour("timestamp").alias("hour"), "key")
+    q = start_upsert_stream(spark, traffic, table, checkpoint, TRAFFIC_SCHEMA, query_name="branch_traffic")
+    q.awaitTermination()
+    return (read_landed_table(spark, table, TRAFFIC_SCHEMA).groupBy("route", "hour", "key").agg(F.count("*").alias("n"))
+            .groupBy("route", "hour").agg(F.sum("n").alias("records"), F.count("*").alias("speakers")))
+
+
+TRAFFIC_SCHEMA = T.StructType([ROUTED_RECORD_SCHEMA[c] for c in ("topic", "partition", "offset", "route")]
+                              + [T.StructField("hour", T.TimestampType()), ROUTED_RECORD_SCHEMA["key"]])
+
+HOURLY_TRAFFIC_SQL = f"""
+SELECT route, date_trunc('hour', "timestamp") AS hour, count(DISTINCT ("partition", "offset")) AS records,
+       count(DISTINCT key) AS speakers
+FROM {ROUTED_TOPIC} GROUP BY ALL
+"""
+
+
 def kafka_two_stage_stream(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """The deployed form of both stages, with Kafka-shaped rows: the filter
     stage writes the filtered topic, the branch stage reads it and writes

@@ -1,5 +1,6 @@
 """Structured Streaming forms of the stages: restartable, checkpointed queries."""
 
+from routeflow.streaming.derived import read_derived_logs, start_derived_stage
 from routeflow.streaming.kafka_stages import (
     kafka_branch_rows,
     kafka_filter_rows,
@@ -22,7 +23,7 @@ from routeflow.streaming.stages import (
 
 __all__ = [
     "StageLayout", "TwoStagePipeline", "stream_pipeline", "observed_counts", "start_audit_stream", "filter_stage_frame", "branch_stage_frame",
-    "start_filter_stage", "start_branch_stage", "start_upsert_stream",
+    "start_filter_stage", "start_branch_stage", "start_derived_stage", "read_derived_logs", "start_upsert_stream",
     "start_routed_files_stream", "kafka_filter_rows", "kafka_branch_rows",
     "start_kafka_stages", "start_folder_stages", "read_folder_topics",
 ]

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows, duck_rows, rows_of, tables
 from routeflow.schemas import COMMIT_SCHEMA, KAFKA_RECORD_SCHEMA
-from routeflow.plans import logs, producer, routing, sources, streams
+from routeflow.plans import logs, producer, routing, rules, sources, streams
 
 JOBS = [
     (routing.filter_and_branch, routing.ROUTED_RECORDS_SQL),
@@ -42,6 +42,12 @@ JOBS = [
     (sources.late_records, sources.LATE_RECORDS_SQL),
     (producer.tag_and_publish, producer.PUBLISHED_RECORDS_SQL),
     (producer.tag_filter_branch, producer.TAGGED_ROUTES_SQL),
+    (routing.mistagged_records, routing.MISTAGGED_RECORDS_SQL),
+    (logs.compact_filtered_log, logs.COMPACTED_LOG_SQL),
+    (streams.derived_logs_stream, streams.DERIVED_LOGS_SQL),
+    (streams.hourly_branch_traffic, streams.HOURLY_TRAFFIC_SQL),
+    (rules.rule_change_impact, rules.RULE_CHANGE_SQL),
+    (rules.rebuild_days, rules.REBUILT_DAYS_SQL),
 ]
 
 
@@ -165,3 +171,40 @@ def test_batch_tap_observes_the_stage_counts_without_changing_records(spark):
     routed = route_encoded_records(tapped).select("partition", "offset", "timestamp", "key", "value", "route")
     assert rows_of(routed) == rows_of(routing.filter_and_branch(spark, d))
     assert observation.get == dict(tuple(r) for r in routing.stage_counts(spark, d).collect())
+
+
+def test_streaming_jobs_go_on_from_the_shell(spark, tmp_path, monkeypatch):
+    """Two runs on one root, then one after more input has arrived."""
+    from routeflow import __main__ as shell
+    folder = tmp_path / "tables"
+    topic = spark.read.schema(KAFKA_RECORD_SCHEMA).parquet(f"{tables('odd')}/topic_records.parquet")
+    monkeypatch.setattr(shell, "build_session", lambda *_: spark)
+    for job, key in (("derived_logs_stream", "log"), ("hourly_branch_traffic", "route")):
+        path, results = str(folder / job), []
+        topic.filter("offset % 2 = 0").write.parquet(f"{path}/topic_records.parquet")
+        for n in range(3):
+            if n == 2:
+                topic.filter("offset % 2 = 1").write.mode("append").parquet(f"{path}/topic_records.parquet")
+            out = str(tmp_path / f"{job}{n}")
+            shell.main([f"streams.{job}", path, out, "--root", str(tmp_path / job)])
+            results.append(rows_of(spark.read.parquet(out)))
+        assert results[0] == results[1]
+        assert results[2] == rows_of(getattr(streams, job)(spark, tables("odd")))
+    with pytest.raises(SystemExit):
+        shell.main(["routing.filter_and_branch", "x", "y", "--root", "z"])
+
+
+def test_a_rebuilt_day_without_rows_is_emptied(spark):
+    d = tables("odd")
+    before, after = (rows_of(rules.rebuild_days(spark, d, rule_set=s).select("day", "route", "offset")) for s in ("default", "none"))
+    chosen = {r for r in before if "2026-05-10" <= str(r[0]) <= "2026-05-12"}
+    assert chosen and after == {r: n for r, n in before.items() if r not in chosen}
+
+
+def test_compacting_again_changes_nothing(spark):
+    from routeflow.operators.compaction import compact_log
+    rows = [("t", 0, "a", 1, "x"), ("t", 0, "a", 3, ""), ("t", 0, "a", 3, ""), ("t", 0, "b", 1, "y"), ("t", 0, "b", 2, None),
+            ("t", 1, "b", 0, "z"), ("t", 0, "", 9, "w")]
+    log = spark.createDataFrame(rows, "topic string, partition int, key string, offset long, value string")
+    once = compact_log(log)
+    assert rows_of(once) == rows_of(compact_log(once)) == {rows[1]: 1, rows[5]: 1, rows[6]: 1}
