@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from routeflow.session import work_root
+from routeflow.session import new_run_dir, work_root
 
 # Rows and bytes of text that one call of a Python function sees at most; a
 # single longer row is passed alone.
@@ -74,6 +74,15 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written as a table in the session's shared folder and read from
+    there: smaller than ``cut_lineage`` for many rows, of which later steps
+    read only the columns they use."""
+    path = new_run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def fold_of(doc_id: Column, folds: int = 5) -> Column:
     """Fold of a document: crc32 of its id as text, modulo ``folds``."""
     return F.crc32(doc_id.cast("string")) % folds

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from routeflow.llm.components import connected_components
 from routeflow.llm.decontamination import FOLD
-from routeflow.llm.frames import cut_lineage, raw_texts, slices
+from routeflow.llm.frames import cut_lineage, raw_texts, slices, stored
 from routeflow.llm.repeats import keyed, string_hashes, text_key, unpacked
 
 SHINGLE = 5
@@ -95,9 +95,11 @@ def cells(texts: list[bytes], least: int) -> Iterator[tuple[int, np.ndarray, np.
     rows: dict[int, list] = {}
     for k in range(len(cuts)):
         (a0, c0, b0), (a1, c1, b1) = ([x[at[k]:at[k + 1]] for x in w] for w, at in found)
-        first, end = np.maximum(a0[:, None], a1), np.minimum(b0[:, None], b1)
-        i, j = np.nonzero((end - first >= least) & (np.minimum(c0[:, None], c1) >= first) & (np.maximum(c0[:, None], c1) < end))
-        rows.setdefault(text[k], []).append((every[c0[i]] * np.uint64(3) ^ every[c1[j]], first[i, j], end[i, j]))
+        i, j = np.nonzero(np.minimum(b0[:, None], b1) - np.maximum(a0[:, None], a1) >= least)
+        first, end = np.maximum(a0[i], a1[j]), np.minimum(b0[i], b1[j])
+        held = (np.minimum(c0[i], c1[j]) >= first) & (np.maximum(c0[i], c1[j]) < end)
+        i, j = i[held], j[held]
+        rows.setdefault(text[k], []).append((every[c0[i]] * np.uint64(3) ^ every[c1[j]], first[held], end[held]))
     for k, parts in rows.items():
         signature, first, end = (np.concatenate([p[i] for p in parts]) for i in range(3))
         signature, one = np.unique(signature, return_index=True)
@@ -144,16 +146,19 @@ def compared(parts: DataFrame, least: int, similarity: float) -> DataFrame:
     matching stretch, and the content of the leading cell it matches."""
 
     def matches(rows: list[tuple]) -> Iterator[tuple]:
-        leaders: list[tuple[int, int, np.ndarray]] = []
+        leaders: list[tuple[int, np.ndarray, set[int]]] = []
         for signature, content, raw in rows:
-            own = shingles(raw)
-            for _, leading, other in leaders:
-                if found := shared_stretch(own, other, least, similarity):
+            own = np.frombuffer(raw, np.uint32)
+            values = set(own.tolist())
+            needed = similarity * least if len(values) == len(own) else 1
+            for leading, other, others in leaders:
+                # most cells of a signature have little else in common
+                if len(values & others) >= needed and (found := shared_stretch(own, other, least, similarity)):
                     yield signature, content, found[0], found[1], leading
                     yield signature, leading, found[2], found[3], leading
                     break
             else:
-                leaders.append((signature, content, own))
+                leaders.append((content, own, values))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple] = []
@@ -171,12 +176,12 @@ def compared(parts: DataFrame, least: int, similarity: float) -> DataFrame:
         return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in list(zip(*rows, strict=True)) or [[]] * 5],
                                           names=["signature", "content", "low", "high", "leader"])
 
-    return (parts.repartition("signature").sortWithinPartitions("signature", "content").select("signature", "content", "bytes")
+    return (parts.repartition("signature").sortWithinPartitions("signature", "content").select("signature", "content", "shingles")
             .mapInArrow(run, "signature bigint, content bigint, low bigint, high bigint, leader bigint").distinct())
 
 
-def cell_words(texts: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The words of the wanted cells, one row for each."""
+def cell_shingles(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The shingles of the wanted cells, 32 bits of each hash, one row a cell."""
     by_text = wanted.groupBy("key", "size").agg(F.collect_list(F.struct("signature", "content", "first", "width")).alias("own"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -184,16 +189,15 @@ def cell_words(texts: DataFrame, wanted: DataFrame) -> DataFrame:
             for part in slices(batch):
                 rows = []
                 for raw, own in zip(unpacked(part), part.column("own").to_pylist(), strict=True):
-                    words = raw.translate(FOLD).split()
-                    rows += [(c["signature"], c["content"],
-                              b" ".join(words[c["first"]:c["first"] + c["width"] + SHINGLE - 1])) for c in own]
+                    hashes = shingles(raw).astype(np.uint32)
+                    rows += [(c["signature"], c["content"], hashes[c["first"]:c["first"] + c["width"]].tobytes()) for c in own]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c, t) for c, t in zip(list(zip(*rows, strict=True)) or [[]] * 3,
                                                     [pa.int64(), pa.int64(), pa.binary()], strict=True)],
-                    names=["signature", "content", "bytes"])
+                    names=["signature", "content", "shingles"])
 
-    return (keyed(texts.select("text")).join(by_text, ["key", "size"]).select("packed", "size", "own")
-            .mapInArrow(run, "signature bigint, content bigint, bytes binary").dropDuplicates(["signature", "content"]))
+    return (keyed(texts.select("text")).dropDuplicates(["key", "size"]).join(by_text, ["key", "size"]).select("packed", "size", "own")
+            .mapInArrow(run, "signature bigint, content bigint, shingles binary"))
 
 
 def shared_passages(documents: DataFrame, *, doc_id: str = "doc_id", text: str = "text", words: int = 50,
@@ -210,13 +214,13 @@ def shared_passages(documents: DataFrame, *, doc_id: str = "doc_id", text: str =
     """
     rows = documents.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     least = words - SHINGLE + 1
-    every = corpus_cells(rows, least)
+    every = stored(corpus_cells(rows, least), "cells")
     common = cut_lineage(every.groupBy("signature").agg(F.count("*").alias("n"), F.min("content").alias("a"), F.max("content").alias("b"))
                          .where("n > 1").select("signature", (F.col("a") != F.col("b")).alias("mixed")))
     hits = cut_lineage(every.join(common, "signature"))
     kinds = cut_lineage(hits.where("mixed").groupBy("signature", "content")
                         .agg(F.count("*").alias("n"), F.min(F.struct("key", "size", "first", "width")).alias("at")))
-    near = cut_lineage(compared(cell_words(rows, kinds.select("signature", "content", "at.*")), least, similarity))
+    near = cut_lineage(compared(cell_shingles(rows, kinds.select("signature", "content", "at.*")), least, similarity))
     whole = kinds.where("n > 1").select("signature", "content", F.lit(0).cast("bigint").alias("low"),
                                         F.col("at.width").cast("bigint").alias("high"), F.col("content").alias("leader"))
     found = hits.where("not mixed").select("key", "size", "signature", F.col("content").alias("leader"), "first",
