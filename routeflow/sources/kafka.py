@@ -44,20 +44,33 @@ def starting_offsets_json(positions: Iterable[tuple[str, int, int | None]]) -> s
 
 
 def read_kafka(spark: SparkSession, options: Mapping[str, str], topic: str,
-               streaming: bool = True, starting_offsets: str = "earliest") -> DataFrame:
+               streaming: bool = True, starting_offsets: str = "earliest",
+               min_partitions: int | None = None, max_offsets_per_trigger: int | None = None) -> DataFrame:
     """Records of ``topic`` from its earliest offset (or the positions given).
 
+    ``min_partitions`` splits large topic partitions over that many tasks;
+    ``max_offsets_per_trigger`` bounds a micro-batch of a stream.
+
     The streaming default of the connector is ``latest``; a stage that must
     see every record asks for ``earliest``, and its checkpoint then decides
     where a restart resumes.
     """
     reader = spark.readStream if streaming else spark.read
-    reader = reader.format("kafka").options(**options).option("subscribe", topic)
-    reader = reader.option("startingOffsets", starting_offsets)
+    return reader.format("kafka").options(**source_options(
+        options, topic, streaming, starting_offsets, min_partitions, max_offsets_per_trigger)).load()
+
+
+def source_options(options: Mapping[str, str], topic: str, streaming: bool = True, starting_offsets: str = "earliest",
+                   min_partitions: int | None = None, max_offsets_per_trigger: int | None = None) -> dict[str, str]:
+    """The reader's options for ``read_kafka``; limits not given keep what ``options`` says."""
+    out = {**options, "subscribe": topic, "startingOffsets": starting_offsets, "includeHeaders": "true"}
+    if min_partitions:
+        out["minPartitions"] = str(min_partitions)
     if not streaming:
-        reader = reader.option("endingOffsets", "latest")
-    reader = reader.option("includeHeaders", "true")
-    return reader.load()
+        out["endingOffsets"] = "latest"
+    elif max_offsets_per_trigger:
+        out["maxOffsetsPerTrigger"] = str(max_offsets_per_trigger)
+    return out
 
 
 def kafka_stream_writer(df: DataFrame, options: Mapping[str, str], checkpoint: str,

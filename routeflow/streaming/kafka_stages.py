@@ -89,7 +89,8 @@ def start_kafka_stages(spark: SparkSession, options: Mapping[str, str], layout:
                        branch_topics: Mapping[str, str] = BRANCH_TOPICS,
                        prefix: str = FILTER_PREFIX, routes: Routes = DEFAULT_ROUTES,
                        on_null: str = "drop", trigger: str | None = "10 seconds",
-                       input_starting_offsets: str = "earliest"
+                       input_starting_offsets: str = "earliest",
+                       min_partitions: int | None = None, max_offsets_per_trigger: int | None = None
                        ) -> tuple[StreamingQuery, StreamingQuery]:
     """Start both stages against Kafka: filter first, then branch.
 
@@ -97,14 +98,17 @@ def start_kafka_stages(spark: SparkSession, options: Mapping[str, str], layout:
     ``input_starting_offsets`` (the earliest offsets, or JSON from
     ``starting_offsets_from_commits`` to resume a consumer group's committed
     positions); after that each stage resumes from its own checkpoint.
+    ``min_partitions`` and ``max_offsets_per_trigger`` split and bound what
+    each stage reads at once (see ``read_kafka``).
     """
+    limits = {"min_partitions": min_partitions, "max_offsets_per_trigger": max_offsets_per_trigger}
     raw = read_kafka(spark, options, input_topic, streaming=True,
-                     starting_offsets=input_starting_offsets)
+                     starting_offsets=input_starting_offsets, **limits)
     rows = kafka_filter_rows(raw, filtered_topic, prefix, on_null, layout.filter_id)
     fq = with_trigger(kafka_stream_writer(rows.select(*SINK_COLUMNS), options,
                                           layout.checkpoint(layout.filter_id), layout.filter_id),
                       trigger).start()
-    raw_filtered = read_kafka(spark, options, filtered_topic, streaming=True)
+    raw_filtered = read_kafka(spark, options, filtered_topic, streaming=True, **limits)
     rows = kafka_branch_rows(raw_filtered, branch_topics, routes, on_null, layout.branch_id)
     bq = with_trigger(kafka_stream_writer(rows.select(*SINK_COLUMNS), options,
                                           layout.checkpoint(layout.branch_id), layout.branch_id),

@@ -31,7 +31,7 @@ from routeflow.operators.stages import branch_by_value, decode_records, filter_b
 from routeflow.schemas import DECODED_RECORD_SCHEMA, ROUTED_RECORD_SCHEMA
 from routeflow.session import join_path, local_path
 from routeflow.sources.sinks import read_log, record_stream_writer, with_trigger
-from routeflow.sources.tables import stream_folder
+from routeflow.sources.tables import BATCH_FILES, stream_folder
 
 DECODED_COLUMNS = [f.name for f in DECODED_RECORD_SCHEMA.fields]
 
@@ -104,7 +104,7 @@ def start_filter_stage(raw: DataFrame, layout: StageLayout, prefix: str = FILTER
 
 def start_branch_stage(spark: SparkSession, layout: StageLayout, routes: Routes = DEFAULT_ROUTES,
                        on_null: str = "drop", trigger: str | None = None,
-                       max_files_per_trigger: int | None = None,
+                       max_files_per_trigger: int | None = BATCH_FILES,
                        prefix: str = FILTER_PREFIX) -> StreamingQuery:
     """Start the branch stage over the filtered log, whose records passed the
     filter stage's ``prefix``.

@@ -3,6 +3,7 @@ import datetime
 from pyspark.sql import functions as F
 
 from routeflow.schemas import KAFKA_RECORD_SCHEMA
+from routeflow.sources.kafka import source_options
 from routeflow.streaming import kafka_branch_rows, kafka_filter_rows
 
 T0 = datetime.datetime(2026, 5, 4)
@@ -28,3 +29,10 @@ def test_branch_rows_name_their_topic_per_row(spark):
     df = raw(spark, [(b"a", b"BRANCH_1: x"), (b"b", b"BRANCH_2: y"), (b"c", b"BRANCH_3: z"), (b"d", None)])
     rows = kafka_branch_rows(df).orderBy("offset").select("topic", F.col("value").cast("string")).collect()
     assert [tuple(r) for r in rows] == [("quotes-branch1", "BRANCH_1: x"), ("quotes-branch2", "BRANCH_2: y")]
+
+
+def test_reads_are_split_and_bounded():
+    stream = source_options({"kafka.bootstrap.servers": "b:1"}, "t", min_partitions=64, max_offsets_per_trigger=1000)
+    assert (stream["minPartitions"], stream["maxOffsetsPerTrigger"], stream["subscribe"]) == ("64", "1000", "t")
+    batch = source_options({}, "t", streaming=False, max_offsets_per_trigger=1000)
+    assert batch["endingOffsets"] == "latest" and "maxOffsetsPerTrigger" not in batch and "minPartitions" not in batch
