@@ -121,24 +121,41 @@ def corpus_cells(texts: DataFrame, least: int) -> DataFrame:
     return texts.select("text").mapInArrow(run, CELL)
 
 
+def widest(met: np.ndarray, cost: float, least: int) -> tuple[int, int] | None:
+    """The longest stretch of ``least`` or more places in which those not
+    ``met``, at ``cost`` each, do not outweigh the others. It starts and ends
+    with a place that is met, where that leaves it long enough."""
+    total = np.concatenate(([0], np.cumsum(np.where(met, 1.0, -cost))))
+    ahead = np.maximum.accumulate(total[::-1])[::-1]
+    ends = np.searchsorted(-ahead, -total, side="right") - 1
+    first = int((ends - np.arange(len(total))).argmax())
+    end = int(ends[first])
+    if end - first < least:
+        return None
+    inner = np.flatnonzero(met[first:end]) + first
+    low, high = int(inner[0]), int(inner[-1]) + 1
+    end = min(end, max(high, low + least))
+    return min(low, end - least), end
+
+
 def shared_stretch(own: np.ndarray, other: np.ndarray, least: int, similarity: float) -> tuple[int, int, int, int] | None:
-    """The best stretch of ``own`` that is nearly a stretch of ``other``: both
+    """The longest stretch of ``own`` that is nearly a stretch of ``other``: both
     as (first, end), or None below ``least`` shingles or ``similarity``."""
     met = np.isin(own, other)
-    if met.sum() < similarity * least:
-        return None
-    cost = similarity / (1 - similarity) * 2  # at this price, a stretch with a gain is similar enough
-    total = np.concatenate(([0], np.cumsum(np.where(met, 1.0, -cost))))
-    floor = np.minimum.accumulate(total)
-    end = int((total - floor).argmax())
-    first = int(np.flatnonzero(total[:end + 1] == floor[end])[-1])
-    there = np.flatnonzero(np.isin(other, own[first:end]))
-    if end - first < least or not len(there):
+    if not met.any():
         return None
-    low, high = int(there[0]), int(there[-1]) + 1
-    a, b = np.unique(own[first:end]), np.unique(other[low:high])
-    both = len(np.intersect1d(a, b, assume_unique=True))
-    return (first, end, low, high) if both >= similarity * (len(a) + len(b) - both) else None
+    # a changed shingle may be missing on one side or on both; the last price leaves equal stretches only
+    for price in (1, 1.5, 2, len(own) + 1):
+        cost = similarity / (1 - similarity) * price
+        if not (here := widest(met, cost, least)):
+            return None
+        there = widest(np.isin(other, own[here[0]:here[1]]), cost, least)
+        if there:
+            a, b = np.unique(own[here[0]:here[1]]), np.unique(other[there[0]:there[1]])
+            both = len(np.intersect1d(a, b, assume_unique=True))
+            if both >= similarity * (len(a) + len(b) - both):
+                return *here, *there
+    return None
 
 
 def compared(parts: DataFrame, least: int, similarity: float) -> DataFrame:

@@ -40,6 +40,25 @@ def test_stretches_are_verified():
     assert shared_stretch(a, shingles(text(rng, 100).encode()), 46, 0.8) is None
 
 
+def nearest(a, b, least):
+    """The greatest similarity of two runs of ``least`` shingles, by trying all."""
+    runs = [[set(x[i:i + least].tolist()) for i in range(len(x) - least + 1)] for x in (a, b)]
+    return max(len(p & q) / len(p | q) for p in runs[0] for q in runs[1])
+
+
+def test_short_passages_with_a_changed_word_are_found():
+    rng = random.Random(4)
+    for n in range(46, 94, 4):
+        for at in (n // 2, n // 3, 3):
+            words = text(rng, n).split()
+            other = [*words[:at], "changed", *words[at + 1:]]
+            a, b = (shingles(" ".join([text(rng, 20), *w, text(rng, 20)]).encode()) for w in (words, other))
+            found = shared_stretch(a, b, 46, 0.8)
+            assert (found is not None) == (nearest(a, b, 46) >= 0.8), (n, at)
+            if n >= 50 and at == n // 2:
+                assert found == (20, 20 + n - SHINGLE + 1) * 2
+
+
 def test_planted_passages_are_found_and_clean_texts_left(spark):
     rng = random.Random(3)
     rows, planted = [(i, text(rng, rng.randint(1, 400))) for i in range(150)], {}
