@@ -2,10 +2,10 @@
 
 A text is a sequence of hashed word shingles. Under a hash function, the
 Cartesian tree of the sequence gives its compact windows: stretches in which
-every passage around the least hash has that hash as its min-hash. Windows of
-two hash functions are joined within each text where they overlap, so a cell
-stands for all passages with one pair of min-hashes, and cells of different
-texts meet on that signature. Cells with equal content collapse; each distinct
+every passage around the least hash has that hash as its min-hash. Such a cell
+stands for all passages with one min-hash, and cells of different texts meet on
+that signature. Two passages meet under each hash function with a chance equal
+to their similarity, so several functions leave next to none apart. Cells with equal content collapse; each distinct
 one is compared with the leading passages of its signature, and matches are
 verified on the shingles themselves.
 """
@@ -26,7 +26,8 @@ from routeflow.llm.repeats import keyed, string_hashes, text_key, unpacked
 
 SHINGLE = 5
 BLOCK = 4096  # shingles of one tree; trees of a long text overlap by two passages
-SEEDS = (0x2545F4914F6CDD1D, 0x9FB21C651E98DF25)
+# Passages at a similarity of 0.8 miss each other under all four with a chance of 0.2 ** 4.
+SEEDS = (0x2545F4914F6CDD1D, 0x9FB21C651E98DF25, 0xD1342543DE82EF95, 0xA0761D6478BD642F)
 CELL = "signature bigint, content bigint, key bigint, size bigint, first int, width int"
 
 
@@ -89,22 +90,16 @@ def cells(texts: list[bytes], least: int) -> Iterator[tuple[int, np.ndarray, np.
     for seed in SEEDS:
         mixed = (every ^ np.uint64(seed)) * np.uint64(0xFF51AFD7ED558CCD)
         mixed ^= mixed >> np.uint64(33)
-        first, centre, end, segment = compact_windows(mixed * np.uint64(0xC4CEB9FE1A85EC53), low, high, least)
-        order = np.argsort(segment, kind="stable")
-        found.append(((first[order], centre[order], end[order]), np.searchsorted(segment[order], np.arange(len(cuts) + 1))))
-    rows: dict[int, list] = {}
-    for k in range(len(cuts)):
-        (a0, c0, b0), (a1, c1, b1) = ([x[at[k]:at[k + 1]] for x in w] for w, at in found)
-        i, j = np.nonzero(np.minimum(b0[:, None], b1) - np.maximum(a0[:, None], a1) >= least)
-        first, end = np.maximum(a0[i], a1[j]), np.minimum(b0[i], b1[j])
-        held = (np.minimum(c0[i], c1[j]) >= first) & (np.maximum(c0[i], c1[j]) < end)
-        i, j = i[held], j[held]
-        rows.setdefault(text[k], []).append((every[c0[i]] * np.uint64(3) ^ every[c1[j]], first[held], end[held]))
-    for k, parts in rows.items():
-        signature, first, end = (np.concatenate([p[i] for p in parts]) for i in range(3))
-        signature, one = np.unique(signature, return_index=True)
-        first, end = first[one] - base[k], end[one] - base[k]
-        yield k, signature, string_hashes(own[k], first, end), first, end - first
+        mixed *= np.uint64(0xC4CEB9FE1A85EC53)
+        first, centre, end, segment = compact_windows(mixed, low, high, least)
+        found.append((text[segment], mixed[centre], first, end))
+    number, signature, first, end = (np.concatenate(c) for c in zip(*found, strict=True))
+    order = np.argsort(number, kind="stable")
+    for own_cells in np.split(order, np.flatnonzero(np.diff(number[order])) + 1):
+        k = int(number[own_cells[0]])
+        signatures, one = np.unique(signature[own_cells], return_index=True)
+        start, stop = first[own_cells][one] - base[k], end[own_cells][one] - base[k]
+        yield k, signatures, string_hashes(own[k], start, stop), start, stop - start
 
 
 def corpus_cells(texts: DataFrame, least: int) -> DataFrame:

@@ -32,6 +32,17 @@ def test_cells_of_equal_passages_meet():
     assert a & b
 
 
+def test_cells_of_similar_passages_meet():
+    rng, met = random.Random(5), 0
+    for _ in range(400):
+        words = text(rng, 50).split()
+        other = [*words[:25], "changed", *words[26:]]  # 41 of 51 shingles are equal
+        a, b = ({int(s) for _, sig, *_ in cells([" ".join([text(rng, 100), *w, text(rng, 100)]).encode()], 46) for s in sig}
+                for w in (words, other))
+        met += bool(a & b)
+    assert met >= 0.99 * 400
+
+
 def test_stretches_are_verified():
     rng = random.Random(2)
     shared = text(rng, 60)
