@@ -5,9 +5,9 @@ Cartesian tree of the sequence gives its compact windows: stretches in which
 every passage around the least hash has that hash as its min-hash. Such a cell
 stands for all passages with one min-hash, and cells of different texts meet on
 that signature. Two passages meet under each hash function with a chance equal
-to their similarity, so several functions leave next to none apart. Cells with equal content collapse; each distinct
-one is compared with the leading passages of its signature, and matches are
-verified on the shingles themselves.
+to their similarity, so several functions leave next to none apart. Cells with
+equal content collapse; the distinct ones of a signature are compared with each
+other on the shingles themselves.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from routeflow.llm.components import connected_components
@@ -153,43 +153,66 @@ def shared_stretch(own: np.ndarray, other: np.ndarray, least: int, similarity: f
     return None
 
 
+def shared_stretches(own: np.ndarray, other: np.ndarray, least: int, similarity: float) -> Iterator[tuple[int, int]]:
+    """All stretches of ``own`` that are nearly stretches of ``other``, as (first, end)."""
+    parts = [(0, len(own))]
+    while parts:
+        low, high = parts.pop()
+        if high - low >= least and (found := shared_stretch(own[low:high], other, least, similarity)):
+            yield low + found[0], low + found[1]
+            parts += [(low, low + found[0]), (low + found[1], high)]
+
+
+def group_matches(rows: list[tuple[int, int, bytes]], least: int, similarity: float) -> Iterator[tuple[int, int, int, int, int]]:
+    """Matches between the cells (content, key, shingles) of one signature: the
+    content of a cell, its matching stretch, its key and that of the other cell.
+
+    Similar passages need not be similar to the same third one, so every two
+    cells are compared, but for those that match as a whole already and are
+    tied to each other: they have nothing left to find.
+    """
+    cells = [np.frombuffer(raw, np.uint32) for _, _, raw in rows]
+    values = [set(own.tolist()) for own in cells]
+    needed = [similarity * least if len(v) == len(own) else 1 for own, v in zip(cells, values, strict=True)]
+    whole, tied = [False] * len(rows), list(range(len(rows)))
+    for i in range(len(rows)):
+        for j in range(i):
+            # most cells of a signature have little else in common
+            if whole[i] and whole[j] and tied[i] == tied[j] or len(values[i] & values[j]) < min(needed[i], needed[j]):
+                continue
+            met = False
+            for a, b in ((i, j), (j, i)):
+                for first, end in shared_stretches(cells[a], cells[b], least, similarity):
+                    yield rows[a][0], first, end, rows[a][1], rows[b][1]
+                    whole[a] |= end - first == len(cells[a])
+                    met = True
+            if met and tied[i] != tied[j]:
+                old, new = tied[i], tied[j]
+                tied = [new if t == old else t for t in tied]
+
+
 def compared(parts: DataFrame, least: int, similarity: float) -> DataFrame:
-    """Matches between the distinct cells of each signature: the cell, its
-    matching stretch, and the content of the leading cell it matches."""
-
-    def matches(rows: list[tuple]) -> Iterator[tuple]:
-        leaders: list[tuple[int, np.ndarray, set[int]]] = []
-        for signature, content, raw in rows:
-            own = np.frombuffer(raw, np.uint32)
-            values = set(own.tolist())
-            needed = similarity * least if len(values) == len(own) else 1
-            for leading, other, others in leaders:
-                # most cells of a signature have little else in common
-                if len(values & others) >= needed and (found := shared_stretch(own, other, least, similarity)):
-                    yield signature, content, found[0], found[1], leading
-                    yield signature, leading, found[2], found[3], leading
-                    break
-            else:
-                leaders.append((content, own, values))
+    """The matches between the distinct cells of each signature."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple] = []
+        last = None
         for batch in batches:
             out: list[tuple] = []
-            for row in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                if held and held[-1][0] != row[0]:
-                    out += matches(held)
-                    held = []
+            for signature, *row in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                if signature != last:
+                    out += [(last, *found) for found in group_matches(held, least, similarity)]
+                    held, last = [], signature
                 held.append(row)
             yield table(out)
-        yield table(list(matches(held)))
+        yield table([(last, *found) for found in group_matches(held, least, similarity)])
 
     def table(rows: list[tuple]) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in list(zip(*rows, strict=True)) or [[]] * 5],
-                                          names=["signature", "content", "low", "high", "leader"])
+        return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in list(zip(*rows, strict=True)) or [[]] * 6],
+                                          names=["signature", "content", "low", "high", "key", "other"])
 
-    return (parts.repartition("signature").sortWithinPartitions("signature", "content").select("signature", "content", "shingles")
-            .mapInArrow(run, "signature bigint, content bigint, low bigint, high bigint, leader bigint").distinct())
+    return (parts.repartition("signature").sortWithinPartitions("signature", "content").select("signature", "content", "key", "shingles")
+            .mapInArrow(run, "signature bigint, content bigint, low bigint, high bigint, key bigint, other bigint"))
 
 
 def cell_shingles(texts: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -200,16 +223,16 @@ def cell_shingles(texts: DataFrame, wanted: DataFrame) -> DataFrame:
         for batch in batches:
             for part in slices(batch):
                 rows = []
-                for raw, own in zip(unpacked(part), part.column("own").to_pylist(), strict=True):
+                for raw, key, own in zip(unpacked(part), part.column("key").to_pylist(), part.column("own").to_pylist(), strict=True):
                     hashes = shingles(raw).astype(np.uint32)
-                    rows += [(c["signature"], c["content"], hashes[c["first"]:c["first"] + c["width"]].tobytes()) for c in own]
+                    rows += [(c["signature"], c["content"], key, hashes[c["first"]:c["first"] + c["width"]].tobytes()) for c in own]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, t) for c, t in zip(list(zip(*rows, strict=True)) or [[]] * 3,
-                                                    [pa.int64(), pa.int64(), pa.binary()], strict=True)],
-                    names=["signature", "content", "shingles"])
+                    [pa.array(c, t) for c, t in zip(list(zip(*rows, strict=True)) or [[]] * 4,
+                                                    [pa.int64(), pa.int64(), pa.int64(), pa.binary()], strict=True)],
+                    names=["signature", "content", "key", "shingles"])
 
-    return (keyed(texts.select("text")).dropDuplicates(["key", "size"]).join(by_text, ["key", "size"]).select("packed", "size", "own")
-            .mapInArrow(run, "signature bigint, content bigint, shingles binary"))
+    return (keyed(texts.select("text")).dropDuplicates(["key", "size"]).join(by_text, ["key", "size"]).select("packed", "key", "size", "own")
+            .mapInArrow(run, "signature bigint, content bigint, key bigint, shingles binary"))
 
 
 def shared_passages(documents: DataFrame, *, doc_id: str = "doc_id", text: str = "text", words: int = 50,
@@ -219,43 +242,41 @@ def shared_passages(documents: DataFrame, *, doc_id: str = "doc_id", text: str =
     ``passages`` are runs of words (start, end exclusive, from 0) of ``words``
     or more that are found elsewhere with a Jaccard similarity of five-word
     shingles of at least ``similarity``; ``class_id`` is the smallest document
-    id that shared passages lead to, ``n_links`` the number of different
-    passages shared. Words are runs of letters and digits, ASCII case aside. A
+    id that shared passages lead to, ``n_links`` the number of its passages. Words are runs of letters and digits, ASCII case aside. A
     passage that recurs only within its own document does not count. Null,
     empty and short texts share nothing; repeated rows share their whole text.
     """
     rows = documents.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     least = words - SHINGLE + 1
     every = stored(corpus_cells(rows, least), "cells")
-    common = cut_lineage(every.groupBy("signature").agg(F.count("*").alias("n"), F.min("content").alias("a"), F.max("content").alias("b"))
-                         .where("n > 1").select("signature", (F.col("a") != F.col("b")).alias("mixed")))
+    common = cut_lineage(every.groupBy("signature").agg(F.count("*").alias("n"), F.min("content").alias("a"), F.max("content").alias("b"),
+                                                        F.min("key").alias("head"))
+                         .where("n > 1").select("signature", "head", (F.col("a") != F.col("b")).alias("mixed")))
     hits = cut_lineage(every.join(common, "signature"))
     kinds = cut_lineage(hits.where("mixed").groupBy("signature", "content")
                         .agg(F.count("*").alias("n"), F.min(F.struct("key", "size", "first", "width")).alias("at")))
     near = cut_lineage(compared(cell_shingles(rows, kinds.select("signature", "content", "at.*")), least, similarity))
-    whole = kinds.where("n > 1").select("signature", "content", F.lit(0).cast("bigint").alias("low"),
-                                        F.col("at.width").cast("bigint").alias("high"), F.col("content").alias("leader"))
-    found = hits.where("not mixed").select("key", "size", "signature", F.col("content").alias("leader"), "first",
-                                           (F.col("first") + F.col("width")).alias("end"))
-    found = found.unionByName(hits.where("mixed").join(near.unionByName(whole), ["signature", "content"]).select(
-        "key", "size", "signature", "leader", (F.col("first") + F.col("low")).alias("first"), (F.col("first") + F.col("high")).alias("end")))
-    found = cut_lineage(found.distinct())
-    heads = found.groupBy("signature", "leader").agg(F.min("key").alias("dst"))
-    links = found.select("key", "signature", "leader").join(heads, ["signature", "leader"]).select(F.col("key").alias("src"), "dst")
+    equal = hits.where("not mixed").unionByName(
+        hits.where("mixed").drop("head").join(kinds.where("n > 1").select("signature", "content", F.col("at.key").alias("head")),
+                                              ["signature", "content"]))
+    links = equal.select(F.col("key").alias("src"), F.col("head").alias("dst")).unionByName(
+        near.select(F.col("key").alias("src"), F.col("other").alias("dst")))
     classes = connected_components(links)
-    spans = found.groupBy("key", "size").agg(
-        F.collect_set(F.struct(F.col("first").alias("start"), (F.col("end") + SHINGLE - 1).alias("end"))).alias("spans"),
-        F.count_distinct("signature", "leader").alias("n_links"))
+    found = equal.select("key", "size", "first", (F.col("first") + F.col("width")).alias("end")).unionByName(
+        hits.where("mixed").join(near.select("signature", "content", "low", "high").distinct(), ["signature", "content"]).select(
+            "key", "size", (F.col("first") + F.col("low")).alias("first"), (F.col("first") + F.col("high")).alias("end")))
+    spans = found.groupBy("key", "size").agg(merged_spans(F.collect_set(
+        F.struct(F.col("first").cast("bigint").alias("start"), (F.col("end") + SHINGLE - 1).cast("bigint").alias("end")))).alias("passages"))
     spans = spans.join(classes.select(F.col("node").alias("key"), "head"), "key", "left").withColumn("head", F.coalesce("head", "key"))
     marked = cut_lineage(keyed(rows).drop("packed").join(spans, ["key", "size"]))
     first = marked.groupBy("head").agg(F.min("doc_id").alias("class_id"))
-    return marked.join(first, "head").select(F.col("doc_id").alias(doc_id), "class_id", "n_links", merged_spans("spans").alias("passages"))
+    return marked.join(first, "head").select(F.col("doc_id").alias(doc_id), "class_id", F.size("passages").cast("bigint").alias("n_links"), "passages")
 
 
-def merged_spans(spans: str):
+def merged_spans(spans: Column) -> Column:
     """The union of (start, end) spans, in order."""
     empty = F.array().cast("array<struct<start:bigint,end:bigint>>")
-    return F.aggregate(F.array_sort(F.col(spans)), empty, lambda done, s: F.when(
+    return F.aggregate(F.array_sort(spans), empty, lambda done, s: F.when(
         (F.size(done) > 0) & (s["start"] <= F.element_at(done, -1)["end"]),
         F.concat(F.slice(done, 1, F.size(done) - 1), F.array(F.struct(
             F.element_at(done, -1)["start"].alias("start"), F.greatest(F.element_at(done, -1)["end"], s["end"]).alias("end")))))

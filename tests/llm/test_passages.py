@@ -70,6 +70,16 @@ def test_short_passages_with_a_changed_word_are_found():
                 assert found == (20, 20 + n - SHINGLE + 1) * 2
 
 
+def test_copies_that_drift_are_linked(spark):
+    rng = random.Random(6)
+    words, rows = text(rng, 60).split(), []
+    for i in range(12):
+        rows.append((i, " ".join(words)))
+        words[(i * 17 + 5) % 60] = f"edit{i}"  # after a few edits, a copy is no longer similar to the first
+    got = {r.doc_id: r for r in shared_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert {i: r.class_id for i, r in got.items()} == dict.fromkeys(range(12), 0)
+
+
 def test_planted_passages_are_found_and_clean_texts_left(spark):
     rng = random.Random(3)
     rows, planted = [(i, text(rng, rng.randint(1, 400))) for i in range(150)], {}
