@@ -77,7 +77,7 @@ def compact_windows(hashes: np.ndarray, low: np.ndarray, high: np.ndarray, least
 
 def cells(texts: list[bytes], least: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
     """For each text with passages: its number, and the signature, content hash,
-    first shingle and width of its cells, each signature once."""
+    first shingle and width of its cells, but for those inside another with their signature."""
     own = [shingles(raw) for raw in texts]
     base = np.concatenate(([0], np.cumsum([len(x) for x in own])))
     every = np.concatenate([*own, np.empty(0, np.uint64)])
@@ -94,12 +94,15 @@ def cells(texts: list[bytes], least: int) -> Iterator[tuple[int, np.ndarray, np.
         first, centre, end, segment = compact_windows(mixed, low, high, least)
         found.append((text[segment], mixed[centre], first, end))
     number, signature, first, end = (np.concatenate(c) for c in zip(*found, strict=True))
-    order = np.argsort(number, kind="stable")
-    for own_cells in np.split(order, np.flatnonzero(np.diff(number[order])) + 1):
+    order = np.lexsort((-end, first, signature, number))
+    number, signature, first, end = (c[order] for c in (number, signature, first, end))
+    fresh = np.append(True, (number[1:] != number[:-1]) | (signature[1:] != signature[:-1]))
+    reach = np.maximum.accumulate(np.cumsum(fresh) * (len(every) + 1) + end)
+    kept = np.flatnonzero(np.append(True, reach[1:] > reach[:-1]))
+    for own_cells in np.split(kept, np.flatnonzero(np.diff(number[kept])) + 1):
         k = int(number[own_cells[0]])
-        signatures, one = np.unique(signature[own_cells], return_index=True)
-        start, stop = first[own_cells][one] - base[k], end[own_cells][one] - base[k]
-        yield k, signatures, string_hashes(own[k], start, stop), start, stop - start
+        start, stop = first[own_cells] - base[k], end[own_cells] - base[k]
+        yield k, signature[own_cells], string_hashes(own[k], start, stop), start, stop - start
 
 
 def corpus_cells(texts: DataFrame, least: int) -> DataFrame:
@@ -163,20 +166,23 @@ def shared_stretches(own: np.ndarray, other: np.ndarray, least: int, similarity:
             parts += [(low, low + found[0]), (low + found[1], high)]
 
 
-def group_matches(rows: list[tuple[int, int, bytes]], least: int, similarity: float) -> Iterator[tuple[int, int, int, int, int]]:
-    """Matches between the cells (content, key, shingles) of one signature: the
-    content of a cell, its matching stretch, its key and that of the other cell.
+def group_matches(rows: list[tuple[int, int, bool, bytes]], least: int, similarity: float) -> Iterator[tuple[int, int, int, int, int]]:
+    """Matches between the cells of one signature, given as content, key of a
+    text, whether only that text holds it, and shingles: the content of a cell,
+    its matching stretch, its key and that of the other cell.
 
     Similar passages need not be similar to the same third one, so every two
     cells are compared, but for those that match as a whole already and are
     tied to each other: they have nothing left to find.
     """
-    cells = [np.frombuffer(raw, np.uint32) for _, _, raw in rows]
+    cells = [np.frombuffer(raw, np.uint32) for *_, raw in rows]
     values = [set(own.tolist()) for own in cells]
     needed = [similarity * least if len(v) == len(own) else 1 for own, v in zip(cells, values, strict=True)]
     whole, tied = [False] * len(rows), list(range(len(rows)))
     for i in range(len(rows)):
         for j in range(i):
+            if rows[i][2] and rows[i][1:3] == rows[j][1:3]:
+                continue  # a passage that recurs within its own text
             # most cells of a signature have little else in common
             if whole[i] and whole[j] and tied[i] == tied[j] or len(values[i] & values[j]) < min(needed[i], needed[j]):
                 continue
@@ -211,13 +217,13 @@ def compared(parts: DataFrame, least: int, similarity: float) -> DataFrame:
         return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in list(zip(*rows, strict=True)) or [[]] * 6],
                                           names=["signature", "content", "low", "high", "key", "other"])
 
-    return (parts.repartition("signature").sortWithinPartitions("signature", "content").select("signature", "content", "key", "shingles")
+    return (parts.repartition("signature").sortWithinPartitions("signature", "content").select("signature", "content", "key", "sole", "shingles")
             .mapInArrow(run, "signature bigint, content bigint, low bigint, high bigint, key bigint, other bigint"))
 
 
 def cell_shingles(texts: DataFrame, wanted: DataFrame) -> DataFrame:
     """The shingles of the wanted cells, 32 bits of each hash, one row a cell."""
-    by_text = wanted.groupBy("key", "size").agg(F.collect_list(F.struct("signature", "content", "first", "width")).alias("own"))
+    by_text = wanted.groupBy("key", "size").agg(F.collect_list(F.struct("signature", "content", "sole", "first", "width")).alias("own"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -225,14 +231,14 @@ def cell_shingles(texts: DataFrame, wanted: DataFrame) -> DataFrame:
                 rows = []
                 for raw, key, own in zip(unpacked(part), part.column("key").to_pylist(), part.column("own").to_pylist(), strict=True):
                     hashes = shingles(raw).astype(np.uint32)
-                    rows += [(c["signature"], c["content"], key, hashes[c["first"]:c["first"] + c["width"]].tobytes()) for c in own]
+                    rows += [(c["signature"], c["content"], key, c["sole"], hashes[c["first"]:c["first"] + c["width"]].tobytes()) for c in own]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, t) for c, t in zip(list(zip(*rows, strict=True)) or [[]] * 4,
-                                                    [pa.int64(), pa.int64(), pa.int64(), pa.binary()], strict=True)],
-                    names=["signature", "content", "key", "shingles"])
+                    [pa.array(c, t) for c, t in zip(list(zip(*rows, strict=True)) or [[]] * 5,
+                                                    [pa.int64(), pa.int64(), pa.int64(), pa.bool_(), pa.binary()], strict=True)],
+                    names=["signature", "content", "key", "sole", "shingles"])
 
     return (keyed(texts.select("text")).dropDuplicates(["key", "size"]).join(by_text, ["key", "size"]).select("packed", "key", "size", "own")
-            .mapInArrow(run, "signature bigint, content bigint, key bigint, shingles binary"))
+            .mapInArrow(run, "signature bigint, content bigint, key bigint, sole boolean, shingles binary"))
 
 
 def shared_passages(documents: DataFrame, *, doc_id: str = "doc_id", text: str = "text", words: int = 50,
@@ -249,26 +255,28 @@ def shared_passages(documents: DataFrame, *, doc_id: str = "doc_id", text: str =
     rows = documents.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     least = words - SHINGLE + 1
     every = stored(corpus_cells(rows, least), "cells")
-    common = cut_lineage(every.groupBy("signature").agg(F.count("*").alias("n"), F.min("content").alias("a"), F.max("content").alias("b"),
-                                                        F.min("key").alias("head"))
-                         .where("n > 1").select("signature", "head", (F.col("a") != F.col("b")).alias("mixed")))
+    ids = cut_lineage(keyed(rows).drop("packed"))
+    repeated = ids.groupBy("key", "size").count().where("count > 1").select("key", "size")
+    held = [F.min("key").alias("head"), F.max("key").alias("last")]
+    common = cut_lineage(every.groupBy("signature").agg(*held, F.min("content").alias("a"), F.max("content").alias("b"))
+                         .where("head != last").select("signature", "head", (F.col("a") != F.col("b")).alias("mixed")))
     hits = cut_lineage(every.join(common, "signature"))
-    kinds = cut_lineage(hits.where("mixed").groupBy("signature", "content")
-                        .agg(F.count("*").alias("n"), F.min(F.struct("key", "size", "first", "width")).alias("at")))
-    near = cut_lineage(compared(cell_shingles(rows, kinds.select("signature", "content", "at.*")), least, similarity))
+    kinds = cut_lineage(hits.where("mixed").groupBy("signature", "content").agg(*held, F.min(F.struct("key", "size", "first", "width")).alias("at"))
+                        .withColumn("sole", F.col("head") == F.col("last")))
+    near = cut_lineage(compared(cell_shingles(rows, kinds.select("signature", "content", "sole", "at.*")), least, similarity))
     equal = hits.where("not mixed").unionByName(
-        hits.where("mixed").drop("head").join(kinds.where("n > 1").select("signature", "content", F.col("at.key").alias("head")),
-                                              ["signature", "content"]))
+        hits.where("mixed").drop("head").join(kinds.where("not sole").select("signature", "content", "head"), ["signature", "content"]))
     links = equal.select(F.col("key").alias("src"), F.col("head").alias("dst")).unionByName(
         near.select(F.col("key").alias("src"), F.col("other").alias("dst")))
     classes = connected_components(links)
-    found = equal.select("key", "size", "first", (F.col("first") + F.col("width")).alias("end")).unionByName(
+    whole = equal.select(every.columns).unionByName(every.join(repeated, ["key", "size"]))
+    found = whole.select("key", "size", "first", (F.col("first") + F.col("width")).alias("end")).unionByName(
         hits.where("mixed").join(near.select("signature", "content", "low", "high").distinct(), ["signature", "content"]).select(
             "key", "size", (F.col("first") + F.col("low")).alias("first"), (F.col("first") + F.col("high")).alias("end")))
     spans = found.groupBy("key", "size").agg(merged_spans(F.collect_set(
         F.struct(F.col("first").cast("bigint").alias("start"), (F.col("end") + SHINGLE - 1).cast("bigint").alias("end")))).alias("passages"))
     spans = spans.join(classes.select(F.col("node").alias("key"), "head"), "key", "left").withColumn("head", F.coalesce("head", "key"))
-    marked = cut_lineage(keyed(rows).drop("packed").join(spans, ["key", "size"]))
+    marked = cut_lineage(ids.join(spans, ["key", "size"]))
     first = marked.groupBy("head").agg(F.min("doc_id").alias("class_id"))
     return marked.join(first, "head").select(F.col("doc_id").alias(doc_id), "class_id", F.size("passages").cast("bigint").alias("n_links"), "passages")
 

@@ -80,6 +80,18 @@ def test_copies_that_drift_are_linked(spark):
     assert {i: r.class_id for i, r in got.items()} == dict.fromkeys(range(12), 0)
 
 
+def test_every_copy_within_a_document_is_found(spark):
+    rng, rows = random.Random(8), []
+    for i in range(0, 40, 2):
+        words = text(rng, 60).split()
+        edited = [*words[:30], "changed", *words[31:]]
+        rows += [(i, " ".join([*edited, text(rng, 200), *words, text(rng, 200), *words])), (i + 1, " ".join(words))]
+    got = {r.doc_id: r for r in shared_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    for i in range(0, 40, 2):
+        assert [(s.start, s.end) for s in got[i].passages] == [(0, 60), (260, 320), (520, 580)]
+        assert [(s.start, s.end) for s in got[i + 1].passages] == [(0, 60)]
+
+
 def test_planted_passages_are_found_and_clean_texts_left(spark):
     rng = random.Random(3)
     rows, planted = [(i, text(rng, rng.randint(1, 400))) for i in range(150)], {}
