@@ -7,7 +7,8 @@ stands for all passages with one min-hash, and cells of different texts meet on
 that signature. Two passages meet under each hash function with a chance equal
 to their similarity, so several functions leave next to none apart. Cells with
 equal content collapse; the distinct ones of a signature are compared with each
-other on the shingles themselves.
+other on the shingles themselves, those of a crowded signature in bounded groups
+of which one holds any two of them.
 """
 
 from __future__ import annotations
@@ -28,6 +29,7 @@ SHINGLE = 5
 BLOCK = 4096  # shingles of one tree; trees of a long text overlap by two passages
 # Passages at a similarity of 0.8 miss each other under all four with a chance of 0.2 ** 4.
 SEEDS = (0x2545F4914F6CDD1D, 0x9FB21C651E98DF25, 0xD1342543DE82EF95, 0xA0761D6478BD642F)
+GROUP = 256  # about as many cells of each of two parts are compared at once
 CELL = "signature bigint, content bigint, key bigint, size bigint, first int, width int"
 
 
@@ -166,31 +168,57 @@ def shared_stretches(own: np.ndarray, other: np.ndarray, least: int, similarity:
             parts += [(low, low + found[0]), (low + found[1], high)]
 
 
-def group_matches(rows: list[tuple[int, int, bool, bytes]], least: int, similarity: float) -> Iterator[tuple[int, int, int, int, int]]:
-    """Matches between the cells of one signature, given as content, key of a
-    text, whether only that text holds it, and shingles: the content of a cell,
+def dealt(kinds: DataFrame, size: int) -> DataFrame:
+    """``kinds`` with ``part`` and ``pair``: the cells of a signature fall into
+    parts of about ``size``, and every pair of parts forms a group."""
+    crowded = kinds.groupBy("signature").count().select("signature", F.ceil(F.col("count") / size).alias("parts"))
+    part = F.pmod(F.xxhash64("content"), F.col("parts"))
+    other = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("parts") - 1))
+    return (kinds.join(crowded, "signature").withColumn("part", part).withColumn("other", other)
+            .withColumn("pair", F.least("part", "other") * F.col("parts") + F.greatest("part", "other")).drop("parts", "other"))
+
+
+def least_distinct(own: np.ndarray, least: int) -> int:
+    """A number of different shingles that every run of ``least`` has."""
+    order = np.argsort(own, kind="stable")
+    again = np.zeros(len(own) + 1, np.int64)
+    again[order[1:][(own[order[1:]] == own[order[:-1]]) & (np.diff(order) < least)] + 1] = 1
+    total = np.cumsum(again)
+    return max(1, least - int((total[least:] - total[:-least]).max()))
+
+
+def group_matches(rows: list[tuple[int, int, bool, int, bytes]], least: int, similarity: float) -> Iterator[tuple[int, int, int, int, int]]:
+    """Matches between the cells of one group, given as content, key of a text,
+    whether only that text holds it, part, and shingles: the content of a cell,
     its matching stretch, its key and that of the other cell.
 
     Similar passages need not be similar to the same third one, so every two
-    cells are compared, but for those that match as a whole already and are
-    tied to each other: they have nothing left to find.
+    cells are compared, unless they are tied to each other and all they have in
+    common lies in a stretch found in each: then nothing is left to find.
     """
     cells = [np.frombuffer(raw, np.uint32) for *_, raw in rows]
     values = [set(own.tolist()) for own in cells]
-    needed = [similarity * least if len(v) == len(own) else 1 for own, v in zip(cells, values, strict=True)]
-    whole, tied = [False] * len(rows), list(range(len(rows)))
+    needed = [similarity * least_distinct(own, least) if len(v) < len(own) else similarity * least
+              for own, v in zip(cells, values, strict=True)]
+    across = len({row[3] for row in rows}) > 1  # cells of one part meet in a group of their own
+    settled: list[set[int]] = [set()] * len(rows)  # shingles found only inside one stretch
+    tied = list(range(len(rows)))
     for i in range(len(rows)):
         for j in range(i):
+            if across and rows[i][3] == rows[j][3]:
+                continue
             if rows[i][2] and rows[i][1:3] == rows[j][1:3]:
                 continue  # a passage that recurs within its own text
             # most cells of a signature have little else in common
-            if whole[i] and whole[j] and tied[i] == tied[j] or len(values[i] & values[j]) < min(needed[i], needed[j]):
+            both = values[i] & values[j]
+            if len(both) < max(needed[i], needed[j]) or tied[i] == tied[j] and both <= settled[i] and both <= settled[j]:
                 continue
             met = False
             for a, b in ((i, j), (j, i)):
                 for first, end in shared_stretches(cells[a], cells[b], least, similarity):
                     yield rows[a][0], first, end, rows[a][1], rows[b][1]
-                    whole[a] |= end - first == len(cells[a])
+                    inside = set(cells[a][first:end].tolist()).difference(cells[a][:first].tolist(), cells[a][end:].tolist())
+                    settled[a] = max(settled[a], inside, key=len)
                     met = True
             if met and tied[i] != tied[j]:
                 old, new = tied[i], tied[j]
@@ -198,32 +226,34 @@ def group_matches(rows: list[tuple[int, int, bool, bytes]], least: int, similari
 
 
 def compared(parts: DataFrame, least: int, similarity: float) -> DataFrame:
-    """The matches between the distinct cells of each signature."""
+    """The matches between the distinct cells of each signature, group by group."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple] = []
-        last = None
+        last = (None, None)
         for batch in batches:
             out: list[tuple] = []
-            for signature, *row in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                if signature != last:
-                    out += [(last, *found) for found in group_matches(held, least, similarity)]
-                    held, last = [], signature
+            for signature, pair, *row in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                if (signature, pair) != last:
+                    out += [(last[0], *found) for found in group_matches(held, least, similarity)]
+                    held, last = [], (signature, pair)
                 held.append(row)
             yield table(out)
-        yield table([(last, *found) for found in group_matches(held, least, similarity)])
+        yield table([(last[0], *found) for found in group_matches(held, least, similarity)])
 
     def table(rows: list[tuple]) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in list(zip(*rows, strict=True)) or [[]] * 6],
                                           names=["signature", "content", "low", "high", "key", "other"])
 
-    return (parts.repartition("signature").sortWithinPartitions("signature", "content").select("signature", "content", "key", "sole", "shingles")
+    return (parts.repartition("signature", "pair").sortWithinPartitions("signature", "pair", "content")
+            .select("signature", "pair", "content", "key", "sole", "part", "shingles")
             .mapInArrow(run, "signature bigint, content bigint, low bigint, high bigint, key bigint, other bigint"))
 
 
 def cell_shingles(texts: DataFrame, wanted: DataFrame) -> DataFrame:
     """The shingles of the wanted cells, 32 bits of each hash, one row a cell."""
-    by_text = wanted.groupBy("key", "size").agg(F.collect_list(F.struct("signature", "content", "sole", "first", "width")).alias("own"))
+    by_text = wanted.groupBy("key", "size").agg(F.collect_list(F.struct("signature", "pair", "content", "sole", "part", "first", "width")).alias("own"))
+    types = [pa.int64()] * 4 + [pa.bool_(), pa.int64(), pa.binary()]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -231,14 +261,13 @@ def cell_shingles(texts: DataFrame, wanted: DataFrame) -> DataFrame:
                 rows = []
                 for raw, key, own in zip(unpacked(part), part.column("key").to_pylist(), part.column("own").to_pylist(), strict=True):
                     hashes = shingles(raw).astype(np.uint32)
-                    rows += [(c["signature"], c["content"], key, c["sole"], hashes[c["first"]:c["first"] + c["width"]].tobytes()) for c in own]
+                    rows += [(c["signature"], c["pair"], c["content"], key, c["sole"], c["part"], hashes[c["first"]:c["first"] + c["width"]].tobytes()) for c in own]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, t) for c, t in zip(list(zip(*rows, strict=True)) or [[]] * 5,
-                                                    [pa.int64(), pa.int64(), pa.int64(), pa.bool_(), pa.binary()], strict=True)],
-                    names=["signature", "content", "key", "sole", "shingles"])
+                    [pa.array(c, t) for c, t in zip(list(zip(*rows, strict=True)) or [[]] * 7, types, strict=True)],
+                    names=["signature", "pair", "content", "key", "sole", "part", "shingles"])
 
     return (keyed(texts.select("text")).dropDuplicates(["key", "size"]).join(by_text, ["key", "size"]).select("packed", "key", "size", "own")
-            .mapInArrow(run, "signature bigint, content bigint, key bigint, sole boolean, shingles binary"))
+            .mapInArrow(run, "signature bigint, pair bigint, content bigint, key bigint, sole boolean, part bigint, shingles binary"))
 
 
 def shared_passages(documents: DataFrame, *, doc_id: str = "doc_id", text: str = "text", words: int = 50,
@@ -263,7 +292,7 @@ def shared_passages(documents: DataFrame, *, doc_id: str = "doc_id", text: str =
     hits = cut_lineage(every.join(common, "signature"))
     kinds = cut_lineage(hits.where("mixed").groupBy("signature", "content").agg(*held, F.min(F.struct("key", "size", "first", "width")).alias("at"))
                         .withColumn("sole", F.col("head") == F.col("last")))
-    near = cut_lineage(compared(cell_shingles(rows, kinds.select("signature", "content", "sole", "at.*")), least, similarity))
+    near = cut_lineage(compared(cell_shingles(rows, dealt(kinds, GROUP).select("signature", "pair", "content", "sole", "part", "at.*")), least, similarity))
     equal = hits.where("not mixed").unionByName(
         hits.where("mixed").drop("head").join(kinds.where("not sole").select("signature", "content", "head"), ["signature", "content"]))
     links = equal.select(F.col("key").alias("src"), F.col("head").alias("dst")).unionByName(

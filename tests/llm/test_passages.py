@@ -4,7 +4,7 @@ import random
 
 import numpy as np
 
-from routeflow.llm.passages import SHINGLE, cells, compact_windows, shared_passages, shared_stretch, shingles
+from routeflow.llm.passages import SHINGLE, cells, compact_windows, dealt, shared_passages, shared_stretch, shingles
 
 
 def text(rng, n):
@@ -92,6 +92,16 @@ def test_every_copy_within_a_document_is_found(spark):
         assert [(s.start, s.end) for s in got[i + 1].passages] == [(0, 60)]
 
 
+def test_crowded_signatures_are_dealt_into_bounded_groups(spark):
+    kinds = spark.range(1000).selectExpr("if(id < 990, 1L, id) signature", "id content")
+    groups = {}
+    for r in dealt(kinds, 100).collect():
+        groups.setdefault((r.signature, r.pair), []).append(r.content)
+    assert max(map(len, groups.values())) < 300
+    met = {(a, b) for own in groups.values() for a in own for b in own if a < b}
+    assert len(met) == 990 * 989 // 2
+
+
 def test_planted_passages_are_found_and_clean_texts_left(spark):
     rng = random.Random(3)
     rows, planted = [(i, text(rng, rng.randint(1, 400))) for i in range(150)], {}
