@@ -23,8 +23,10 @@ from routeflow.llm.page_text import extract_text, train_content_model
 from routeflow.llm.passages import shared_passages
 from routeflow.llm.personal_data import KINDS, find_personal_data, train_judge
 from routeflow.llm.quality import TEXTS_PER_CLASS, score_quality, train_quality
+from routeflow.llm.ranking import rank_documents
 from routeflow.llm.repeats import remove_repeats
 from routeflow.llm.simhash import simhash_components
+from routeflow.llm.toxicity import score_toxicity, train_toxicity
 from routeflow.sources.tables import read_table
 
 HELD_OUT = 0  # the fold of documents that no model learns from
@@ -54,6 +56,11 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
                          (hit > 0).alias("contaminated"))
 
 
+def benchmark_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents whose words match each benchmark item best."""
+    return rank_documents(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
 def vector_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten nearest vectors of every hundredth one."""
     return nearest_neighbours(read_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 100 == 0)
@@ -81,6 +88,16 @@ def text_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
                          (F.col("quality_score") >= 0.3).cast("int").alias("predicted"))
 
 
+def text_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The probability that each document is toxic."""
+    documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    labels = learnable(read_table(spark, tables_dir, "labels")).select("doc_id", "toxic")
+    chosen = F.broadcast(balanced(labels, "toxic", F.col("doc_id"), TEXTS_PER_CLASS))
+    scored = score_toxicity(documents, train_toxicity(documents.join(chosen, "doc_id")))
+    return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), F.col("toxicity_score").alias("score"),
+                         (F.col("toxicity_score") >= 0.5).cast("int").alias("predicted"))
+
+
 def document_language(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The language of each document, learned from the labelled ones."""
     documents = read_table(spark, tables_dir, "documents").select("doc_id", "text", "lang")
