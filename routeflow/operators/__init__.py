@@ -3,6 +3,9 @@ unless its docstring says it needs a batch."""
 
 from routeflow.operators.audit import audit_rows, stage_counts, stage_metric_columns, tap_records
 from routeflow.operators.compaction import compact_log
+from routeflow.operators.delays import commit_delays
+from routeflow.operators.gaps import offset_ranges
+from routeflow.operators.hot_keys import hot_keys
 from routeflow.operators.landing import (
     delivery_counts,
     first_landed_copy,
@@ -26,6 +29,7 @@ from routeflow.operators.outcomes import (
     unmatched_records,
     with_outcome,
 )
+from routeflow.operators.quantiles import exact_quantile
 from routeflow.operators.reshape import flat_map_values, merge_streams, rekey, split_words
 from routeflow.operators.rules import route_by_rules, rule_set_changes
 from routeflow.operators.stages import (
@@ -47,4 +51,5 @@ __all__ = [
     "rekey", "tag_keys", "tag_values", "tag_messages", "first_landed_copy", "merge_new_records",
     "read_landed_table", "delivery_counts", "late_arrivals", "number_in_order", "latest_commits", "partition_extents",
     "branch_backlog", "consumer_lag", "resume_positions", "starting_offsets_from_commits", "records_between",
+    "commit_delays", "exact_quantile", "offset_ranges", "hot_keys",
 ]

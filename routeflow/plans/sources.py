@@ -9,11 +9,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from routeflow.defaults import DEFAULT_ROUTES, SIDE_TOPIC, branch_stage_id, filter_stage_id
+from routeflow.operators.delays import commit_delays
+from routeflow.operators.gaps import offset_ranges
+from routeflow.operators.hot_keys import hot_keys as keys_over_share
 from routeflow.operators.landing import delivery_counts, first_landed_copy
 from routeflow.operators.lateness import late_arrivals
 from routeflow.operators.offsets import branch_backlog, consumer_lag
 from routeflow.operators.reshape import merge_streams as union_all
-from routeflow.operators.stages import filter_and_branch, route_encoded_records
+from routeflow.operators.stages import decode_records, filter_and_branch, route_encoded_records
 from routeflow.plans.routing import decoded_topic, topic_records
 from routeflow.plans.sqltext import DECODED_TOPIC, KEY_KEPT, ROUTE, ROUTED_TOPIC
 from routeflow.sources.sinks import new_log_dir, read_log, write_records
@@ -186,3 +189,60 @@ SELECT r.route, p.topic, p."partition", p.committed_offset, p.log_end_offset,
           AND t."offset" >= p.committed_offset AND t."offset" < p.log_end_offset) AS waiting
 FROM pos p CROSS JOIN (VALUES ('branch1'), ('branch2')) r(route)
 """
+
+
+def commit_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long records waited until each consumer group's commits first
+    covered them, per partition of the input topic."""
+    records = read_table(spark, tables_dir, TOPIC_RECORDS).select("topic", "partition", "offset", "timestamp")
+    return commit_delays(records, read_table(spark, tables_dir, STAGE_OFFSETS))
+
+
+COMMIT_DELAY_SQL = """
+WITH r AS (SELECT topic, "partition", "offset", min("timestamp") AS ts FROM topic_records GROUP BY ALL),
+g AS (SELECT DISTINCT group_id FROM stage_offsets),
+d AS (SELECT g.group_id, r.topic, r."partition", r."offset", epoch_us(min(s.committed_at)) - epoch_us(any_value(r.ts)) AS us
+      FROM r CROSS JOIN g LEFT JOIN stage_offsets s
+        ON s.group_id = g.group_id AND s.topic = r.topic AND s."partition" = r."partition" AND s.committed_offset > r."offset"
+      GROUP BY ALL)
+SELECT group_id, topic, "partition", count(us) AS covered, count(*) - count(us) AS waiting,
+       CAST(sum(us) AS DOUBLE) / count(us) / 1e6 AS avg_seconds, quantile_disc(us, 0.95) / 1e6 AS p95_seconds,
+       max(us) / 1e6 AS max_seconds
+FROM d GROUP BY ALL
+"""
+
+
+def offset_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ranges of offsets that each partition of both record sources holds,
+    and those missing between them: lost records show before routing."""
+    topic = topic_records(spark, tables_dir).select("topic", "partition", F.col("offset").alias("seq"))
+    side = _side_part(spark, tables_dir, SIDE_TOPIC).select("topic", "partition", "seq")
+    return offset_ranges(union_all(topic, side), position="seq").select(
+        "topic", "partition", "first_offset", "last_offset", "state", "records")
+
+
+OFFSET_GAPS_SQL = f"""
+WITH o AS (SELECT topic, "partition", seq, count(*) AS n FROM ({MERGED_SOURCES_SQL}) GROUP BY ALL),
+i AS (SELECT *, seq - row_number() OVER (PARTITION BY topic, "partition" ORDER BY seq) AS island FROM o),
+h AS (SELECT topic, "partition", min(seq) AS first_offset, max(seq) AS last_offset, CAST(sum(n) AS BIGINT) AS records
+      FROM i GROUP BY topic, "partition", island),
+m AS (SELECT topic, "partition", lag(last_offset) OVER (PARTITION BY topic, "partition" ORDER BY first_offset) + 1 AS first_offset,
+             first_offset - 1 AS last_offset FROM h)
+SELECT topic, "partition", first_offset, last_offset, 'held' AS state, records FROM h
+UNION ALL SELECT topic, "partition", first_offset, last_offset, 'missing', 0 FROM m WHERE first_offset IS NOT NULL
+"""
+
+
+def hot_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The keys that overload a partition of the input topic: all with more
+    than one in a hundred of its records."""
+    return keys_over_share(decode_records(topic_records(spark, tables_dir), ["key"]))
+
+
+HOT_KEYS_SQL = f"""
+WITH r AS (SELECT topic, "partition", "offset", any_value(key) AS key FROM {DECODED_TOPIC} GROUP BY ALL),
+t AS (SELECT topic, "partition", count(*) AS total FROM r GROUP BY ALL)
+SELECT topic, "partition", key, count(*) AS records, count(*) / total AS share
+FROM r JOIN t USING (topic, "partition") WHERE key IS NOT NULL
+GROUP BY topic, "partition", key, total HAVING count(*) * 100 > total
+"""

@@ -40,6 +40,9 @@ JOBS = [
     (sources.branch_lag, sources.BRANCH_LAG_SQL),
     (sources.redelivery_report, sources.REDELIVERY_SQL),
     (sources.late_records, sources.LATE_RECORDS_SQL),
+    (sources.commit_delay, sources.COMMIT_DELAY_SQL),
+    (sources.offset_gaps, sources.OFFSET_GAPS_SQL),
+    (sources.hot_keys, sources.HOT_KEYS_SQL),
     (producer.tag_and_publish, producer.PUBLISHED_RECORDS_SQL),
     (producer.tag_filter_branch, producer.TAGGED_ROUTES_SQL),
     (routing.mistagged_records, routing.MISTAGGED_RECORDS_SQL),
