@@ -9,6 +9,7 @@ input it already processed.
 
 from __future__ import annotations
 
+import datetime
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,9 +33,11 @@ from routeflow.sources.tables import (
     read_table,
     stream_table,
 )
+from routeflow.streaming.alerts import SLACK, WAIT, read_unrouted, start_unrouted_check
 from routeflow.streaming.derived import DERIVED_LOGS, read_derived_logs, start_derived_stage
 from routeflow.streaming.kafka_stages import read_folder_topics, start_folder_stages
 from routeflow.streaming.landing import start_routed_files_stream, start_upsert_stream
+from routeflow.streaming.sessions import read_sessions, start_session_stream
 from routeflow.streaming.stages import (
     DECODED_COLUMNS,
     StageLayout,
@@ -147,6 +150,48 @@ FROM {ROUTED_TOPIC} GROUP BY ALL
 """
 
 
+def speaker_sessions(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Each speaker's sessions, runs of their records with pauses under half an
+    hour, from a stream of the records that pass the key filter. Another run on
+    the same ``root`` goes on with the open sessions."""
+    root = root or new_run_dir(spark, "speaker_sessions")
+    q = start_session_stream(stream_table(spark, tables_dir, TOPIC_RECORDS, max_files_per_trigger=BATCH_FILES), root)
+    q.awaitTermination()
+    return read_sessions(spark, root)
+
+
+SPEAKER_SESSIONS_SQL = f"""
+WITH r AS (SELECT any_value(key) AS speaker, any_value("timestamp") AS ts FROM {DECODED_TOPIC} WHERE {KEY_KEPT}
+           GROUP BY topic, "partition", "offset"),
+p AS (SELECT *, lag(ts) OVER (PARTITION BY speaker ORDER BY ts) AS before FROM r),
+s AS (SELECT *, count(*) FILTER (WHERE before IS NULL OR ts - before >= INTERVAL 30 MINUTE)
+                OVER (PARTITION BY speaker ORDER BY ts) AS session FROM p)
+SELECT speaker, min(ts) AS started, max(ts) AS ended, count(*) AS records FROM s GROUP BY speaker, session
+"""
+
+
+def unrouted_alerts(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Records of the filtered log that reached no branch within an hour.
+
+    Both stages drain the topic and a check notes what is in their logs. The
+    topic's table is the whole input, so the second check runs with its clock
+    over an hour ahead instead of waiting. Returns every record reported so far.
+    """
+    pipeline = _pipeline(spark, tables_dir, root or new_run_dir(spark, "unrouted_alerts"))
+    pipeline.run_available()
+    now = datetime.datetime.now(datetime.timezone.utc)
+    for at in (now, now + WAIT + 2 * SLACK):
+        pipeline.await_drained(start_unrouted_check(spark, pipeline.layout, at), None)
+    return read_unrouted(spark, pipeline.layout)
+
+
+UNROUTED_ALERTS_SQL = f"""
+SELECT topic, "partition", "offset", any_value("timestamp") AS "timestamp", any_value(key) AS key, any_value(value) AS value
+FROM (SELECT *, {ROUTE} AS route FROM {DECODED_TOPIC} WHERE {KEY_KEPT})
+WHERE route IS NULL GROUP BY topic, "partition", "offset"
+"""
+
+
 def kafka_two_stage_stream(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """The deployed form of both stages, with Kafka-shaped rows: the filter
     stage writes the filtered topic, the branch stage reads it and writes

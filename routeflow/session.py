@@ -77,6 +77,12 @@ def join_path(base: str, *parts: str) -> str:
     return "/".join([base.rstrip("/")] + [p.strip("/") for p in parts])
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create the folder at ``path`` on its own file system, if it is missing."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(folder)
+
+
 def local_path(path: str) -> str | None:
     """The file-system path of a local location (plain or ``file:``), else None."""
     for scheme in ("file://", "file:"):

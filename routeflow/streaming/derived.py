@@ -6,7 +6,6 @@ stage id and checkpoint, so each resumes where it stopped, whatever the others d
 
 from __future__ import annotations
 
-import os
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from routeflow.functions.text import space_words
 from routeflow.operators.reshape import flat_map_values, rekey
 from routeflow.schemas import DECODED_RECORD_SCHEMA, ROUTED_RECORD_SCHEMA
-from routeflow.session import join_path, local_path
+from routeflow.session import join_path, make_folder
 from routeflow.sources.sinks import read_log, record_stream_writer, with_trigger
 from routeflow.sources.tables import BATCH_FILES, stream_folder
 from routeflow.streaming.stages import StageLayout
@@ -47,8 +46,7 @@ def derived_log(layout: StageLayout, log: str) -> str:
 def start_derived_stage(spark: SparkSession, layout: StageLayout, log: str, trigger: str | None = None,
                         max_files_per_trigger: int | None = BATCH_FILES) -> StreamingQuery:
     """Start the stage that keeps the derived log ``log`` up to date."""
-    if local_path(layout.branches):
-        os.makedirs(local_path(layout.branches), exist_ok=True)
+    make_folder(spark, layout.branches)
     branches = stream_folder(spark, layout.branches, ROUTED_RECORD_SCHEMA, max_files_per_trigger)
     stage_id = f"{layout.app_id}_{log}"
     rows = DERIVED_LOGS[log](branches).select(*DERIVED_LOG_SCHEMA.fieldNames())

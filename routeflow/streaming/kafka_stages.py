@@ -14,7 +14,6 @@ the same Kafka-shaped rows, where the connector or a broker is unavailable.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,7 +25,7 @@ from routeflow.defaults import BRANCH_TOPICS, DEFAULT_ROUTES, FILTER_PREFIX, FIL
 from routeflow.functions.routing import Routes
 from routeflow.operators.stages import decode_records
 from routeflow.schemas import HEADERS_TYPE
-from routeflow.session import join_path, local_path
+from routeflow.session import join_path, make_folder
 from routeflow.sources.kafka import kafka_stream_writer, read_kafka
 from routeflow.sources.sinks import read_log, record_stream_writer, with_trigger
 from routeflow.sources.tables import stream_folder
@@ -140,8 +139,7 @@ def start_folder_stages(spark: SparkSession, raw: DataFrame, layout: StageLayout
         TwoStagePipeline.await_drained(fq, timeout_s)
     else:
         fq.processAllAvailable()
-    if local_path(filtered_dir):
-        os.makedirs(local_path(filtered_dir), exist_ok=True)
+    make_folder(spark, filtered_dir)
     raw_filtered = stream_folder(spark, filtered_dir, FOLDER_TOPIC_SCHEMA)
     rows = kafka_branch_rows(raw_filtered, branch_topics, routes, on_null, layout.branch_id)
     bq = with_trigger(record_stream_writer(rows, folder_topic(layout, "branches"),

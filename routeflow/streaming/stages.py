@@ -9,7 +9,6 @@ write, partitioned by route. File sinks commit each micro-batch exactly once.
 
 from __future__ import annotations
 
-import os
 import time
 from dataclasses import dataclass
 
@@ -29,7 +28,7 @@ from routeflow.functions.text import decode_utf8
 from routeflow.operators.audit import tap_records
 from routeflow.operators.stages import branch_by_value, decode_records, filter_by_key
 from routeflow.schemas import DECODED_RECORD_SCHEMA, ROUTED_RECORD_SCHEMA
-from routeflow.session import join_path, local_path
+from routeflow.session import join_path, make_folder
 from routeflow.sources.sinks import read_log, record_stream_writer, with_trigger
 from routeflow.sources.tables import BATCH_FILES, stream_folder
 
@@ -109,11 +108,10 @@ def start_branch_stage(spark: SparkSession, layout: StageLayout, routes: Routes
     """Start the branch stage over the filtered log, whose records passed the
     filter stage's ``prefix``.
 
-    A local filtered log that no batch has created yet is created empty, so
+    A filtered log that no batch has created yet is created empty, so
     the stage can start before the first record passes the filter.
     """
-    if local_path(layout.filtered):
-        os.makedirs(local_path(layout.filtered), exist_ok=True)
+    make_folder(spark, layout.filtered)
     filtered = stream_folder(spark, layout.filtered, DECODED_RECORD_SCHEMA, max_files_per_trigger)
     out = branch_stage_frame(filtered, routes, on_null, stage_id=layout.branch_id, prefix=prefix)
     writer = record_stream_writer(out, layout.branches, layout.checkpoint(layout.branch_id),

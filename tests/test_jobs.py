@@ -49,6 +49,8 @@ JOBS = [
     (logs.compact_filtered_log, logs.COMPACTED_LOG_SQL),
     (streams.derived_logs_stream, streams.DERIVED_LOGS_SQL),
     (streams.hourly_branch_traffic, streams.HOURLY_TRAFFIC_SQL),
+    (streams.speaker_sessions, streams.SPEAKER_SESSIONS_SQL),
+    (streams.unrouted_alerts, streams.UNROUTED_ALERTS_SQL),
     (rules.rule_change_impact, rules.RULE_CHANGE_SQL),
     (rules.rebuild_days, rules.REBUILT_DAYS_SQL),
 ]
