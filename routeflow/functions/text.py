@@ -64,6 +64,14 @@ def text_has_prefix(c: ColumnLike, prefix: str | None, encoded: bool = False) ->
     return bytes_have_prefix(c, prefix) if encoded else has_prefix(c, prefix)
 
 
+def loose_pattern(prefix: str) -> str:
+    """Pattern of texts that start with ``prefix`` if U+0020 spaces are left out
+    and the letters A to Z equal a to z."""
+    letters = [f"[{x.upper()}{x.lower()}]" if x.isascii() and x.isalpha() else re.escape(x)
+               for x in prefix.replace(" ", "")]
+    return r"\A *" + " *".join(letters)
+
+
 def mistyped_prefix(c: ColumnLike, prefix: str, encoded: bool = False) -> Column:
     """``text_has_prefix`` blind to U+0020 spaces and to the case of A to Z.
 
@@ -71,10 +79,15 @@ def mistyped_prefix(c: ColumnLike, prefix: str, encoded: bool = False) -> Column
     are no match. The pattern is anchored, so it gives up after a few
     characters; bytes need no decoding for an ASCII prefix.
     """
-    letters = [f"[{x.upper()}{x.lower()}]" if x.isascii() and x.isalpha() else re.escape(x)
-               for x in prefix.replace(" ", "")]
     text = decode_utf8(c) if encoded and not prefix.isascii() else col(c).cast("string")
-    return text.rlike(r"\A *" + " *".join(letters))
+    return text.rlike(loose_pattern(prefix))
+
+
+def mend_prefix(c: ColumnLike, prefix: str) -> Column:
+    """The text with a mistyped ``prefix``, and all spaces after it, replaced by
+    the exact one. A text that starts with ``prefix``, or not even loosely, stays."""
+    mistyped = mistyped_prefix(c, prefix) & ~has_prefix(c, prefix)
+    return F.when(mistyped, F.concat(F.lit(prefix), F.regexp_replace(col(c), loose_pattern(prefix) + " *", ""))).otherwise(col(c))
 
 
 def space_words(c: ColumnLike) -> Column:

@@ -31,7 +31,7 @@ from routeflow.operators.outcomes import (
 )
 from routeflow.operators.quantiles import exact_quantile
 from routeflow.operators.reshape import flat_map_values, merge_streams, rekey, split_words
-from routeflow.operators.rules import route_by_rules, rule_set_changes
+from routeflow.operators.rules import route_by_rules, rule_coverage, rule_set_changes
 from routeflow.operators.stages import (
     branch_by_value,
     decode_records,
@@ -45,7 +45,7 @@ from routeflow.operators.tagging import tag_keys, tag_messages, tag_values
 __all__ = [
     "decode_records", "encode_records", "filter_by_key", "branch_by_value", "filter_and_branch",
     "route_encoded_records",
-    "route_by_rules", "rule_set_changes", "compact_log", "tap_records", "audit_rows", "stage_counts",
+    "route_by_rules", "rule_coverage", "rule_set_changes", "compact_log", "tap_records", "audit_rows", "stage_counts",
     "stage_metric_columns", "with_outcome", "outcome_counts", "unmatched_records",
     "quarantine_reason", "flat_map_values", "split_words", "merge_streams",
     "rekey", "tag_keys", "tag_values", "tag_messages", "first_landed_copy", "merge_new_records",

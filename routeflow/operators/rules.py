@@ -5,17 +5,19 @@ and, among equal orders, by route name in binary order. A record takes the
 first rule whose prefix starts its value, so overlapping rules never
 duplicate a record within a set; every set routes independently.
 
-Rules are grouped by prefix and joined to the records once for each length
-that a prefix has; the first match of each set is then picked within the row.
-Records need no id and are not regrouped. Spark broadcasts a rule table by its
-size, which leaves one narrow pass over the records.
+All rules that match a value have prefixes of its longest matching prefix, so
+that prefix alone decides. What wins in each set is worked out once for every
+prefix, among the rules; a record then only looks up its longest prefix, with a
+join for each length that a prefix has. Records need no id and are not
+regrouped. Spark broadcasts a rule table by its size, which leaves one narrow
+pass over the records.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 RULE_COLUMNS = ("rule_set", "route", "sink")
@@ -29,25 +31,45 @@ def active_rules(rules: DataFrame, rule_sets: Sequence[str] | None = None) -> Da
     return out.select("rule_set", "rule_order", "route", "prefix", "sink").dropDuplicates()
 
 
+def prefix_lengths(rules: DataFrame) -> list[int]:
+    """The lengths that prefixes have: one row each, so small however many rules there are."""
+    return sorted(r[0] for r in rules.select(F.length("prefix")).distinct().collect())
+
+
+def matching_rules(rules: DataFrame) -> DataFrame:
+    """For every prefix of the active ``rules`` (``longest``), the rules that match
+    the values of which it is the longest matching prefix."""
+    starts = F.filter(F.array(*map(F.lit, prefix_lengths(rules))).cast("array<int>"), lambda n: n <= F.length("longest"))
+    return (rules.select(F.col("prefix").alias("longest")).distinct().select("longest", F.explode(starts).alias("_n"))
+            .join(rules, F.expr("substring(longest, 1, _n)") == F.col("prefix")).drop("_n"))
+
+
+def rule_rank() -> Column:
+    """The order in which the rules of a set are tried."""
+    return F.struct("rule_order", F.col("route").cast("binary").alias("rank"), "route", "sink")
+
+
+def look_up_prefix(df: DataFrame, table: DataFrame, value_col: str, into: str) -> DataFrame:
+    """``df`` with the column ``found`` of the row of ``table`` whose ``prefix``, of
+    all that start the value, is the longest; null where there is none."""
+    joined, found = df, [F.lit(None).cast(table.schema["found"].dataType)]
+    for n in prefix_lengths(table):
+        own = table.where(F.length("prefix") == n).select(
+            F.col("prefix").alias(f"_prefix{n}"), F.col("found").alias(f"_found{n}"))
+        joined = joined.join(own, F.substring(value_col, 1, n) == F.col(f"_prefix{n}"), "left")
+        found.insert(0, F.col(f"_found{n}"))
+    return joined.select(*df.columns, F.coalesce(*found).alias(into))
+
+
 def with_winning_rules(df: DataFrame, rules: DataFrame, rule_sets: Sequence[str] | None = None,
                        value_col: str = "value", into: str = "winners") -> DataFrame:
     """``df`` with an array of the rule that wins in each set, as structs of
-    ``RULE_COLUMNS`` ordered by set; sets without a match are not in it."""
-    rule = F.struct("rule_set", "rule_order", F.col("route").cast("binary").alias("rank"), "route", "sink")
-    by_prefix = (active_rules(rules, rule_sets).groupBy(F.col("prefix").alias("_prefix"))
-                 .agg(F.collect_list(rule).alias("_rules")))
-    # one row per length of a prefix, so small however many rules there are
-    lengths = sorted(r[0] for r in by_prefix.select(F.length("_prefix")).distinct().collect())
-    joined, found = df, [F.array().cast(by_prefix.schema["_rules"].dataType)]
-    for n in lengths:
-        own = by_prefix.where(F.length("_prefix") == n).select(
-            F.col("_prefix").alias(f"_prefix{n}"), F.col("_rules").alias(f"_rules{n}"))
-        joined = joined.join(own, F.substring(value_col, 1, n) == F.col(f"_prefix{n}"), "left")
-        found.append(F.coalesce(f"_rules{n}", found[0]))
-    tried = joined.select(*df.columns, F.array_sort(F.concat(*found)).alias("_tried"))
-    first = F.filter("_tried", lambda r, i: (i == 0) | (r["rule_set"] != F.get(F.col("_tried"), i - 1)["rule_set"]))
-    winners = F.transform(first, lambda r: F.struct(*[r[c].alias(c) for c in RULE_COLUMNS]))
-    return tried.select(*df.columns, winners.alias(into))
+    ``RULE_COLUMNS``; sets without a match are not in it, and it is null where no
+    rule matches at all."""
+    winner = F.min_by(F.struct(*RULE_COLUMNS), rule_rank())
+    winners = (matching_rules(active_rules(rules, rule_sets)).groupBy("longest", "rule_set").agg(winner.alias("winner"))
+               .groupBy(F.col("longest").alias("prefix")).agg(F.array_sort(F.collect_list("winner")).alias("found")))
+    return look_up_prefix(df, winners, value_col, into)
 
 
 def route_by_rules(df: DataFrame, rules: DataFrame, rule_sets: Sequence[str] | None = None,
@@ -67,7 +89,7 @@ def rule_set_changes(df: DataFrame, rules: DataFrame, baseline: str = "default",
     shuffle moves a few counts from each task.
     """
     others = [r[0] for r in rules.select("rule_set").distinct().collect() if r[0] != baseline]
-    routes = F.transform("_winners", lambda w: F.struct(w["rule_set"].alias("rule_set"), w["route"].alias("route")))
+    routes = F.transform(F.coalesce("_winners", F.array()), lambda w: F.struct(w["rule_set"].alias("rule_set"), w["route"].alias("route")))
     counts = with_winning_rules(df.select(value_col), rules, value_col=value_col, into="_winners").groupBy(
         routes.alias("_routes")).agg(F.count("*").alias("_n"))
 
@@ -78,3 +100,28 @@ def rule_set_changes(df: DataFrame, rules: DataFrame, baseline: str = "default",
     return (counts.select(route_in(F.lit(baseline)).alias("default_route"), "_routes", "_n", F.explode(sets).alias("rule_set"))
             .groupBy("rule_set", "default_route", route_in(F.col("rule_set")).alias("new_route"))
             .agg(F.sum("_n").alias("records")))
+
+
+def rule_coverage(df: DataFrame, rules: DataFrame, value_col: str = "value") -> DataFrame:
+    """For each active rule, the records it matches and wins, and ``hidden_by``:
+    the route of the first rule tried before it in its set that matches all it
+    could match, so that it can never win.
+
+    A rule with a null prefix matches nothing and is not hidden. Records are
+    counted once by their longest matching prefix; the rest is work on rules.
+    """
+    every = rules.filter("active").select("rule_set", "rule_order", "route", "prefix", "sink").dropDuplicates()
+    with_prefix = active_rules(rules)
+    prefixes = with_prefix.select("prefix", F.col("prefix").alias("found")).distinct()
+    counts = (look_up_prefix(df.select(value_col), prefixes, value_col, "longest").groupBy("longest").agg(F.count("*").alias("_n")))
+    matches = matching_rules(with_prefix).withColumn("_rank", rule_rank())
+    first = matches.groupBy("longest", "rule_set").agg(F.min("_rank").alias("_first"))
+    told = (matches.join(first, ["longest", "rule_set"]).join(counts, "longest", "left")
+            .groupBy("rule_set", "_rank")
+            .agg(F.sum("_n").alias("matched"), F.sum(F.when(F.col("_rank") == F.col("_first"), F.col("_n"))).alias("won"),
+                 # the first of all rules that match this rule's own prefix
+                 F.max(F.when(F.col("longest") == F.col("prefix"), F.col("_first"))).alias("_before")))
+    hidden = F.when(F.col("_before") < F.col("_rank"), F.col("_before")["route"])
+    return (every.withColumn("_rank", rule_rank()).join(told, ["rule_set", "_rank"], "left")
+            .select("rule_set", "route", F.coalesce("matched", F.lit(0)).alias("matched"),
+                    F.coalesce("won", F.lit(0)).alias("won"), hidden.alias("hidden_by")))

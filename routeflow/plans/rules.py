@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 
 from routeflow.functions.times import utc_date, utc_midnight
 from routeflow.operators.rules import route_by_rules, rule_set_changes
+from routeflow.operators.rules import rule_coverage as coverage_of
 from routeflow.operators.stages import decode_records, filter_by_key
 from routeflow.plans.routing import topic_records
 from routeflow.plans.sqltext import DECODED_TOPIC, KEY_KEPT
@@ -44,6 +45,27 @@ LEFT JOIN m n ON n.rid = f.rid AND n.rule_set = s.rule_set
 GROUP BY ALL
 """
 
+
+def rule_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Before a rule set goes live: how many filtered records each active rule
+    matches and wins, and which earlier rule keeps it from ever winning."""
+    filtered = decode_records(filter_by_key(topic_records(spark, tables_dir), encoded=True), ["value"])
+    return coverage_of(filtered, read_table(spark, tables_dir, ROUTE_RULES))
+
+
+RULE_COVERAGE_SQL = f"""
+WITH {_MATCHES},
+a AS (SELECT DISTINCT rule_set, rule_order, route, prefix FROM route_rules WHERE active),
+v AS (SELECT value, count(*) AS n FROM f WHERE value IS NOT NULL GROUP BY value),
+w AS (SELECT rule_set, route, count(*) AS won FROM m GROUP BY ALL)
+SELECT rule_set, route, CAST(coalesce((SELECT sum(n) FROM v WHERE starts_with(value, a.prefix)), 0) AS BIGINT) AS matched,
+       coalesce(won, 0) AS won,
+       (SELECT arg_min(b.route, (b.rule_order, b.route)) FROM a b
+        WHERE b.rule_set = a.rule_set AND (b.rule_order, b.route) < (a.rule_order, a.route)
+          AND starts_with(a.prefix, b.prefix)) AS hidden_by
+FROM a LEFT JOIN w USING (rule_set, route)
+"""
+
 BRANCH_TABLE_SCHEMA = T.StructType([
     T.StructField("day", T.DateType()),
     T.StructField("route", T.StringType()),

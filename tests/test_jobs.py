@@ -49,9 +49,12 @@ JOBS = [
     (logs.compact_filtered_log, logs.COMPACTED_LOG_SQL),
     (streams.derived_logs_stream, streams.DERIVED_LOGS_SQL),
     (streams.hourly_branch_traffic, streams.HOURLY_TRAFFIC_SQL),
+    (logs.repair_branches, logs.REPAIRED_BRANCHES_SQL),
+    (logs.erase_speakers, logs.ERASED_SPEAKERS_SQL),
     (streams.speaker_sessions, streams.SPEAKER_SESSIONS_SQL),
     (streams.unrouted_alerts, streams.UNROUTED_ALERTS_SQL),
     (rules.rule_change_impact, rules.RULE_CHANGE_SQL),
+    (rules.rule_coverage, rules.RULE_COVERAGE_SQL),
     (rules.rebuild_days, rules.REBUILT_DAYS_SQL),
 ]
 
@@ -213,3 +216,13 @@ def test_compacting_again_changes_nothing(spark):
     log = spark.createDataFrame(rows, "topic string, partition int, key string, offset long, value string")
     once = compact_log(log)
     assert rows_of(once) == rows_of(compact_log(once)) == {rows[1]: 1, rows[5]: 1, rows[6]: 1}
+
+
+def test_repaired_values_stay_repaired(spark):
+    from routeflow.functions.text import mend_prefix
+    values = {" branch_1:x": "BRANCH_1: x", "BRANCH_1: x": "BRANCH_1: x", "BRANCH_1:   x": "BRANCH_1:   x", "b r_1: x": "b r_1: x",
+              "BRANCH _1 :  \t": "BRANCH_1: \t", "BRANCH_1:": "BRANCH_1: ", "$BRANCH_1:": "$BRANCH_1:", None: None}
+    frame = spark.createDataFrame([(v,) for v in values], "value string")
+    once = frame.select("value", mend_prefix("value", "BRANCH_1: ").alias("mended"))
+    rows = once.select("value", "mended", mend_prefix("mended", "BRANCH_1: ").alias("again")).collect()
+    assert {r.value: r.mended for r in rows} == values and all(r.mended == r.again for r in rows)

@@ -2,7 +2,7 @@ import random
 
 import pytest
 
-from routeflow.operators import number_in_order, route_by_rules
+from routeflow.operators import number_in_order, route_by_rules, rule_coverage
 
 RULES = "rule_set string, rule_order int, route string, prefix string, sink string, active boolean"
 RECORDS = "rid bigint, value string"
@@ -43,6 +43,25 @@ def brute_force(values, rules):
     return sorted(out)
 
 
+def test_coverage_agrees_with_trying_every_rule(spark):
+    rng = random.Random(4)
+    text = lambda n: "".join(rng.choice("ab") for _ in range(rng.randint(0, n)))
+    values = [rng.choice([None, text(5)]) for _ in range(200)]
+    rules = [(s, rng.randint(1, 4), f"r{i}", rng.choice([None, text(3), text(3), text(3)]), "x", rng.random() < 0.8)
+             for s in "pqr" for i in range(12)]
+    won = brute_force(values, rules)
+    expected = []
+    for rule in rules:
+        if rule[5]:
+            earlier = [r for r in rules if r[0] == rule[0] and r[5] and (r[1], r[2]) < (rule[1], rule[2])
+                       and None not in (r[3], rule[3]) and rule[3].startswith(r[3])]
+            matched = sum(v is not None and rule[3] is not None and v.startswith(rule[3]) for v in values)
+            expected.append((rule[0], rule[2], matched, sum(w[:2] == (rule[0], rule[2]) for w in won),
+                             min(earlier, key=lambda r: r[1:3])[2] if earlier else None))
+    found = rule_coverage(spark.createDataFrame(list(enumerate(values)), RECORDS), spark.createDataFrame(rules, RULES))
+    assert sorted(map(tuple, found.collect())) == sorted(expected)
+
+
 def run(df):
     return sorted(tuple(r) for r in df.select("rule_set", "route", "sink", "rid", "value").collect())
 
