@@ -3,12 +3,15 @@
 A text is a sequence of hashed word shingles. Under a hash function, the
 Cartesian tree of the sequence gives its compact windows: stretches in which
 every passage around the least hash has that hash as its min-hash. Such a cell
-stands for all passages with one min-hash, and cells of different texts meet on
-that signature. Two passages meet under each hash function with a chance equal
-to their similarity, so several functions leave next to none apart. Cells with
-equal content collapse; the distinct ones of a signature are compared with each
-other on the shingles themselves, those of a crowded signature in bounded groups
-of which one holds any two of them.
+stands for all passages with one min-hash, its signature. Cells whose signature
+no other text has are dropped. Two passages meet where several hash functions
+agree on them: in each text, cells of two functions that have a passage in common
+join into a meeting point, and texts with a meeting point in common are compared
+on the shingles themselves. Short common phrases rarely give a meeting point.
+
+At a meeting point every text is compared with one of them only. Those that turn
+out to be in different classes there are then compared with each other, so that
+copies cost one comparison each and no link between classes is lost.
 """
 
 from __future__ import annotations
@@ -19,18 +22,20 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from routeflow.llm.components import connected_components
 from routeflow.llm.decontamination import FOLD
 from routeflow.llm.frames import cut_lineage, raw_texts, slices, stored
-from routeflow.llm.repeats import keyed, string_hashes, text_key, unpacked
+from routeflow.llm.repeats import string_hashes
 
 SHINGLE = 5
 BLOCK = 4096  # shingles of one tree; trees of a long text overlap by two passages
-# Passages at a similarity of 0.8 miss each other under all four with a chance of 0.2 ** 4.
-SEEDS = (0x2545F4914F6CDD1D, 0x9FB21C651E98DF25, 0xD1342543DE82EF95, 0xA0761D6478BD642F)
-GROUP = 256  # about as many cells of each of two parts are compared at once
-CELL = "signature bigint, content bigint, key bigint, size bigint, first int, width int"
+# Passages at a similarity of 0.8 agree under two or more of the three with a chance of 0.9.
+SEEDS = (0x2545F4914F6CDD1D, 0x9FB21C651E98DF25, 0xD1342543DE82EF95)
+MEMBERS = 512  # texts compared with one other in a task, about
+CELL = "signature bigint, seed tinyint, key bigint, first int, end int"
 
 
 def shingles(raw: bytes) -> np.ndarray:
@@ -57,68 +62,104 @@ def compact_windows(hashes: np.ndarray, low: np.ndarray, high: np.ndarray, least
     of a segment is a node, and the parts on either side are its children.
     """
     place = np.uint64((1 << (len(hashes) + 1).bit_length()) - 1)
-    keys = np.append(hashes & ~place | np.arange(len(hashes), dtype=np.uint64), np.iinfo(np.uint64).max)
+    keys = hashes & ~place | np.arange(len(hashes), dtype=np.uint64)
     out, segment = [], np.arange(len(low))
     while True:
         wide = high - low >= least
         low, high, segment = low[wide], high[wide], segment[wide]
         if not len(low):
             return [np.concatenate([level[i] for level in out]) if out else np.empty(0, np.int64) for i in range(4)]
-        order = np.argsort(low, kind="stable")
-        low, high, segment = low[order], high[order], segment[order]
-        centre = np.array([], np.int64)
-        bounds = np.stack([low, high], 1)
-        # overlapping segments of one level are reduced apart
-        for part in (slice(0, None, 2), slice(1, None, 2)):
-            centre = np.append(centre, (np.minimum.reduceat(keys, bounds[part].ravel())[::2] & place).astype(np.int64))
-        back = np.argsort(np.append(np.arange(0, len(low), 2), np.arange(1, len(low), 2)), kind="stable")
-        centre = centre[back]
+        starts = np.concatenate(([0], np.cumsum(high - low)))
+        inside = np.arange(starts[-1]) + np.repeat(low - starts[:-1], high - low)
+        centre = (np.minimum.reduceat(keys[inside], starts[:-1]) & place).astype(np.int64)
         out.append((low, centre, high, segment))
         low, high, segment = np.append(low, centre + 1), np.append(centre, high), np.append(segment, segment)
 
 
-def cells(texts: list[bytes], least: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """For each text with passages: its number, and the signature, content hash,
-    first shingle and width of its cells, but for those inside another with their signature."""
+def cells(texts: list[bytes], least: int) -> tuple[np.ndarray, ...]:
+    """Signature, hash function, text, first shingle and end of the texts' cells,
+    but for those inside another with their signature."""
     own = [shingles(raw) for raw in texts]
     base = np.concatenate(([0], np.cumsum([len(x) for x in own])))
     every = np.concatenate([*own, np.empty(0, np.uint64)])
     cuts = [(i, base[i] + a, min(base[i] + a + BLOCK, base[i + 1])) for i, x in enumerate(own)
             for a in range(0, max(1, len(x) - 2 * least), BLOCK - 2 * least) if len(x) >= least]
-    if not cuts:
-        return
-    text, low, high = (np.array(c) for c in zip(*cuts, strict=True))
+    text, low, high = np.array(cuts, np.int64).reshape(-1, 3).T
     found = []
-    for seed in SEEDS:
+    for number, seed in enumerate(SEEDS):
         mixed = (every ^ np.uint64(seed)) * np.uint64(0xFF51AFD7ED558CCD)
         mixed ^= mixed >> np.uint64(33)
         mixed *= np.uint64(0xC4CEB9FE1A85EC53)
         first, centre, end, segment = compact_windows(mixed, low, high, least)
-        found.append((text[segment], mixed[centre], first, end))
-    number, signature, first, end = (np.concatenate(c) for c in zip(*found, strict=True))
-    order = np.lexsort((-end, first, signature, number))
-    number, signature, first, end = (c[order] for c in (number, signature, first, end))
-    fresh = np.append(True, (number[1:] != number[:-1]) | (signature[1:] != signature[:-1]))
+        found.append((mixed[centre], np.full(len(first), number, np.int8), text[segment], first, end))
+    signature, seed, owner, first, end = (np.concatenate(c) for c in zip(*found, strict=True))
+    order = np.lexsort((-end, first, signature, owner))
+    signature, seed, owner, first, end = (c[order] for c in (signature, seed, owner, first, end))
+    fresh = np.append(True, (owner[1:] != owner[:-1]) | (signature[1:] != signature[:-1]))[:len(owner)]
     reach = np.maximum.accumulate(np.cumsum(fresh) * (len(every) + 1) + end)
-    kept = np.flatnonzero(np.append(True, reach[1:] > reach[:-1]))
-    for own_cells in np.split(kept, np.flatnonzero(np.diff(number[kept])) + 1):
-        k = int(number[own_cells[0]])
-        start, stop = first[own_cells] - base[k], end[own_cells] - base[k]
-        yield k, signature[own_cells], string_hashes(own[k], start, stop), start, stop - start
+    kept = np.flatnonzero(np.append(True, reach[1:] > reach[:-1])[:len(owner)])
+    owner = owner[kept]
+    return signature[kept].view(np.int64), seed[kept], owner, first[kept] - base[owner], end[kept] - base[owner]
 
 
 def corpus_cells(texts: DataFrame, least: int) -> DataFrame:
+    """The cells of all texts (``text`` and its ``key``)."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
-                raws = [raw or b"" for raw in raw_texts(part, "text")]
-                rows = [(s.view(np.int64), c.view(np.int64), np.full(len(s), text_key(raws[k])), np.full(len(s), len(raws[k])),
-                         first.astype(np.int32), width.astype(np.int32)) for k, s, c, first, width in cells(raws, least)]
-                if rows:
-                    yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*rows, strict=True)],
-                                                     names=["signature", "content", "key", "size", "first", "width"])
+                signature, seed, owner, first, end = cells([raw or b"" for raw in raw_texts(part, "text")], least)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(signature), pa.array(seed), part.column("key").take(pa.array(owner)),
+                     pa.array(first.astype(np.int32)), pa.array(end.astype(np.int32))],
+                    names=["signature", "seed", "key", "first", "end"])
+
+    return texts.select("text", "key").mapInArrow(run, CELL)
+
+
+def meeting_points(hits: DataFrame, least: int) -> DataFrame:
+    """``point`` and ``key`` for every two cells of a text, of different hash
+    functions, that have a passage of ``least`` shingles in common."""
+
+    def points(seed: np.ndarray, signature: np.ndarray, first: np.ndarray, end: np.ndarray) -> np.ndarray:
+        found = [np.empty(0, np.uint64)]
+        # cells are in order of their start, so partners of each follow it until one starts too late
+        ahead = np.searchsorted(first, end - least, side="right")
+        for step in range(1, int((ahead - np.arange(len(first))).max(initial=0))):
+            i = np.flatnonzero(np.arange(len(first)) + step < ahead)
+            j = i + step
+            both = (np.minimum(end[i], end[j]) - first[j] >= least) & (seed[i] != seed[j])
+            i, j = i[both], j[both]
+            low, high = np.minimum(signature[i], signature[j]), np.maximum(signature[i], signature[j])
+            found.append((low * np.uint64(0xD6E8FEB86659FD93)) ^ (high >> np.uint64(7)) ^ high << np.uint64(9))
+        return np.unique(np.concatenate(found))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rest: list[pa.RecordBatch] = []
+
+        def closed(table: pa.Table) -> pa.RecordBatch:
+            key, seed, signature, first, end = (table.column(c).to_numpy() for c in ("key", "seed", "signature", "first", "end"))
+            cuts = np.flatnonzero(np.diff(key)) + 1
+            out = [(k[0], points(*own)) for k, *own in zip(*(np.split(c, cuts) for c in (
+                key, seed, signature.view(np.uint64), first, end)), strict=True) if len(k)]
+            return pa.RecordBatch.from_arrays(
+                [pa.array(np.concatenate([p for _, p in out] or [np.empty(0, np.uint64)]).view(np.int64)),
+                 pa.array(np.repeat(np.array([k for k, _ in out], np.int64), [len(p) for _, p in out]))], names=["point", "key"])
+
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            last = batch.column("key").to_numpy()
+            cut = int(np.searchsorted(last, last[-1]))  # the last text may go on in the next batch
+            if cut or rest and rest[-1].column("key")[0].as_py() != last[0]:
+                yield closed(pa.Table.from_batches([*rest, batch.slice(0, cut)]))
+                rest = []
+            rest.append(batch.slice(cut))
+        if rest:
+            yield closed(pa.Table.from_batches(rest))
 
-    return texts.select("text").mapInArrow(run, CELL)
+    return (hits.repartition("key").sortWithinPartitions("key", "first").select("key", "seed", "signature", "first", "end")
+            .mapInArrow(run, "point bigint, key bigint"))
 
 
 def widest(met: np.ndarray, cost: float, least: int) -> tuple[int, int] | None:
@@ -138,136 +179,104 @@ def widest(met: np.ndarray, cost: float, least: int) -> tuple[int, int] | None:
     return min(low, end - least), end
 
 
-def shared_stretch(own: np.ndarray, other: np.ndarray, least: int, similarity: float) -> tuple[int, int, int, int] | None:
+def similar_runs(own: np.ndarray, here: tuple[int, int], other: np.ndarray, low: int, high: int, least: int,
+                 similarity: float, cost: float) -> tuple[int, int] | None:
+    """The stretch of ``other``, between ``low`` and ``high``, that the stretch
+    ``here`` of ``own`` is nearly equal to, or None."""
+    told = np.unique(own[here[0]:here[1]])
+    part = other[low:high]
+    met = told[np.minimum(np.searchsorted(told, part), len(told) - 1)] == part
+    if there := widest(met, cost, least):
+        size = len(np.unique(part[there[0]:there[1]]))
+        both = len(np.unique(part[there[0]:there[1]][met[there[0]:there[1]]]))
+        if both >= similarity * (len(told) + size - both):
+            return low + there[0], low + there[1]
+    return None
+
+
+def shared_stretch(own: np.ndarray, other: np.ndarray, least: int, similarity: float,
+                   place: np.ndarray | None = None) -> tuple[int, int, int, int] | None:
     """The longest stretch of ``own`` that is nearly a stretch of ``other``: both
     as (first, end), or None below ``least`` shingles or ``similarity``."""
-    met = np.isin(own, other)
-    if not met.any():
-        return None
+    place = places(own, other) if place is None else place
+    met = place >= 0
     # a changed shingle may be missing on one side or on both; the last price leaves equal stretches only
     for price in (1, 1.5, 2, len(own) + 1):
         cost = similarity / (1 - similarity) * price
         if not (here := widest(met, cost, least)):
             return None
-        there = widest(np.isin(other, own[here[0]:here[1]]), cost, least)
-        if there:
-            a, b = np.unique(own[here[0]:here[1]]), np.unique(other[there[0]:there[1]])
-            both = len(np.intersect1d(a, b, assume_unique=True))
-            if both >= similarity * (len(a) + len(b) - both):
+        inside = np.flatnonzero(met[here[0]:here[1]]) + here[0]
+        middle = int(inside[len(inside) // 2])
+        shift = int(place[middle]) - middle
+        room = (here[1] - here[0]) // 4 + SHINGLE
+        near = max(0, here[0] + shift - room), min(len(other), here[1] + shift + room)
+        for low, high in dict.fromkeys((near, (0, len(other)))):  # most lie where they should
+            if there := similar_runs(own, here, other, low, high, least, similarity, cost):
                 return *here, *there
     return None
 
 
+def places(own: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """Where each shingle of ``own`` first occurs in ``other``; -1 if nowhere."""
+    order = np.argsort(other, kind="stable")
+    ranked = other[order]
+    at = np.minimum(np.searchsorted(ranked, own), len(other) - 1)
+    return np.where(ranked[at] == own, order[at], -1) if len(other) else np.full(len(own), -1)
+
+
 def shared_stretches(own: np.ndarray, other: np.ndarray, least: int, similarity: float) -> Iterator[tuple[int, int]]:
     """All stretches of ``own`` that are nearly stretches of ``other``, as (first, end)."""
+    place = places(own, other)
+    total = np.concatenate(([0], np.cumsum(place >= 0)))
     parts = [(0, len(own))]
     while parts:
         low, high = parts.pop()
-        if high - low >= least and (found := shared_stretch(own[low:high], other, least, similarity)):
+        if high - low < least:
+            continue
+        # a stretch has a run of the least length with few enough shingles missing
+        runs = total[low + least:high + 1] - total[low:high + 1 - least]
+        if runs.max() < (2 * similarity - 1) * least:
+            continue
+        if found := shared_stretch(own[low:high], other, least, similarity, place[low:high]):
             yield low + found[0], low + found[1]
             parts += [(low, low + found[0]), (low + found[1], high)]
 
 
-def dealt(kinds: DataFrame, size: int) -> DataFrame:
-    """``kinds`` with ``part`` and ``pair``: the cells of a signature fall into
-    parts of about ``size``, and every pair of parts forms a group."""
-    crowded = kinds.groupBy("signature").count().select("signature", F.ceil(F.col("count") / size).alias("parts"))
-    part = F.pmod(F.xxhash64("content"), F.col("parts"))
-    other = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("parts") - 1))
-    return (kinds.join(crowded, "signature").withColumn("part", part).withColumn("other", other)
-            .withColumn("pair", F.least("part", "other") * F.col("parts") + F.greatest("part", "other")).drop("parts", "other"))
-
+def compared(texts: DataFrame, pairs: DataFrame, least: int, similarity: float) -> DataFrame:
+    """The pairs (``head``, ``key``) that share passages, with the passages in each
+    as spans of shingles.
 
-def least_distinct(own: np.ndarray, least: int) -> int:
-    """A number of different shingles that every run of ``least`` has."""
-    order = np.argsort(own, kind="stable")
-    again = np.zeros(len(own) + 1, np.int64)
-    again[order[1:][(own[order[1:]] == own[order[:-1]]) & (np.diff(order) < least)] + 1] = 1
-    total = np.cumsum(again)
-    return max(1, least - int((total[least:] - total[:-least]).max()))
-
-
-def group_matches(rows: list[tuple[int, int, bool, int, bytes]], least: int, similarity: float) -> Iterator[tuple[int, int, int, int, int]]:
-    """Matches between the cells of one group, given as content, key of a text,
-    whether only that text holds it, part, and shingles: the content of a cell,
-    its matching stretch, its key and that of the other cell.
-
-    Similar passages need not be similar to the same third one, so every two
-    cells are compared, unless they are tied to each other and all they have in
-    common lies in a stretch found in each: then nothing is left to find.
+    A head's text is sent once for about ``MEMBERS`` texts that it is compared
+    with, ahead of them, so a task holds one text's shingles at a time.
     """
-    cells = [np.frombuffer(raw, np.uint32) for *_, raw in rows]
-    values = [set(own.tolist()) for own in cells]
-    needed = [similarity * least_distinct(own, least) if len(v) < len(own) else similarity * least
-              for own, v in zip(cells, values, strict=True)]
-    across = len({row[3] for row in rows}) > 1  # cells of one part meet in a group of their own
-    settled: list[set[int]] = [set()] * len(rows)  # shingles found only inside one stretch
-    tied = list(range(len(rows)))
-    for i in range(len(rows)):
-        for j in range(i):
-            if across and rows[i][3] == rows[j][3]:
-                continue
-            if rows[i][2] and rows[i][1:3] == rows[j][1:3]:
-                continue  # a passage that recurs within its own text
-            # most cells of a signature have little else in common
-            both = values[i] & values[j]
-            if len(both) < max(needed[i], needed[j]) or tied[i] == tied[j] and both <= settled[i] and both <= settled[j]:
-                continue
-            met = False
-            for a, b in ((i, j), (j, i)):
-                for first, end in shared_stretches(cells[a], cells[b], least, similarity):
-                    yield rows[a][0], first, end, rows[a][1], rows[b][1]
-                    inside = set(cells[a][first:end].tolist()).difference(cells[a][:first].tolist(), cells[a][end:].tolist())
-                    settled[a] = max(settled[a], inside, key=len)
-                    met = True
-            if met and tied[i] != tied[j]:
-                old, new = tied[i], tied[j]
-                tied = [new if t == old else t for t in tied]
-
-
-def compared(parts: DataFrame, least: int, similarity: float) -> DataFrame:
-    """The matches between the distinct cells of each signature, group by group."""
+    parts = pairs.groupBy("head").agg(F.ceil(F.count("*") / MEMBERS).alias("parts"))
+    dealt = pairs.join(parts, "head").select("head", "key", F.pmod(F.xxhash64("key"), "parts").alias("part"), F.lit(1).alias("rank"))
+    heads = parts.select("head", F.col("head").alias("key"), F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("parts") - 1)).alias("part"),
+                         F.lit(0).alias("rank"))
+    sent = texts.join(dealt.unionByName(heads), "key").dropDuplicates(["head", "part", "rank", "key"])
+    span = "array<struct<first:int,end:int>>"
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[tuple] = []
-        last = (None, None)
-        for batch in batches:
-            out: list[tuple] = []
-            for signature, pair, *row in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                if (signature, pair) != last:
-                    out += [(last[0], *found) for found in group_matches(held, least, similarity)]
-                    held, last = [], (signature, pair)
-                held.append(row)
-            yield table(out)
-        yield table([(last[0], *found) for found in group_matches(held, least, similarity)])
-
-    def table(rows: list[tuple]) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in list(zip(*rows, strict=True)) or [[]] * 6],
-                                          names=["signature", "content", "low", "high", "key", "other"])
-
-    return (parts.repartition("signature", "pair").sortWithinPartitions("signature", "pair", "content")
-            .select("signature", "pair", "content", "key", "sole", "part", "shingles")
-            .mapInArrow(run, "signature bigint, content bigint, low bigint, high bigint, key bigint, other bigint"))
-
-
-def cell_shingles(texts: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The shingles of the wanted cells, 32 bits of each hash, one row a cell."""
-    by_text = wanted.groupBy("key", "size").agg(F.collect_list(F.struct("signature", "pair", "content", "sole", "part", "first", "width")).alias("own"))
-    types = [pa.int64()] * 4 + [pa.bool_(), pa.int64(), pa.binary()]
+    def spans(own: np.ndarray, other: np.ndarray) -> list[dict]:
+        return [{"first": a, "end": b} for a, b in shared_stretches(own, other, least, similarity)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        head = np.empty(0, np.uint64)
         for batch in batches:
             for part in slices(batch):
                 rows = []
-                for raw, key, own in zip(unpacked(part), part.column("key").to_pylist(), part.column("own").to_pylist(), strict=True):
-                    hashes = shingles(raw).astype(np.uint32)
-                    rows += [(c["signature"], c["pair"], c["content"], key, c["sole"], c["part"], hashes[c["first"]:c["first"] + c["width"]].tobytes()) for c in own]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, t) for c, t in zip(list(zip(*rows, strict=True)) or [[]] * 7, types, strict=True)],
-                    names=["signature", "pair", "content", "key", "sole", "part", "shingles"])
+                for name, key, rank, raw in zip(*(part.column(c).to_pylist() for c in ("head", "key", "rank")),
+                                                raw_texts(part, "text"), strict=True):
+                    own = shingles(raw)
+                    if rank == 0:
+                        head = own
+                    elif found := spans(own, head):
+                        rows.append({"head": name, "key": key, "in_head": spans(head, own), "in_key": found})
+                yield pa.RecordBatch.from_pylist(rows, schema=arrow)
 
-    return (keyed(texts.select("text")).dropDuplicates(["key", "size"]).join(by_text, ["key", "size"]).select("packed", "key", "size", "own")
-            .mapInArrow(run, "signature bigint, pair bigint, content bigint, key bigint, sole boolean, part bigint, shingles binary"))
+    schema = StructType.fromDDL(f"head bigint, key bigint, in_head {span}, in_key {span}")
+    arrow = to_arrow_schema(schema)
+    return (sent.repartition("head", "part").sortWithinPartitions("head", "part", "rank")
+            .select("head", "key", "rank", "text").mapInArrow(run, schema))
 
 
 def shared_passages(documents: DataFrame, *, doc_id: str = "doc_id", text: str = "text", words: int = 50,
@@ -277,35 +286,43 @@ def shared_passages(documents: DataFrame, *, doc_id: str = "doc_id", text: str =
     ``passages`` are runs of words (start, end exclusive, from 0) of ``words``
     or more that are found elsewhere with a Jaccard similarity of five-word
     shingles of at least ``similarity``; ``class_id`` is the smallest document
-    id that shared passages lead to, ``n_links`` the number of its passages. Words are runs of letters and digits, ASCII case aside. A
-    passage that recurs only within its own document does not count. Null,
-    empty and short texts share nothing; repeated rows share their whole text.
+    id that shared passages lead to, ``n_links`` the number of its passages.
+    Words are runs of letters and digits, ASCII case aside. A passage that recurs
+    only within its own document does not count. Null, empty and short texts share
+    nothing; repeated rows share their whole text.
     """
-    rows = documents.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
+    rows = documents.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), F.xxhash64(F.col(text)).alias("key"))
     least = words - SHINGLE + 1
     every = stored(corpus_cells(rows, least), "cells")
-    ids = cut_lineage(keyed(rows).drop("packed"))
-    repeated = ids.groupBy("key", "size").count().where("count > 1").select("key", "size")
-    held = [F.min("key").alias("head"), F.max("key").alias("last")]
-    common = cut_lineage(every.groupBy("signature").agg(*held, F.min("content").alias("a"), F.max("content").alias("b"))
-                         .where("head != last").select("signature", "head", (F.col("a") != F.col("b")).alias("mixed")))
-    hits = cut_lineage(every.join(common, "signature"))
-    kinds = cut_lineage(hits.where("mixed").groupBy("signature", "content").agg(*held, F.min(F.struct("key", "size", "first", "width")).alias("at"))
-                        .withColumn("sole", F.col("head") == F.col("last")))
-    near = cut_lineage(compared(cell_shingles(rows, dealt(kinds, GROUP).select("signature", "pair", "content", "sole", "part", "at.*")), least, similarity))
-    equal = hits.where("not mixed").unionByName(
-        hits.where("mixed").drop("head").join(kinds.where("not sole").select("signature", "content", "head"), ["signature", "content"]))
-    links = equal.select(F.col("key").alias("src"), F.col("head").alias("dst")).unionByName(
-        near.select(F.col("key").alias("src"), F.col("other").alias("dst")))
-    classes = connected_components(links)
-    whole = equal.select(every.columns).unionByName(every.join(repeated, ["key", "size"]))
-    found = whole.select("key", "size", "first", (F.col("first") + F.col("width")).alias("end")).unionByName(
-        hits.where("mixed").join(near.select("signature", "content", "low", "high").distinct(), ["signature", "content"]).select(
-            "key", "size", (F.col("first") + F.col("low")).alias("first"), (F.col("first") + F.col("high")).alias("end")))
-    spans = found.groupBy("key", "size").agg(merged_spans(F.collect_set(
+    common = every.groupBy("signature").agg(F.min("key").alias("a"), F.max("key").alias("b")).where("a != b").select("signature")
+    points = stored(meeting_points(every.join(common, "signature"), least), "points")
+    met = cut_lineage(points.groupBy("point").agg(F.min("key").alias("head"), F.max("key").alias("last")).where("head != last").drop("last"))
+    pairs = stored(points.join(met, "point").where("key != head").select("head", "key").distinct(), "pairs")
+    found = stored(compared(rows.select("text", "key"), pairs, least, similarity), "links")
+    classes = connected_components(found.select(F.col("key").alias("src"), F.col("head").alias("dst")))
+
+    # texts that met but are in different classes so far: those outside the largest class there against all others
+    own = points.join(met, "point").join(classes.select(F.col("node").alias("key"), F.col("head").alias("class")), "key", "left") \
+        .withColumn("class", F.coalesce("class", "key"))
+    largest = (own.groupBy("point", "class").count().groupBy("point")
+               .agg(F.max_by("class", F.struct("count", "class")).alias("main"), F.count("*").alias("classes")).where("classes > 1"))
+    apart = own.join(largest, "point").where("class != main").select("point", F.col("key").alias("one"), F.col("class").alias("its"))
+    more = (own.join(apart, "point").where("class != its")
+            .select(F.least("one", "key").alias("head"), F.greatest("one", "key").alias("key")).distinct()
+            .join(pairs, ["head", "key"], "left_anti"))
+    more = stored(more, "pairs")
+    found = found.unionByName(stored(compared(rows.select("text", "key"), more, least, similarity), "links"))
+    classes = connected_components(found.select(F.col("key").alias("src"), F.col("head").alias("dst")))
+
+    ids = rows.select("doc_id", "key", F.octet_length("text").alias("size"))
+    whole = every.select("key").distinct().join(ids.groupBy("key").count().where("count > 1"), "key", "left_semi")
+    lengths = every.groupBy("key").agg(F.max("end").alias("end"))
+    spans = (found.select("key", F.inline("in_key")).unionByName(found.select(F.col("head").alias("key"), F.inline("in_head")))
+             .unionByName(lengths.join(whole, "key", "left_semi").select("key", F.lit(0).alias("first"), "end")))
+    spans = spans.groupBy("key").agg(merged_spans(F.collect_set(
         F.struct(F.col("first").cast("bigint").alias("start"), (F.col("end") + SHINGLE - 1).cast("bigint").alias("end")))).alias("passages"))
     spans = spans.join(classes.select(F.col("node").alias("key"), "head"), "key", "left").withColumn("head", F.coalesce("head", "key"))
-    marked = cut_lineage(ids.join(spans, ["key", "size"]))
+    marked = cut_lineage(ids.join(spans, "key"))
     first = marked.groupBy("head").agg(F.min("doc_id").alias("class_id"))
     return marked.join(first, "head").select(F.col("doc_id").alias(doc_id), "class_id", F.size("passages").cast("bigint").alias("n_links"), "passages")
 

@@ -4,7 +4,7 @@ import random
 
 import numpy as np
 
-from routeflow.llm.passages import SHINGLE, cells, compact_windows, dealt, shared_passages, shared_stretch, shingles
+from routeflow.llm.passages import SHINGLE, cells, compact_windows, meeting_points, shared_passages, shared_stretch, shingles
 
 
 def text(rng, n):
@@ -27,20 +27,26 @@ def test_compact_windows_cover_every_passage_once():
 def test_cells_of_equal_passages_meet():
     rng = random.Random(1)
     shared = text(rng, 52)
-    a, b = ({int(s) for _, sig, *_ in cells([t.encode()], 46) for s in sig}
+    a, b = (set(cells([t.encode()], 46)[0].tolist())
             for t in (text(rng, 5000) + " " + shared + " " + text(rng, 90), shared + " " + text(rng, 300)))
     assert a & b
 
 
-def test_cells_of_similar_passages_meet():
-    rng, met = random.Random(5), 0
-    for _ in range(400):
+def test_similar_passages_have_a_meeting_point(spark):
+    rng, rows = random.Random(5), []
+    for i in range(0, 1000, 2):
         words = text(rng, 50).split()
         other = [*words[:25], "changed", *words[26:]]  # 41 of 51 shingles are equal
-        a, b = ({int(s) for _, sig, *_ in cells([" ".join([text(rng, 100), *w, text(rng, 100)]).encode()], 46) for s in sig}
-                for w in (words, other))
-        met += bool(a & b)
-    assert met >= 0.99 * 400
+        for n, own in enumerate((words, other)):
+            signature, seed, _, first, end = cells([" ".join([text(rng, 100), *own, text(rng, 100)]).encode()], 46)
+            rows += [(s, f, i + n, a, b) for s, f, a, b in zip(*(c.tolist() for c in (signature, seed, first, end)))]
+    frame = spark.createDataFrame(rows, "signature long, seed byte, key long, first int, end int")
+    points = {}
+    for point, key in meeting_points(frame, 46).collect():
+        points.setdefault(point, set()).add(key)
+    met = {tuple(sorted(keys)) for keys in points.values() if len(keys) > 1}
+    assert all(b == a + 1 and a % 2 == 0 for a, b in met)
+    assert len(met) >= 0.87 * 500  # 0.896 expected at a similarity of 0.8
 
 
 def test_stretches_are_verified():
@@ -92,14 +98,26 @@ def test_every_copy_within_a_document_is_found(spark):
         assert [(s.start, s.end) for s in got[i + 1].passages] == [(0, 60)]
 
 
-def test_crowded_signatures_are_dealt_into_bounded_groups(spark):
-    kinds = spark.range(1000).selectExpr("if(id < 990, 1L, id) signature", "id content")
-    groups = {}
-    for r in dealt(kinds, 100).collect():
-        groups.setdefault((r.signature, r.pair), []).append(r.content)
-    assert max(map(len, groups.values())) < 300
-    met = {(a, b) for own in groups.values() for a in own for b in own if a < b}
-    assert len(met) == 990 * 989 // 2
+def test_recall_against_comparing_all_texts(spark):
+    """Made-up texts that share edited passages: at a similarity of at least 0.8,
+    nine in ten related texts or more are found, and no others."""
+    rng, rows, wanted = random.Random(9), [], {}
+    for i in range(150):
+        words = text(rng, rng.randint(50, 90)).split()
+        for copy in range(3):
+            own = list(words)
+            for _ in range(rng.randint(0, 2)):
+                own[rng.randrange(len(own))] = text(rng, 1)
+            rows.append((3 * i + copy, " ".join([text(rng, rng.randint(0, 99)), *own, text(rng, rng.randint(0, 99))])))
+    hashed = [shingles(t.encode()) for _, t in rows]
+    for i in range(0, 450, 3):
+        for a, b in ((i, i + 1), (i, i + 2), (i + 1, i + 2)):
+            if nearest(hashed[a], hashed[b], 46) >= 0.8:
+                wanted[a] = wanted[b] = i // 3
+    got = {r.doc_id: r.class_id for r in shared_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert len(got.keys() & wanted.keys()) >= 0.9 * len(wanted)
+    assert all(found // 3 == i // 3 for i, found in got.items())
+    assert len(got.keys() - wanted.keys()) <= 0.02 * len(rows)
 
 
 def test_planted_passages_are_found_and_clean_texts_left(spark):
