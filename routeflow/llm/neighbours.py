@@ -114,7 +114,7 @@ def searcher(sent, k: int):
 
         def searched(size: int) -> Iterator[pa.RecordBatch]:
             ids, rows = (np.concatenate(x) for x in held.pop(size))
-            _, first = np.unique(np.column_stack([ids.astype(float), rows]), axis=0, return_index=True)
+            _, first = np.unique(np.column_stack([ids, np.ascontiguousarray(rows).view(np.int64)]), axis=0, return_index=True)
             tree = ProjectedTree(ids[first], rows[first])
             out: list[list] = [[], [], [], []]
             for number, (own, query) in enumerate(sent.value):

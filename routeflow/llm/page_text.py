@@ -68,6 +68,7 @@ def parse(page: str) -> tuple[list[Node], list[tuple[int, str]]]:
     nodes = [Node("html", frozenset(), -1, False, 0)]
     blocks: list[tuple[int, str]] = []
     open_tags: list[tuple[str, int]] = [("html", 0)]  # with the block element that the tag makes or lies in
+    opened = Counter(["html"])  # by name, so that an end tag without a start costs nothing
     links, pieces, at = 0, [], 0
 
     def flush() -> None:
@@ -84,6 +85,7 @@ def parse(page: str) -> tuple[list[Node], list[tuple[int, str]]]:
         nonlocal links
         for name, _ in open_tags[depth:]:
             links -= name == "a"
+            opened[name] -= 1
         if any(name not in INLINE for name, _ in open_tags[depth:]):
             flush()
         del open_tags[depth:]
@@ -107,6 +109,8 @@ def parse(page: str) -> tuple[list[Node], list[tuple[int, str]]]:
             continue
         name = tag[2].lower()
         if tag[1]:
+            if not opened[name]:
+                continue
             depth = len(open_tags) - 1
             while depth > 0 and open_tags[depth][0] != name:
                 depth -= 1
@@ -119,6 +123,7 @@ def parse(page: str) -> tuple[list[Node], list[tuple[int, str]]]:
             continue
         if name in INLINE:
             links += name == "a"
+            opened[name] += 1
             open_tags.append((name, open_tags[-1][1]))
             continue
         flush()
@@ -135,6 +140,7 @@ def parse(page: str) -> tuple[list[Node], list[tuple[int, str]]]:
         if name in RAW:
             end = re.compile(f"</{name}", re.IGNORECASE).search(page, at)
             at = end.start() if end else len(page)
+        opened[name] += 1
         open_tags.append((name, len(nodes) - 1))
     flush()
     return nodes, blocks

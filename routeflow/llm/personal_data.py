@@ -111,8 +111,19 @@ def features(text: str, span: Span) -> list[float]:
             bool(re.search("tel|phone|fax|call|mail|card|ip", before, re.IGNORECASE))]
 
 
-def overlaps(span: Span, others: list[Span]) -> bool:
-    return any(span[1] < end and start < span[2] for _, start, end in others)
+class Taken:
+    """The places of a text that spans cover."""
+
+    def __init__(self, text: str, spans: list[Span]):
+        self.places = bytearray(len(text))
+        for span in spans:
+            self.add(span)
+
+    def add(self, span: Span) -> None:
+        self.places[span[1]:span[2]] = b"\1" * (span[2] - span[1])
+
+    def meets(self, span: Span) -> bool:
+        return self.places.find(1, span[1], span[2]) >= 0
 
 
 class SpanJudge:
@@ -151,14 +162,16 @@ class SpanJudge:
         """Selected proposals clear of the strict spans and of each other."""
         if not self.least:
             return []
-        open_spans = [s for s in proposals(text) if s[0] in self.least and not overlaps(s, strict)]
+        taken = Taken(text, strict)
+        open_spans = [s for s in proposals(text) if s[0] in self.least and not taken.meets(s)]
         if not open_spans:
             return []
         p = self.trees.predict(np.array([features(text, s) for s in open_spans], float))
         chosen: list[Span] = []
         for i in np.argsort(-p, kind="stable").tolist():
-            if p[i] >= self.least[open_spans[i][0]] and not overlaps(open_spans[i], chosen):
+            if p[i] >= self.least[open_spans[i][0]] and not taken.meets(open_spans[i]):
                 chosen.append(open_spans[i])
+                taken.add(open_spans[i])
         return chosen
 
 

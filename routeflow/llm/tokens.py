@@ -22,7 +22,7 @@ def byte_alphabet() -> dict[str, int]:
 
 
 class NotAWord(Exception):
-    """White space that may join with its neighbours in the text."""
+    """Text that may join with its neighbours, such as white space."""
 
 
 class TextEncoder:
@@ -30,13 +30,14 @@ class TextEncoder:
 
     No token crosses from a word into the single space after it, so the words
     between spaces are looked up one by one and each new one is encoded once.
-    A text with white space next to a space is encoded as a whole.
+    A text with white space next to a space, or with the name of an added token,
+    is encoded as a whole.
     """
 
     def __init__(self, path: str):
         self.whole = Tokenizer.from_file(path)
-        self.whole.encode_special_tokens = True  # their names in a text are ordinary text
         alphabet, special = byte_alphabet(), self.whole.get_added_tokens_decoder()
+        self.added = [token.content for token in special.values()]
         ranks = {bytes(map(alphabet.__getitem__, word)): i for word, i in self.whole.get_vocab().items()
                  if i not in special}
         self.words = tiktoken.Encoding("words", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
@@ -58,6 +59,8 @@ class TextEncoder:
     def encode(self, text: str) -> bytes:
         first, *words = text.split(" ")
         try:
+            if any(name in text for name in self.added):
+                raise NotAWord
             if not first or first[-1].isspace() or len(first) > LONGEST_WORD:
                 raise NotAWord
             return array("I", self.words.encode_ordinary(first)).tobytes() + b"".join(

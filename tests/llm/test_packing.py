@@ -15,14 +15,12 @@ FILE = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 def plain_ids(text):
     tokenizer = Tokenizer.from_file(FILE)
-    tokenizer.encode_special_tokens = True
     return tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
 def test_cached_words_give_the_tokenizers_ids():
     rng, encoder = random.Random(0), TextEncoder(FILE)
     tokenizer = Tokenizer.from_file(FILE)
-    tokenizer.encode_special_tokens = True
     parts = [" ", "  ", "\n", "\t", " ", "\x1c", "word", "it's", "Été", "123", "...", "<|endoftext|>", "'", "s", "x" * 300]
     for _ in range(5000):
         text = "".join(rng.choice(parts) for _ in range(rng.randint(0, 9)))

@@ -1,6 +1,7 @@
 """Language, quality, personal data and page text on rows made up for the tests."""
 
 import re
+import time
 
 import pytest
 
@@ -92,6 +93,21 @@ PAGE = """<html><head><title>No</title><script>var a = "<p>no</p>";</script></he
 <footer>&copy; us</footer>"""  # made up
 
 
+def test_long_broken_pages_and_crowded_texts_take_linear_time(spark, documents):
+    """Twice the made-up input takes about twice the time, not four times."""
+    judge = train_judge(documents)
+    judge.least = dict.fromkeys(judge.least or ["phone"], 0.5)
+    spans = lambda n: judge.find(text := "a@example.com 10.0.0.1 1 234 555 0100, " * n, strict_spans(text))
+    page = lambda n: ContentModel().text("<div><i>" * n + "x" + "</b></p>" * n)
+    for work in (spans, page):
+        took = []
+        for n in (4_000, 16_000):
+            start = time.process_time()
+            work(n)
+            took.append(time.process_time() - start)
+        assert took[1] < 9 * took[0] + 0.5
+
+
 def test_main_text_of_pages(spark):
     pages = spark.read.parquet(f"{tables('sf0.01')}/pages.parquet")
     model = train_content_model(pages)
