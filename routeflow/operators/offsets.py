@@ -104,14 +104,15 @@ def records_between(records: DataFrame, positions: DataFrame) -> DataFrame:
             .drop("position", "log_end_offset"))
 
 
-def commits_of(positions: DataFrame, group_id: str) -> DataFrame:
+def commits_of(positions: DataFrame, group_id: str, note: str | None = None) -> DataFrame:
     """Commit rows that move ``group_id`` to the log's end in each partition it
-    has read further, whether or not it kept any record there."""
+    has read further, whether or not it kept any record there. ``note`` goes into
+    their metadata."""
     return (positions.where(F.col("log_end_offset") > F.col("position"))
             .select(F.lit(group_id).alias("group_id"), "topic", "partition",
                     F.col("log_end_offset").alias("committed_offset"),
                     F.current_timestamp().alias("committed_at"),
-                    F.lit(None).cast("string").alias("metadata")))
+                    F.lit(note).cast("string").alias("metadata")))
 
 
 def starting_offsets_from_commits(commits: DataFrame, group_id: str, topic: str,

@@ -45,6 +45,9 @@ from routeflow.streaming.stages import (
     start_filter_stage,
 )
 
+# Offsets of each partition that one step of a resumed filter stage reads.
+STEP_OFFSETS = 1 << 24
+
 
 def _pipeline(spark: SparkSession, tables_dir: str, root: str) -> TwoStagePipeline:
     return TwoStagePipeline(
@@ -249,35 +252,51 @@ QUALIFY row_number() OVER (PARTITION BY topic, "partition", "offset") = 1
 
 
 def resume_filter_stage(spark: SparkSession, tables_dir: str, group: str | None = None,
-                        root: str | None = None) -> DataFrame:
+                        root: str | None = None, step: int = STEP_OFFSETS) -> DataFrame:
     """Restart the filter stage from its consumer group's committed
     positions and return what the resumed run appends to the filtered log.
 
     Positions are read first: the group's latest commit per partition, its
     own earlier runs under ``root`` included, or the partition's first offset
     where it never committed. Records from there to the log's end pass the
-    filter stage's rule and are appended to the filtered log as the folder of
-    this run; then the end of what was read is committed, in partitions where
-    nothing was kept as well. Another run on the same ``root`` goes on from
-    there.
+    filter stage's rule, at most ``step`` offsets of each partition at a time.
+    Each step is appended as a folder of its own, then committed with the
+    folder's name, in partitions where nothing was kept as well. A run that is
+    stopped in between leaves a folder that no commit names, which
+    :func:`read_resumed_log` leaves out, and the next run does that step again.
     """
     group = group or filter_stage_id()
     base = root or new_run_dir(spark, "resume_filter_stage")
-    own_commits = join_path(base, "commits")
     records = read_table(spark, tables_dir, TOPIC_RECORDS)
     commits = read_table(spark, tables_dir, STAGE_OFFSETS)
-    earlier = read_log_if_any(spark, own_commits, COMMIT_SCHEMA)
+    earlier = read_log_if_any(spark, join_path(base, "commits"), COMMIT_SCHEMA)
     if earlier is not None:
         commits = commits.unionByName(earlier)
-    # fixed once, so that records arriving meanwhile wait for the next run
-    positions = spark.createDataFrame(resume_positions(records, commits, group).collect(), POSITION_SCHEMA)
-    resumed = records_between(records, positions)
-    kept = decode_records(filter_by_key(resumed, encoded=True)).select(*DECODED_COLUMNS)
-    out = join_path(base, "filtered", f"run={uuid.uuid4().hex}")
-    write_records(kept, out)
-    write_records(commits_of(positions, group), own_commits)
-    appended = read_log(spark, out, DECODED_RECORD_SCHEMA)
-    return appended.select("topic", "partition", "offset", "timestamp", "key", "value")
+    # one row a partition, fixed once, so that records arriving meanwhile wait for the next run
+    positions = [r.asDict() for r in resume_positions(records, commits, group).collect()]
+    folders = []
+    while any(p["position"] < p["log_end_offset"] for p in positions):
+        ends = {(p["topic"], p["partition"]): min(p["position"] + step, p["log_end_offset"]) for p in positions}
+        part = spark.createDataFrame([{**p, "log_end_offset": max(p["position"], ends[p["topic"], p["partition"]])}
+                                      for p in positions], POSITION_SCHEMA)
+        kept = decode_records(filter_by_key(records_between(records, part), encoded=True)).select(*DECODED_COLUMNS)
+        folders.append(f"run={uuid.uuid4().hex}")
+        write_records(kept, join_path(base, "filtered", folders[-1]))
+        write_records(commits_of(part, group, folders[-1]).coalesce(1), join_path(base, "commits"))
+        positions = [{**p, "position": max(p["position"], ends[p["topic"], p["partition"]])} for p in positions]
+    return _read_runs(spark, base, folders)
+
+
+def read_resumed_log(spark: SparkSession, root: str) -> DataFrame:
+    """The filtered log that all runs on ``root`` have appended and committed."""
+    commits = read_log_if_any(spark, join_path(root, "commits"), COMMIT_SCHEMA)
+    return _read_runs(spark, root, [] if commits is None else [r[0] for r in commits.select("metadata").distinct().collect()])
+
+
+def _read_runs(spark: SparkSession, root: str, folders: list[str]) -> DataFrame:
+    paths = [join_path(root, "filtered", f) for f in folders]
+    log = spark.read.schema(DECODED_RECORD_SCHEMA).parquet(*paths) if paths else spark.createDataFrame([], DECODED_RECORD_SCHEMA)
+    return log.select("topic", "partition", "offset", "timestamp", "key", "value")
 
 
 RESUMED_FILTER_SQL = f"""

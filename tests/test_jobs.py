@@ -149,6 +149,25 @@ def test_resumed_filter_goes_on_where_the_last_run_ended(spark, tmp_path):
     assert run() == []
 
 
+def test_a_resumed_filter_that_is_stopped_adds_nothing_twice(spark, tmp_path, monkeypatch):
+    real, calls = streams.write_records, []
+
+    def failing(df, path, *rest):
+        calls.append(path)
+        if len(calls) == 4:  # the second step is written but not committed
+            raise OSError("stopped")
+        real(df, path, *rest)
+
+    monkeypatch.setattr(streams, "write_records", failing)
+    with pytest.raises(OSError):
+        streams.resume_filter_stage(spark, tables("odd"), root=str(tmp_path), step=700)
+    first = rows_of(streams.read_resumed_log(spark, str(tmp_path)))
+    rest = rows_of(streams.resume_filter_stage(spark, tables("odd"), root=str(tmp_path), step=700))
+    _, expected = duck_rows(streams.RESUMED_FILTER_SQL, tables("odd"))
+    assert first and rest and first + rest == expected == rows_of(streams.read_resumed_log(spark, str(tmp_path)))
+    assert not streams.resume_filter_stage(spark, tables("odd"), root=str(tmp_path)).count()
+
+
 @pytest.mark.parametrize("job", [logs.merge_branches, logs.decode_records, producer.tag_and_publish])
 def test_batch_jobs_refuse_a_folder_that_holds_data(spark, tmp_path, job):
     out = str(tmp_path / "out")
