@@ -210,7 +210,8 @@ def shared_stretch(own: np.ndarray, other: np.ndarray, least: int, similarity: f
         shift = int(place[middle]) - middle
         room = (here[1] - here[0]) // 4 + SHINGLE
         near = max(0, here[0] + shift - room), min(len(other), here[1] + shift + room)
-        for low, high in dict.fromkeys((near, (0, len(other)))):  # most lie where they should
+        # most lie where they should; at last they are sought everywhere
+        for low, high in [near] if price <= 2 else [near, (0, len(other))]:
             if there := similar_runs(own, here, other, low, high, least, similarity, cost):
                 return *here, *there
     return None
@@ -253,7 +254,7 @@ def compared(texts: DataFrame, pairs: DataFrame, least: int, similarity: float)
     dealt = pairs.join(parts, "head").select("head", "key", F.pmod(F.xxhash64("key"), "parts").alias("part"), F.lit(1).alias("rank"))
     heads = parts.select("head", F.col("head").alias("key"), F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("parts") - 1)).alias("part"),
                          F.lit(0).alias("rank"))
-    sent = texts.join(dealt.unionByName(heads), "key").dropDuplicates(["head", "part", "rank", "key"])
+    sent = texts.join(dealt.unionByName(heads), "key")
     span = "array<struct<first:int,end:int>>"
 
     def spans(own: np.ndarray, other: np.ndarray) -> list[dict]:
@@ -293,12 +294,16 @@ def shared_passages(documents: DataFrame, *, doc_id: str = "doc_id", text: str =
     """
     rows = documents.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), F.xxhash64(F.col(text)).alias("key"))
     least = words - SHINGLE + 1
-    every = stored(corpus_cells(rows, least), "cells")
+    ids = rows.select("doc_id", "key", F.octet_length("text").alias("size"))
+    repeated = cut_lineage(ids.groupBy("key").count().where("count > 1").select("key"))
+    texts = rows.select("text", "key")  # each different text once
+    texts = texts.join(repeated, "key", "left_anti").unionByName(texts.join(repeated, "key", "left_semi").dropDuplicates(["key"]))
+    every = stored(corpus_cells(texts, least), "cells")
     common = every.groupBy("signature").agg(F.min("key").alias("a"), F.max("key").alias("b")).where("a != b").select("signature")
     points = stored(meeting_points(every.join(common, "signature"), least), "points")
     met = cut_lineage(points.groupBy("point").agg(F.min("key").alias("head"), F.max("key").alias("last")).where("head != last").drop("last"))
     pairs = stored(points.join(met, "point").where("key != head").select("head", "key").distinct(), "pairs")
-    found = stored(compared(rows.select("text", "key"), pairs, least, similarity), "links")
+    found = stored(compared(texts, pairs, least, similarity), "links")
     classes = connected_components(found.select(F.col("key").alias("src"), F.col("head").alias("dst")))
 
     # texts that met but are in different classes so far: those outside the largest class there against all others
@@ -311,14 +316,12 @@ def shared_passages(documents: DataFrame, *, doc_id: str = "doc_id", text: str =
             .select(F.least("one", "key").alias("head"), F.greatest("one", "key").alias("key")).distinct()
             .join(pairs, ["head", "key"], "left_anti"))
     more = stored(more, "pairs")
-    found = found.unionByName(stored(compared(rows.select("text", "key"), more, least, similarity), "links"))
+    found = found.unionByName(stored(compared(texts, more, least, similarity), "links"))
     classes = connected_components(found.select(F.col("key").alias("src"), F.col("head").alias("dst")))
 
-    ids = rows.select("doc_id", "key", F.octet_length("text").alias("size"))
-    whole = every.select("key").distinct().join(ids.groupBy("key").count().where("count > 1"), "key", "left_semi")
-    lengths = every.groupBy("key").agg(F.max("end").alias("end"))
+    whole = every.join(repeated, "key", "left_semi").groupBy("key").agg(F.lit(0).alias("first"), F.max("end").alias("end"))
     spans = (found.select("key", F.inline("in_key")).unionByName(found.select(F.col("head").alias("key"), F.inline("in_head")))
-             .unionByName(lengths.join(whole, "key", "left_semi").select("key", F.lit(0).alias("first"), "end")))
+             .unionByName(whole))
     spans = spans.groupBy("key").agg(merged_spans(F.collect_set(
         F.struct(F.col("first").cast("bigint").alias("start"), (F.col("end") + SHINGLE - 1).cast("bigint").alias("end")))).alias("passages"))
     spans = spans.join(classes.select(F.col("node").alias("key"), "head"), "key", "left").withColumn("head", F.coalesce("head", "key"))
