@@ -18,7 +18,7 @@ from itertools import repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from routeflow.llm.components import connected_components
@@ -182,13 +182,22 @@ def keep_one_per_component(documents: DataFrame, *, doc_id: str = "doc_id", text
     """``documents`` with one row of each SimHash component, that of the
     smallest id (a null id counts as larger than any other)."""
     def first_ones(rows: DataFrame) -> DataFrame:
-        marked = with_fingerprint(rows, text, shingle)
-        narrow = cut_lineage(marked.select(F.col(doc_id).alias("doc_id"), "simhash"))
-        keep = (narrow.join(component_of(narrow, max_distance), "simhash")
-                .where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-                .groupBy("head", "component_id").agg(F.min("simhash").alias("kept"))
-                .select(F.col("component_id").alias("kept_id"), "kept"))
-        same = F.col(doc_id).eqNullSafe(F.col("kept_id")) & (F.col("simhash") == F.col("kept"))
-        return marked.dropDuplicates([doc_id, "simhash"]).join(keep, same, "left_semi")
-
-    return passing_through(documents, ["simhash", "kept", "kept_id"], first_ones)
+        """Rows are chosen by their ids, fingerprints and a hash of the text alone."""
+        rows = rows.withColumn("mark", F.xxhash64(text))
+        narrow = cut_lineage(with_fingerprint(rows.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), "mark"), "text", shingle)
+                             .drop("text"))
+        same = F.struct("simhash", "mark")
+        keep = (narrow.join(component_of(narrow, max_distance), "simhash").where(F.col("doc_id").eqNullSafe(F.col("component_id")))
+                .groupBy("head", "component_id", "simhash", "mark").agg(F.count("*").alias("n"))
+                .groupBy("head", "component_id").agg(F.min_by(F.struct("mark", "n"), same).alias("kept"))
+                .select(F.col("component_id").alias("kept_id"), F.col("kept.mark").alias("kept_mark"), F.col("kept.n").alias("n_rows")))
+        keep = cut_lineage(keep)
+
+        def kept(which: Column) -> DataFrame:
+            own = F.col(doc_id).eqNullSafe(F.col("kept_id")) & F.col("mark").eqNullSafe(F.col("kept_mark"))
+            return rows.join(keep.where(which), own, "left_semi")
+
+        repeated = F.col("n_rows") > 1
+        return kept(~repeated).unionByName(kept(repeated).dropDuplicates([doc_id, "mark"]))
+
+    return passing_through(documents, ["mark", "kept_id", "kept_mark", "n_rows"], first_ones)
