@@ -29,7 +29,8 @@ from routeflow.operators.outcomes import (
     unmatched_records,
     with_outcome,
 )
-from routeflow.operators.quantiles import exact_quantile
+from routeflow.operators.quantiles import exact_quantile, exact_quantiles
+from routeflow.operators.reach import hourly_sketches, reach
 from routeflow.operators.reshape import flat_map_values, merge_streams, rekey, split_words
 from routeflow.operators.rules import route_by_rules, rule_coverage, rule_set_changes
 from routeflow.operators.stages import (
@@ -40,6 +41,7 @@ from routeflow.operators.stages import (
     filter_by_key,
     route_encoded_records,
 )
+from routeflow.operators.switches import state_changes
 from routeflow.operators.tagging import tag_keys, tag_messages, tag_values
 
 __all__ = [
@@ -51,5 +53,6 @@ __all__ = [
     "rekey", "tag_keys", "tag_values", "tag_messages", "first_landed_copy", "merge_new_records",
     "read_landed_table", "delivery_counts", "late_arrivals", "number_in_order", "latest_commits", "partition_extents",
     "branch_backlog", "consumer_lag", "resume_positions", "starting_offsets_from_commits", "records_between",
-    "commit_delays", "exact_quantile", "offset_ranges", "hot_keys",
+    "commit_delays", "exact_quantile", "exact_quantiles", "offset_ranges", "hot_keys",
+    "state_changes", "hourly_sketches", "reach",
 ]

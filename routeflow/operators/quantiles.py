@@ -19,9 +19,15 @@ RANGE_BITS = 26
 
 def exact_quantile(df: DataFrame, scope: Sequence[str], value: str, percent: int,
                    range_bits: int = RANGE_BITS) -> DataFrame:
-    """For each group, ``n`` values, their ``total``, the ``highest`` and the
-    ``quantile``: the smallest value that at least ``percent`` in a hundred do not
-    exceed. ``value`` must be integral; nulls do not count."""
+    """``exact_quantiles`` for one ``percent``, in column ``quantile``."""
+    return exact_quantiles(df, scope, value, [percent], range_bits).withColumnRenamed(f"p{percent}", "quantile")
+
+
+def exact_quantiles(df: DataFrame, scope: Sequence[str], value: str, percents: Sequence[int],
+                    range_bits: int = RANGE_BITS) -> DataFrame:
+    """For each group, ``n`` values, their ``total``, the ``highest`` and for each
+    percent a column such as ``p95``: the smallest value that at least so many in a
+    hundred do not exceed. ``value`` must be integral; nulls do not count."""
     scope = list(scope)
     counts = (df.where(F.col(value).isNotNull()).groupBy(*scope, F.col(value).cast("bigint").alias("_value"))
               .agg(F.count("*").alias("_n")).withColumn("_range", F.shiftright("_value", range_bits)))
@@ -33,9 +39,12 @@ def exact_quantile(df: DataFrame, scope: Sequence[str], value: str, percent: int
               .select(*scope, "_range", "_held", F.coalesce(F.sum("_held").over(lower), F.lit(0)).alias("_below"),
                       F.sum("_held").over(group).alias("n"), F.sum("_sum").over(group).alias("total"),
                       F.max("_max").over(group).alias("highest")))
-    wanted = ranges.where((F.col("_below") * 100 < F.col("n") * percent)
-                          & ((F.col("_below") + F.col("_held")) * 100 >= F.col("n") * percent))
-    up_to = Window.partitionBy(*scope, "_range").orderBy("_value").rowsBetween(Window.unboundedPreceding, 0)
+    percent = F.col("_percent")
+    wanted = (ranges.withColumn("_percent", F.explode(F.array(*map(F.lit, percents))))
+              .where((F.col("_below") * 100 < F.col("n") * percent)
+                     & ((F.col("_below") + F.col("_held")) * 100 >= F.col("n") * percent)))
+    up_to = Window.partitionBy(*scope, "_range", "_percent").orderBy("_value").rowsBetween(Window.unboundedPreceding, 0)
     reached = (F.col("_below") + F.col("_upto")) * 100 >= F.col("n") * percent
     return (counts.join(wanted, [*scope, "_range"]).withColumn("_upto", F.sum("_n").over(up_to)).where(reached)
-            .groupBy(*scope, "n", "total", "highest").agg(F.min("_value").alias("quantile")))
+            .groupBy(*scope, "n", "total", "highest")
+            .agg(*[F.min(F.when(percent == p, F.col("_value"))).alias(f"p{p}") for p in percents]))

@@ -20,8 +20,11 @@ from routeflow.operators.audit import stage_counts as count_stages
 from routeflow.operators.outcomes import outcome_counts as count_outcomes
 from routeflow.operators.outcomes import unmatched_records as unmatched
 from routeflow.operators.outcomes import with_outcome
+from routeflow.operators.reach import hourly_sketches, reach
 from routeflow.operators.stages import decode_records, route_encoded_records
-from routeflow.plans.sqltext import DECODED_TOPIC, KEY_KEPT, ROUTE, sql_starts
+from routeflow.operators.switches import state_changes
+from routeflow.plans.sqltext import DECODED_TOPIC, KEY_KEPT, ROUTE, ROUTED_TOPIC, sql_starts
+from routeflow.sources.sinks import new_log_dir, read_log, write_records
 from routeflow.sources.tables import TOPIC_RECORDS, read_table
 
 _OUTCOME = (f"CASE WHEN key IS NULL THEN 'null_key' "
@@ -143,3 +146,38 @@ UNION ALL SELECT 'branch1', count(*) FILTER (WHERE outcome = 'branch1') FROM o
 UNION ALL SELECT 'branch2', count(*) FILTER (WHERE outcome = 'branch2') FROM o
 UNION ALL SELECT 'unmatched', count(*) FILTER (WHERE outcome IN ('null_value', 'unmatched')) FROM o
 """
+
+
+def route_switches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often each speaker's records move from one branch to another, in offset
+    order within a partition, and where they did last: finds keys whose tags keep
+    changing, which consumers of a single branch see only in part."""
+    routed = route_encoded_records(topic_records(spark, tables_dir))
+    return state_changes(routed, ["topic", "partition", "key"], "route")
+
+
+ROUTE_SWITCHES_SQL = f"""
+WITH r AS (SELECT DISTINCT topic, "partition", "offset", key, route FROM {ROUTED_TOPIC}),
+s AS (SELECT *, lag(route) OVER (PARTITION BY topic, "partition", key ORDER BY "offset") AS before FROM r)
+SELECT topic, "partition", key, before AS from_route, route AS to_route, count(*) AS changes, max("offset") AS latest
+FROM s WHERE before <> route GROUP BY ALL
+"""
+
+
+def speaker_reach(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """About how many different speakers each branch, and all together, had in each
+    hour, each day and the whole time. The records are read once, for hourly sketches
+    that are stored in ``out``; all counts come from those."""
+    out = new_log_dir(spark, "speaker_sketches", out)
+    sketches = hourly_sketches(route_encoded_records(topic_records(spark, tables_dir)))
+    write_records(sketches, out)
+    return reach(read_log(spark, out, sketches.schema))
+
+
+# The exact counts, which the sketches come near.
+SPEAKER_REACH_SQL = f"""
+WITH r AS (SELECT key, route, date_trunc('hour', "timestamp") AS hour, date_trunc('day', "timestamp") AS day FROM {ROUTED_TOPIC})
+SELECT CASE WHEN grouping(hour) = 0 THEN 'hour' WHEN grouping(day) = 0 THEN 'day' ELSE 'all' END AS span,
+       CAST(coalesce(hour, day) AS TIMESTAMP) AS since, route, count(DISTINCT key) AS speakers
+FROM r GROUP BY GROUPING SETS ((hour, route), (hour), (day, route), (day), (route), ())
+"""

@@ -15,6 +15,7 @@ from routeflow.operators.hot_keys import hot_keys as keys_over_share
 from routeflow.operators.landing import delivery_counts, first_landed_copy
 from routeflow.operators.lateness import late_arrivals
 from routeflow.operators.offsets import branch_backlog, consumer_lag
+from routeflow.operators.quantiles import exact_quantiles
 from routeflow.operators.reshape import merge_streams as union_all
 from routeflow.operators.stages import decode_records, filter_and_branch, route_encoded_records
 from routeflow.plans.routing import decoded_topic, topic_records
@@ -165,6 +166,29 @@ FROM p WHERE ts < latest_before
 """
 
 
+def lateness_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How late the late records of each input-topic partition are: the 50th, 95th
+    and 99th percentile and the longest, beside all records and the late ones. A
+    watermark as long as a percentile keeps that share of the late records."""
+    scope = ["topic", "partition"]
+    records = read_table(spark, tables_dir, TOPIC_RECORDS).select(*scope, "offset", "timestamp")
+    late = exact_quantiles(late_arrivals(records), scope, "lateness_us", [50, 95, 99])
+    totals = records.select(*scope, "offset").distinct().groupBy(*scope).agg(F.count("*").alias("records"))
+    return totals.join(late, scope, "left").select(
+        *scope, "records", F.coalesce("n", F.lit(0)).alias("late"),
+        *[(F.col(c) / 1e6).alias(f"{name}_seconds") for c, name in (("p50", "p50"), ("p95", "p95"), ("p99", "p99"), ("highest", "max"))])
+
+
+LATENESS_QUANTILES_SQL = f"""
+WITH l AS ({LATE_RECORDS_SQL}),
+t AS (SELECT topic, "partition", count(DISTINCT "offset") AS records FROM topic_records GROUP BY ALL)
+SELECT topic, "partition", records, count(lateness_us) AS late, quantile_disc(lateness_us, 0.5) / 1e6 AS p50_seconds,
+       quantile_disc(lateness_us, 0.95) / 1e6 AS p95_seconds, quantile_disc(lateness_us, 0.99) / 1e6 AS p99_seconds,
+       max(lateness_us) / 1e6 AS max_seconds
+FROM t LEFT JOIN l USING (topic, "partition") GROUP BY ALL
+"""
+
+
 def branch_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How far the branch stage trails the filtered log in every partition, by
     the stages' own checkpoints, and the records waiting for each branch."""

@@ -40,12 +40,14 @@ JOBS = [
     (sources.branch_lag, sources.BRANCH_LAG_SQL),
     (sources.redelivery_report, sources.REDELIVERY_SQL),
     (sources.late_records, sources.LATE_RECORDS_SQL),
+    (sources.lateness_quantiles, sources.LATENESS_QUANTILES_SQL),
     (sources.commit_delay, sources.COMMIT_DELAY_SQL),
     (sources.offset_gaps, sources.OFFSET_GAPS_SQL),
     (sources.hot_keys, sources.HOT_KEYS_SQL),
     (producer.tag_and_publish, producer.PUBLISHED_RECORDS_SQL),
     (producer.tag_filter_branch, producer.TAGGED_ROUTES_SQL),
     (routing.mistagged_records, routing.MISTAGGED_RECORDS_SQL),
+    (routing.route_switches, routing.ROUTE_SWITCHES_SQL),
     (logs.compact_filtered_log, logs.COMPACTED_LOG_SQL),
     (streams.derived_logs_stream, streams.DERIVED_LOGS_SQL),
     (streams.hourly_branch_traffic, streams.HOURLY_TRAFFIC_SQL),
@@ -228,6 +230,14 @@ def test_a_rebuilt_day_without_rows_is_emptied(spark):
     assert chosen and after == {r: n for r, n in before.items() if r not in chosen}
 
 
+def test_sketched_speakers_are_near_the_exact_counts(spark):
+    for dataset in ("odd", "sf0.1"):
+        got = {r[:3]: r[3] for r in rows_of(routing.speaker_reach(spark, tables(dataset)))}
+        exact = {r[:3]: r[3] for r in duck_rows(routing.SPEAKER_REACH_SQL, tables(dataset))[1]}
+        assert got.keys() == exact.keys()
+        assert all(abs(got[k] - n) <= 0.05 * n for k, n in exact.items())
+
+
 def test_compacting_again_changes_nothing(spark):
     from routeflow.operators.compaction import compact_log
     rows = [("t", 0, "a", 1, "x"), ("t", 0, "a", 3, ""), ("t", 0, "a", 3, ""), ("t", 0, "b", 1, "y"), ("t", 0, "b", 2, None),

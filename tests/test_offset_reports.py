@@ -8,7 +8,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from routeflow.operators import commit_delays, exact_quantile, hot_keys, offset_ranges
+from routeflow.operators import commit_delays, exact_quantile, exact_quantiles, hot_keys, hourly_sketches, offset_ranges, reach, state_changes
 from tests.helpers import rows_of
 
 T0 = datetime.datetime(2026, 5, 4)
@@ -78,3 +78,29 @@ def test_quantiles_of_any_range_width(spark, bits):
     for percent in (1, 50, 95, 100):
         got = {r.g: (r.n, int(r.total), r.highest, r.quantile) for r in exact_quantile(frame, ["g"], "v", percent, bits).collect()}
         assert got == {g: (len(own), sum(own), max(own), sorted(own)[-(-len(own) * percent // 100) - 1]) for g, own in values.items()}
+    assert rows_of(exact_quantiles(frame, ["g"], "v", [1, 99], bits).select("g", "p1", "p99")) == Counter(
+        (g, *(sorted(own)[-(-len(own) * p // 100) - 1] for p in (1, 99))) for g, own in values.items())
+
+
+@pytest.mark.parametrize("width", [1, 7, 1 << 18])
+def test_changes_across_slices(spark, width):
+    rng, expected = random.Random(width), defaultdict(list)
+    rows = [(rng.choice(["hot", "hot", "b", None]), o, rng.choice("xyz")) for o in range(-20, 200)]
+    for who in ("hot", "b", None):
+        own = [r for r in rows if r[0] == who]
+        for (_, _, one), (_, at, other) in zip(own, own[1:]):
+            if one != other:
+                expected[who, one, other].append(at)
+    frame = spark.createDataFrame(rows + rows[:50] + [("b", 3, None), ("b", None, "x")], "who string, offset long, state string")
+    assert rows_of(state_changes(frame, ["who"], "state", slice_offsets=width)) == Counter(
+        (*k, len(v), max(v)) for k, v in expected.items())
+    assert state_changes(frame.limit(0), ["who"], "state").collect() == []
+
+
+def test_sketches_of_several_runs_count_together(spark):
+    rows = [(f"s{i % 40}" if i % 40 else "", at(1800 * i), "ab"[i % 2]) for i in range(200)] + [(None, at(0), "a")]
+    parts = [spark.createDataFrame(r, "key string, timestamp timestamp, route string") for r in (rows[:90], rows[60:], rows[200:])]
+    stored = hourly_sketches(parts[0]).unionByName(hourly_sketches(parts[1])).unionByName(hourly_sketches(parts[2]))
+    got = {(r.span, r.route): r.speakers for r in reach(stored).where("span = 'all'").collect()}
+    assert got == {("all", None): 40, ("all", "a"): 20, ("all", "b"): 20}
+    assert reach(stored.limit(0)).collect() == []
