@@ -9,9 +9,11 @@ agree on them: in each text, cells of two functions that have a passage in commo
 join into a meeting point, and texts with a meeting point in common are compared
 on the shingles themselves. Short common phrases rarely give a meeting point.
 
-At a meeting point every text is compared with one of them only. Those that turn
-out to be in different classes there are then compared with each other, so that
-copies cost one comparison each and no link between classes is lost.
+At a meeting point every text is compared with one of them only, so that copies
+cost one comparison each. Where texts turn out to be in different classes, the point
+is split by the words on either side of it: a line that many texts have in common
+falls apart there, while a passage keeps some of its neighbourhood whatever word of
+it is changed. Texts of different classes that still meet are compared as well.
 """
 
 from __future__ import annotations
@@ -35,7 +37,7 @@ BLOCK = 4096  # shingles of one tree; trees of a long text overlap by two passag
 # Passages at a similarity of 0.8 agree under two or more of the three with a chance of 0.9.
 SEEDS = (0x2545F4914F6CDD1D, 0x9FB21C651E98DF25, 0xD1342543DE82EF95)
 MEMBERS = 512  # texts compared with one other in a task, about
-CELL = "signature bigint, seed tinyint, key bigint, first int, end int"
+CELL = "signature bigint, seed tinyint, key bigint, first int, centre int, end int"
 
 
 def shingles(raw: bytes) -> np.ndarray:
@@ -77,8 +79,8 @@ def compact_windows(hashes: np.ndarray, low: np.ndarray, high: np.ndarray, least
 
 
 def cells(texts: list[bytes], least: int) -> tuple[np.ndarray, ...]:
-    """Signature, hash function, text, first shingle and end of the texts' cells,
-    but for those inside another with their signature."""
+    """Signature, hash function, text, first shingle, least one and end of the
+    texts' cells, but for those inside another with their signature."""
     own = [shingles(raw) for raw in texts]
     base = np.concatenate(([0], np.cumsum([len(x) for x in own])))
     every = np.concatenate([*own, np.empty(0, np.uint64)])
@@ -91,15 +93,15 @@ def cells(texts: list[bytes], least: int) -> tuple[np.ndarray, ...]:
         mixed ^= mixed >> np.uint64(33)
         mixed *= np.uint64(0xC4CEB9FE1A85EC53)
         first, centre, end, segment = compact_windows(mixed, low, high, least)
-        found.append((mixed[centre], np.full(len(first), number, np.int8), text[segment], first, end))
-    signature, seed, owner, first, end = (np.concatenate(c) for c in zip(*found, strict=True))
+        found.append((mixed[centre], np.full(len(first), number, np.int8), text[segment], first, centre, end))
+    signature, seed, owner, first, centre, end = (np.concatenate(c) for c in zip(*found, strict=True))
     order = np.lexsort((-end, first, signature, owner))
-    signature, seed, owner, first, end = (c[order] for c in (signature, seed, owner, first, end))
+    signature, seed, owner, first, centre, end = (c[order] for c in (signature, seed, owner, first, centre, end))
     fresh = np.append(True, (owner[1:] != owner[:-1]) | (signature[1:] != signature[:-1]))[:len(owner)]
     reach = np.maximum.accumulate(np.cumsum(fresh) * (len(every) + 1) + end)
     kept = np.flatnonzero(np.append(True, reach[1:] > reach[:-1])[:len(owner)])
     owner = owner[kept]
-    return signature[kept].view(np.int64), seed[kept], owner, first[kept] - base[owner], end[kept] - base[owner]
+    return signature[kept].view(np.int64), seed[kept], owner, *(c[kept] - base[owner] for c in (first, centre, end))
 
 
 def corpus_cells(texts: DataFrame, least: int) -> DataFrame:
@@ -108,21 +110,23 @@ def corpus_cells(texts: DataFrame, least: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
-                signature, seed, owner, first, end = cells([raw or b"" for raw in raw_texts(part, "text")], least)
+                signature, seed, owner, *places = cells([raw or b"" for raw in raw_texts(part, "text")], least)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(signature), pa.array(seed), part.column("key").take(pa.array(owner)),
-                     pa.array(first.astype(np.int32)), pa.array(end.astype(np.int32))],
-                    names=["signature", "seed", "key", "first", "end"])
+                     *(pa.array(c.astype(np.int32)) for c in places)],
+                    names=["signature", "seed", "key", "first", "centre", "end"])
 
     return texts.select("text", "key").mapInArrow(run, CELL)
 
 
 def meeting_points(hits: DataFrame, least: int) -> DataFrame:
     """``point`` and ``key`` for every two cells of a text, of different hash
-    functions, that have a passage of ``least`` shingles in common."""
+    functions, that have a passage of ``least`` shingles in common. The point is
+    ``at`` the least shingle of one of them."""
 
-    def points(seed: np.ndarray, signature: np.ndarray, first: np.ndarray, end: np.ndarray) -> np.ndarray:
-        found = [np.empty(0, np.uint64)]
+    def points(seed: np.ndarray, signature: np.ndarray, first: np.ndarray, centre: np.ndarray,
+               end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        found, at = [np.empty(0, np.uint64)], [np.empty(0, np.int32)]
         # cells are in order of their start, so partners of each follow it until one starts too late
         ahead = np.searchsorted(first, end - least, side="right")
         for step in range(1, int((ahead - np.arange(len(first))).max(initial=0))):
@@ -132,19 +136,22 @@ def meeting_points(hits: DataFrame, least: int) -> DataFrame:
             i, j = i[both], j[both]
             low, high = np.minimum(signature[i], signature[j]), np.maximum(signature[i], signature[j])
             found.append((low * np.uint64(0xD6E8FEB86659FD93)) ^ (high >> np.uint64(7)) ^ high << np.uint64(9))
-        return np.unique(np.concatenate(found))
+            at.append(np.where(signature[i] < signature[j], centre[i], centre[j]))
+        each, own = np.unique(np.concatenate(found), return_index=True)
+        return each, np.concatenate(at)[own]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rest: list[pa.RecordBatch] = []
 
         def closed(table: pa.Table) -> pa.RecordBatch:
-            key, seed, signature, first, end = (table.column(c).to_numpy() for c in ("key", "seed", "signature", "first", "end"))
+            key, seed, signature, *places = (table.column(c).to_numpy() for c in ("key", "seed", "signature", "first", "centre", "end"))
             cuts = np.flatnonzero(np.diff(key)) + 1
-            out = [(k[0], points(*own)) for k, *own in zip(*(np.split(c, cuts) for c in (
-                key, seed, signature.view(np.uint64), first, end)), strict=True) if len(k)]
+            out = [(k[0], *points(*own)) for k, *own in zip(*(np.split(c, cuts) for c in (
+                key, seed, signature.view(np.uint64), *places)), strict=True) if len(k)]
             return pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate([p for _, p in out] or [np.empty(0, np.uint64)]).view(np.int64)),
-                 pa.array(np.repeat(np.array([k for k, _ in out], np.int64), [len(p) for _, p in out]))], names=["point", "key"])
+                [pa.array(np.concatenate([p for _, p, _ in out] or [np.empty(0, np.uint64)]).view(np.int64)),
+                 pa.array(np.repeat(np.array([k for k, _, _ in out], np.int64), [len(p) for _, p, _ in out])),
+                 pa.array(np.concatenate([at for _, _, at in out] or [np.empty(0, np.int32)]))], names=["point", "key", "at"])
 
         for batch in batches:
             if not batch.num_rows:
@@ -158,8 +165,50 @@ def meeting_points(hits: DataFrame, least: int) -> DataFrame:
         if rest:
             yield closed(pa.Table.from_batches(rest))
 
-    return (hits.repartition("key").sortWithinPartitions("key", "first").select("key", "seed", "signature", "first", "end")
-            .mapInArrow(run, "point bigint, key bigint"))
+    return (hits.repartition("key").sortWithinPartitions("key", "first").select("key", "seed", "signature", "first", "centre", "end")
+            .mapInArrow(run, "point bigint, key bigint, at int"))
+
+
+def split_points(texts: DataFrame, points: DataFrame, least: int) -> DataFrame:
+    """``points`` (``point``, ``key``, ``at``) split by their neighbourhood: one
+    ``point`` and ``key`` for each of three runs of shingles on either side.
+
+    A passage of ``least`` shingles around a point reaches over all three runs of
+    one side at least, and a changed word spoils no more than two of them. The runs
+    keep away from the point itself, so a short line in common is not enough.
+    """
+    reach = least // 2
+    run = max(1, (reach - SHINGLE) // 3)
+    ahead = [reach + 1 - run * i for i in (3, 2, 1)]
+    starts = [*ahead, *(1 - run - a for a in ahead)]
+
+    def split(own: np.ndarray, point: np.ndarray, at: np.ndarray) -> np.ndarray:
+        runs = np.zeros(max(0, len(own) - run + 1), np.uint64)
+        for j in range(run):
+            runs = (runs ^ own[j:j + len(runs)]) * np.uint64(0xD6E8FEB86659FD93)
+            runs ^= runs >> np.uint64(32)
+        order = np.argsort(own, kind="stable")  # a shingle may recur: each place counts
+        low, high = (np.searchsorted(own[order], own[at], side=side) for side in ("left", "right"))
+        many = high - low
+        place = order[np.arange(many.sum()) + np.repeat(low - np.cumsum(many) + many, many)]
+        point, found = np.repeat(point, many), []
+        for start in starts:
+            inside = (place + start >= 0) & (place + start < len(runs))
+            mixed = (point[inside] + np.uint64(start % (1 << 32))) * np.uint64(0xFF51AFD7ED558CCD) ^ runs[place[inside] + start]
+            found.append(mixed * np.uint64(0x9FB21C651E98DF25))
+        return np.unique(np.concatenate(found))
+
+    def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch):
+                for key, places, raw in zip(part.column("key"), part.column("places"), raw_texts(part, "text"), strict=True):
+                    point, at = (places.values.field(c).to_numpy() for c in ("point", "at"))
+                    found = split(shingles(raw), point.view(np.uint64), at)
+                    yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(np.full(len(found), key.as_py()))],
+                                                     names=["point", "key"])
+
+    places = points.groupBy("key").agg(F.collect_list(F.struct("point", "at")).alias("places"))
+    return texts.join(places, "key").select("key", "places", "text").mapInArrow(each, "point bigint, key bigint")
 
 
 def widest(met: np.ndarray, cost: float, least: int) -> tuple[int, int] | None:
@@ -182,22 +231,33 @@ def widest(met: np.ndarray, cost: float, least: int) -> tuple[int, int] | None:
 def similar_runs(own: np.ndarray, here: tuple[int, int], other: np.ndarray, low: int, high: int, least: int,
                  similarity: float, cost: float) -> tuple[int, int] | None:
     """The stretch of ``other``, between ``low`` and ``high``, that the stretch
-    ``here`` of ``own`` is nearly equal to, or None."""
-    told = np.unique(own[here[0]:here[1]])
+    ``here`` of ``own`` is nearly equal to, or None. Shingles are ``numbered``."""
+    told, seen = np.zeros((2, max(own.max(), other.max()) + 1), bool)
+    told[own[here[0]:here[1]]] = True
+    known = np.count_nonzero(told)
     part = other[low:high]
-    met = told[np.minimum(np.searchsorted(told, part), len(told) - 1)] == part
-    if there := widest(met, cost, least):
-        size = len(np.unique(part[there[0]:there[1]]))
-        both = len(np.unique(part[there[0]:there[1]][met[there[0]:there[1]]]))
-        if both >= similarity * (len(told) + size - both):
+    met = told[part]
+    if np.count_nonzero(met) >= similarity * known and (there := widest(met, cost, least)):
+        seen[part[there[0]:there[1]]] = True
+        both = np.count_nonzero(told & seen)
+        if both >= similarity * (known + np.count_nonzero(seen) - both):
             return low + there[0], low + there[1]
     return None
 
 
+def numbered(own: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Both texts with small numbers for shingles, the same for equal ones."""
+    _, number = np.unique(np.concatenate([own, other]), return_inverse=True)
+    return number[:len(own)], number[len(own):]
+
+
 def shared_stretch(own: np.ndarray, other: np.ndarray, least: int, similarity: float,
                    place: np.ndarray | None = None) -> tuple[int, int, int, int] | None:
     """The longest stretch of ``own`` that is nearly a stretch of ``other``: both
-    as (first, end), or None below ``least`` shingles or ``similarity``."""
+    as (first, end), or None below ``least`` shingles or ``similarity``. With a
+    ``place`` for each shingle of ``own``, both are ``numbered`` already."""
+    if place is None:
+        own, other = numbered(own, other)
     place = places(own, other) if place is None else place
     met = place >= 0
     # a changed shingle may be missing on one side or on both; the last price leaves equal stretches only
@@ -217,18 +277,19 @@ def shared_stretch(own: np.ndarray, other: np.ndarray, least: int, similarity: f
 
 
 def places(own: np.ndarray, other: np.ndarray) -> np.ndarray:
-    """Where each shingle of ``own`` first occurs in ``other``; -1 if nowhere."""
-    order = np.argsort(other, kind="stable")
-    ranked = other[order]
-    at = np.minimum(np.searchsorted(ranked, own), len(other) - 1)
-    return np.where(ranked[at] == own, order[at], -1) if len(other) else np.full(len(own), -1)
+    """Where each of the ``numbered`` shingles of ``own`` first occurs in ``other``; -1 if nowhere."""
+    first = np.full(max(own.max(initial=0), other.max(initial=0)) + 1, -1)
+    first[other[::-1]] = np.arange(len(other))[::-1]
+    return first[own]
 
 
-def shared_stretches(own: np.ndarray, other: np.ndarray, least: int, similarity: float) -> Iterator[tuple[int, int]]:
-    """All stretches of ``own`` that are nearly stretches of ``other``, as (first, end)."""
+def shared_stretches(own: np.ndarray, other: np.ndarray, least: int, similarity: float,
+                     parts: list[tuple[int, int]] | None = None) -> Iterator[tuple[int, int, int, int]]:
+    """All stretches of ``own``, or of some ``parts`` of it, that are nearly
+    stretches of ``other``: both as (first, end). Shingles are ``numbered``."""
     place = places(own, other)
     total = np.concatenate(([0], np.cumsum(place >= 0)))
-    parts = [(0, len(own))]
+    parts = [(0, len(own))] if parts is None else parts
     while parts:
         low, high = parts.pop()
         if high - low < least:
@@ -238,10 +299,22 @@ def shared_stretches(own: np.ndarray, other: np.ndarray, least: int, similarity:
         if runs.max() < (2 * similarity - 1) * least:
             continue
         if found := shared_stretch(own[low:high], other, least, similarity, place[low:high]):
-            yield low + found[0], low + found[1]
+            yield low + found[0], low + found[1], *found[2:]
             parts += [(low, low + found[0]), (low + found[1], high)]
 
 
+def passages_of_both(own: np.ndarray, other: np.ndarray, least: int, similarity: float) -> tuple[list[dict], list[dict]]:
+    """The stretches of ``own`` that are nearly stretches of ``other``, and the reverse."""
+    own, other = numbered(own, other)
+    found = list(shared_stretches(own, other, least, similarity))
+    there = sorted((c, d) for _, _, c, d in found)
+    if found:  # what is left of the other may hold a passage once more
+        ends = np.maximum.accumulate([0, *(d for _, d in there)]).tolist()
+        rest = [(a, b) for a, b in zip(ends, [*(c for c, _ in there), len(other)], strict=True) if b - a >= least]
+        there += [(a, b) for a, b, _, _ in shared_stretches(other, own, least, similarity, rest)] if rest else []
+    return [{"first": a, "end": b} for a, b, _, _ in found], [{"first": a, "end": b} for a, b in there]
+
+
 def compared(texts: DataFrame, pairs: DataFrame, least: int, similarity: float) -> DataFrame:
     """The pairs (``head``, ``key``) that share passages, with the passages in each
     as spans of shingles.
@@ -256,9 +329,6 @@ def compared(texts: DataFrame, pairs: DataFrame, least: int, similarity: float)
     sent = texts.join(dealt.unionByName(heads), "key")
     span = "array<struct<first:int,end:int>>"
 
-    def spans(own: np.ndarray, other: np.ndarray) -> list[dict]:
-        return [{"first": a, "end": b} for a, b in shared_stretches(own, other, least, similarity)]
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         head = np.empty(0, np.uint64)
         for batch in batches:
@@ -269,8 +339,10 @@ def compared(texts: DataFrame, pairs: DataFrame, least: int, similarity: float)
                     own = shingles(raw)
                     if rank == 0:
                         head = own
-                    elif found := spans(own, head):
-                        rows.append({"head": name, "key": key, "in_head": spans(head, own), "in_key": found})
+                        continue
+                    in_key, in_head = passages_of_both(own, head, least, similarity)
+                    if in_key:
+                        rows.append({"head": name, "key": key, "in_head": in_head, "in_key": in_key})
                 yield pa.RecordBatch.from_pylist(rows, schema=arrow)
 
     schema = StructType.fromDDL(f"head bigint, key bigint, in_head {span}, in_key {span}")
@@ -306,8 +378,10 @@ def shared_passages(documents: DataFrame, *, doc_id: str = "doc_id", text: str =
     classes = connected_components(found.select(F.col("key").alias("src"), F.col("head").alias("dst")))
 
     # texts that met but are in different classes so far: those outside the largest class there against all others
-    own = points.join(met, "point").join(classes.select(F.col("node").alias("key"), F.col("head").alias("class")), "key", "left") \
-        .withColumn("class", F.coalesce("class", "key"))
+    own = with_class(points.join(met, "point"), classes)
+    mixed = own.groupBy("point").agg(F.min("class").alias("a"), F.max("class").alias("b")).where("a != b").select("point")
+    split = stored(split_points(texts, own.join(mixed, "point"), least), "points")
+    own = with_class(split, classes)
     largest = (own.groupBy("point", "class").count().groupBy("point")
                .agg(F.max_by("class", F.struct("count", "class")).alias("main"), F.count("*").alias("classes")).where("classes > 1"))
     apart = own.join(largest, "point").where("class != main").select("point", F.col("key").alias("one"), F.col("class").alias("its"))
@@ -329,6 +403,12 @@ def shared_passages(documents: DataFrame, *, doc_id: str = "doc_id", text: str =
     return marked.join(first, "head").select(F.col("doc_id").alias(doc_id), "class_id", F.size("passages").cast("bigint").alias("n_links"), "passages")
 
 
+def with_class(points: DataFrame, classes: DataFrame) -> DataFrame:
+    """``points`` with the ``class`` of each text, its own key if it is in none."""
+    return (points.join(classes.select(F.col("node").alias("key"), F.col("head").alias("class")), "key", "left")
+            .withColumn("class", F.coalesce("class", "key")))
+
+
 def merged_spans(spans: Column) -> Column:
     """The union of (start, end) spans, in order."""
     empty = F.array().cast("array<struct<start:bigint,end:bigint>>")

@@ -4,7 +4,7 @@ import random
 
 import numpy as np
 
-from routeflow.llm.passages import SHINGLE, cells, compact_windows, meeting_points, shared_passages, shared_stretch, shingles
+from routeflow.llm.passages import SHINGLE, cells, compact_windows, meeting_points, shared_passages, shared_stretch, shingles, split_points
 
 
 def text(rng, n):
@@ -38,17 +38,40 @@ def test_similar_passages_have_a_meeting_point(spark):
         words = text(rng, 50).split()
         other = [*words[:25], "changed", *words[26:]]  # 41 of 51 shingles are equal
         for n, own in enumerate((words, other)):
-            signature, seed, _, first, end = cells([" ".join([text(rng, 100), *own, text(rng, 100)]).encode()], 46)
-            rows += [(s, f, i + n, a, b) for s, f, a, b in zip(*(c.tolist() for c in (signature, seed, first, end)))]
-    frame = spark.createDataFrame(rows, "signature long, seed byte, key long, first int, end int")
+            signature, seed, _, *places = cells([" ".join([text(rng, 100), *own, text(rng, 100)]).encode()], 46)
+            rows += [(s, f, i + n, *own) for s, f, *own in zip(*(c.tolist() for c in (signature, seed, *places)))]
+    frame = spark.createDataFrame(rows, "signature long, seed byte, key long, first int, centre int, end int")
     points = {}
-    for point, key in meeting_points(frame, 46).collect():
+    for point, key, _ in meeting_points(frame, 46).collect():
         points.setdefault(point, set()).add(key)
     met = {tuple(sorted(keys)) for keys in points.values() if len(keys) > 1}
     assert all(b == a + 1 and a % 2 == 0 for a, b in met)
     assert len(met) >= 0.87 * 500  # 0.896 expected at a similarity of 0.8
 
 
+def test_split_points_keep_changed_passages_and_drop_common_lines(spark):
+    """Texts with one point in common: pairs that share a passage around it, with one
+    word changed anywhere, and many that share a line of ten words only."""
+    rng, texts, points = random.Random(9), [], []
+    for at in range(0, 50, 3):  # the changed word
+        for middle in (0, 20, 45):  # the point within the passage
+            words = text(rng, 50).split()
+            if middle <= at < middle + SHINGLE:
+                continue  # the point itself would be lost
+            for own in (words, [*words[:at], "changed", *words[at + 1:]]):
+                points.append((len(texts) // 2, len(texts), 30 + middle))
+                texts.append(" ".join([text(rng, 30), *own, text(rng, 30)]))
+    pairs, line = len(texts), text(rng, 10)
+    for _ in range(100):
+        points.append((-1, len(texts), 33))
+        texts.append(" ".join([text(rng, 30), line, text(rng, 60)]))
+    met = {}
+    for point, key in split_points(spark.createDataFrame(list(enumerate(texts)), "key long, text string"),
+                                   spark.createDataFrame(points, "point long, key long, at int"), 46).collect():
+        met.setdefault(point, set()).add(key)
+    assert {tuple(sorted(keys)) for keys in met.values() if len(keys) > 1} == {(i, i + 1) for i in range(0, pairs, 2)}
+
+
 def test_stretches_are_verified():
     rng = random.Random(2)
     shared = text(rng, 60)
