@@ -207,7 +207,7 @@ def split_points(texts: DataFrame, points: DataFrame, least: int) -> DataFrame:
                     yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(np.full(len(found), key.as_py()))],
                                                      names=["point", "key"])
 
-    places = points.groupBy("key").agg(F.collect_list(F.struct("point", "at")).alias("places"))
+    places = stored(points.groupBy("key").agg(F.collect_list(F.struct("point", "at")).alias("places")), "places")
     return texts.join(places, "key").select("key", "places", "text").mapInArrow(each, "point bigint, key bigint")
 
 
@@ -326,7 +326,7 @@ def compared(texts: DataFrame, pairs: DataFrame, least: int, similarity: float)
     dealt = pairs.join(parts, "head").select("head", "key", F.pmod(F.xxhash64("key"), "parts").alias("part"), F.lit(1).alias("rank"))
     heads = parts.select("head", F.col("head").alias("key"), F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("parts") - 1)).alias("part"),
                          F.lit(0).alias("rank"))
-    sent = texts.join(dealt.unionByName(heads), "key")
+    sent = texts.join(stored(dealt.unionByName(heads), "dealt"), "key")
     span = "array<struct<first:int,end:int>>"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -366,7 +366,8 @@ def shared_passages(documents: DataFrame, *, doc_id: str = "doc_id", text: str =
     rows = documents.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), F.xxhash64(F.col(text)).alias("key"))
     least = words - SHINGLE + 1
     ids = rows.select("doc_id", "key", F.octet_length("text").alias("size"))
-    repeated = cut_lineage(ids.groupBy("key").count().where("count > 1").select("key"))
+    # tables joined with the texts are stored, so that Spark knows their size: while small, they spare the texts a shuffle
+    repeated = stored(ids.groupBy("key").count().where("count > 1").select("key"), "repeated")
     texts = rows.select("text", "key")  # each different text once
     texts = texts.join(repeated, "key", "left_anti").unionByName(texts.join(repeated, "key", "left_semi").dropDuplicates(["key"]))
     every = stored(corpus_cells(texts, least), "cells")
