@@ -376,12 +376,12 @@ def shared_passages(documents: DataFrame, *, doc_id: str = "doc_id", text: str =
     met = cut_lineage(points.groupBy("point").agg(F.min("key").alias("head"), F.max("key").alias("last")).where("head != last").drop("last"))
     pairs = stored(points.join(met, "point").where("key != head").select("head", "key").distinct(), "pairs")
     found = stored(compared(texts, pairs, least, similarity), "links")
-    classes = connected_components(found.select(F.col("key").alias("src"), F.col("head").alias("dst")))
+    classes = stored(connected_components(found.select(F.col("key").alias("src"), F.col("head").alias("dst"))), "classes")
 
     # texts that met but are in different classes so far: those outside the largest class there against all others
-    own = with_class(points.join(met, "point"), classes)
-    mixed = own.groupBy("point").agg(F.min("class").alias("a"), F.max("class").alias("b")).where("a != b").select("point")
-    split = stored(split_points(texts, own.join(mixed, "point"), least), "points")
+    mixed = (with_class(points, classes).groupBy("point").agg(F.min("class").alias("a"), F.max("class").alias("b"))
+             .where("a != b").select("point"))
+    split = stored(split_points(texts, points.join(stored(mixed, "mixed"), "point"), least), "points")
     own = with_class(split, classes)
     largest = (own.groupBy("point", "class").count().groupBy("point")
                .agg(F.max_by("class", F.struct("count", "class")).alias("main"), F.count("*").alias("classes")).where("classes > 1"))
