@@ -383,6 +383,10 @@ def shared_passages(documents: DataFrame, *, doc_id: str = "doc_id", text: str =
              .where("a != b").select("point"))
     split = stored(split_points(texts, points.join(stored(mixed, "mixed"), "point"), least), "points")
     own = with_class(split, classes)
+    # copies meet at many points: of those where the same texts meet, one is enough
+    same = own.groupBy("point").agg(F.min("class").alias("a"), F.max("class").alias("b"), F.count("*").alias("n"),
+                                    *[F.bit_xor(F.xxhash64("key", F.lit(i))).alias(f"set{i}") for i in (1, 2)])
+    own = stored(own.join(same.where("a != b").groupBy("n", "set1", "set2").agg(F.min("point").alias("point")).select("point"), "point"), "apart")
     largest = (own.groupBy("point", "class").count().groupBy("point")
                .agg(F.max_by("class", F.struct("count", "class")).alias("main"), F.count("*").alias("classes")).where("classes > 1"))
     apart = own.join(largest, "point").where("class != main").select("point", F.col("key").alias("one"), F.col("class").alias("its"))
