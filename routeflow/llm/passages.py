@@ -13,7 +13,8 @@ At a meeting point every text is compared with one of them only, so that copies
 cost one comparison each. Where texts turn out to be in different classes, the point
 is split by the words on either side of it: a line that many texts have in common
 falls apart there, while a passage keeps some of its neighbourhood whatever word of
-it is changed. Texts of different classes that still meet are compared as well.
+it is changed. Texts of different classes that still meet are compared with one text
+of every other class there.
 """
 
 from __future__ import annotations
@@ -128,11 +129,11 @@ def meeting_points(hits: DataFrame, least: int) -> DataFrame:
                end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         found, at = [np.empty(0, np.uint64)], [np.empty(0, np.int32)]
         # cells are in order of their start, so partners of each follow it until one starts too late
-        ahead = np.searchsorted(first, end - least, side="right")
+        ahead = np.minimum(np.searchsorted(first, end - least, side="right"), np.searchsorted(first, centre, side="right"))
         for step in range(1, int((ahead - np.arange(len(first))).max(initial=0))):
             i = np.flatnonzero(np.arange(len(first)) + step < ahead)
             j = i + step
-            both = (np.minimum(end[i], end[j]) - first[j] >= least) & (seed[i] != seed[j])
+            both = (np.minimum(end[i], end[j]) - first[j] >= least) & (seed[i] != seed[j]) & (centre[j] < end[i])
             i, j = i[both], j[both]
             low, high = np.minimum(signature[i], signature[j]), np.maximum(signature[i], signature[j])
             found.append((low * np.uint64(0xD6E8FEB86659FD93)) ^ (high >> np.uint64(7)) ^ high << np.uint64(9))
@@ -171,31 +172,40 @@ def meeting_points(hits: DataFrame, least: int) -> DataFrame:
 
 def split_points(texts: DataFrame, points: DataFrame, least: int) -> DataFrame:
     """``points`` (``point``, ``key``, ``at``) split by their neighbourhood: one
-    ``point`` and ``key`` for each of three runs of shingles on either side.
+    ``point`` and ``key`` for each choice of two in four blocks of shingles around it.
 
-    A passage of ``least`` shingles around a point reaches over all three runs of
-    one side at least, and a changed word spoils no more than two of them. The runs
-    keep away from the point itself, so a short line in common is not enough.
+    A passage of ``least`` shingles around a point reaches over four blocks in a row at
+    least, and a changed word spoils no more than two, side by side. So texts with such
+    a passage in common meet again, while those that share a line of half its length do
+    not. The blocks beyond the changed word may be one further on, for a word put in.
     """
-    reach = least // 2
-    run = max(1, (reach - SHINGLE) // 3)
-    ahead = [reach + 1 - run * i for i in (3, 2, 1)]
-    starts = [*ahead, *(1 - run - a for a in ahead)]
+    size = max(1, (least + 1) // 5)
+    # (start, end) of the blocks on either side of those left out
+    sides = {((a, a + 1), (a + 3, a + 4)) for a in range(-4, 1)} | {((a, a + 2),) * 2 for a in range(-4, 3)}
+    odd = 0xD6E8FEB86659FD93
 
     def split(own: np.ndarray, point: np.ndarray, at: np.ndarray) -> np.ndarray:
-        runs = np.zeros(max(0, len(own) - run + 1), np.uint64)
-        for j in range(run):
-            runs = (runs ^ own[j:j + len(runs)]) * np.uint64(0xD6E8FEB86659FD93)
-            runs ^= runs >> np.uint64(32)
+        power, inverse = (np.cumprod(np.full(len(own) + 1, x, np.uint64)) for x in (odd, pow(odd, -1, 1 << 64)))
+        total = np.concatenate((np.zeros(1, np.uint64), np.cumsum(own * power[:-1])))
         order = np.argsort(own, kind="stable")  # a shingle may recur: each place counts
         low, high = (np.searchsorted(own[order], own[at], side=side) for side in ("left", "right"))
         many = high - low
         place = order[np.arange(many.sum()) + np.repeat(low - np.cumsum(many) + many, many)]
         point, found = np.repeat(point, many), []
-        for start in starts:
-            inside = (place + start >= 0) & (place + start < len(runs))
-            mixed = (point[inside] + np.uint64(start % (1 << 32))) * np.uint64(0xFF51AFD7ED558CCD) ^ runs[place[inside] + start]
-            found.append(mixed * np.uint64(0x9FB21C651E98DF25))
+
+        def run(start: np.ndarray, end: np.ndarray) -> np.ndarray:
+            """A hash of the shingles from start to end, wherever they stand."""
+            return (total[end] - total[start]) * inverse[start]
+
+        for number, (before, after) in enumerate(sorted(sides)):
+            for more in (0, 1) if before != after else (0,):
+                ahead = more if after[0] > 0 else 0  # the part without the point moves
+                a, b, c, d = (place + size * x for x in (*before, *after))
+                a, b, c, d = a - more + ahead, b - more + ahead, c + ahead, d + ahead
+                inside = (a >= 0) & (d <= len(own))
+                mixed = (run(a[inside], b[inside]) ^ point[inside]) * np.uint64(0xFF51AFD7ED558CCD)
+                mixed ^= mixed >> np.uint64(32)
+                found.append((mixed + run(c[inside], d[inside]) + np.uint64(number)) * np.uint64(0x9FB21C651E98DF25))
         return np.unique(np.concatenate(found))
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -378,20 +388,16 @@ def shared_passages(documents: DataFrame, *, doc_id: str = "doc_id", text: str =
     found = stored(compared(texts, pairs, least, similarity), "links")
     classes = stored(connected_components(found.select(F.col("key").alias("src"), F.col("head").alias("dst"))), "classes")
 
-    # texts that met but are in different classes so far: those outside the largest class there against all others
+    # texts that met but are in different classes so far
     mixed = (with_class(points, classes).groupBy("point").agg(F.min("class").alias("a"), F.max("class").alias("b"))
              .where("a != b").select("point"))
-    split = stored(split_points(texts, points.join(stored(mixed, "mixed"), "point"), least), "points")
+    split = stored(split_points(texts, points.join(stored(mixed, "mixed"), "point", "left_semi"), least), "points")
+    # where they still meet, each is compared with one text of every other class there
     own = with_class(split, classes)
-    # copies meet at many points: of those where the same texts meet, one is enough
-    same = own.groupBy("point").agg(F.min("class").alias("a"), F.max("class").alias("b"), F.count("*").alias("n"),
-                                    *[F.bit_xor(F.xxhash64("key", F.lit(i))).alias(f"set{i}") for i in (1, 2)])
-    own = stored(own.join(same.where("a != b").groupBy("n", "set1", "set2").agg(F.min("point").alias("point")).select("point"), "point"), "apart")
-    largest = (own.groupBy("point", "class").count().groupBy("point")
-               .agg(F.max_by("class", F.struct("count", "class")).alias("main"), F.count("*").alias("classes")).where("classes > 1"))
-    apart = own.join(largest, "point").where("class != main").select("point", F.col("key").alias("one"), F.col("class").alias("its"))
-    more = (own.join(apart, "point").where("class != its")
-            .select(F.least("one", "key").alias("head"), F.greatest("one", "key").alias("key")).distinct()
+    still = own.groupBy("point").agg(F.min("class").alias("a"), F.max("class").alias("b")).where("a != b").select("point")
+    heads = stored(own.join(still, "point", "left_semi").groupBy("point", F.col("class").alias("its")).agg(F.min("key").alias("head")), "heads")
+    more = (with_class(split.join(heads, "point"), classes).where("class != its")
+            .select(F.least("head", "key").alias("head"), F.greatest("head", "key").alias("key")).distinct()
             .join(pairs, ["head", "key"], "left_anti"))
     more = stored(more, "pairs")
     found = found.unionByName(stored(compared(texts, more, least, similarity), "links"))

@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 
+from routeflow.llm import passages
 from routeflow.llm.passages import SHINGLE, cells, compact_windows, meeting_points, shared_passages, shared_stretch, shingles, split_points
 
 
@@ -49,6 +50,31 @@ def test_similar_passages_have_a_meeting_point(spark):
     assert len(met) >= 0.87 * 500  # 0.896 expected at a similarity of 0.8
 
 
+def test_cells_without_a_common_passage_do_not_meet(spark):
+    """The least shingle of one cell lies outside the other: no passage has both as its least."""
+    rows = [(1, 0, 7, 0, 5, 80), (2, 1, 7, 20, 60, 100), (1, 0, 8, 0, 40, 80), (2, 1, 8, 20, 60, 100)]
+    frame = spark.createDataFrame(rows, "signature long, seed byte, key long, first int, centre int, end int")
+    assert [r.key for r in meeting_points(frame, 46).collect()] == [8]
+
+
+def test_comparisons_grow_with_the_number_of_texts(spark, monkeypatch):
+    """Two groups of copies that share a line too short for a passage."""
+    rng, sizes, compared = random.Random(10), [], passages.compared
+
+    def counted(texts, pairs, *rest):
+        sizes.append(pairs.count())
+        return compared(texts, pairs, *rest)
+
+    monkeypatch.setattr(passages, "compared", counted)
+    line, rows = text(rng, 40), []
+    for group in range(2):
+        before, after = text(rng, 60), text(rng, 60)
+        rows += [(40 * group + i, f"{before} {line} {after} copy{i}") for i in range(40)]
+    got = shared_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.class_id for r in got} == {i: i // 40 * 40 for i in range(80)}
+    assert 0 < sizes[1] and sum(sizes) <= 4 * len(rows)
+
+
 def test_split_points_keep_changed_passages_and_drop_common_lines(spark):
     """Texts with one point in common: pairs that share a passage around it, with one
     word changed anywhere, and many that share a line of ten words only."""
