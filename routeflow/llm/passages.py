@@ -12,9 +12,9 @@ on the shingles themselves. Short common phrases rarely give a meeting point.
 At a meeting point every text is compared with one of them only, so that copies
 cost one comparison each. Where texts turn out to be in different classes, the point
 is split by the words on either side of it: a line that many texts have in common
-falls apart there, while a passage keeps some of its neighbourhood whatever word of
-it is changed. Texts of different classes that still meet are compared with one text
-of every other class there.
+falls apart there, while a passage keeps most of its neighbourhood whatever word of
+it is changed. Where texts of different classes still meet, one text of each class is
+compared with one text of the first, so comparisons grow with the number of texts.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -38,6 +38,9 @@ BLOCK = 4096  # shingles of one tree; trees of a long text overlap by two passag
 # Passages at a similarity of 0.8 agree under two or more of the three with a chance of 0.9.
 SEEDS = (0x2545F4914F6CDD1D, 0x9FB21C651E98DF25, 0xD1342543DE82EF95)
 MEMBERS = 512  # texts compared with one other in a task, about
+BLOCKS = 8  # parts of the least passage that tell its neighbourhood
+PLACES = 1 << 15  # points split at once
+ORDERS = 8  # texts that stand for a class in turn, at most
 CELL = "signature bigint, seed tinyint, key bigint, first int, centre int, end int"
 
 
@@ -171,54 +174,79 @@ def meeting_points(hits: DataFrame, least: int) -> DataFrame:
 
 
 def split_points(texts: DataFrame, points: DataFrame, least: int) -> DataFrame:
-    """``points`` (``point``, ``key``, ``at``) split by their neighbourhood: one
-    ``point`` and ``key`` for each choice of two in four blocks of shingles around it.
-
-    A passage of ``least`` shingles around a point reaches over four blocks in a row at
-    least, and a changed word spoils no more than two, side by side. So texts with such
-    a passage in common meet again, while those that share a line of half its length do
-    not. The blocks beyond the changed word may be one further on, for a word put in.
+    """The meeting points of each text (``key``, ``at`` and what else goes with the
+    key) split by their neighbourhood: a ``point`` for each way to leave out two
+    neighbours of ``BLOCKS`` blocks of shingles around it.
+
+    A passage of ``least`` shingles around a point reaches over that many blocks in a
+    row, and a changed word spoils no more than two, side by side. So texts with such
+    a passage in common meet again, while those that share a line of less than six
+    tenths of its length do not. The blocks beyond the changed word may be one or two
+    further on, for words put in.
     """
-    size = max(1, (least + 1) // 5)
+    size = max(1, (least + 1) // (BLOCKS + 1))
     # (start, end) of the blocks on either side of those left out
-    sides = {((a, a + 1), (a + 3, a + 4)) for a in range(-4, 1)} | {((a, a + 2),) * 2 for a in range(-4, 3)}
+    sides = {((a, a + i), (a + i + 2, a + BLOCKS)) for a in range(-BLOCKS, 1) for i in range(1, BLOCKS - 2)}
+    sides |= {((a, a + BLOCKS - 2),) * 2 for a in range(-BLOCKS, 3)}
     odd = 0xD6E8FEB86659FD93
+    named = [c for c in points.columns if c not in ("point", "at")]
 
-    def split(own: np.ndarray, point: np.ndarray, at: np.ndarray) -> np.ndarray:
-        power, inverse = (np.cumprod(np.full(len(own) + 1, x, np.uint64)) for x in (odd, pow(odd, -1, 1 << 64)))
-        total = np.concatenate((np.zeros(1, np.uint64), np.cumsum(own * power[:-1])))
-        order = np.argsort(own, kind="stable")  # a shingle may recur: each place counts
-        low, high = (np.searchsorted(own[order], own[at], side=side) for side in ("left", "right"))
-        many = high - low
-        place = order[np.arange(many.sum()) + np.repeat(low - np.cumsum(many) + many, many)]
-        point, found = np.repeat(point, many), []
+    def split(every: np.ndarray, sums: np.ndarray, back: np.ndarray, place: np.ndarray, low: np.ndarray,
+              high: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Points around some places, and the text of each, which goes from low to high."""
+        found, owner = [], []
 
         def run(start: np.ndarray, end: np.ndarray) -> np.ndarray:
             """A hash of the shingles from start to end, wherever they stand."""
-            return (total[end] - total[start]) * inverse[start]
+            return (sums[end] - sums[start]) * back[start]
 
         for number, (before, after) in enumerate(sorted(sides)):
-            for more in (0, 1) if before != after else (0,):
+            for more in (0, 1, 2) if before != after else (0,):
                 ahead = more if after[0] > 0 else 0  # the part without the point moves
                 a, b, c, d = (place + size * x for x in (*before, *after))
                 a, b, c, d = a - more + ahead, b - more + ahead, c + ahead, d + ahead
-                inside = (a >= 0) & (d <= len(own))
-                mixed = (run(a[inside], b[inside]) ^ point[inside]) * np.uint64(0xFF51AFD7ED558CCD)
+                inside = (a >= low) & (d <= high)
+                mixed = (run(a[inside], b[inside]) ^ every[place[inside]]) * np.uint64(0xFF51AFD7ED558CCD)
                 mixed ^= mixed >> np.uint64(32)
                 found.append((mixed + run(c[inside], d[inside]) + np.uint64(number)) * np.uint64(0x9FB21C651E98DF25))
-        return np.unique(np.concatenate(found))
+                owner.append(text[inside])
+        point, owner = np.concatenate(found), np.concatenate(owner)
+        _, own = np.unique(point ^ owner.astype(np.uint64) * np.uint64(odd), return_index=True)
+        return point[own], owner[own]
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
-                for key, places, raw in zip(part.column("key"), part.column("places"), raw_texts(part, "text"), strict=True):
-                    point, at = (places.values.field(c).to_numpy() for c in ("point", "at"))
-                    found = split(shingles(raw), point.view(np.uint64), at)
-                    yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(np.full(len(found), key.as_py()))],
-                                                     names=["point", "key"])
-
-    places = stored(points.groupBy("key").agg(F.collect_list(F.struct("point", "at")).alias("places")), "places")
-    return texts.join(places, "key").select("key", "places", "text").mapInArrow(each, "point bigint, key bigint")
+                own = [shingles(raw) for raw in raw_texts(part, "text")]
+                ends = np.cumsum([len(x) for x in own])
+                every = np.concatenate(own)
+                power, back = (np.cumprod(np.full(len(every) + 1, x, np.uint64)) for x in (odd, pow(odd, -1, 1 << 64)))
+                sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(every * power[:-1])))
+                # a shingle may recur: each place counts
+                places = [np.flatnonzero(np.isin(x, x[at.values.to_numpy()])) for x, at in zip(own, part.column("places"), strict=True)]
+                text = np.repeat(np.arange(len(own)), [len(x) for x in places])
+                low = (ends - [len(x) for x in own])[text]
+                place = np.concatenate(places) + low
+                for i in range(0, len(place), PLACES):
+                    now = slice(i, i + PLACES)
+                    point, owner = split(every, sums, back, place[now], low[now], ends[text[now]], text[now])
+                    yield pa.RecordBatch.from_arrays([pa.array(point.view(np.int64)), *(part.column(c).take(pa.array(owner)) for c in named)],
+                                                     names=["point", *named])
+
+    places = stored(points.groupBy(*named).agg(F.collect_set("at").alias("places")), "places")
+    return (texts.join(places, "key").select(*named, "places", "text")
+            .mapInArrow(each, ", ".join(["point bigint", *(f"{c} bigint" for c in named)])))
+
+
+def pairs_of_classes(points: DataFrame) -> DataFrame:
+    """Where texts of several classes have a ``point`` in common, one text of each class
+    (``key``) with one text of the first (``head``). Who stands for a class differs
+    between points, as a text may be like some texts of a class only."""
+    there = Window.partitionBy("point").orderBy("class", F.xxhash64("key", F.pmod("point", F.lit(ORDERS))))
+    return (points.select("key", "class", F.first("key").over(there).alias("head"), F.first("class").over(there).alias("its"),
+                          F.lag("class").over(there).alias("before"))
+            .where("class != its and class != before")
+            .select(F.least("head", "key").alias("head"), F.greatest("head", "key").alias("key")).distinct())
 
 
 def widest(met: np.ndarray, cost: float, least: int) -> tuple[int, int] | None:
@@ -389,16 +417,10 @@ def shared_passages(documents: DataFrame, *, doc_id: str = "doc_id", text: str =
     classes = stored(connected_components(found.select(F.col("key").alias("src"), F.col("head").alias("dst"))), "classes")
 
     # texts that met but are in different classes so far
-    mixed = (with_class(points, classes).groupBy("point").agg(F.min("class").alias("a"), F.max("class").alias("b"))
-             .where("a != b").select("point"))
-    split = stored(split_points(texts, points.join(stored(mixed, "mixed"), "point", "left_semi"), least), "points")
-    # where they still meet, each is compared with one text of every other class there
-    own = with_class(split, classes)
-    still = own.groupBy("point").agg(F.min("class").alias("a"), F.max("class").alias("b")).where("a != b").select("point")
-    heads = stored(own.join(still, "point", "left_semi").groupBy("point", F.col("class").alias("its")).agg(F.min("key").alias("head")), "heads")
-    more = (with_class(split.join(heads, "point"), classes).where("class != its")
-            .select(F.least("head", "key").alias("head"), F.greatest("head", "key").alias("key")).distinct()
-            .join(pairs, ["head", "key"], "left_anti"))
+    known = with_class(points, classes)
+    mixed = known.groupBy("point").agg(F.min("class").alias("a"), F.max("class").alias("b")).where("a != b").select("point")
+    split = split_points(texts, known.join(stored(mixed, "mixed"), "point", "left_semi"), least)
+    more = pairs_of_classes(split).join(pairs, ["head", "key"], "left_anti")
     more = stored(more, "pairs")
     found = found.unionByName(stored(compared(texts, more, least, similarity), "links"))
     classes = connected_components(found.select(F.col("key").alias("src"), F.col("head").alias("dst")))

@@ -75,6 +75,21 @@ def test_comparisons_grow_with_the_number_of_texts(spark, monkeypatch):
     assert 0 < sizes[1] and sum(sizes) <= 4 * len(rows)
 
 
+def test_a_common_line_does_not_compare_all_texts(spark, monkeypatch):
+    """Texts that share a line too short for a passage, and nothing else."""
+    rng, sizes, compared = random.Random(12), [], passages.compared
+
+    def counted(texts, pairs, *rest):
+        sizes.append(pairs.count())
+        return compared(texts, pairs, *rest)
+
+    monkeypatch.setattr(passages, "compared", counted)
+    line = text(rng, 40)
+    rows = [(i, f"{text(rng, 60)} {line} {text(rng, 60)}") for i in range(80)]
+    assert shared_passages(spark.createDataFrame(rows, "doc_id long, text string")).count() == 0
+    assert len(rows) - 1 <= sum(sizes) <= 4 * len(rows)  # of 3160 pairs
+
+
 def test_split_points_keep_changed_passages_and_drop_common_lines(spark):
     """Texts with one point in common: pairs that share a passage around it, with one
     word changed anywhere, and many that share a line of ten words only."""
