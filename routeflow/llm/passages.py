@@ -41,6 +41,8 @@ MEMBERS = 512  # texts compared with one other in a task, about
 BLOCKS = 8  # parts of the least passage that tell its neighbourhood
 PLACES = 1 << 15  # points split at once
 ORDERS = 8  # texts that stand for a class in turn, at most
+KEY_BITS = 1 << 26  # of the bitmap that tells which texts take part in a join: 8 MB at most
+MAP_BITS = 1 << 15  # of one row of it
 CELL = "signature bigint, seed tinyint, key bigint, first int, centre int, end int"
 
 
@@ -238,6 +240,20 @@ def split_points(texts: DataFrame, points: DataFrame, least: int) -> DataFrame:
             .mapInArrow(each, ", ".join(["point bigint", *(f"{c} bigint" for c in named)])))
 
 
+def narrowed(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The ``rows`` whose ``key`` is among ``keys``, and a few others.
+
+    A bitmap of bounded size tells them, so a join with ``keys`` does not shuffle
+    the texts that have no part in it."""
+    place = F.pmod(F.col("key"), F.lit(KEY_BITS))
+    maps = (keys.select(F.floor(place / MAP_BITS).alias("map"), (place % MAP_BITS).alias("bit"))
+            .groupBy("map").agg(F.bitmap_construct_agg("bit").alias("bits")))
+    bit = (place % MAP_BITS).cast("int")
+    byte = F.conv(F.hex(F.substring("bits", F.floor(bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return (rows.join(F.broadcast(maps), F.floor(place / MAP_BITS) == F.col("map"))
+            .where(F.getbit(byte, bit % 8) == 1).select(*rows.columns))
+
+
 def pairs_of_classes(points: DataFrame) -> DataFrame:
     """Where texts of several classes have a ``point`` in common, one text of each class
     (``key``) with one text of the first (``head``). Who stands for a class differs
@@ -406,23 +422,26 @@ def shared_passages(documents: DataFrame, *, doc_id: str = "doc_id", text: str =
     ids = rows.select("doc_id", "key", F.octet_length("text").alias("size"))
     # tables joined with the texts are stored, so that Spark knows their size: while small, they spare the texts a shuffle
     repeated = stored(ids.groupBy("key").count().where("count > 1").select("key"), "repeated")
-    texts = rows.select("text", "key")  # each different text once
-    texts = texts.join(repeated, "key", "left_anti").unionByName(texts.join(repeated, "key", "left_semi").dropDuplicates(["key"]))
-    every = stored(corpus_cells(texts, least), "cells")
-    common = every.groupBy("signature").agg(F.min("key").alias("a"), F.max("key").alias("b")).where("a != b").select("signature")
-    points = stored(meeting_points(every.join(common, "signature"), least), "points")
-    met = cut_lineage(points.groupBy("point").agg(F.min("key").alias("head"), F.max("key").alias("last")).where("head != last").drop("last"))
-    pairs = stored(points.join(met, "point").where("key != head").select("head", "key").distinct(), "pairs")
-    found = stored(compared(texts, pairs, least, similarity), "links")
+
+    def different(texts: DataFrame) -> DataFrame:
+        """Each different text once."""
+        return texts.join(repeated, "key", "left_anti").unionByName(texts.join(repeated, "key", "left_semi").dropDuplicates(["key"]))
+
+    texts = rows.select("text", "key")
+    every = stored(corpus_cells(different(texts), least), "cells")
+    points = meeting_points(of_several(every, "signature", "key"), least)
+    met = stored(met_texts(points), "points")
+    pairs = stored(met.select("head", "key").distinct(), "pairs")
+    found = stored(compared(different(narrowed(texts, both_keys(pairs))), pairs, least, similarity), "links")
     classes = stored(connected_components(found.select(F.col("key").alias("src"), F.col("head").alias("dst"))), "classes")
 
-    # texts that met but are in different classes so far
-    known = with_class(points, classes)
-    mixed = known.groupBy("point").agg(F.min("class").alias("a"), F.max("class").alias("b")).where("a != b").select("point")
-    split = split_points(texts, known.join(stored(mixed, "mixed"), "point", "left_semi"), least)
+    # texts that met but were not compared with each other, and are in different classes so far
+    known = with_class(met.where("crowded").select("point", "key", "at"), classes)
+    mixed = stored(of_several(known, "point", "class"), "mixed")
+    split = split_points(different(narrowed(texts, mixed)), mixed, least)
     more = pairs_of_classes(split).join(pairs, ["head", "key"], "left_anti")
     more = stored(more, "pairs")
-    found = found.unionByName(stored(compared(texts, more, least, similarity), "links"))
+    found = found.unionByName(stored(compared(different(narrowed(texts, both_keys(more))), more, least, similarity), "links"))
     classes = connected_components(found.select(F.col("key").alias("src"), F.col("head").alias("dst")))
 
     whole = every.join(repeated, "key", "left_semi").groupBy("key").agg(F.lit(0).alias("first"), F.max("end").alias("end"))
@@ -436,6 +455,27 @@ def shared_passages(documents: DataFrame, *, doc_id: str = "doc_id", text: str =
     return marked.join(first, "head").select(F.col("doc_id").alias(doc_id), "class_id", F.size("passages").cast("bigint").alias("n_links"), "passages")
 
 
+def of_several(rows: DataFrame, group: str, value: str) -> DataFrame:
+    """The rows of each ``group`` that has more than one ``value``."""
+    there = Window.partitionBy(group)
+    return (rows.select("*", F.min(value).over(there).alias("least"), F.max(value).over(there).alias("most"))
+            .where("least != most").drop("least", "most"))
+
+
+def met_texts(points: DataFrame) -> DataFrame:
+    """Every text at a ``point`` but the first, which is its ``head`` there. A point
+    is ``crowded`` if that leaves several, which a comparison with the head does
+    not compare with each other."""
+    there = Window.partitionBy("point")
+    return (points.select("*", F.min("key").over(there).alias("head"), F.max("key").over(there).alias("last")).where("key != head")
+            .select("point", "key", "at", "head", (F.min("key").over(there) != F.col("last")).alias("crowded")))
+
+
+def both_keys(pairs: DataFrame) -> DataFrame:
+    """The ``key`` of every text in the pairs."""
+    return pairs.select("key").unionByName(pairs.select(F.col("head").alias("key")))
+
+
 def with_class(points: DataFrame, classes: DataFrame) -> DataFrame:
     """``points`` with the ``class`` of each text, its own key if it is in none."""
     return (points.join(classes.select(F.col("node").alias("key"), F.col("head").alias("class")), "key", "left")

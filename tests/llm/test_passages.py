@@ -5,7 +5,18 @@ import random
 import numpy as np
 
 from routeflow.llm import passages
-from routeflow.llm.passages import SHINGLE, cells, compact_windows, meeting_points, shared_passages, shared_stretch, shingles, split_points
+from routeflow.llm.passages import (
+    SHINGLE,
+    cells,
+    compact_windows,
+    meeting_points,
+    met_texts,
+    narrowed,
+    shared_passages,
+    shared_stretch,
+    shingles,
+    split_points,
+)
 
 
 def text(rng, n):
@@ -90,6 +101,37 @@ def test_a_common_line_does_not_compare_all_texts(spark, monkeypatch):
     assert len(rows) - 1 <= sum(sizes) <= 4 * len(rows)  # of 3160 pairs
 
 
+def test_only_texts_that_met_are_sent_for_comparison(spark, monkeypatch):
+    rng, sent, compared = random.Random(13), [], passages.compared
+
+    def counted(texts, *rest):
+        sent.append(texts.count())
+        return compared(texts, *rest)
+
+    monkeypatch.setattr(passages, "compared", counted)
+    shared = text(rng, 60)
+    rows = [(i, text(rng, 100)) for i in range(60)] + [(100 + i, f"{text(rng, 20)} {shared}") for i in range(2)]
+    got = shared_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id for r in got} == {100, 101}
+    assert sent == [2, 0]
+
+
+def test_narrowed_rows_keep_every_key(spark):
+    keys = spark.range(0, 3000).selectExpr("xxhash64(id) as key")
+    rows = keys.union(spark.range(3000, 6000).selectExpr("xxhash64(id)")).selectExpr("key", "'x' as text")
+    got = narrowed(rows, keys)
+    assert got.columns == rows.columns
+    assert got.join(keys, "key").count() == 3000
+    assert got.count() <= 3010
+
+
+def test_points_of_two_texts_leave_nothing_to_compare(spark):
+    points = [(1, 7, 0), (1, 8, 0), (2, 7, 5), (2, 8, 5), (2, 9, 5), (3, 7, 9), (3, 7, 12), (4, 7, 1), (4, 8, 1), (4, 8, 3)]
+    got = met_texts(spark.createDataFrame(points, "point long, key long, at int")).collect()
+    assert sorted((r.point, r.key, r.head, r.crowded) for r in got) == [
+        (1, 8, 7, False), (2, 8, 7, True), (2, 9, 7, True), (4, 8, 7, False), (4, 8, 7, False)]
+
+
 def test_split_points_keep_changed_passages_and_drop_common_lines(spark):
     """Texts with one point in common: pairs that share a passage around it, with one
     word changed anywhere, and many that share a line of ten words only."""
