@@ -5,7 +5,9 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Iterator
+from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,6 +34,38 @@ def raw_texts(batch: pa.RecordBatch, column: str) -> list[bytes | None]:
     return batch.column(column).cast(pa.binary()).to_pylist()
 
 
+def packed(texts: DataFrame) -> DataFrame:
+    """``texts`` (``text`` and its ``key``) with each text compressed, for joins
+    that send texts to several places: zstd leaves about two thirds of what
+    Spark's own compression of a shuffle does. ``unpacked`` reads them."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch):
+                raw = [text or b"" for text in raw_texts(part, "text")]
+                text = pa.StructArray.from_arrays(
+                    [pa.array([len(x) for x in raw], pa.int32()),
+                     pa.array([pa.compress(x, codec="zstd", asbytes=True) for x in raw], pa.binary())], names=["size", "zstd"])
+                yield pa.RecordBatch.from_arrays([text, part.column("key")], names=["text", "key"])
+
+    return texts.select("text", "key").mapInArrow(run, "text struct<size:int,zstd:binary>, key bigint")
+
+
+def unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches with the bytes of their ``packed`` texts, cut where these
+    come to more than ``SLICE_BYTES``. Plain texts stay as they are."""
+    for batch in batches:
+        text = batch.column("text")
+        if not pa.types.is_struct(text.type):
+            yield batch
+            continue
+        size, zstd = (c.to_pylist() for c in text.flatten())
+        cuts = np.flatnonzero(np.diff(np.cumsum(size, dtype=np.int64) // SLICE_BYTES, prepend=0)).tolist()
+        for start, end in pairwise(dict.fromkeys([0, *cuts, len(size)])):
+            raw = [pa.decompress(x, n, codec="zstd", asbytes=True) if n else b"" for n, x in zip(size[start:end], zstd[start:end], strict=True)]
+            yield batch.slice(start, end - start).set_column(batch.schema.get_field_index("text"), "text", pa.array(raw, pa.binary()))
+
+
 def with_python_columns(df: DataFrame, fields: str,
                         compute: Callable[[pa.RecordBatch], dict[str, list]]) -> DataFrame:
     """``df`` with the columns of the DDL string ``fields`` added.

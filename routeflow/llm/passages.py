@@ -30,7 +30,7 @@ from pyspark.sql.types import StructType
 
 from routeflow.llm.components import connected_components
 from routeflow.llm.decontamination import FOLD
-from routeflow.llm.frames import cut_lineage, raw_texts, slices, stored
+from routeflow.llm.frames import cut_lineage, packed, raw_texts, slices, stored, unpacked, with_python_columns
 from routeflow.llm.repeats import string_hashes
 
 SHINGLE = 5
@@ -39,7 +39,7 @@ BLOCK = 4096  # shingles of one tree; trees of a long text overlap by two passag
 SEEDS = (0x2545F4914F6CDD1D, 0x9FB21C651E98DF25, 0xD1342543DE82EF95)
 MEMBERS = 512  # texts compared with one other in a task, about
 BLOCKS = 8  # parts of the least passage that tell its neighbourhood
-PLACES = 1 << 15  # points split at once
+PLACES = 1 << 12  # points split at once; each gives over a hundred, held in several arrays
 ORDERS = 8  # texts that stand for a class in turn, at most
 KEY_BITS = 1 << 26  # of the bitmap that tells which texts take part in a join: 8 MB at most
 MAP_BITS = 1 << 15  # of one row of it
@@ -175,33 +175,26 @@ def meeting_points(hits: DataFrame, least: int) -> DataFrame:
             .mapInArrow(run, "point bigint, key bigint, at int"))
 
 
-def split_points(texts: DataFrame, points: DataFrame, least: int) -> DataFrame:
-    """The meeting points of each text (``key``, ``at`` and what else goes with the
-    key) split by their neighbourhood: a ``point`` for each way to leave out two
-    neighbours of ``BLOCKS`` blocks of shingles around it.
-
-    A passage of ``least`` shingles around a point reaches over that many blocks in a
-    row, and a changed word spoils no more than two, side by side. So texts with such
-    a passage in common meet again, while those that share a line of less than six
-    tenths of its length do not. The blocks beyond the changed word may be one or two
-    further on, for words put in.
-    """
+def split_places(own: list[np.ndarray], at: list[np.ndarray], least: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Points around the places ``at`` of some texts' shingles, and the number of
+    the text of each, for ``PLACES`` places at a time. See ``split_points``."""
     size = max(1, (least + 1) // (BLOCKS + 1))
     # (start, end) of the blocks on either side of those left out
     sides = {((a, a + i), (a + i + 2, a + BLOCKS)) for a in range(-BLOCKS, 1) for i in range(1, BLOCKS - 2)}
     sides |= {((a, a + BLOCKS - 2),) * 2 for a in range(-BLOCKS, 3)}
     odd = 0xD6E8FEB86659FD93
-    named = [c for c in points.columns if c not in ("point", "at")]
+    ends = np.cumsum([len(x) for x in own])
+    every = np.concatenate(own)
+    power, back = (np.cumprod(np.full(len(every) + 1, x, np.uint64)) for x in (odd, pow(odd, -1, 1 << 64)))
+    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(every * power[:-1])))
 
-    def split(every: np.ndarray, sums: np.ndarray, back: np.ndarray, place: np.ndarray, low: np.ndarray,
-              high: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def run(start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """A hash of the shingles from start to end, wherever they stand."""
+        return (sums[end] - sums[start]) * back[start]
+
+    def split(place: np.ndarray, low: np.ndarray, high: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Points around some places, and the text of each, which goes from low to high."""
         found, owner = [], []
-
-        def run(start: np.ndarray, end: np.ndarray) -> np.ndarray:
-            """A hash of the shingles from start to end, wherever they stand."""
-            return (sums[end] - sums[start]) * back[start]
-
         for number, (before, after) in enumerate(sorted(sides)):
             for more in (0, 1, 2) if before != after else (0,):
                 ahead = more if after[0] > 0 else 0  # the part without the point moves
@@ -216,22 +209,34 @@ def split_points(texts: DataFrame, points: DataFrame, least: int) -> DataFrame:
         _, own = np.unique(point ^ owner.astype(np.uint64) * np.uint64(odd), return_index=True)
         return point[own], owner[own]
 
+    # a shingle may recur: each place counts
+    places = [np.flatnonzero(np.isin(x, x[i])) for x, i in zip(own, at, strict=True)]
+    text = np.repeat(np.arange(len(own)), [len(x) for x in places])
+    low = (ends - [len(x) for x in own])[text]
+    place = np.concatenate(places) + low
+    for i in range(0, len(place), PLACES):
+        now = slice(i, i + PLACES)
+        yield split(place[now], low[now], ends[text[now]], text[now])
+
+
+def split_points(texts: DataFrame, points: DataFrame, least: int) -> DataFrame:
+    """The meeting points of each text (``key``, ``at`` and what else goes with the
+    key) split by their neighbourhood: a ``point`` for each way to leave out two
+    neighbours of ``BLOCKS`` blocks of shingles around it.
+
+    A passage of ``least`` shingles around a point reaches over that many blocks in a
+    row, and a changed word spoils no more than two, side by side. So texts with such
+    a passage in common meet again, while those that share a line of less than six
+    tenths of its length do not. The blocks beyond the changed word may be one or two
+    further on, for words put in.
+    """
+    named = [c for c in points.columns if c not in ("point", "at")]
+
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
                 own = [shingles(raw) for raw in raw_texts(part, "text")]
-                ends = np.cumsum([len(x) for x in own])
-                every = np.concatenate(own)
-                power, back = (np.cumprod(np.full(len(every) + 1, x, np.uint64)) for x in (odd, pow(odd, -1, 1 << 64)))
-                sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(every * power[:-1])))
-                # a shingle may recur: each place counts
-                places = [np.flatnonzero(np.isin(x, x[at.values.to_numpy()])) for x, at in zip(own, part.column("places"), strict=True)]
-                text = np.repeat(np.arange(len(own)), [len(x) for x in places])
-                low = (ends - [len(x) for x in own])[text]
-                place = np.concatenate(places) + low
-                for i in range(0, len(place), PLACES):
-                    now = slice(i, i + PLACES)
-                    point, owner = split(every, sums, back, place[now], low[now], ends[text[now]], text[now])
+                for point, owner in split_places(own, [at.values.to_numpy() for at in part.column("places")], least):
                     yield pa.RecordBatch.from_arrays([pa.array(point.view(np.int64)), *(part.column(c).take(pa.array(owner)) for c in named)],
                                                      names=["point", *named])
 
@@ -385,7 +390,7 @@ def compared(texts: DataFrame, pairs: DataFrame, least: int, similarity: float)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         head = np.empty(0, np.uint64)
-        for batch in batches:
+        for batch in unpacked(batches):
             for part in slices(batch):
                 rows = []
                 for name, key, rank, raw in zip(*(part.column(c).to_pylist() for c in ("head", "key", "rank")),
@@ -428,11 +433,10 @@ def shared_passages(documents: DataFrame, *, doc_id: str = "doc_id", text: str =
         return texts.join(repeated, "key", "left_anti").unionByName(texts.join(repeated, "key", "left_semi").dropDuplicates(["key"]))
 
     texts = rows.select("text", "key")
-    every = stored(corpus_cells(different(texts), least), "cells")
-    points = meeting_points(of_several(every, "signature", "key"), least)
+    points = meeting_points(of_several(corpus_cells(different(texts), least), "signature", "key"), least)
     met = stored(met_texts(points), "points")
     pairs = stored(met.select("head", "key").distinct(), "pairs")
-    found = stored(compared(different(narrowed(texts, both_keys(pairs))), pairs, least, similarity), "links")
+    found = stored(compared(packed(different(narrowed(texts, both_keys(pairs)))), pairs, least, similarity), "links")
     classes = stored(connected_components(found.select(F.col("key").alias("src"), F.col("head").alias("dst"))), "classes")
 
     # texts that met but were not compared with each other, and are in different classes so far
@@ -441,10 +445,12 @@ def shared_passages(documents: DataFrame, *, doc_id: str = "doc_id", text: str =
     split = split_points(different(narrowed(texts, mixed)), mixed, least)
     more = pairs_of_classes(split).join(pairs, ["head", "key"], "left_anti")
     more = stored(more, "pairs")
-    found = found.unionByName(stored(compared(different(narrowed(texts, both_keys(more))), more, least, similarity), "links"))
+    found = found.unionByName(stored(compared(packed(different(narrowed(texts, both_keys(more)))), more, least, similarity), "links"))
     classes = connected_components(found.select(F.col("key").alias("src"), F.col("head").alias("dst")))
 
-    whole = every.join(repeated, "key", "left_semi").groupBy("key").agg(F.lit(0).alias("first"), F.max("end").alias("end"))
+    whole = with_python_columns(texts.join(repeated, "key", "left_semi"), "end int",
+                                lambda part: {"end": [len(shingles(raw or b"")) for raw in raw_texts(part, "text")]})
+    whole = whole.where(F.col("end") >= least).groupBy("key").agg(F.lit(0).alias("first"), F.max("end").alias("end"))
     spans = (found.select("key", F.inline("in_key")).unionByName(found.select(F.col("head").alias("key"), F.inline("in_head")))
              .unionByName(whole))
     spans = spans.groupBy("key").agg(merged_spans(F.collect_set(

@@ -1,10 +1,13 @@
 """Shared passages planted in random texts."""
 
 import random
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 
 from routeflow.llm import passages
+from routeflow.llm.frames import SLICE_BYTES, packed, unpacked
 from routeflow.llm.passages import (
     SHINGLE,
     cells,
@@ -15,6 +18,7 @@ from routeflow.llm.passages import (
     shared_passages,
     shared_stretch,
     shingles,
+    split_places,
     split_points,
 )
 
@@ -155,6 +159,32 @@ def test_split_points_keep_changed_passages_and_drop_common_lines(spark):
     assert {tuple(sorted(keys)) for keys in met.values() if len(keys) > 1} == {(i, i + 1) for i in range(0, pairs, 2)}
 
 
+def test_splitting_many_points_takes_little_memory():
+    rng = np.random.default_rng(3)
+    own = [rng.integers(0, 1 << 63, 400).astype(np.uint64) for _ in range(100)]
+    tracemalloc.start()
+    found = sum(len(point) for point, _ in split_places(own, [np.arange(400)] * 100, 46))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found > 100 * 400 * 100
+    assert peak < 64 << 20
+
+
+def test_packed_texts_come_back_in_bounded_batches(spark):
+    rows = [(0, None), (1, ""), (2, "Grüße"), *((i, f"{i} " * (SLICE_BYTES // 6)) for i in range(3, 9))]
+
+    def sizes(batches):
+        for batch in unpacked(batches):
+            raw = batch.column("text").to_pylist()
+            yield pa.RecordBatch.from_pydict({"key": batch.column("key"), "text": pa.array(raw, pa.binary()).cast(pa.string()),
+                                              "held": pa.array([sum(map(len, raw))] * len(raw), pa.int64())})
+
+    frame = spark.createDataFrame(rows, "key long, text string").coalesce(1)
+    got = packed(frame).mapInArrow(sizes, "key long, text string, held long").collect()
+    assert sorted((r.key, r.text) for r in got) == [(i, t or "") for i, t in rows]
+    assert max(r.held for r in got) <= 1.5 * SLICE_BYTES
+
+
 def test_stretches_are_verified():
     rng = random.Random(2)
     shared = text(rng, 60)
